@@ -1,0 +1,90 @@
+"""The whole lake in one job: raw files to bronze, bronze to silver, silver to gold, and the closing checks."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from homelake.domain import STUDY_DEPTS, STUDY_YEARS
+from homelake.plans.bronze.certs import land_pages, landed_pages
+from homelake.plans.bronze.sales import land_sales_files
+from homelake.plans.gold.store import GoldStore
+from homelake.plans.quality.inventory import check_layout, expected_prefixes, folder_sizes
+from homelake.plans.quality.published import scope_check
+from homelake.plans.silver.certs import load_certs
+from homelake.plans.silver.sales import load_landed_sales
+from homelake.session import materialize, run_together, scratch_folder
+from homelake.sources.files import list_files
+from homelake.sources.registers import CERT_PAGES, DEED_FILES, DEED_LINES
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Lake:
+    """A folder with the three layers, and the departments and years they are meant to cover."""
+
+    spark: SparkSession
+    root: str
+    depts: Sequence[str] = STUDY_DEPTS
+    years: Sequence[int] = STUDY_YEARS
+
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
+
+    @property
+    def silver(self) -> str:
+        return f"{self.root}/silver"
+
+    @property
+    def gold(self) -> str:
+        return f"{self.root}/gold"
+
+    def run(self, files: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
+        """Take raw sales files and certificate pages through all layers, and return the stored gold table.
+
+        Landing skips what is there and each later stage rebuilds its tables from the layer before, so a run
+        that was stopped anywhere only needs to be started again.
+        """
+
+        def sales() -> DataFrame:
+            land_sales_files(files, lines, self.bronze)
+            return load_landed_sales(self.spark, self.bronze, self.silver, self.years, self.depts).read()
+
+        def certs() -> DataFrame:
+            land_pages(pages, self.bronze)
+            return load_certs(landed_pages(self.spark, self.bronze, self.depts), self.silver, self.depts).read()
+
+        gold = GoldStore(self.spark, self.gold).publish(*run_together(self.spark, [sales, certs]))
+        for problem in self.check():
+            log.warning(problem)
+        return gold
+
+    def check(self) -> list[str]:
+        """Log the size of each layer, and return what is wrong with the folders or with gold's departments."""
+        objects = materialize(list_files(self.spark, self.root))
+        prefixes = expected_prefixes(self.depts, self.years, "dept", "dept")
+        sizes, layout, scope = run_together(
+            self.spark,
+            [
+                lambda: folder_sizes(objects, max_depth=2).collect(),
+                lambda: check_layout(objects, prefixes).collect(),
+                lambda: scope_check(GoldStore(self.spark, self.gold).read(), self.depts).collect(),
+            ],
+        )
+        for size in sorted(sizes, key=lambda row: row.path_prefix):
+            log.info("%s: %d files, %d bytes", size.path_prefix, size.n_files, size.n_bytes)
+        return [
+            *(f"Folder {row.expected_prefix} is missing" for row in layout if row.status == "missing"),
+            *(f"Department {row.dept} is {row.status} in gold" for row in sorted(scope) if row.status != "ok"),
+        ]
+
+
+def lake_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the study from raw files to gold, and give the stored gold table."""
+    lake = Lake(spark, lake_dir or scratch_folder(spark, "lake"))
+    return lake.run(*(table.read(spark, data_dir) for table in (DEED_FILES, DEED_LINES, CERT_PAGES)))

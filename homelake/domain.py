@@ -30,16 +30,16 @@ SALES_HEADERS = {
     "surface_reelle_bati": "Surface reelle bati",
 }
 
-# Text fields of a certificate, as the register and its JSON pages name them.
-CERT_FIELDS = (
-    "numero_dpe",
-    "date_etablissement_dpe",
-    "code_insee_commune_actualise",
-    "classe_consommation_energie",
-    "classe_estimation_ges",
-    "tr002_type_batiment_description",
-    "tv016_departement_code",
-)
+# Text fields of a certificate as the register and its JSON pages name them, with their names once cleaned.
+CERT_FIELDS = {
+    "numero_dpe": "cert_id",
+    "date_etablissement_dpe": "issued_on",
+    "code_insee_commune_actualise": "commune",
+    "classe_consommation_energie": "energy_class",
+    "classe_estimation_ges": "ghg_class",
+    "tr002_type_batiment_description": "building_type",
+    "tv016_departement_code": "dept",
+}
 
 # Spellings under which pages have carried the energy class, the right one first.
 CLASS_FIELD_SPELLINGS = (

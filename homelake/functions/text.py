@@ -43,8 +43,8 @@ def repair_code(name: str) -> Column:
 
 
 def parse_decimal(name: str) -> Column:
-    """Read a plain number with a decimal comma or point. Units, exponents and group marks give null."""
-    is_number = rf"{name} RLIKE r'^-?[0-9]++(?:[.,][0-9]++)?+\z'"
+    """Read a plain number with a decimal comma or point, padded or not. Units, exponents and group marks give null."""
+    is_number = rf"{name} RLIKE r'^[ \t\r\n]*+-?[0-9]++(?:[.,][0-9]++)?+[ \t\r\n]*+\z'"
     return F.expr(f"if({is_number}, try_cast(replace({name}, ',', '.') AS double), NULL)")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homelake.operators.frames import broadcast_if_small
-from homelake.operators.order_statistics import value_counts
 from homelake.session import materialize
 
 # Tasks call ``_clip``, so it travels with them and the library need not be installed on the executors.
@@ -73,7 +72,8 @@ def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float =
 
     # Measuring from the bin's lower edge keeps the sums of squares small and so free of cancellation.
     counts = materialize(
-        value_counts(rows, [key], value)
+        rows.groupBy(key, F.col(value).alias("value"))
+        .agg(F.count("*").alias("weight"))
         .withColumn("bin", F.floor(F.log("value") / _BIN_WIDTH))
         .withColumn("offset", F.log("value") - F.col("bin") * _BIN_WIDTH)
     )
@@ -95,4 +95,4 @@ def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float =
         to_open = outcome.select(key, F.explode("to_open").alias("bin"), F.lit(True).alias("is_open"))
         if to_open.isEmpty():
             return outcome.drop("to_open")
-        opened = broadcast_if_small(to_open.union(opened).distinct())
+        opened = broadcast_if_small(materialize(to_open.union(opened).distinct()))

@@ -8,18 +8,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from homelake.domain import ALL
-from homelake.session import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema of flat types, written like ``dept string, year int``."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
 def missing_columns(df: DataFrame, expected: Iterable[str]) -> list[str]:
     present = set(df.columns)
     return [name for name in expected if name not in present]
@@ -39,19 +43,30 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def evaluate_once(df: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters from computing the costly columns ``names`` again.
+    """Keep later filters from computing the costly columns ``names`` again. They move to the end of the row.
 
-    Catalyst pushes a filter below a projection by copying the expressions into it, so each condition on a
-    parsed column would repeat the parsing. A generator that yields one row per row stops that.
+    Spark pushes a filter below a projection by copying the expressions into it. Each condition on a parsed
+    column would repeat the parsing, and soon make the generated code too long for the JVM to compile. Unpivoting
+    into a single row changes no data and stops that, while columns that nobody uses are still pruned.
     """
-    others = [name for name in df.columns if name not in names]
-    return df.select(*others, F.inline(F.array(F.struct(*names))))
+    listed = ", ".join(names)
+    unpivot = f"UNPIVOT INCLUDE NULLS (({listed}) FOR unpivoted IN (({listed})))"
+    return df.sparkSession.sql(f"SELECT * EXCEPT (unpivoted) FROM {{df}} {unpivot}", df=df)
+
 
+def size_in_bytes(df: DataFrame) -> int:
+    """Measure what the rows take in memory: a word per row and per field, plus all values of varying length."""
+    varying = (field.name for field in df.schema if not isinstance(field.dataType, NumericType))
+    parts = [f"{8 * (len(df.columns) + 1)}L", *(f"coalesce(octet_length(string({name})), 0)" for name in varying)]
+    return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute ``df`` once and mark it for broadcast if it turns out small; else joins shuffle it."""
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if it measures small; otherwise joins shuffle it and Spark splits hot keys.
+
+    Measuring reads ``df``, so materialize a costly one first.
+    """
+    return F.broadcast(df) if size_in_bytes(df) <= MAX_BROADCAST_BYTES else df
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:

@@ -1,9 +1,9 @@
 """Exact medians and other order statistics for groups of any size.
 
-Spark's ``median`` gathers all values of a group in one task. Here the values are counted and put into narrow
-logarithmic bins; the histogram of a group tells which bin holds a wanted position, and only the distinct
-values of that bin are sorted. A task sees at most the histogram of a group (about 2,400 bins per power of
-ten) or the distinct values within 0.1% of the answer, however many rows the group has.
+Spark's ``median`` gathers all values of a group in one task. Here a first pass builds each group's histogram on
+logarithmic bins, which tells the *bracket*, a narrow range of values, that holds a wanted position. Brackets
+with too many rows are cut further in the same way. Only the rows inside the final brackets are shuffled and
+sorted, so no task gets more than a histogram or a bracket, however large the group.
 """
 
 from __future__ import annotations
@@ -13,53 +13,92 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Never decreases as the value grows. It is declared non-null so that the join below infers no filter on one
-# side only, which would keep its two sides from sharing one scan of the input.
-_BIN = "coalesce(floor(signum(value) * log1p(abs(value)) * 1024), 0)"
+from homelake.operators.frames import broadcast_if_small
+from homelake.session import cached, materialize
 
+MAX_SORTED_ROWS = 1_000_000
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``keys``, each distinct ``value`` and its ``weight`` in rows. Null keys and values are left out."""
-    complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, value)))
-    return complete.groupBy(*keys, F.col(value).alias("value")).agg(F.expr("count(*) AS weight"))
+# Never decreases as the value grows. A bin spans 1.6% of its values, so all doubles fit in 91,000 of them.
+_BIN = "floor(signum(value) * log1p(abs(value)) * 64)"
+_SLICES_PER_CUT = 4096
 
 
-def order_statistics(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
-    """Per group, the row count ``n``, the ``mean`` and the values at the given positions in ascending order.
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str], max_sorted: int = MAX_SORTED_ROWS
+) -> DataFrame:
+    """Per group, the row count ``n``, the ``mean`` of ``value``, and its values at the given ascending positions.
 
-    ``counts`` comes from ``value_counts`` over these or finer keys. ``positions`` maps each output column to
-    a SQL expression in ``n`` that lies between 1 and ``n``.
+    ``positions`` maps each output column to a SQL expression in ``n`` that lies between 1 and ``n``. Rows with a
+    null key or without a value are left out. The result is computed right away.
     """
-    binned = counts.selectExpr(*keys, "value", "weight", f"{_BIN} AS bin").repartition(*keys, "bin")
-    histogram = binned.groupBy(*keys, "bin").agg(
-        F.expr("sum(weight) AS in_bin"), F.expr("sum(weight * value) AS bin_sum")
-    )
+    with cached(rows.selectExpr(*keys, f"{value} AS value").dropna()) as values:
+        binned = values.selectExpr("*", f"{_BIN} AS bin")
+        brackets = materialize(_first_brackets(binned, keys, positions))
+        too_large = f"size > {max_sorted} AND lowest < highest"
+        while not brackets.where(too_large).isEmpty():
+            narrowed = _cut_brackets(_members(binned, brackets.where(too_large), keys), keys)
+            brackets = materialize(brackets.where(f"NOT ({too_large})").unionByName(narrowed))
+        return materialize(_pick(binned, brackets, keys, positions))
 
-    group = ", ".join(keys)
-    bins_up_to = f"PARTITION BY {group} ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    wanted = histogram.selectExpr(
-        "*",
-        f"sum(in_bin) OVER ({bins_up_to} CURRENT ROW) - in_bin AS below",
-        f"sum(in_bin) OVER ({bins_up_to} UNBOUNDED FOLLOWING) AS n",
-        f"sum(bin_sum) OVER ({bins_up_to} UNBOUNDED FOLLOWING) AS total",
-    ).where(" OR ".join(f"({at}) - below BETWEEN 1 AND in_bin" for at in positions.values()))
-
-    ranked = binned.join(wanted.hint("shuffle_hash"), [*keys, "bin"]).selectExpr(
-        "*", f"below + sum(weight) OVER (PARTITION BY {group}, bin ORDER BY value ROWS UNBOUNDED PRECEDING) AS reached"
-    )
-    return ranked.groupBy(*keys).agg(
-        F.expr("max(n) AS n"),
-        F.expr("max(total / n) AS mean"),
-        *(F.expr(f"min(value) FILTER (WHERE reached >= ({at})) AS {name}") for name, at in positions.items()),
-    )
 
-
-def median_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, ``n``, ``mean`` and the exact ``median``: the mean of the middle two for an even count."""
-    middle = order_statistics(counts, keys, {"low": "(n + 1) div 2", "high": "n div 2 + 1"})
-    return middle.select(*keys, "n", "mean", F.expr("low / 2 + high / 2 AS median"))
+    middle = order_statistics(rows, keys, value, {"low": "(n + 1) div 2", "high": "n div 2 + 1"})
+    return middle.selectExpr(*keys, "n", "mean", "low / 2 + high / 2 AS median")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group of ``rows``, the count ``n``, ``mean`` and exact ``median`` of the column ``value``."""
-    return median_of_counts(value_counts(rows, keys, value), keys)
+def _sum_over(column: str, groups: Sequence[str], up_to: str) -> str:
+    frame = f"ORDER BY lowest ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+    return f"sum({column}) OVER (PARTITION BY {', '.join(groups)} {frame})"
+
+
+def _first_brackets(binned: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+    """Per group and ``position``, the ``bin`` that holds it: its extremes, its ``size`` and the ``rank`` within."""
+    histogram = binned.groupBy(*keys, "bin").agg(
+        F.expr("count(*) AS size"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
+        F.expr("sum(value) AS total"),
+    )
+    placed = histogram.selectExpr(
+        "* EXCEPT (total)",
+        f"{_sum_over('size', keys, 'CURRENT ROW')} - size AS below",
+        f"{_sum_over('size', keys, 'UNBOUNDED FOLLOWING')} AS n",
+        f"{_sum_over('total', keys, 'UNBOUNDED FOLLOWING')} AS total",
+    )
+    ranks = ", ".join(f"'{name}', ({position}) - below" for name, position in positions.items())
+    return placed.selectExpr(
+        "* EXCEPT (below, total)", "total / n AS mean", f"stack({len(positions)}, {ranks}) AS (position, rank)"
+    ).where("rank BETWEEN 1 AND size")
+
+
+def _members(binned: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values inside the brackets, each with the columns of its bracket."""
+    return binned.join(broadcast_if_small(brackets), [*keys, "bin"]).where("value BETWEEN lowest AND highest")
+
+
+def _cut_brackets(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each bracket into slices of equal width, and keep the slice that holds its rank."""
+    bracket = [*keys, "position"]
+    slices = members.groupBy(
+        *bracket, "bin", "n", "mean", "rank", F.expr(f"width_bucket(value, lowest, highest, {_SLICES_PER_CUT}) AS slice")
+    ).agg(F.expr("count(*) AS size"), F.expr("min(value) AS lowest"), F.expr("max(value) AS highest"))
+    rank = f"rank - {_sum_over('size', bracket, 'CURRENT ROW')} + size AS rank"
+    return slices.selectExpr("* EXCEPT (rank, slice)", rank).where("rank BETWEEN 1 AND size")
+
+
+def _pick(binned: DataFrame, brackets: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+    """Sort each bracket and take the value at its rank. A bracket of equal values needs none of its rows."""
+    shared = [*keys, "position", "n", "mean"]
+    settled = brackets.where("lowest = highest").selectExpr(*shared, "1L AS rank", "lowest AS value")
+    unsettled = _members(binned, brackets.where("lowest < highest"), keys).select(*settled.columns)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, position ORDER BY value) AS place"
+    return (
+        unsettled.union(settled)
+        # One shuffle by group serves both the window and the aggregate.
+        .repartition(*keys)
+        .selectExpr("*", place)
+        .where("place = rank")
+        .groupBy(*keys, "n", "mean")
+        .agg(*(F.expr(f"max(value) FILTER (WHERE position = '{name}') AS {name}") for name in positions))
+    )

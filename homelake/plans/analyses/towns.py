@@ -8,6 +8,7 @@ from homelake.functions.numbers import add_columns, percent
 from homelake.functions.ratings import is_leaky, is_rated
 from homelake.operators.frames import broadcast_if_small
 from homelake.operators.order_statistics import exact_median
+from homelake.session import materialize
 
 
 def top_leaky_communes(sales: DataFrame, certs: DataFrame, places: int = 10, min_certs: int = 10) -> DataFrame:
@@ -16,7 +17,7 @@ def top_leaky_communes(sales: DataFrame, certs: DataFrame, places: int = 10, min
     Towns with fewer than ``min_certs`` rated certificates are not ranked, as their share is mostly chance.
     """
     ranking = Window.partitionBy("dept").orderBy(F.desc("leaky_share"), F.desc("n_certs"), "commune")
-    top = broadcast_if_small(
+    top = materialize(
         certs.where(is_rated() & F.isnotnull("commune"))
         .groupBy("dept", "commune")
         .agg(F.count("*").alias("n_certs"), F.count_if(is_leaky()).alias("n_leaky"))
@@ -25,7 +26,8 @@ def top_leaky_communes(sales: DataFrame, certs: DataFrame, places: int = 10, min
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
-    prices = exact_median(sales.join(top, "commune", "left_semi"), ["commune"], "price_m2")
+    sold_there = sales.join(broadcast_if_small(top.select("commune")), "commune", "left_semi")
+    prices = exact_median(sold_there, ["commune"], "price_m2")
     return top.join(prices, "commune", "left").select(
         "dept",
         "place",

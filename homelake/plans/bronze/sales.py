@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homelake.functions.dates import utc_day, utc_stamp
@@ -68,7 +68,7 @@ def land_sales_files(files: DataFrame, lines: DataFrame, bronze_dir: str) -> Dat
 
     if pending:
         with (bronze / "_landing").staging() as stage:
-            _write_pieces(local_frame(spark, pending, UPLOAD_SCHEMA), lines, stage)
+            _write_pieces(pending, lines, stage)
             outcomes.update({upload.file_id: _publish(upload, stage, bronze) for upload in pending})
 
     counts = Counter(status for status, _ in outcomes.values())
@@ -77,6 +77,11 @@ def land_sales_files(files: DataFrame, lines: DataFrame, bronze_dir: str) -> Dat
     return _with_sizes(local_frame(spark, rows, f"{UPLOAD_SCHEMA}, status string, message string"), lines)
 
 
+def lines_of(uploads: Sequence[Row], lines: DataFrame) -> DataFrame:
+    """The lines of the given uploads. The condition reaches the scan, which then skips other files."""
+    return lines.where(F.col("file_id").isin([upload.file_id for upload in uploads]))
+
+
 def _place(upload: Row) -> str:
     return f"{upload.landing_key}/file_id={upload.file_id}"
 
@@ -93,11 +98,10 @@ def _failure(upload: Row, error: Exception) -> tuple[str, str]:
     return "failed", message
 
 
-def _write_pieces(uploads: DataFrame, lines: DataFrame, stage: Folder) -> None:
-    headers = uploads.where("header_line IS NOT NULL").selectExpr(
-        "file_id", "'header' AS section", "0L AS line_no", "header_line AS line_text"
-    )
-    bodies = lines.join(uploads, "file_id", "left_semi").withColumn("section", F.lit("lines"))
+def _write_pieces(uploads: list[Row], lines: DataFrame, stage: Folder) -> None:
+    with_header = local_frame(stage.spark, uploads, UPLOAD_SCHEMA).where("header_line IS NOT NULL")
+    headers = with_header.selectExpr("file_id", "'header' AS section", "0L AS line_no", "header_line AS line_text")
+    bodies = lines_of(uploads, lines).withColumn("section", F.lit("lines"))
     order = ["file_id", "section", "line_no"]
     text = headers.unionByName(bodies).repartitionByRange(*order).sortWithinPartitions(*order)
     text.drop("line_no").write.partitionBy("file_id", "section").text(stage.path, lineSep="\n")
@@ -155,5 +159,5 @@ def landed_lines(spark: SparkSession, bronze_dir: str, uploads: Sequence[Row]) -
     return lines.withColumnRenamed("document", "file_id")
 
 
-def _file_id_in_key():
+def _file_id_in_key() -> Column:
     return F.regexp_extract("key", r"/file_id=(-?[0-9]+)/section=[a-z]+/[^/]+\z", 1).cast("bigint")

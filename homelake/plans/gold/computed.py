@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homelake.plans.gold.indicators import market_indicators, price_indicators
 from homelake.plans.silver.queries import clean_certs, clean_sales
-from homelake.session import materialize
 
 
 def compute_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows, computed once so that an analysis can read them as often as it likes."""
-    return materialize(market_indicators(clean_sales(spark, data_dir), clean_certs(spark, data_dir)))
+    """The gold rows of the registers in ``data_dir``."""
+    return market_indicators(clean_sales(spark, data_dir), clean_certs(spark, data_dir))
 
 
 def compute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """``compute_gold`` without the certificate columns."""
-    return materialize(price_indicators(clean_sales(spark, data_dir)))
+    return price_indicators(clean_sales(spark, data_dir))

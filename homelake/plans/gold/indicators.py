@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from homelake.domain import ALL, CLASS_COLUMNS, ENERGY_CLASSES, class_column
 from homelake.functions.dates import year_label
-from homelake.functions.numbers import half_even, percent
+from homelake.functions.numbers import half_even, percent, sum_or_zero
 from homelake.functions.ratings import is_leaky, is_rated
 from homelake.operators.frames import broadcast_if_small, require_columns
-from homelake.operators.order_statistics import exact_median, median_of_counts, order_statistics, value_counts
-from homelake.session import materialize
+from homelake.operators.order_statistics import exact_median, order_statistics
+from homelake.session import cached, materialize, run_together
 
 CELL = ("dept", "quarter")
 PRICE_COLUMNS = ("n_sales", "median_price_m2", "mean_price_m2")
@@ -45,30 +45,33 @@ def class_mix(certs: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
 
 
 def market_indicators(sales: DataFrame, certs: DataFrame, area: str = "dept") -> DataFrame:
-    """Prices and class mix for each ``area`` and quarter with sales; the mix is null without a certificate."""
-    prices = price_indicators(sales, area)
+    """Prices and class mix for each ``area`` and quarter with sales; the mix is null without a certificate.
+
+    The result is computed right away, so that analyses can read it as often as they like.
+    """
     keys = [area, "quarter"]
-    return prices.join(class_mix(certs, keys), keys, "left").select(*prices.columns, *MIX_COLUMNS)
+    require_columns(certs, [*keys, "energy_class"], "certificates")
+    prices, mix = run_together(
+        sales.sparkSession, [lambda: price_indicators(sales, area), lambda: materialize(class_mix(certs, keys))]
+    )
+    return materialize(prices.join(mix, keys, "left").select(*prices.columns, *MIX_COLUMNS))
 
 
 def indicator_rollup(sales: DataFrame, certs: DataFrame) -> DataFrame:
     """Prices and leaky share by department and nationally, for each quarter, each year and the whole period.
 
-    Medians cannot be merged, so the counted prices of each cell are handed to the six groups it belongs to.
+    Medians cannot be merged, so each sale is counted in all six groups it belongs to.
     """
     group = ["area_level", "dept", "period"]
 
-    def to_all_levels(per_cell: DataFrame) -> DataFrame:
-        periods = F.array("quarter", year_label("quarter"), F.lit(ALL))
-        return (
-            per_cell.withColumn("period", F.explode(periods))
-            .withColumn("area_level", F.explode(F.lit(["dept", "national"])))
-            .withColumn("dept", F.when(F.col("area_level") == "dept", F.col("dept")).otherwise(ALL))
-        )
+    def to_all_levels(rows: DataFrame, *measures: str) -> DataFrame:
+        areas, periods = ("'dept', dept", f"'national', '{ALL}'"), ("quarter", "left(quarter, 4)", f"'{ALL}'")
+        levels = [f"{area}, {period}" for area in areas for period in periods]
+        return rows.selectExpr(f"stack({len(levels)}, {', '.join(levels)}) AS ({', '.join(group)})", *measures)
 
-    prices = _published_prices(median_of_counts(to_all_levels(value_counts(sales, CELL, "price_m2")), group))
+    prices = _published_prices(exact_median(to_all_levels(sales, "price_m2"), group, "price_m2"))
     rated = certs.where(is_rated()).groupBy(*CELL).agg(F.count("*").alias("n"), F.count_if(is_leaky()).alias("leaky"))
-    ratings = to_all_levels(rated).groupBy(*group).agg(F.sum("n").alias("n"), F.sum("leaky").alias("leaky"))
+    ratings = to_all_levels(rated, "n", "leaky").groupBy(*group).agg(F.sum("n").alias("n"), F.sum("leaky").alias("leaky"))
     return prices.join(ratings, group, "left").select(
         *group, *PRICE_COLUMNS, F.zeroifnull("n").alias("n_certs"), percent("leaky", "n", 2).alias("leaky_pct")
     )
@@ -81,16 +84,16 @@ def trimmed_indicators(sales: DataFrame, trim_pct: int = 1) -> DataFrame:
     """
     if not 0 <= trim_pct < 50:
         raise ValueError("trim_pct must be at least 0 and below 50")
-    counts = materialize(value_counts(sales, ["dept", "year", "quarter"], "price_m2"))
     cut = f"n * {trim_pct} div 100"
-    limits = order_statistics(counts, ["dept", "year"], {"lowest": f"{cut} + 1", "highest": f"n - {cut}"})
-    with_limits = counts.join(broadcast_if_small(limits.drop("n", "mean")), ["dept", "year"])
-    kept = median_of_counts(with_limits.where("value BETWEEN lowest AND highest"), CELL)
-    totals = counts.groupBy(*CELL).agg(F.sum("weight").alias("n_sales"))
-    return totals.join(kept, list(CELL), "left").select(
-        *CELL,
-        F.zeroifnull("n").alias("n_kept"),
-        (F.col("n_sales") - F.zeroifnull("n")).alias("n_trimmed"),
-        F.col("median").alias("median_price_m2"),
-        F.col("mean").alias("mean_price_m2"),
+    with cached(sales.select(*CELL, "year", "price_m2")) as prices:
+        limits = order_statistics(prices, ["dept", "year"], "price_m2", {"bottom": f"{cut} + 1", "top": f"n - {cut}"})
+        limited = prices.join(broadcast_if_small(limits), ["dept", "year"])
+        flagged = limited.withColumn("is_kept", F.expr("price_m2 BETWEEN bottom AND top"))
+        parts = exact_median(flagged, [*CELL, "is_kept"], "price_m2")
+    kept = F.col("is_kept")
+    return parts.groupBy(*CELL).agg(
+        sum_or_zero(F.when(kept, F.col("n"))).alias("n_kept"),
+        sum_or_zero(F.when(~kept, F.col("n"))).alias("n_trimmed"),
+        F.max(F.when(kept, F.col("median"))).alias("median_price_m2"),
+        F.max(F.when(kept, F.col("mean"))).alias("mean_price_m2"),
     )

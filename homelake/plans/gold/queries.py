@@ -34,7 +34,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, last_refresh: d
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold as CSV, and serve the dashboard's table from the export."""
-    return dashboard.core_table(export_csv(compute_gold(spark, data_dir), scratch_folder(spark, "export")))
+    return dashboard.core_table(export_csv(compute_gold(spark, data_dir), scratch_folder(spark, "gold")))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

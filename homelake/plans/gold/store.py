@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from homelake.functions.ratings import is_rated
 from homelake.operators.frames import local_frame
 from homelake.plans.gold.indicators import CELL, MIX_SCHEMA, market_indicators
+from homelake.session import run_together
 from homelake.sources.storage import Folder, escape_glob
 from homelake.sources.tables import Table, check_replaceable, restrict_to
 
@@ -40,8 +41,8 @@ class GoldStore:
 
     def publish(self, sales: DataFrame, certs: DataFrame) -> DataFrame:
         """Rebuild both copies from cleaned sales and certificates, and return the stored rows."""
-        self.partitioned.overwrite(market_indicators(sales, certs))
-        self._renew_complete_copy()
+        gold = market_indicators(sales, certs)
+        run_together(self.spark, [lambda: self.partitioned.overwrite(gold), lambda: self.complete.overwrite(gold)])
         return self.read()
 
     def recompute(self, cells: list[Row], sales: DataFrame, certs: DataFrame) -> None:
@@ -53,7 +54,7 @@ class GoldStore:
         if cells:
             fresh = market_indicators(restrict_to(sales, CELL, cells), restrict_to(certs, CELL, cells))
             self.partitioned.overwrite_partitions(fresh)
-            self._renew_complete_copy()
+            self.complete.overwrite(self.partitioned.read())
         log.info("Recomputed gold for %d cells", len(cells))
 
     def refresh(self, sales: DataFrame, certs: DataFrame, new_sales: DataFrame, new_certs: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ class GoldStore:
 
         Returns the stored rows with the ``action`` taken on each: ``inserted``, ``updated`` or ``kept``.
         """
-        touched = cell_arrivals(new_sales, new_certs).groupBy(*CELL).agg(F.count_if("is_sale").alias("n_new_sales"))
+        touched = touched_cells(new_sales, new_certs)
         cells = touched.collect()
         self.recompute(cells, sales, certs)
         action = (
@@ -73,20 +74,18 @@ class GoldStore:
         with_news = stored.join(local_frame(self.spark, cells, touched.schema), list(CELL), "left")
         return with_news.select(*stored.columns, action.alias("action"))
 
-    def _renew_complete_copy(self) -> None:
-        self.complete.overwrite(self.partitioned.read())
 
+def touched_cells(new_sales: DataFrame, new_certs: DataFrame) -> DataFrame:
+    """The cells that the new rows can change, each with its ``n_new_sales``."""
+    arrivals = new_sales.selectExpr(*CELL, "1 AS sales").union(new_certs.where(is_rated()).selectExpr(*CELL, "0"))
+    return arrivals.groupBy(*CELL).agg(F.sum("sales").alias("n_new_sales"))
 
-def cell_arrivals(new_sales: DataFrame, new_certs: DataFrame) -> DataFrame:
-    """The cell of each new row that can change gold, and whether the row ``is_sale``. Works on streams too."""
-    sales = new_sales.select(*CELL, F.lit(True).alias("is_sale"))
-    return sales.union(new_certs.where(is_rated()).select(*CELL, F.lit(False)))
 
-
-def export_csv(gold: DataFrame, export_dir: str) -> DataFrame:
-    """Replace the export with the gold rows as sorted CSV with a header, and return them as read back."""
+def export_csv(gold: DataFrame, gold_dir: str) -> DataFrame:
+    """Replace the CSV export in the gold folder with the given rows, sorted, and return them as read back."""
     spark = gold.sparkSession
-    check_replaceable(Folder(spark, export_dir))
+    export = Folder(spark, gold_dir) / "market_indicators_csv"
+    check_replaceable(export)
     dialect = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    gold.hint("rebalance").sortWithinPartitions(*CELL).write.csv(export_dir, mode="overwrite", **dialect)
-    return spark.read.csv(escape_glob(export_dir), schema=gold.schema, multiLine=True, **dialect)
+    gold.orderBy(*CELL).write.csv(export.path, mode="overwrite", **dialect)
+    return spark.read.csv(escape_glob(export.path), schema=gold.schema, multiLine=True, **dialect)

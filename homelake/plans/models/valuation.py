@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from homelake.domain import HOME_TYPES, HOUSE
 from homelake.operators.frames import broadcast_if_small, overall
 from homelake.operators.least_squares import fit
-from homelake.operators.order_statistics import median_of_counts, value_counts
+from homelake.operators.order_statistics import exact_median
 from homelake.plans.linking.matching import with_town_energy_profile
 from homelake.session import materialize
 
@@ -39,12 +39,12 @@ _FEATURES = {
 
 def _with_baseline(homes: DataFrame) -> DataFrame:
     """Add the median training price of the department, or of the country where the department has none."""
-    counts = value_counts(homes.where("days_on < 0"), ["dept"], "price_m2")
     # A cleaned department is never empty, so the empty text is free to stand for the country.
-    both_levels = counts.withColumn("dept", F.explode(F.array("dept", F.lit(""))))
-    medians = broadcast_if_small(median_of_counts(both_levels, ["dept"]).select("dept", "median"))
+    both_levels = homes.where("days_on < 0").selectExpr("stack(2, dept, '') AS dept", "price_m2")
+    medians = exact_median(both_levels, ["dept"], "price_m2").select("dept", "median")
     national = overall(medians.where("dept = ''"), F.max("median"))
-    return homes.join(medians, "dept", "left").withColumn("baseline_price_m2", F.coalesce("median", national))
+    with_median = homes.join(broadcast_if_small(medians), "dept", "left")
+    return with_median.withColumn("baseline_price_m2", F.coalesce("median", national))
 
 
 def predict_prices(sales: DataFrame, certs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
@@ -61,7 +61,7 @@ def predict_prices(sales: DataFrame, certs: DataFrame, test_from: date = TEST_FR
 
     slopes = fit(training, list(_FEATURES), "gap").coefficients
     explained = sum(F.col(name) * float(slope) for name, slope in zip(_FEATURES, slopes))
-    towns = broadcast_if_small(
+    towns = materialize(
         training.groupBy("commune").agg(F.count("*").alias("n"), F.sum(F.col("gap") - explained).alias("residual"))
     )
     intercept = F.zeroifnull(overall(towns, F.sum("residual") / F.sum("n")))
@@ -70,7 +70,7 @@ def predict_prices(sales: DataFrame, certs: DataFrame, test_from: date = TEST_FR
 
     predictions = materialize(
         homes.where("days_on >= 0")
-        .join(towns, "commune", "left")
+        .join(broadcast_if_small(towns), "commune", "left")
         .withColumn("predicted_price_m2", F.col("baseline_price_m2") * F.exp(predicted_gap))
         .select("row_id", "price_m2", "baseline_price_m2", "predicted_price_m2")
     )

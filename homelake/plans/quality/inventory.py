@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from homelake.domain import STUDY_DEPTS, STUDY_YEARS
 from homelake.functions.dates import utc_day
 from homelake.operators.frames import unfold
-
-# Names of the department folders in lakes whose silver tables keep the raw column names.
-RAW_SALES_DEPT_KEY = "code_departement"
-RAW_CERTS_DEPT_KEY = "tv016_departement_code"
+from homelake.plans.silver.layout import RAW_CERT_NAMES, RAW_SALE_NAMES
 
 
 def folder_sizes(objects: DataFrame, max_depth: int = 3) -> DataFrame:
@@ -31,10 +28,10 @@ def folder_sizes(objects: DataFrame, max_depth: int = 3) -> DataFrame:
 def expected_prefixes(
     depts: Sequence[str] = STUDY_DEPTS,
     years: Sequence[int] = STUDY_YEARS,
-    sales_dept_key: str = RAW_SALES_DEPT_KEY,
-    certs_dept_key: str = RAW_CERTS_DEPT_KEY,
+    sales_dept_key: str = RAW_SALE_NAMES["dept"],
+    certs_dept_key: str = RAW_CERT_NAMES["dept"],
 ) -> list[str]:
-    """The folders that a complete lake for ``depts`` and ``years`` has."""
+    """The folders of a complete lake for ``depts`` and ``years``; the keys name silver's department folders."""
     return [
         *(f"{layer}/{dataset}/" for layer in ("bronze", "silver") for dataset in ("dpe", "dvf")),
         *(f"bronze/dvf/{year}/" for year in years),
@@ -55,7 +52,7 @@ def check_layout(objects: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     return counts.select(unfold("expected_prefix", per_prefix)).withColumn("status", status)
 
 
-def discover_departments(objects: DataFrame, dept_key: str = RAW_CERTS_DEPT_KEY) -> DataFrame:
+def discover_departments(objects: DataFrame, dept_key: str = RAW_CERT_NAMES["dept"]) -> DataFrame:
     """The departments that have silver certificate files, with their number and one file to inspect."""
     path, marker = F.col("object_path"), f"/{dept_key}="
     after_marker = F.substr(path, F.instr(path, marker) + len(marker))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homelake.plans.bronze.sales import catalog_uploads
 from homelake.plans.gold.computed import compute_gold
 from homelake.plans.gold.store import GoldStore
 from homelake.plans.quality import cleaned, inventory, published, raw_certs, raw_sales
@@ -13,7 +14,8 @@ from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_FILES, DEE
 
 def bronze_sales_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields and blank fields in the first ten lines of each sales file."""
-    return raw_sales.probe_first_lines(DEED_FILES.read(spark, data_dir), DEED_LINES.read(spark, data_dir))
+    uploads = catalog_uploads(DEED_FILES.read(spark, data_dir))
+    return raw_sales.probe_first_lines(uploads, DEED_LINES.read(spark, data_dir))
 
 
 def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,7 @@ def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows that changed between a year's first and latest publication."""
-    return raw_sales.diff_uploads(DEED_FILES.read(spark, data_dir), DEED_LINES.read(spark, data_dir))
+    return raw_sales.diff_uploads(catalog_uploads(DEED_FILES.read(spark, data_dir)), DEED_LINES.read(spark, data_dir))
 
 
 def bronze_cert_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def field_quality(pages: DataFrame) -> DataFrame:
     }
     n_records = F.array_size("records").cast("bigint").alias("n_records")
     counts = materialize(parse_pages(pages).select("page_key", n_records, unfold("field", per_field)))
-    _warn_of(counts.where(F.isnull("n_records") & (F.col("field") == CERT_FIELDS[0])), "are unreadable")
+    _warn_of(counts.where(F.isnull("n_records") & (F.col("field") == min(CERT_FIELDS))), "are unreadable")
     return counts.where("n_records > 0").select(
         "page_key",
         "field",

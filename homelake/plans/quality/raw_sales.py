@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from homelake.domain import SALES_HEADERS
 from homelake.functions.text import is_blank
-from homelake.plans.bronze.sales import catalog_uploads
 from homelake.plans.silver.cleaning import SALE_PASSES, parse_sales
 from homelake.sources.sales_text import header_layouts, split_lines
 
 _LOADABLE = "shape IN ('ok', 'short')"
 
 
-def probe_first_lines(files: DataFrame, lines: DataFrame, n_lines: int = 10) -> DataFrame:
+def probe_first_lines(uploads: DataFrame, lines: DataFrame, n_lines: int = 10) -> DataFrame:
     """The numbers of fields and of blank fields in the first lines of each sales file, header included.
 
     Lines are split at every ``|``, quotes or not: the probe shows a file as a naive reader would see it.
     """
-    uploads = catalog_uploads(files)
     # Spark applies the limit in each task before the shuffle, so a large file is never sorted as a whole.
     first = lines.withColumn("place", F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")))
     after_header = (
@@ -51,17 +49,14 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return headers.join(counts, "file_id", "left").fillna(0, list(conditions))
 
 
-def diff_uploads(files: DataFrame, lines: DataFrame) -> DataFrame:
+def diff_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The raw rows that occur a different number of times in a year's first and in its latest publication.
 
     Rows have no identifier, so a correction shows as one withdrawn and one added row.
     """
     year = Window.partitionBy("upload_year").orderBy("landing_key", "file_id")
-    compared = (
-        catalog_uploads(files)
-        .withColumns({"is_old": F.lag("file_id").over(year).isNull(), "is_new": F.lead("file_id").over(year).isNull()})
-        .where("is_old != is_new")
-    )
+    ends = {"is_old": F.lag("file_id").over(year).isNull(), "is_new": F.lead("file_id").over(year).isNull()}
+    compared = uploads.withColumns(ends).where("is_old != is_new")
     return (
         split_lines(compared, lines, keep=["upload_year", "is_old"])
         .where(_LOADABLE)

@@ -1,49 +1,40 @@
 """Account for every raw row on its way to gold."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homelake.functions.dates import quarter_label
 from homelake.functions.numbers import sum_or_zero
 from homelake.functions.ratings import is_rated
-from homelake.functions.text import strip
 from homelake.plans.silver.cleaning import CERT_PASSES, SALE_PASSES, parse_certs, parse_sales
 
+_LEDGER = {
+    "n_raw": "true",
+    "n_rejected": "fate = 'rejected'",
+    "n_silver": "fate != 'rejected'",
+    "n_unrated": "fate = 'unrated'",
+    "n_no_sales": "fate = 'eligible' AND NOT has_sales",
+    "n_gold": "fate = 'eligible' AND has_sales",
+}
 
-def reconcile_layers(raw_sales: DataFrame, raw_certs: DataFrame, gold: DataFrame | None = None) -> DataFrame:
-    """Per data set and department, the raw rows and where each ends: rejected, unrated, without sales, or in gold.
 
-    Rows without a department stand under the empty text. Given a stored ``gold`` table, ``n_stored`` tells
-    what that holds; it differs from ``n_gold`` if the table is stale.
-    """
+def _fates(parsed: DataFrame, dataset: str, passes: str, counts_in_gold: Column) -> DataFrame:
+    """The rows of each cell, counted by what cleaning and rating make of them."""
+    fate = F.when(F.expr(passes), F.when(counts_in_gold, "eligible").otherwise("unrated")).otherwise("rejected")
+    counted = parsed.groupBy(F.coalesce("dept", F.lit("")).alias("dept"), "quarter", fate.alias("fate")).count()
+    return counted.withColumn("dataset", F.lit(dataset))
 
-    def cells(parsed: DataFrame, dataset: str, passes: str, day: str, counts_in_gold) -> DataFrame:
-        fate = F.when(F.expr(passes), F.when(counts_in_gold, "eligible").otherwise("unrated")).otherwise("rejected")
-        keys = [F.coalesce("dept", F.lit("")).alias("dept"), quarter_label(day).alias("quarter"), fate.alias("fate")]
-        return parsed.groupBy(*keys).count().withColumn("dataset", F.lit(dataset))
 
-    certs = parse_certs(raw_certs).withColumn("energy_class", strip("classe_consommation_energie"))
-    both = cells(parse_sales(raw_sales), "sales", SALE_PASSES, "sale_date", F.lit(True)).unionByName(
-        cells(certs, "certs", CERT_PASSES, "issued_on", is_rated())
-    )
+def reconcile_layers(raw_sales: DataFrame, raw_certs: DataFrame) -> DataFrame:
+    """Per data set and department, the raw rows and where each ends: rejected, unrated, without sales, or in gold.
+
+    Rows without a department stand under the empty text.
+    """
+    sales = _fates(parse_sales(raw_sales), "sales", SALE_PASSES, F.lit(True))
+    certs = _fates(parse_certs(raw_certs), "certs", CERT_PASSES, is_rated())
     has_sales = F.expr("any(dataset = 'sales' AND fate = 'eligible') OVER (PARTITION BY dept, quarter)")
-    conditions = {
-        "n_raw": "true",
-        "n_rejected": "fate = 'rejected'",
-        "n_silver": "fate != 'rejected'",
-        "n_unrated": "fate = 'unrated'",
-        "n_no_sales": "fate = 'eligible' AND NOT has_sales",
-        "n_gold": "fate = 'eligible' AND has_sales",
-    }
-    ledger = (
-        both.withColumn("has_sales", has_sales)
+    return (
+        sales.unionByName(certs)
+        .withColumn("has_sales", has_sales)
         .groupBy("dataset", "dept")
-        .agg(*(sum_or_zero(F.when(F.expr(rule), F.col("count"))).alias(name) for name, rule in conditions.items()))
+        .agg(*(sum_or_zero(F.when(F.expr(rule), F.col("count"))).alias(name) for name, rule in _LEDGER.items()))
     )
-    if gold is None:
-        return ledger
-    stored = gold.groupBy("dept").agg(F.sum("n_sales").alias("sales"), F.sum("n_certs").alias("certs"))
-    per_dataset = stored.unpivot("dept", ["sales", "certs"], "dataset", "n_stored").dropna()
-    return ledger.join(per_dataset, ["dataset", "dept"], "full").fillna(0)

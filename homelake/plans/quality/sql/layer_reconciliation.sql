@@ -14,3 +14,4 @@ SELECT dataset, dept, count(raw) AS n_raw, count(raw) - count(silver) AS n_rejec
        coalesce(sum(gold), 0)::BIGINT AS n_gold
 FROM entries
 GROUP BY ALL
+HAVING n_raw > 0

@@ -1,4 +1,4 @@
-"""The silver certificate tables: one loaded from landed pages, one holding each certificate's current version."""
+"""The silver certificate table, loaded from the landed pages."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from homelake.domain import STUDY_DEPTS
 from homelake.plans.silver.cleaning import CERT_SCHEMA, clean_certs
 from homelake.plans.silver.layout import CERTS_FOLDER, SILVER_PARTITIONS
-from homelake.session import materialize, run_together
+from homelake.session import cached, run_together
 from homelake.sources.cert_json import page_records, parse_pages, with_page_status
 from homelake.sources.tables import Table
 
@@ -33,9 +33,10 @@ def flawed_pages_table(spark: SparkSession, silver_dir: str) -> Table:
     return Table(spark, f"{silver_dir}/rejected/pages", schema)
 
 
-def in_dept_folders(pages: DataFrame, depts: Sequence[str]) -> DataFrame:
-    """The pages landed for ``depts``."""
-    return pages.where(reduce(or_, (F.col("page_key").startswith(f"dpe/{dept}/") for dept in depts)))
+def parse_dept_pages(pages: DataFrame, depts: Sequence[str]) -> DataFrame:
+    """The pages that were landed for ``depts``, parsed and with their status. Works on streams too."""
+    in_folders = reduce(or_, (F.col("page_key").startswith(f"dpe/{dept}/") for dept in depts))
+    return with_page_status(parse_pages(pages.where(in_folders)))
 
 
 def clean_page_records(parsed: DataFrame, depts: Sequence[str]) -> DataFrame:
@@ -48,14 +49,13 @@ def load_certs(pages: DataFrame, silver_dir: str, depts: Sequence[str] = STUDY_D
     spark = pages.sparkSession
     table, flawed = certs_table(spark, silver_dir), flawed_pages_table(spark, silver_dir)
 
-    parsed = materialize(with_page_status(parse_pages(in_dept_folders(pages, depts))))
-    log.info("Certificate pages by status: %s", dict(parsed.groupBy("status").count().collect()))
-    certs = clean_page_records(parsed, depts)
-    if certs.isEmpty():
-        log.warning("No certificate page is usable; nothing is written to %s", table.path)
-        return table
-
-    run_together(
-        spark, [lambda: table.overwrite(certs), lambda: flawed.overwrite(parsed.where("status != 'complete'"))]
-    )
+    with cached(parse_dept_pages(pages, depts)) as parsed:
+        by_status = dict(parsed.groupBy("status").count().collect())
+        log.log(logging.WARNING if set(by_status) - {"complete"} else logging.INFO, "Certificate pages: %s", by_status)
+        certs = clean_page_records(parsed, depts)
+        if certs.isEmpty():
+            log.warning("No certificate page is usable; nothing is written to %s", table.path)
+        else:
+            set_aside = parsed.where("status != 'complete'")
+            run_together(spark, [lambda: table.overwrite(certs), lambda: flawed.overwrite(set_aside)])
     return table

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homelake.domain import CERT_FIELDS, SALES_HEADERS
 from homelake.functions.dates import parse_day_first, parse_iso_day, quarter_label
 from homelake.functions.text import is_missing, null_if_token, parse_decimal, repair_code, strip, town_code
-from homelake.operators.frames import evaluate_once, require_columns
+from homelake.operators.frames import column_names, evaluate_once, require_columns
 
 SALE_SCHEMA = """sale_date date, sale_value double, floor_area double, price_m2 double, commune string,
     property_type string, dept string, year int, quarter string"""
@@ -23,24 +23,28 @@ SALE_PASSES = "sale_value IS NOT NULL AND floor_area > 0 AND sale_date IS NOT NU
 CERT_PASSES = "issued_on IS NOT NULL AND dept IS NOT NULL"
 
 
+def _period_of(day: str) -> dict[str, Column]:
+    return {"year": F.year(day), "quarter": quarter_label(day)}
+
+
 def parse_sales(raw: DataFrame) -> DataFrame:
-    """Add the typed columns that ``SALE_PASSES`` tests, null where the text is unusable. No row is dropped."""
+    """Add the columns of ``SALE_SCHEMA``, null where the text is unusable. No row is dropped."""
     require_columns(raw, SALES_HEADERS, "raw sales")
-    stripped = raw.withColumns(
-        {
-            "sale_value": strip("valeur_fonciere"),
-            "floor_area": strip("surface_reelle_bati"),
-            "sale_date": strip("date_mutation"),
-            "dept": strip("code_departement"),
-        }
-    )
+    stripped = {
+        "sale_date": strip("date_mutation"),
+        "dept": strip("code_departement"),
+        "commune": strip("code_commune"),
+        "property_type": strip("type_local"),
+    }
     typed = {
-        "sale_value": parse_decimal("sale_value"),
-        "floor_area": parse_decimal("floor_area"),
+        "sale_value": parse_decimal("valeur_fonciere"),
+        "floor_area": parse_decimal("surface_reelle_bati"),
         "sale_date": parse_day_first("sale_date"),
-        "dept": null_if_token("dept"),
+        **{name: null_if_token(name) for name in ("dept", "commune", "property_type")},
     }
-    return evaluate_once(stripped.withColumns(typed), *typed)
+    parsed = raw.withColumns(stripped).withColumns(typed).withColumn("commune", town_code("dept", "commune"))
+    derived = {"price_m2": F.try_divide("sale_value", "floor_area"), **_period_of("sale_date")}
+    return evaluate_once(parsed, *typed).withColumns(derived)
 
 
 def rejection_reason() -> Column:
@@ -56,73 +60,33 @@ def rejection_reason() -> Column:
     )
 
 
-def derive_sales(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` and those of ``SALE_SCHEMA``, from rows of ``parse_sales``."""
-    texts = parsed.withColumns({"commune": strip("code_commune"), "property_type": strip("type_local")})
-    return texts.withColumns({name: null_if_token(name) for name in ("commune", "property_type")}).select(
-        *keep,
-        "sale_date",
-        "sale_value",
-        "floor_area",
-        F.try_divide("sale_value", "floor_area").alias("price_m2"),
-        town_code("dept", "commune").alias("commune"),
-        "property_type",
-        "dept",
-        F.year("sale_date").alias("year"),
-        quarter_label("sale_date").alias("quarter"),
-    )
-
-
 def clean_sales(raw: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """The sales that have a price, a floor area above 0, a date and a department, with the columns ``keep``."""
-    # The conditions on raw columns follow from the others, but these can be pushed into the scan.
+    # These follow from the rule, but reach the scan and so spare land and outbuildings from being parsed.
     has_fields = "valeur_fonciere IS NOT NULL AND surface_reelle_bati != '0'"
-    return derive_sales(parse_sales(raw).where(f"{has_fields} AND {SALE_PASSES}"), keep)
+    return parse_sales(raw).where(f"{has_fields} AND {SALE_PASSES}").select(*keep, *column_names(SALE_SCHEMA))
 
 
 def parse_certs(raw: DataFrame) -> DataFrame:
-    """Add the typed columns that ``CERT_PASSES`` tests, null where the text is unusable. No row is dropped."""
+    """Add the columns of ``CERT_SCHEMA``, null where the text is unusable. No row is dropped."""
     require_columns(raw, CERT_FIELDS, "raw certificates")
-    stripped = raw.withColumns(
-        {"issued_on": strip("date_etablissement_dpe"), "dept": strip("tv016_departement_code")}
-    )
-    typed = {"issued_on": parse_iso_day("issued_on"), "dept": repair_code("dept")}
-    return evaluate_once(stripped.withColumns(typed), *typed)
+    stripped = {column: strip(field) for field, column in CERT_FIELDS.items()}
+    typed = {name: parse_iso_day(name) if name == "issued_on" else repair_code(name) for name in stripped}
+    return evaluate_once(raw.withColumns(stripped).withColumns(typed), *typed).withColumns(_period_of("issued_on"))
 
 
-def clean_certs(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+def clean_certs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The certificates that have an issue date and a department: the columns ``keep`` and ``CERT_SCHEMA``.
 
     Classes outside A to G stay, so that the quality reports can count them.
     """
-    texts = {
-        "cert_id": strip("numero_dpe"),
-        "commune": strip("code_insee_commune_actualise"),
-        "energy_class": strip("classe_consommation_energie"),
-        "ghg_class": strip("classe_estimation_ges"),
-        "building_type": strip("tr002_type_batiment_description"),
-    }
-    passing = parse_certs(raw).where(CERT_PASSES).withColumns(texts)
-    return passing.withColumns({name: repair_code(name) for name in texts}).select(
-        *keep,
-        "cert_id",
-        "issued_on",
-        "commune",
-        "energy_class",
-        "ghg_class",
-        "building_type",
-        "dept",
-        F.year("issued_on").alias("year"),
-        quarter_label("issued_on").alias("quarter"),
-    )
+    return parse_certs(raw).where(CERT_PASSES).select(*keep, *column_names(CERT_SCHEMA))
 
 
 def clean_cert_register(register: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``clean_certs`` for the register, which adds a heated area and the version of each record."""
     require_columns(register, ["record_id", "surface_thermique_lot", "updated_at"], "the certificate register")
-    area = F.col("surface_thermique_lot")
     # NaN sorts above infinity in Spark, so one comparison rules out both.
-    heated_area = F.when(F.abs(area) < float("inf"), area).alias("heated_area")
-    trailing = ["heated_area", "updated_at", *keep]
-    cleaned = clean_certs(register, ["record_id", heated_area, "updated_at", *keep])
-    return cleaned.select(*(name for name in cleaned.columns if name not in trailing), *trailing)
+    heated_area = "if(abs(surface_thermique_lot) < double('inf'), surface_thermique_lot, NULL) AS heated_area"
+    passing = parse_certs(register).where(CERT_PASSES)
+    return passing.selectExpr("record_id", *column_names(CERT_SCHEMA), heated_area, "updated_at", *keep)

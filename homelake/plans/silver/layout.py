@@ -1,5 +1,60 @@
-"""Where and how the silver tables are stored."""
+"""Where and how the silver tables are stored, and reading them whichever job has filled them.
+
+A silver layer made with pandas usually keeps the raw, French column names. The readers recognise one by its
+folders and translate it, so that gold and the analyses run on such a lake without loading it again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from homelake.functions.dates import parse_day_first
+from homelake.functions.text import town_code
+from homelake.operators.frames import column_names
+from homelake.plans.silver.cleaning import CERT_SCHEMA, SALE_SCHEMA
+from homelake.sources.tables import Table
 
 SALES_FOLDER = "dvf"
 CERTS_FOLDER = "dpe"
 SILVER_PARTITIONS = ("dept", "year", "quarter")
+
+# The raw name of each column. Timestamps are left out, as pandas stores them in a unit that Spark cannot read.
+RAW_SALE_NAMES = {
+    "sale_date": "Date mutation",
+    "sale_value": "Valeur fonciere",
+    "floor_area": "Surface reelle bati",
+    "price_m2": "prix_m2",
+    "commune": "Code commune",
+    "property_type": "Type local",
+    "dept": "code_departement",
+    "year": "annee",
+    "quarter": "trimestre",
+}
+RAW_CERT_NAMES = {
+    "commune": "code_insee_commune_actualise",
+    "energy_class": "classe_consommation_energie",
+    "ghg_class": "classe_estimation_ges",
+    "building_type": "tr002_type_batiment_description",
+    "dept": "tv016_departement_code",
+    "year": "annee",
+    "quarter": "trimestre",
+}
+_RAW_TYPES = {"sale_value": "double", "floor_area": "double", "price_m2": "double", "year": "int"}
+
+
+def read_silver_sales(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The stored sales with the columns of ``SALE_SCHEMA``."""
+    table = Table(spark, f"{silver_dir}/{SALES_FOLDER}", SALE_SCHEMA)
+    if not table.is_partitioned_by(RAW_SALE_NAMES["dept"]):
+        return table.read()
+    typed = {"sale_date": parse_day_first("sale_date"), "commune": town_code("dept", "commune")}
+    return _read_raw_named(table, RAW_SALE_NAMES).withColumns(typed).select(*column_names(SALE_SCHEMA))
+
+
+def read_silver_certs(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The stored certificates. The heated area is null unless they came from the register."""
+    table = Table(spark, f"{silver_dir}/{CERTS_FOLDER}", f"{CERT_SCHEMA}, heated_area double")
+    return _read_raw_named(table, RAW_CERT_NAMES) if table.is_partitioned_by(RAW_CERT_NAMES["dept"]) else table.read()
+
+
+def _read_raw_named(table: Table, raw_names: dict[str, str]) -> DataFrame:
+    schema = ", ".join(f"`{raw}` {_RAW_TYPES.get(name, 'string')}" for name, raw in raw_names.items())
+    return table.scan(schema).withColumnsRenamed({raw: name for name, raw in raw_names.items()})

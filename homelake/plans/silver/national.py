@@ -11,27 +11,29 @@ from homelake.session import run_together
 from homelake.sources.tables import Table
 
 
-def national_tables(spark: SparkSession, silver_dir: str) -> dict[str, Table]:
-    """The tables ``sales`` and ``certs``; their rows carry the ids they have in the registers."""
-    sale_schema = f"row_id bigint, {SALE_SCHEMA}"
+def national_tables(
+    spark: SparkSession, silver_dir: str, partition_by: tuple[str, ...] = SILVER_PARTITIONS
+) -> tuple[Table, Table]:
+    """The tables of sales and of certificates; their rows carry the ids they have in the registers."""
     cert_schema = f"record_id bigint, {CERT_SCHEMA}, heated_area double, updated_at timestamp"
-    return {
-        "sales": Table(spark, f"{silver_dir}/{SALES_FOLDER}", sale_schema, SILVER_PARTITIONS),
-        "certs": Table(spark, f"{silver_dir}/{CERTS_FOLDER}", cert_schema, SILVER_PARTITIONS),
-    }
+    return (
+        Table(spark, f"{silver_dir}/{SALES_FOLDER}", f"row_id bigint, {SALE_SCHEMA}", partition_by),
+        Table(spark, f"{silver_dir}/{CERTS_FOLDER}", cert_schema, partition_by),
+    )
 
 
 def load_national(raw_sales: DataFrame, raw_certs: DataFrame, silver_dir: str) -> DataFrame:
     """Rebuild both tables, and return the rows, files and bytes that each partition then holds."""
     spark = raw_sales.sparkSession
-    tables = national_tables(spark, silver_dir)
-
-    def rebuild(dataset: str, rows: DataFrame) -> DataFrame:
-        tables[dataset].overwrite(rows)
-        return tables[dataset].partition_sizes().select(F.lit(dataset).alias("dataset"), "*")
-
-    sales, certs = run_together(
-        spark,
-        [lambda: rebuild("sales", clean_sales(raw_sales)), lambda: rebuild("certs", clean_cert_register(raw_certs))],
-    )
-    return sales.unionByName(certs)
+    sales, certs = national_tables(spark, silver_dir)
+
+    def rebuild(dataset: str, table: Table, rows: DataFrame) -> DataFrame:
+        table.overwrite(rows)
+        return table.partition_sizes().select(F.lit(dataset).alias("dataset"), "*")
+
+    rebuilds = [
+        lambda: rebuild("sales", sales, clean_sales(raw_sales)),
+        lambda: rebuild("certs", certs, clean_cert_register(raw_certs)),
+    ]
+    sale_sizes, cert_sizes = run_together(spark, rebuilds)
+    return sale_sizes.unionByName(cert_sizes)

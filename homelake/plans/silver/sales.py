@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from homelake.domain import STUDY_DEPTS, STUDY_YEARS
 from homelake.functions.numbers import sum_or_zero
-from homelake.operators.frames import local_frame
-from homelake.plans.bronze.sales import UPLOAD_SCHEMA, landed_lines, landed_uploads
-from homelake.plans.silver.cleaning import SALE_SCHEMA, derive_sales, parse_sales, rejection_reason
+from homelake.operators.frames import column_names, local_frame
+from homelake.plans.bronze.sales import UPLOAD_SCHEMA, landed_lines, landed_uploads, lines_of
+from homelake.plans.silver.cleaning import SALE_SCHEMA, parse_sales, rejection_reason
 from homelake.plans.silver.layout import SALES_FOLDER, SILVER_PARTITIONS
-from homelake.session import materialize, run_together
+from homelake.session import cached, materialize, run_together
 from homelake.sources.sales_text import read_sales_rows
 from homelake.sources.tables import Table
 
@@ -50,11 +50,11 @@ def screen_lines(uploads: list[Row], lines: DataFrame, depts: Sequence[str]) ->
     The fields of an overlong line may be shifted, so it is rejected whichever department it seems to name.
     """
     files = local_frame(lines.sparkSession, uploads, UPLOAD_SCHEMA)
-    rows = read_sales_rows(files, lines.where(F.col("file_id").isin([upload.file_id for upload in uploads])))
+    rows = read_sales_rows(files, lines_of(uploads, lines))
     overlong = F.col("shape") == "long"
     parsed = parse_sales(rows.where(overlong | F.col("code_departement").isin(*depts)))
     reason = F.when(overlong, "too_many_fields").otherwise(rejection_reason())
-    return derive_sales(parsed.withColumn("reason", reason), ["file_id", "line_no", "reason"])
+    return parsed.select("file_id", "line_no", reason.alias("reason"), *column_names(SALE_SCHEMA))
 
 
 def load_sales(
@@ -87,25 +87,21 @@ def _load(chosen: list[Row], lines: DataFrame, silver_dir: str, depts: Sequence[
     table, rejected = sales_table(spark, silver_dir), rejected_lines_table(spark, silver_dir)
     log.info("Loading sales from %s", sorted(upload.landing_key for upload in chosen))
 
-    screened = materialize(screen_lines(chosen, lines, depts))
-    by_reason = dict(screened.groupBy("reason").count().collect())
-    n_loaded = by_reason.pop(None, 0)
-    log.info("Sales lines: %d loaded, %d rejected %s", n_loaded, sum(by_reason.values()), by_reason)
-    if n_loaded == 0:
-        log.warning("No sale survived cleaning; nothing is written to %s", table.path)
-        return table
-
-    run_together(
-        spark,
-        [
-            lambda: table.overwrite(screened.where("reason IS NULL")),
-            lambda: rejected.overwrite(screened.where("reason IS NOT NULL")),
-        ],
-    )
+    with cached(screen_lines(chosen, lines, depts)) as screened:
+        by_reason = dict(screened.groupBy("reason").count().collect())
+        n_loaded = by_reason.pop(None, 0)
+        log.info("Sales lines: %d loaded, %d rejected %s", n_loaded, sum(by_reason.values()), by_reason)
+        if n_loaded == 0:
+            log.warning("No sale survived cleaning; nothing is written to %s", table.path)
+        else:
+            passing, failing = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL")
+            run_together(spark, [lambda: table.overwrite(passing), lambda: rejected.overwrite(failing)])
     return table
 
 
-def restate_sales(table: Table, replacements: list[Row], uploads: DataFrame, lines: DataFrame, depts=STUDY_DEPTS):
+def restate_sales(
+    table: Table, replacements: list[Row], uploads: DataFrame, lines: DataFrame, depts: Sequence[str] = STUDY_DEPTS
+) -> DataFrame:
     """Make each of ``replacements`` the only source of its upload year in the stored table.
 
     A year's file also holds sales of other years, so rows are replaced by file and not by partition. Only

@@ -85,9 +85,8 @@ def read_numbered_lines(root: Folder, names: Sequence[str], document: Column, fi
         .withColumn("document", document)
         .withColumn("shift", first_line_no + F.zeroifnull(F.sum("n_lines").over(before)) - F.col("first_serial"))
     )
-    return lines.join(broadcast_if_small(blocks.select("_metadata", "document", "shift")), "_metadata").select(
-        "document", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    shifts = broadcast_if_small(materialize(blocks.select("_metadata", "document", "shift")))
+    return lines.join(shifts, "_metadata").selectExpr("document", "serial + shift AS line_no", "line_text")
 
 
 def read_drop_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homelake.operators.frames import require_columns
+from homelake.operators.frames import column_names, require_columns
 from homelake.sources.storage import escape_glob
 
 
@@ -19,7 +19,7 @@ class Register:
 
     @property
     def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.schema.split(",")]
+        return column_names(self.schema)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table, checked for its columns: Spark would fill a declared but absent one with nulls."""

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from homelake.operators.frames import local_frame
+from homelake.operators.frames import column_names, local_frame
 from homelake.sources.storage import Folder, escape_glob
 
 _STAGES = "_staged"
@@ -40,23 +39,31 @@ class Table:
     partition_by: tuple[str, ...] = ()
     summary: bool = False
 
+    @classmethod
+    def shaped_like(cls, rows: DataFrame, path: str) -> Table:
+        """An unpartitioned table with the columns of ``rows``."""
+        fields = (f"{name} {data_type}" for name, data_type in rows.dtypes)
+        return cls(rows.sparkSession, path, ", ".join(fields))
+
     @property
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return column_names(self.schema)
 
-    def read(self) -> DataFrame:
-        """The stored rows, none if nothing was written. The schema keeps a code like ``01`` text."""
-        if not self.folder.exists():
-            return local_frame(self.spark, [], self.schema)
-        return self._scan().select(*self.columns)
+    def is_partitioned_by(self, column: str) -> bool:
+        """Whether the table's top folders are those of ``column``."""
+        return any(entry.name.startswith(f"{column}=") for entry in self.folder.entries())
+
+    def scan(self, schema: str | None = None) -> DataFrame:
+        """The stored files, read with declared types: these keep a code like ``01`` text, in folder names too."""
+        return self.spark.read.schema(schema or self.schema).parquet(escape_glob(self.path))
 
-    def stream(self) -> DataFrame:
-        """The rows of a table that is only appended to, as they are added."""
-        return self.spark.readStream.schema(self.schema).parquet(escape_glob(self.path))
+    def read(self) -> DataFrame:
+        """The stored rows, none if nothing was written."""
+        return self.scan().select(*self.columns) if self.folder.exists() else local_frame(self.spark, [], self.schema)
 
     def read_partitions(self, partitions: list[Row]) -> DataFrame:
         """The stored rows of the given partitions."""
@@ -76,11 +83,11 @@ class Table:
         schema = self.spark.read.parquet(escape_glob(folder.path)).schema
         for name in partition_columns:
             schema.add(name, "string")
-        return self.spark.read.schema(schema).parquet(escape_glob(self.path)), partition_columns
+        return self.scan(schema.toDDL()), partition_columns
 
     def partition_sizes(self) -> DataFrame:
         """``n_rows``, ``n_files`` and ``n_bytes`` of each stored partition."""
-        files = self._scan().groupBy(*self.partition_by, "_metadata.file_name", "_metadata.file_size").count()
+        files = self.scan().groupBy(*self.partition_by, "_metadata.file_name", "_metadata.file_size").count()
         return files.groupBy(*self.partition_by).agg(
             F.sum("count").alias("n_rows"), F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes")
         )
@@ -94,6 +101,11 @@ class Table:
         """Replace the partitions that occur in ``rows``. After a stop, the caller has to write them again."""
         self._write(rows, "dynamic")
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch in ``batch=ID`` subfolders, so that a batch written again replaces itself."""
+        batched = replace(self, schema=f"{self.schema}, batch bigint", partition_by=(*self.partition_by, "batch"))
+        batched.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)))
+
     def rewrite_partitions(self, partitions: list[Row], rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the table itself, the whole content of ``partitions``.
 
@@ -128,14 +140,11 @@ class Table:
         """A dynamic overwrite reaches only partitions that get rows; the others have to be named."""
         names = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
         nulls = ", ".join("NULL" for name in self.columns if name not in self.partition_by)
-        stored = self._scan()
+        stored = self.scan()
         if not stored.isEmpty():
             statement = f"INSERT OVERWRITE {{table}} PARTITION ({names}) SELECT {nulls} LIMIT 0"
             self.spark.sql(statement, args=partition.asDict(), table=stored)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(escape_glob(self.path))
-
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._clustered(rows.select(*self.columns)).write.mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.partition_by).parquet(self.path)
@@ -151,7 +160,7 @@ class Table:
 
 def store_result(result: DataFrame, path: str) -> Table:
     """Store a report or a model as an unpartitioned table, in place of the one from an earlier run."""
-    table = Table(result.sparkSession, path, result.schema.toNullable().toDDL())
+    table = Table.shaped_like(result, path)
     table.overwrite(result)
     return table
 
@@ -163,5 +172,6 @@ def restrict_to(stored: DataFrame, columns: tuple[str, ...], partitions: list[Ro
     """
     for name in columns:
         stored = stored.where(F.col(name).isin(sorted({partition[name] for partition in partitions})))
-    wanted = local_frame(stored.sparkSession, partitions, stored.select(*columns).schema)
+    values = ([partition[name] for name in columns] for partition in partitions)
+    wanted = local_frame(stored.sparkSession, values, stored.select(*columns).schema)
     return stored.join(wanted, list(columns), "left_semi")

@@ -5,33 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from homelake.domain import STUDY_DEPTS
-from homelake.plans.silver.certs import certs_table, clean_page_records, in_dept_folders
+from homelake.plans.silver.certs import certs_table, clean_page_records, flawed_pages_table, parse_dept_pages
 from homelake.plans.silver.cleaning import CERT_SCHEMA
-from homelake.sources.cert_json import parse_pages
+from homelake.session import cached
 from homelake.sources.tables import Table
-from homelake.streaming.sinks import Streams, await_all, state_on_disk
+from homelake.streaming.sinks import Feed, Streams, state_on_disk
 
 
 def load_arriving_pages(
     pages: DataFrame, silver_dir: str, streams: Streams, depts: Sequence[str] = STUDY_DEPTS
-) -> Table:
-    """Append the certificates of each new page to silver, and note unreadable pages in ``rejected/unreadable``."""
-    spark = pages.sparkSession
-    table = certs_table(spark, silver_dir)
-    unreadable = Table(spark, f"{silver_dir}/rejected/unreadable", "page_key string, landed_at timestamp")
-    parsed = parse_pages(in_dept_folders(pages, depts))
-    await_all(
-        [
-            streams.append(clean_page_records(parsed, depts), table, "page_certs"),
-            streams.append(parsed.where("records IS NULL"), unreadable, "unreadable_pages"),
-        ]
-    )
-    return table
+) -> Feed:
+    """Append the certificates of each new page to silver, and set unreadable and incomplete pages aside."""
+    table, flawed = certs_table(pages.sparkSession, silver_dir), flawed_pages_table(pages.sparkSession, silver_dir)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as parsed:
+            table.append_batch(clean_page_records(parsed, depts), batch_id)
+            flawed.append_batch(parsed.where("status != 'complete'"), batch_id)
+
+    return Feed(streams.start(parse_dept_pages(pages, depts), load, "page_certs"), table)
 
 
 def load_distinct_certs(
     pages: DataFrame, silver_dir: str, streams: Streams, depts: Sequence[str] = STUDY_DEPTS
-) -> Table:
+) -> Feed:
     """Append each numbered certificate to ``distinct_certs`` once, however often its page is landed.
 
     A page can come back after any length of time, so there is no watermark and the state grows with the
@@ -39,9 +36,7 @@ def load_distinct_certs(
     """
     spark = pages.sparkSession
     table = Table(spark, f"{silver_dir}/distinct_certs", CERT_SCHEMA)
-    certs = clean_page_records(parse_pages(in_dept_folders(pages, depts)), depts)
+    certs = clean_page_records(parse_dept_pages(pages, depts), depts)
     first_arrivals = certs.where("cert_id IS NOT NULL").select(*table.columns).dropDuplicates()
     with state_on_disk(spark):
-        query = streams.append(first_arrivals, table, "distinct_certs")
-    await_all([query])
-    return table
+        return Feed(streams.start(first_arrivals, table.append_batch, "distinct_certs"), table)

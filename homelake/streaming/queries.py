@@ -16,29 +16,29 @@ def _fresh_streams(spark: SparkSession) -> Streams:
 def stream_pages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver certificates, loaded from the pages as they land."""
     pages = CERT_PAGES.stream(spark, data_dir)
-    return load_arriving_pages(pages, scratch_folder(spark, "silver"), _fresh_streams(spark)).read()
+    return load_arriving_pages(pages, scratch_folder(spark, "silver"), _fresh_streams(spark)).wait()
 
 
 def stream_cert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The certificates of the landing pages, each stored once however often it arrives."""
     pages = CERT_PAGES.stream(spark, data_dir)
-    return load_distinct_certs(pages, scratch_folder(spark, "silver"), _fresh_streams(spark)).read()
+    return load_distinct_certs(pages, scratch_folder(spark, "silver"), _fresh_streams(spark)).wait()
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class mix per department and quarter, kept current from the certificate feed."""
     certs = CERT_RECORDS.stream(spark, data_dir)
-    return track_class_counts(certs, scratch_folder(spark, "gold"), _fresh_streams(spark)).read()
+    return track_class_counts(certs, scratch_folder(spark, "gold"), _fresh_streams(spark)).wait()
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, rejected rows and late sales per day of the sales feed."""
     sales = DEED_RECORDS.stream(spark, data_dir)
-    return monitor_arrivals(sales, scratch_folder(spark, "gold"), _fresh_streams(spark)).read()
+    return monitor_arrivals(sales, scratch_folder(spark, "gold"), _fresh_streams(spark)).wait()
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, kept current from the sales feed and the certificate feed."""
     sales, certs = DEED_RECORDS.stream(spark, data_dir), CERT_RECORDS.stream(spark, data_dir)
     silver_dir, gold_dir = scratch_folder(spark, "silver"), scratch_folder(spark, "gold")
-    return keep_gold_current(sales, certs, silver_dir, gold_dir, _fresh_streams(spark)).read()
+    return keep_gold_current(sales, certs, silver_dir, gold_dir, _fresh_streams(spark)).wait()

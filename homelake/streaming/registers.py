@@ -1,27 +1,26 @@
 """Streams over the two registers.
 
 None uses a watermark: rows arrive up to years late and must still count. That is affordable because their
-state is one row per cell or per day.
+state is at most one row per cell or per day.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homelake.functions.dates import quarter_label, utc_day
-from homelake.plans.gold.indicators import CELL, MIX_SCHEMA, class_mix
-from homelake.plans.gold.store import GoldStore, cell_arrivals
-from homelake.plans.silver.cleaning import CERT_SCHEMA, SALE_PASSES, SALE_SCHEMA, clean_certs, clean_sales, parse_sales
-from homelake.sources.tables import Table
-from homelake.streaming.sinks import Streams, await_all
+from homelake.plans.gold.indicators import class_mix
+from homelake.plans.gold.store import GoldStore, touched_cells
+from homelake.plans.silver.cleaning import SALE_PASSES, clean_cert_register, clean_certs, clean_sales, parse_sales
+from homelake.plans.silver.national import national_tables
+from homelake.session import cached
+from homelake.streaming.sinks import Feed, Streams
 
 LATE_AFTER_DAYS = 90
 
 
-def track_class_counts(raw_certs: DataFrame, gold_dir: str, streams: Streams) -> Table:
+def track_class_counts(raw_certs: DataFrame, gold_dir: str, streams: Streams) -> Feed:
     """Keep the class mix of every department and quarter current in ``class_counts``."""
-    table = Table(raw_certs.sparkSession, f"{gold_dir}/class_counts", f"dept string, quarter string, {MIX_SCHEMA}")
-    await_all([streams.mirror(class_mix(clean_certs(raw_certs)), table, "class_counts")])
-    return table
+    return streams.mirror(class_mix(clean_certs(raw_certs)), gold_dir, "class_counts")
 
 
 def daily_arrivals(raw_sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -43,36 +42,31 @@ def daily_arrivals(raw_sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     ).drop("oldest")
 
 
-def monitor_arrivals(raw_sales: DataFrame, gold_dir: str, streams: Streams) -> Table:
+def monitor_arrivals(raw_sales: DataFrame, gold_dir: str, streams: Streams) -> Feed:
     """Keep ``daily_arrivals`` current in ``sales_arrivals``, to spot gaps in the feed and reopened quarters."""
-    figures = daily_arrivals(raw_sales)
-    table = Table(raw_sales.sparkSession, f"{gold_dir}/sales_arrivals", figures.schema.toNullable().toDDL())
-    await_all([streams.mirror(figures, table, "sales_arrivals")])
-    return table
+    return streams.mirror(daily_arrivals(raw_sales), gold_dir, "sales_arrivals")
 
 
 def keep_gold_current(
     raw_sales: DataFrame, raw_certs: DataFrame, silver_dir: str, gold_dir: str, streams: Streams
-) -> GoldStore:
+) -> Feed:
     """Append both feeds to silver, and recompute the gold cells that the appended rows touch.
 
-    One query follows both silver tables and is the only writer of gold, so the feeds cannot race. The tables
-    are partitioned by quarter alone, since each batch adds a file to every partition it has rows for.
+    One query takes both feeds, so they cannot race for a cell. Silver is partitioned by quarter alone here,
+    since each batch adds a file to every partition that it has rows for.
     """
     spark = raw_sales.sparkSession
-    sales = Table(spark, f"{silver_dir}/sales_feed", f"row_id bigint, {SALE_SCHEMA}", ("quarter",))
-    certs = Table(spark, f"{silver_dir}/certs_feed", f"record_id bigint, {CERT_SCHEMA}", ("quarter",))
+    sales, certs = national_tables(spark, silver_dir, partition_by=("quarter",))
     store = GoldStore(spark, gold_dir)
 
-    def refresh(arrivals: DataFrame) -> None:
-        store.recompute(arrivals.select(*CELL).distinct().collect(), sales.read(), certs.read())
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            new_sales, new_certs = batch.where("is_sale"), batch.where("NOT is_sale")
+            sales.append_batch(new_sales, batch_id)
+            certs.append_batch(new_certs, batch_id)
+            cells = touched_cells(new_sales, new_certs).collect()
+        store.recompute(cells, sales.read(), certs.read())
 
-    feeds = [
-        streams.append(clean_sales(raw_sales), sales, "sales_feed"),
-        streams.append(clean_certs(raw_certs, ["record_id"]), certs, "certs_feed"),
-    ]
-    if streams.interval is None:
-        # A query that ends by itself sees only what was there at its start.
-        await_all(feeds)
-    await_all([*feeds, streams.for_each_batch(cell_arrivals(sales.stream(), certs.stream()), refresh, "gold")])
-    return store
+    sold = clean_sales(raw_sales).withColumn("is_sale", F.lit(True))
+    certified = clean_cert_register(raw_certs).withColumn("is_sale", F.lit(False))
+    return Feed(streams.start(sold.unionByName(certified, allowMissingColumns=True), absorb, "gold"), store.complete)

@@ -1,13 +1,13 @@
-"""How the streams write. Every sink keeps its progress in a checkpoint folder and is safe to restart."""
+"""How the streams run. Each hands its batches to an ordinary batch writer that does not mind a repeat."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from homelake.sources.tables import Table
 
@@ -15,45 +15,42 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A started stream and the table that it keeps current."""
+
+    query: StreamingQuery
+    table: Table
+
+    def wait(self) -> DataFrame:
+        """Block until the stream has ended, raise its error if it failed, and return the stored rows."""
+        self.query.awaitTermination()
+        return self.table.read()
+
+
 @dataclass(frozen=True)
 class Streams:
     """Starts queries that record their progress below ``checkpoint_dir``, each under its name.
 
     With an ``interval`` such as ``"5 minutes"`` they run until stopped. Without one they take in all that has
-    arrived and end, which suits a scheduler.
+    arrived and end, which suits a scheduler. Either way, the next start goes on where the last one ended.
     """
 
     checkpoint_dir: str
     interval: str | None = None
 
-    def append(self, rows: DataFrame, table: Table, name: str) -> StreamingQuery:
-        """Add the rows to the table exactly once: readers see only the files of committed batches."""
-        writer = rows.select(*table.columns).writeStream.format("parquet").option("path", table.path)
-        return self._start(writer.partitionBy(*table.partition_by), name)
-
-    def mirror(self, aggregate: DataFrame, table: Table, name: str) -> StreamingQuery:
-        """Store the whole of a small running aggregate after each batch. A replayed batch stores the same."""
-        writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.overwrite(rows))
-        return self._start(writer, name)
-
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], None], name: str) -> StreamingQuery:
-        """Call ``apply`` on each batch. After a stop it may get the last batch again, and must not mind."""
-        return self._start(rows.writeStream.foreachBatch(lambda batch, _: apply(batch)), name)
-
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None], name: str, output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Call ``write`` with each batch and its number. After a stop it may get the last batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}").trigger(**trigger).start()
-
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}").start()
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
+    def mirror(self, aggregate: DataFrame, folder: str, name: str) -> Feed:
+        """Store the whole of a small running aggregate as the table ``name`` after each batch."""
+        table = Table.shaped_like(aggregate, f"{folder}/{name}")
+        return Feed(self.start(aggregate, lambda rows, _: table.overwrite(rows), name, "complete"), table)
 
 
 @contextmanager

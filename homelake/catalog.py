@@ -9,10 +9,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homelake.plans import lake
 from homelake.plans.analyses import queries as analyses
 from homelake.plans.bronze import queries as bronze
 from homelake.plans.gold import queries as gold
+from homelake.plans.lake import queries as lake
 from homelake.plans.linking import queries as linking
 from homelake.plans.models import queries as models
 from homelake.plans.quality import queries as quality

@@ -8,14 +8,14 @@ coefficients the data leave undetermined instead of picking values for them.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tasks call the solver, so it travels with them and the library need not be installed on the executors.
@@ -56,29 +56,34 @@ def solve(n: int, scatter: Sequence[float], squares: Sequence[float]) -> Fit:
     return Fit(n, coefficients, determined, float(np.sqrt(unexplained / max(n, 1))))
 
 
-def _group_sums(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
-    """The sums per group, and SQL on them for the two arguments of ``solve``."""
+def _systems(rows: DataFrame, by: Sequence[str], absorb: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The arguments of ``solve`` per group ``by``, centred within each combination of the columns ``absorb``."""
+
+    def totals(expressions: Iterable[str], name: str) -> Column:
+        return F.expr(f"array({', '.join(f'zeroifnull(sum({each}))' for each in expressions)}) AS {name}")
+
     pairs = list(combinations_with_replacement(columns, 2))
-    sums = rows.groupBy(*by).agg(
+    sums = rows.groupBy(*by, *absorb).agg(
         F.expr("count(*) AS n"),
         *(F.expr(f"sum(double({a})) AS {a}") for a in columns),
         *(F.expr(f"sum(double({a}) * {b}) AS {a}_x_{b}") for a, b in pairs),
     )
-    return sums, [f"{a}_x_{b} - try_divide({a} * {b}, n)" for a, b in pairs], [f"{a}_x_{a}" for a in columns]
+    return sums.groupBy(*by).agg(
+        F.expr("zeroifnull(sum(n)) AS n"),
+        totals((f"{a}_x_{b} - try_divide({a} * {b}, n)" for a, b in pairs), "scatter"),
+        totals((f"{a}_x_{a}" for a in columns), "squares"),
+    )
 
 
 def fit(rows: DataFrame, terms: Sequence[str], target: str, absorb: Sequence[str] = ()) -> Fit:
     """Fit ``target`` on ``terms`` with one intercept for each combination of the columns ``absorb``."""
+    return solve(*_systems(rows, [], absorb, [*terms, target]).first())
 
-    def totals(expressions: list[str]):
-        return F.expr(f"array({', '.join(f'zeroifnull(sum({expression}))' for expression in expressions)})")
 
-    sums, scatter, squares = _group_sums(rows, absorb, [*terms, target])
-    return solve(*sums.agg(F.zeroifnull(F.sum("n")), totals(scatter), totals(squares)).first())
-
-
-def fit_per_group(rows: DataFrame, by: Sequence[str], terms: Sequence[str], target: str) -> DataFrame:
-    """Fit each group on its own: ``n``, and the ``coefficients`` and ``rmse``, null unless the fit is unique."""
+def fit_per_group(
+    rows: DataFrame, by: Sequence[str], terms: Sequence[str], target: str, absorb: Sequence[str] = ()
+) -> DataFrame:
+    """``fit`` for each group on its own: ``n``, and ``coefficients`` and ``rmse``, null unless the fit is unique."""
 
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,11 +93,8 @@ def fit_per_group(rows: DataFrame, by: Sequence[str], terms: Sequence[str], targ
             rmse = pa.array([one and one.rmse for one in unique], pa.float64())
             yield batch.select([*by, "n"]).append_column("coefficients", coefficients).append_column("rmse", rmse)
 
-    sums, scatter, squares = _group_sums(rows, by, [*terms, target])
-    systems = sums.selectExpr(
-        *by, "n", f"array({', '.join(scatter)}) AS scatter", f"array({', '.join(squares)}) AS squares"
-    )
     keys = rows.select(*by).schema.toNullable().toDDL()
+    systems = _systems(rows, by, absorb, [*terms, target])
     return systems.mapInArrow(solve_all, f"{keys}, n bigint, coefficients array<double>, rmse double")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homelake.plans.analyses import anticipation, bands, discount, evolution, premium, sketches, spatial, towns
+from homelake.plans.analyses import anticipation, bands, discount, evolution, premium, ratings, sketches, spatial, towns
 from homelake.plans.analyses.suite import run_analyses
 from homelake.plans.gold.computed import compute_gold, compute_prices
 from homelake.plans.silver.queries import clean_certs, clean_sales
@@ -142,7 +142,17 @@ def top_leaky_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_ghg_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy class against greenhouse-gas class, per department."""
-    return towns.energy_ghg_crosstab(clean_certs(spark, data_dir))
+    return ratings.energy_ghg_crosstab(clean_certs(spark, data_dir))
+
+
+def class_mix_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy classes of each department's homes, by the era they were built in."""
+    return ratings.class_mix_by_era(clean_certs(spark, data_dir, keep=["annee_construction"]))
+
+
+def class_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrections move certificates between classes, and into or out of F and G."""
+    return ratings.class_corrections(clean_certs(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

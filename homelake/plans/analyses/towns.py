@@ -1,10 +1,8 @@
-"""Where the leaky homes are, and where the two ratings of a certificate disagree."""
+"""The towns where the leaky homes are."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homelake.domain import ENERGY_CLASSES
-from homelake.functions.numbers import add_columns, percent
 from homelake.functions.ratings import is_leaky, is_rated
 from homelake.operators.frames import broadcast_if_small
 from homelake.operators.order_statistics import exact_median
@@ -38,20 +36,3 @@ def top_leaky_communes(sales: DataFrame, certs: DataFrame, places: int = 10, min
         F.zeroifnull("n").alias("n_sales"),
         F.col("median").alias("median_price_m2"),
     )
-
-
-def energy_ghg_crosstab(certs: DataFrame) -> DataFrame:
-    """Rated certificates per department and energy class, spread over the greenhouse-gas classes."""
-    ghg_columns = {f"ghg_{letter.lower()}": letter for letter in ENERGY_CLASSES}
-    crossed = (
-        certs.where(is_rated())
-        .groupBy("dept", "energy_class")
-        .agg(
-            F.count("*").alias("n_certs"),
-            *(F.count_if(F.col("ghg_class") == letter).alias(name) for name, letter in ghg_columns.items()),
-            F.count_if(F.col("ghg_class") == F.col("energy_class")).alias("n_same"),
-        )
-    )
-    return crossed.withColumns(
-        {"ghg_other": F.col("n_certs") - add_columns(ghg_columns), "same_class_pct": percent("n_same", "n_certs", 1)}
-    ).drop("n_same")

@@ -5,13 +5,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homelake.plans.gold import dashboard, indicators
+from homelake.plans.gold import dashboard, indicators, variants
 from homelake.plans.gold.computed import compute_gold
 from homelake.plans.gold.store import GoldStore, export_csv
-from homelake.plans.silver import cleaning
-from homelake.plans.silver.queries import clean_certs, clean_sales
+from homelake.plans.silver.queries import clean_certs, clean_sales, multi_lot_sales
 from homelake.session import scratch_folder
-from homelake.sources.registers import DEED_RECORDS
 
 LAST_REFRESH = datetime(2021, 10, 1, tzinfo=timezone.utc)
 
@@ -24,8 +22,7 @@ def gold_market_indicators(spark: SparkSession, data_dir: str, gold_dir: str | N
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
     """Publish gold as of ``last_refresh``, apply the rows that arrived since, and show what each cell underwent."""
-    sales = cleaning.clean_sales(DEED_RECORDS.read(spark, data_dir), ["loaded_at"])
-    certs = clean_certs(spark, data_dir)
+    sales, certs = clean_sales(spark, data_dir, keep=["loaded_at"]), clean_certs(spark, data_dir)
     new_sale, new_cert = F.col("loaded_at") >= last_refresh, F.col("updated_at") >= last_refresh
     store = GoldStore(spark, scratch_folder(spark, "gold"))
     store.publish(sales.where(~new_sale), certs.where(~new_cert))
@@ -60,3 +57,13 @@ def indicator_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices per department and quarter without the lowest and highest percent."""
     return indicators.trimmed_indicators(clean_sales(spark, data_dir))
+
+
+def whole_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median prices of whole sales, and how far gold's count by lot overstates them."""
+    return variants.lot_inflation(multi_lot_sales(spark, data_dir), clean_sales(spark, data_dir))
+
+
+def gold_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late sales changed each cell's count and median after its first release."""
+    return variants.revisions(clean_sales(spark, data_dir, keep=["loaded_at"]))

@@ -46,17 +46,8 @@ def match_certificates(sales: DataFrame, certs: DataFrame, look_back_days: int =
         }
     )
     homes = sales.where(F.col("property_type").isin(*HOME_TYPES)).withColumn("area", whole_metres("floor_area"))
-    return join_valid_on(homes, spans, home, "sale_date", block_days=128).select(
-        "row_id",
-        "dept",
-        "quarter",
-        "property_type",
-        "floor_area",
-        "price_m2",
-        "record_id",
-        "issued_on",
-        F.char("letter").alias("energy_class"),
-    )
+    matched = join_valid_on(homes, spans, home, "sale_date", block_days=128)
+    return matched.select(*sales.columns, "record_id", "issued_on", F.char("letter").alias("energy_class"))
 
 
 def class_gap_by_type_and_size(matches: DataFrame) -> DataFrame:

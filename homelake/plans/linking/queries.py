@@ -1,5 +1,7 @@
 """The links between sales and certificates, run on a folder of input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homelake.plans.linking import matching
@@ -7,9 +9,11 @@ from homelake.plans.linking.learned import link_sales
 from homelake.plans.silver.queries import clean_certs, clean_sales
 
 
-def sale_cert_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_cert_match(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Each sold home with the latest earlier certificate of the same town, type and floor area."""
-    return matching.match_certificates(clean_sales(spark, data_dir), clean_certs(spark, data_dir))
+    matches = matching.match_certificates(clean_sales(spark, data_dir), clean_certs(spark, data_dir))
+    sale = ["row_id", "dept", "quarter", "property_type", "floor_area", "price_m2", *keep]
+    return matches.select(*sale, "record_id", "issued_on", "energy_class")
 
 
 def class_gap_by_type_and_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,22 @@ def class_effects(matches: DataFrame) -> DataFrame:
     return local_frame(matches.sparkSession, effects, "term string, price_factor double, n_sales bigint")
 
 
-def effects_by_dept(matches: DataFrame, min_sales: int = 30) -> DataFrame:
-    """One model per department with enough sales: factors of efficient and leaky homes against C to E."""
+def _effects_by(matches: DataFrame, key: str, absorb: list[str], min_sales: int) -> DataFrame:
     dummies = {"efficient": is_efficient().cast("double"), "leaky": is_leaky().cast("double")}
-    models = fit_per_group(_observations(matches).withColumns(dummies), ["dept"], [*dummies, "log_area"], "log_price")
+    rows = _observations(matches).withColumns(dummies)
+    models = fit_per_group(rows, [key], [*dummies, "log_area"], "log_price", absorb)
     factors = (F.exp(F.col("coefficients")[at]).alias(f"{term}_factor") for at, term in enumerate([*dummies, "area"]))
-    return models.where(F.col("n") >= min_sales).select("dept", F.col("n").alias("n_sales"), *factors, "rmse")
+    return models.where(F.col("n") >= min_sales).select(key, F.col("n").alias("n_sales"), *factors, "rmse")
+
+
+def effects_by_dept(matches: DataFrame, min_sales: int = 30) -> DataFrame:
+    """One model per department with enough sales: factors of efficient and leaky homes against C to E."""
+    return _effects_by(matches, "dept", [], min_sales)
+
+
+def effects_by_quarter(matches: DataFrame, min_sales: int = 30) -> DataFrame:
+    """The same factors per quarter, comparing homes within their town and type.
+
+    A leaky factor that falls from quarter to quarter is direct evidence that buyers anticipate stricter rules.
+    """
+    return _effects_by(matches, "quarter", ["commune", "property_type"], min_sales)

@@ -8,10 +8,8 @@ from homelake.plans.models import hedonic, indices
 from homelake.plans.models.clusters import market_segments
 from homelake.plans.models.imputation import impute_classes
 from homelake.plans.models.valuation import predict_prices
-from homelake.plans.silver.cleaning import clean_cert_register
 from homelake.plans.silver.queries import clean_certs, clean_sales, multi_lot_sales
 from homelake.session import scratch_folder
-from homelake.sources.registers import CERT_RECORDS
 from homelake.sources.tables import store_result
 
 
@@ -42,6 +40,11 @@ def hedonic_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     return hedonic.effects_by_dept(sale_cert_match(spark, data_dir))
 
 
+def hedonic_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The premium of efficient homes and the discount of leaky ones, fitted per quarter."""
+    return hedonic.effects_by_quarter(sale_cert_match(spark, data_dir, keep=["commune"]))
+
+
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted prices for the later sales, from a model of the earlier ones."""
     return predict_prices(clean_sales(spark, data_dir), clean_certs(spark, data_dir))
@@ -49,7 +52,7 @@ def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_class_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted energy classes for the unrated certificates, and for the later rated ones as a test."""
-    return impute_classes(clean_cert_register(CERT_RECORDS.read(spark, data_dir), ["annee_construction"]))
+    return impute_classes(clean_certs(spark, data_dir, keep=["annee_construction"]))
 
 
 def commune_market_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The silver jobs, run on a folder of input tables. Output goes to scratch space."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homelake.domain import STUDY_YEARS
 from homelake.plans.bronze.sales import catalog_uploads
 from homelake.plans.silver import cleaning
 from homelake.plans.silver.certs import load_certs
@@ -19,19 +19,19 @@ from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_FILES, DEE
 FIRST_LOAD_END = datetime(2021, 1, 1, tzinfo=timezone.utc)
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The usable rows of the sales register, typed, with price per m², period and town code."""
-    return cleaning.clean_sales(DEED_RECORDS.read(spark, data_dir))
+    return cleaning.clean_sales(DEED_RECORDS.read(spark, data_dir), ["row_id", *keep])
 
 
-def clean_certs(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_certs(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The usable rows of the certificate register, typed, with their period."""
-    return cleaning.clean_cert_register(CERT_RECORDS.read(spark, data_dir))
+    return cleaning.clean_cert_register(CERT_RECORDS.read(spark, data_dir), keep)
 
 
 def silver_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver sales of the study, loaded from the first upload of each year."""
-    uploads = catalog_uploads(DEED_FILES.read(spark, data_dir))
+    uploads = pick_uploads(catalog_uploads(DEED_FILES.read(spark, data_dir)))
     return load_sales(uploads, DEED_LINES.read(spark, data_dir), scratch_folder(spark, "silver")).read()
 
 
@@ -49,8 +49,8 @@ def silver_national_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each year's first upload, replace it with its latest, and show the effect on each partition."""
     uploads, lines = catalog_uploads(DEED_FILES.read(spark, data_dir)), DEED_LINES.read(spark, data_dir)
-    table = load_sales(uploads, lines, scratch_folder(spark, "silver"))
-    return restate_sales(table, pick_uploads(uploads, STUDY_YEARS, "newest"), uploads, lines)
+    table = load_sales(pick_uploads(uploads), lines, scratch_folder(spark, "silver"))
+    return restate_sales(table, pick_uploads(uploads, which="newest"), uploads, lines)
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

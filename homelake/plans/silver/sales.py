@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homelake.domain import STUDY_DEPTS, STUDY_YEARS
 from homelake.functions.numbers import sum_or_zero
 from homelake.operators.frames import column_names, local_frame
-from homelake.plans.bronze.sales import UPLOAD_SCHEMA, landed_lines, landed_uploads, lines_of
+from homelake.plans.bronze.sales import UPLOAD_SCHEMA, lines_of
 from homelake.plans.silver.cleaning import SALE_SCHEMA, parse_sales, rejection_reason
 from homelake.plans.silver.layout import SALES_FOLDER, SILVER_PARTITIONS
 from homelake.session import cached, materialize, run_together
@@ -36,7 +36,7 @@ def rejected_lines_table(spark: SparkSession, silver_dir: str) -> Table:
     return Table(spark, f"{silver_dir}/rejected/lines", "file_id bigint, line_no bigint, reason string")
 
 
-def pick_uploads(uploads: DataFrame, years: Sequence[int], which: Publication) -> list[Row]:
+def pick_uploads(uploads: DataFrame, years: Sequence[int] = STUDY_YEARS, which: Publication = "oldest") -> list[Row]:
     """One upload for each of ``years`` that has any. Landing keys sort by the time of receipt."""
     pick = {"oldest": F.min_by, "newest": F.max_by}[which]
     upload = F.struct("file_id", "upload_year", "landing_key", "header_line")
@@ -57,37 +57,13 @@ def screen_lines(uploads: list[Row], lines: DataFrame, depts: Sequence[str]) ->
     return parsed.select("file_id", "line_no", reason.alias("reason"), *column_names(SALE_SCHEMA))
 
 
-def load_sales(
-    uploads: DataFrame,
-    lines: DataFrame,
-    silver_dir: str,
-    years: Sequence[int] = STUDY_YEARS,
-    depts: Sequence[str] = STUDY_DEPTS,
-    which: Publication = "oldest",
-) -> Table:
-    """Rebuild silver sales from one upload per year. If no line survives, the stored table is left as it is."""
-    return _load(pick_uploads(uploads, years, which), lines, silver_dir, depts)
-
-
-def load_landed_sales(
-    spark: SparkSession,
-    bronze_dir: str,
-    silver_dir: str,
-    years: Sequence[int] = STUDY_YEARS,
-    depts: Sequence[str] = STUDY_DEPTS,
-    which: Publication = "oldest",
-) -> Table:
-    """``load_sales`` from the files in the bronze layer. Only the chosen files are read."""
-    chosen = pick_uploads(landed_uploads(spark, bronze_dir, years), years, which)
-    return _load(chosen, landed_lines(spark, bronze_dir, chosen), silver_dir, depts)
-
-
-def _load(chosen: list[Row], lines: DataFrame, silver_dir: str, depts: Sequence[str]) -> Table:
+def load_sales(uploads: list[Row], lines: DataFrame, silver_dir: str, depts: Sequence[str] = STUDY_DEPTS) -> Table:
+    """Rebuild silver sales from the picked ``uploads``. If no line survives, the stored table is left as it is."""
     spark = lines.sparkSession
     table, rejected = sales_table(spark, silver_dir), rejected_lines_table(spark, silver_dir)
-    log.info("Loading sales from %s", sorted(upload.landing_key for upload in chosen))
+    log.info("Loading sales from %s", sorted(upload.landing_key for upload in uploads))
 
-    with cached(screen_lines(chosen, lines, depts)) as screened:
+    with cached(screen_lines(uploads, lines, depts)) as screened:
         by_reason = dict(screened.groupBy("reason").count().collect())
         n_loaded = by_reason.pop(None, 0)
         log.info("Sales lines: %d loaded, %d rejected %s", n_loaded, sum(by_reason.values()), by_reason)

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homelake.operators.frames import broadcast_if_small
+from homelake.operators.joins import join_lookup
 from homelake.session import materialize
 
 # Tasks call ``_clip``, so it travels with them and the library need not be installed on the executors.
@@ -80,7 +80,7 @@ def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float =
     opened = counts.select(key, "bin", F.lit(True).alias("is_open")).limit(0)
     while True:
         pieces = (
-            counts.join(opened, [key, "bin"], "left")
+            join_lookup(counts, opened, [key, "bin"], "left")
             .groupBy(key, "bin", F.expr("if(is_open, value, NULL) AS single_value"))
             .agg(
                 F.expr("sum(weight) AS n"),
@@ -95,4 +95,4 @@ def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float =
         to_open = outcome.select(key, F.explode("to_open").alias("bin"), F.lit(True).alias("is_open"))
         if to_open.isEmpty():
             return outcome.drop("to_open")
-        opened = broadcast_if_small(materialize(to_open.union(opened).distinct()))
+        opened = materialize(to_open.union(opened).distinct())

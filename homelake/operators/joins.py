@@ -1,36 +1,115 @@
-"""Joins that would explode or pile up on a hot key if written the obvious way."""
+"""Joins that would explode or pile up on a hot key if written the obvious way.
+
+Spark's own skew handling goes by compressed bytes, and so overlooks the worst hot key: a mass of equal rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
+
+from homelake.operators.frames import local_frame, overall
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# Pieces go to tasks by their hash, so they have to be small against a shuffle partition to even out.
+_PIECES_PER_PARTITION = 16
+# The sizes of the keys are estimated from this share of the rows.
+_PROBED_SHARE = 0.01
+# A key that shows up this rarely among them may do so by chance.
+_BY_CHANCE = 10
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """Measure what the rows take in memory: a word per row and per field, plus all values of varying length."""
+    varying = (field.name for field in df.schema if not isinstance(field.dataType, (NumericType, DateType)))
+    parts = [f"{8 * (len(df.columns) + 1)}L", *(f"coalesce(octet_length(string({name})), 0)" for name in varying)]
+    return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``: by broadcast if ``lookup`` measures small, and else by ``join_salted``.
+
+    Measuring reads ``lookup``, so materialize a costly one first.
+    """
+    if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(facts, lookup, keys, how)
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    row_id: str | None = None,
+) -> DataFrame:
+    """An inner, left or semi join on ``keys`` and ``condition`` that spreads each hot key of ``facts`` over tasks.
+
+    The rows of ``lookup`` are copied to every piece of their key, so the result is that of a plain join. Keys
+    must have the same types on both sides. Naming a unique column as ``row_id`` makes finding hot keys cheaper.
+    """
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"A {how} join would repeat the copied rows")
+    on = list(keys)
+    if pieces := _hot_keys(facts, keys, row_id):
+        hot = F.broadcast(local_frame(facts.sparkSession, pieces, "key_hash bigint, n_pieces bigint"))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            with_pieces = side.withColumn("key_hash", F.xxhash64(*keys)).join(hot, "key_hash", "left")
+            return with_pieces.fillna({"n_pieces": 1}).selectExpr(*side.columns, f"{salt} AS salt")
+
+        # Unlike a random salt, the id and the input partition of a row stay the same when a lost task runs again.
+        facts = salted(facts, f"pmod(xxhash64({row_id or 'spark_partition_id()'}), n_pieces)")
+        lookup = salted(lookup, "explode(sequence(0, n_pieces - 1))")
+        on.append("salt")
+
+    theirs = {key: f"lookup_{key}" for key in on}
+    conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
+    # Size estimates ignore exploded rows, so without the hint Spark might broadcast a side that is not small.
+    shuffled = lookup.withColumnsRenamed(theirs).hint("merge")
+    joined = facts.join(shuffled, conditions if condition is None else [*conditions, condition], how)
+    return joined.drop("salt", *theirs.values())
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str], row_id: str | None) -> list[Row]:
+    """The hashes of the keys that are larger than a piece, with the number of pieces to cut each into.
+
+    There are thus fewer of them than pieces, whatever the size of ``facts``. The estimate only decides how rows
+    are spread over tasks; a poor one costs time and changes no result.
+    """
+    if row_id:
+        # Spark applies a condition on a stored id before it computes other columns, a random draw only after.
+        probed = facts.where(F.shiftrightunsigned(F.xxhash64(row_id), 1) < int(_PROBED_SHARE * 2**63))
+    else:
+        probed = facts.sample(_PROBED_SHARE, seed=0)
+    sizes = probed.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    all_pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = F.ceil(F.col("count") * all_pieces / overall(sizes, F.sum("count"))).alias("n_pieces")
+    return sizes.where(F.col("count") > _BY_CHANCE).select("key_hash", n_pieces).where("n_pieces > 1").collect()
 
 
 def join_valid_on(
-    facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, block_days: int
+    facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, block_days: int, row_id: str | None = None
 ) -> DataFrame:
     """Left-join each fact to the row of ``spans`` with its keys that is valid on its ``day``.
 
     ``spans`` has the inclusive dates ``valid_from`` and ``valid_to``, and the spans of a key do not overlap.
     Time is cut into blocks and a span is copied to each block it touches. The range join thus becomes an
-    equi-join in which a fact meets at most ``block_days`` spans, and a hot key is spread over its blocks.
+    equi-join in which a fact meets at most ``block_days`` spans.
     """
 
-    def block(column: str) -> Column:
-        return F.floor(F.unix_date(column) / block_days)
-
-    blocks = spans.withColumn("block", F.explode(F.sequence(block("valid_from"), block("valid_to"))))
-    renamed = {key: f"span_{key}" for key in keys}
-    conditions = [
-        *(F.col(key) == F.col(other) for key, other in renamed.items()),
-        block(day) == F.col("block"),
-        F.col(day).between(F.col("valid_from"), F.col("valid_to")),
-    ]
-    # Size estimates ignore the copies, so without the hint Spark might broadcast a side that is not small.
-    joined = facts.join(blocks.withColumnsRenamed(renamed).hint("merge"), conditions, "left")
-    return joined.drop(*renamed.values(), "block", "valid_from", "valid_to")
+    def block(column: str) -> str:
+        return f"floor(unix_date({column}) / {block_days})"
+
+    blocks = spans.selectExpr("*", f"explode(sequence({block('valid_from')}, {block('valid_to')})) AS block")
+    dated = facts.selectExpr("*", f"{block(day)} AS block")
+    in_force = F.expr(f"{day} BETWEEN valid_from AND valid_to")
+    return join_salted(dated, blocks, [*keys, "block"], "left", in_force, row_id).drop("block", "valid_from", "valid_to")
 
 
 def with_group_minimum(

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homelake.operators.frames import broadcast_if_small
+from homelake.operators.joins import join_lookup
 from homelake.session import cached, materialize
 
 MAX_SORTED_ROWS = 1_000_000
@@ -21,45 +21,62 @@ MAX_SORTED_ROWS = 1_000_000
 # Never decreases as the value grows. A bin spans 1.6% of its values, so all doubles fit in 91,000 of them.
 _BIN = "floor(signum(value) * log1p(abs(value)) * 64)"
 _SLICES_PER_CUT = 4096
+_EXTENT = ("count(*) AS size", "min(value) AS lowest", "max(value) AS highest")
+
+Levels = Sequence[Sequence[str]]
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str], max_sorted: int = MAX_SORTED_ROWS
+    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str], levels: Levels = ()
 ) -> DataFrame:
     """Per group, the row count ``n``, the ``mean`` of ``value``, and its values at the given ascending positions.
 
     ``positions`` maps each output column to a SQL expression in ``n`` that lies between 1 and ``n``. Rows with a
     null key or without a value are left out. The result is computed right away.
+
+    With ``levels``, a row counts in one group per level, as in a rollup. A level gives the group's keys as SQL
+    on the row's keys.
     """
     with cached(rows.selectExpr(*keys, f"{value} AS value").dropna()) as values:
         binned = values.selectExpr("*", f"{_BIN} AS bin")
-        brackets = materialize(_first_brackets(binned, keys, positions))
-        too_large = f"size > {max_sorted} AND lowest < highest"
+        brackets = materialize(_first_brackets(_histogram(binned, keys, levels), keys, positions))
+        grouped = _at_levels(binned, keys, levels)
+        too_large = f"size > {MAX_SORTED_ROWS} AND lowest < highest"
         while not brackets.where(too_large).isEmpty():
-            narrowed = _cut_brackets(_members(binned, brackets.where(too_large), keys), keys)
+            narrowed = _cut_brackets(_members(grouped, brackets.where(too_large), keys), keys)
             brackets = materialize(brackets.where(f"NOT ({too_large})").unionByName(narrowed))
-        return materialize(_pick(binned, brackets, keys, positions))
+        return materialize(_pick(grouped, brackets, keys, positions))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, levels: Levels = ()) -> DataFrame:
     """Per group, ``n``, ``mean`` and the exact ``median``: the mean of the middle two for an even count."""
-    middle = order_statistics(rows, keys, value, {"low": "(n + 1) div 2", "high": "n div 2 + 1"})
+    middle = order_statistics(rows, keys, value, {"low": "(n + 1) div 2", "high": "n div 2 + 1"}, levels)
     return middle.selectExpr(*keys, "n", "mean", "low / 2 + high / 2 AS median")
 
 
+def _at_levels(df: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
+    if not levels:
+        return df
+    listed, groups = ", ".join(keys), ", ".join(", ".join(level) for level in levels)
+    return df.selectExpr(f"stack({len(levels)}, {groups}) AS ({listed})", f"* EXCEPT ({listed})")
+
+
+def _histogram(binned: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
+    """The rows are counted once; the histograms of coarser levels are merged from theirs."""
+    finest = binned.groupBy(*keys, "bin").agg(*map(F.expr, _EXTENT), F.expr("sum(value) AS total"))
+    if not levels:
+        return finest
+    merged = ("sum(size) AS size", "min(lowest) AS lowest", "max(highest) AS highest", "sum(total) AS total")
+    return _at_levels(finest, keys, levels).groupBy(*keys, "bin").agg(*map(F.expr, merged))
+
+
 def _sum_over(column: str, groups: Sequence[str], up_to: str) -> str:
     frame = f"ORDER BY lowest ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
     return f"sum({column}) OVER (PARTITION BY {', '.join(groups)} {frame})"
 
 
-def _first_brackets(binned: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+def _first_brackets(histogram: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
     """Per group and ``position``, the ``bin`` that holds it: its extremes, its ``size`` and the ``rank`` within."""
-    histogram = binned.groupBy(*keys, "bin").agg(
-        F.expr("count(*) AS size"),
-        F.expr("min(value) AS lowest"),
-        F.expr("max(value) AS highest"),
-        F.expr("sum(value) AS total"),
-    )
     placed = histogram.selectExpr(
         "* EXCEPT (total)",
         f"{_sum_over('size', keys, 'CURRENT ROW')} - size AS below",
@@ -74,15 +91,14 @@ def _first_brackets(binned: DataFrame, keys: Sequence[str], positions: Mapping[s
 
 def _members(binned: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values inside the brackets, each with the columns of its bracket."""
-    return binned.join(broadcast_if_small(brackets), [*keys, "bin"]).where("value BETWEEN lowest AND highest")
+    return join_lookup(binned, brackets, [*keys, "bin"]).where("value BETWEEN lowest AND highest")
 
 
 def _cut_brackets(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each bracket into slices of equal width, and keep the slice that holds its rank."""
     bracket = [*keys, "position"]
-    slices = members.groupBy(
-        *bracket, "bin", "n", "mean", "rank", F.expr(f"width_bucket(value, lowest, highest, {_SLICES_PER_CUT}) AS slice")
-    ).agg(F.expr("count(*) AS size"), F.expr("min(value) AS lowest"), F.expr("max(value) AS highest"))
+    sliced = members.selectExpr("*", f"width_bucket(value, lowest, highest, {_SLICES_PER_CUT}) AS slice")
+    slices = sliced.groupBy(*bracket, "bin", "n", "mean", "rank", "slice").agg(*map(F.expr, _EXTENT))
     rank = f"rank - {_sum_over('size', bracket, 'CURRENT ROW')} + size AS rank"
     return slices.selectExpr("* EXCEPT (rank, slice)", rank).where("rank BETWEEN 1 AND size")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homelake.functions.ratings import is_leaky, is_rated
-from homelake.operators.frames import broadcast_if_small
+from homelake.operators.joins import join_lookup
 from homelake.operators.order_statistics import exact_median
 from homelake.session import materialize
 
@@ -24,7 +24,7 @@ def top_leaky_communes(sales: DataFrame, certs: DataFrame, places: int = 10, min
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
-    sold_there = sales.join(broadcast_if_small(top.select("commune")), "commune", "left_semi")
+    sold_there = join_lookup(sales, top.select("commune"), ["commune"], "left_semi")
     prices = exact_median(sold_there, ["commune"], "price_m2")
     return top.join(prices, "commune", "left").select(
         "dept",

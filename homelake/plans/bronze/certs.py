@@ -29,7 +29,7 @@ def land_pages(pages: DataFrame, bronze_dir: str) -> dict[str, int]:
     documents = pages.selectExpr("page_key AS key", "page_body AS body")
     outcomes = write_named_files(documents, Folder(pages.sparkSession, bronze_dir))
     counts = dict(outcomes.groupBy("outcome").count().collect())
-    log.log(logging.WARNING if "refused" in counts else logging.INFO, "Certificate pages: %s", counts)
+    log.log(logging.WARNING if {"refused", "empty"} & set(counts) else logging.INFO, "Landing pages: %s", counts)
     return counts
 
 

@@ -1,6 +1,7 @@
 """Market indicators: how many homes sold, at what price per m², and how the certificates spread over classes."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from homelake.domain import ALL, CLASS_COLUMNS, ENERGY_CLASSES, class_column
 from homelake.functions.dates import year_label
 from homelake.functions.numbers import half_even, percent, sum_or_zero
 from homelake.functions.ratings import is_leaky, is_rated
-from homelake.operators.frames import broadcast_if_small, require_columns
+from homelake.operators.frames import require_columns
+from homelake.operators.joins import join_lookup
 from homelake.operators.order_statistics import exact_median, order_statistics
 from homelake.session import cached, materialize, run_together
 
@@ -60,20 +62,27 @@ def market_indicators(sales: DataFrame, certs: DataFrame, area: str = "dept") ->
 def indicator_rollup(sales: DataFrame, certs: DataFrame) -> DataFrame:
     """Prices and leaky share by department and nationally, for each quarter, each year and the whole period.
 
-    Medians cannot be merged, so each sale is counted in all six groups it belongs to.
+    Every median is that of the group's own sales, never one of smaller groups' medians.
     """
-    group = ["area_level", "dept", "period"]
-
-    def to_all_levels(rows: DataFrame, *measures: str) -> DataFrame:
-        areas, periods = ("'dept', dept", f"'national', '{ALL}'"), ("quarter", "left(quarter, 4)", f"'{ALL}'")
-        levels = [f"{area}, {period}" for area in areas for period in periods]
-        return rows.selectExpr(f"stack({len(levels)}, {', '.join(levels)}) AS ({', '.join(group)})", *measures)
-
-    prices = _published_prices(exact_median(to_all_levels(sales, "price_m2"), group, "price_m2"))
-    rated = certs.where(is_rated()).groupBy(*CELL).agg(F.count("*").alias("n"), F.count_if(is_leaky()).alias("leaky"))
-    ratings = to_all_levels(rated, "n", "leaky").groupBy(*group).agg(F.sum("n").alias("n"), F.sum("leaky").alias("leaky"))
-    return prices.join(ratings, group, "left").select(
-        *group, *PRICE_COLUMNS, F.zeroifnull("n").alias("n_certs"), percent("leaky", "n", 2).alias("leaky_pct")
+    # A cleaned department is never empty, so the empty text is free to stand for the country.
+    areas, periods = ("dept", "''"), ("quarter", "left(quarter, 4)", f"'{ALL}'")
+    prices = _published_prices(exact_median(sales, CELL, "price_m2", levels=list(product(areas, periods))))
+    ratings = (
+        certs.where(is_rated())
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("n"), F.count_if(is_leaky()).alias("leaky"))
+        .withColumn("dept", F.explode(F.array(*map(F.expr, areas))))
+        .withColumn("quarter", F.explode(F.array(*map(F.expr, periods))))
+        .groupBy(*CELL)
+        .agg(F.sum("n").alias("n"), F.sum("leaky").alias("leaky"))
+    )
+    return prices.join(ratings, list(CELL), "left").select(
+        F.expr("if(dept = '', 'national', 'dept') AS area_level"),
+        F.expr(f"if(dept = '', '{ALL}', dept) AS dept"),
+        F.col("quarter").alias("period"),
+        *PRICE_COLUMNS,
+        F.zeroifnull("n").alias("n_certs"),
+        percent("leaky", "n", 2).alias("leaky_pct"),
     )
 
 
@@ -87,7 +96,7 @@ def trimmed_indicators(sales: DataFrame, trim_pct: int = 1) -> DataFrame:
     cut = f"n * {trim_pct} div 100"
     with cached(sales.select(*CELL, "year", "price_m2")) as prices:
         limits = order_statistics(prices, ["dept", "year"], "price_m2", {"bottom": f"{cut} + 1", "top": f"n - {cut}"})
-        limited = prices.join(broadcast_if_small(limits), ["dept", "year"])
+        limited = join_lookup(prices, limits, ["dept", "year"])
         flagged = limited.withColumn("is_kept", F.expr("price_m2 BETWEEN bottom AND top"))
         parts = exact_median(flagged, [*CELL, "is_kept"], "price_m2")
     kept = F.col("is_kept")

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homelake.domain import HOME_TYPES
+from homelake.functions.ratings import is_rated
 from homelake.operators.frames import overall
+from homelake.operators.joins import join_salted
 from homelake.session import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,7 @@ _N_PATTERNS = len(AREA_LEVELS) * N_LAG_BANDS
 _AREA_BAND = 10
 _PROFILE = ["dept", "town", "kind", "area", "month"]
 _BLOCK = ["dept", "place", "kind", "area_level", "area_key"]
+_PICKED = ["issued_on", "letter"]
 
 
 def _month(day: str) -> Column:
@@ -47,50 +50,60 @@ def _sound_town() -> Column:
     return F.when(code.startswith(F.substring("dept", 1, 2)), code).otherwise("")
 
 
-def _cells(certs: DataFrame) -> DataFrame:
-    """The certificates counted per block and month, with one to ``pick`` and how ``rare`` that cell is by chance.
+def _latest_record() -> list[Column]:
+    """Aggregates that pick the record stored last. They are all numbers, which spares the aggregation a sort."""
+    return [F.max("record_id").alias("record_id"), *(F.max_by(name, "record_id").alias(name) for name in _PICKED)]
 
-    Each is filed under its town (empty if damaged), and under ``*`` for the sales whose own town is damaged. One
-    that is neither house nor flat is filed as both.
-    """
+
+def _described(certs: DataFrame) -> DataFrame:
+    """The certificates, counted by all that the model sees of them. Copies and corrections count once."""
+    home = ["dept", "town", "kind", "area"]
     records = certs.select(
         "dept",
         _sound_town().alias("town"),
         F.expr(f"if(initcap(building_type) IN {HOME_TYPES}, initcap(building_type), NULL) AS kind"),
         F.expr("if(heated_area BETWEEN 5 AND 2000, floor(heated_area), NULL) AS area"),
-        "issued_on",
+        F.expr("coalesce(cert_id, string(record_id)) AS cert_id"),
         "record_id",
-        "energy_class",
-    ).distinct()
-    records = materialize(records)
+        "issued_on",
+        F.when(is_rated(), F.ascii("energy_class")).alias("letter"),
+    )
+    current = records.groupBy(*home, "cert_id").agg(*_latest_record())
+    per_month = current.groupBy(*home, _month("issued_on").alias("issued_month"))
+    return materialize(per_month.agg(F.count("*").alias("n"), *_latest_record()))
 
+
+def _cells(described: DataFrame) -> DataFrame:
+    """The certificates counted per block and month, with one to pick and how ``rare`` that cell is by chance.
+
+    Each is filed under its town (empty if damaged), and under ``*`` for the sales whose own town is damaged. One
+    that is neither house nor flat is filed as both.
+    """
     area_blocks = f"""if(area IS NULL, array(({_UNKNOWN}, 0L)), array(
         ({_SAME}, area + 0),
         ({_NEAR}, (area - {_AREA_BAND // 2}) div {_AREA_BAND}),
         ({_NEAR}, (area + {_AREA_BAND // 2}) div {_AREA_BAND})))"""
-    filed = (
-        records.withColumn("kind", F.expr(f"explode(if(kind IS NULL, array{HOME_TYPES}, array(kind)))"))
-        .selectExpr("*", f"inline({area_blocks}) AS (area_level, area_key)")
-        .withColumn("issued_month", _month("issued_on"))
-    )
-    cells = (
-        filed.withColumn("place", F.explode(F.array("town", F.lit("*"))))
-        .groupBy(*_BLOCK, "issued_month")
-        .agg(F.count("*").alias("n"), F.min(F.struct("issued_on", "record_id", "energy_class")).alias("pick"))
-    )
+    kinds = F.expr(f"explode(if(kind IS NULL, array{HOME_TYPES}, array(kind)))")
+    filed = described.withColumn("kind", kinds).selectExpr("*", f"inline({area_blocks}) AS (area_level, area_key)")
+    places = F.expr("explode(array(town, '*'))")
+    per_cell = filed.withColumn("place", places).groupBy(*_BLOCK, "issued_month")
+    cells = per_cell.agg(F.sum("n").alias("n"), *_latest_record())
 
     # By chance, a place has its share of the country's certificates of that description. Where either town is
     # damaged, the place that the two have in common is the whole department.
     description = ["kind", "area_level", "area_key", "issued_month"]
-    national = filed.groupBy(*description).agg(F.count("*").alias("n_alike"))
+    national = filed.groupBy(*description).agg(F.sum("n").alias("n_alike"))
     reach = F.when(F.col("place") == "", "*").otherwise(F.col("place"))
-    sizes = records.withColumn("reach", F.explode(F.array("town", F.lit("*")))).groupBy("dept", "reach").count()
+    sizes = described.withColumn("reach", places).groupBy("dept", "reach").agg(F.sum("n").alias("n_in_reach"))
+    near = national.where(f"area_level = {_NEAR}").selectExpr("kind", "issued_month", "area_key band", "n_alike n_near")
+    smallness = overall(described, F.sum("n")) / F.col("n_in_reach")
     return (
-        cells.withColumn("reach", reach)
+        cells.withColumns({"reach": reach, "band": F.expr(f"if(area_level = {_SAME}, area_key div {_AREA_BAND}, NULL)")})
         .join(sizes, ["dept", "reach"])
         .join(national, description)
-        .withColumn("rare", overall(records, F.count("*")) / F.col("count") / F.col("n_alike"))
-        .select(*_BLOCK, "issued_month", "n", "pick", "rare")
+        .join(near, ["kind", "issued_month", "band"], "left")
+        .withColumns({"rare": smallness / F.col("n_alike"), "rare_as_near": F.zeroifnull(smallness / F.col("n_near"))})
+        .select(*_BLOCK, "issued_month", "n", "rare", "rare_as_near", "record_id", *_PICKED)
     )
 
 
@@ -102,7 +115,7 @@ def _candidates(profiles: DataFrame, cells: DataFrame) -> DataFrame:
         .selectExpr("*", area_blocks)
         .join(cells.hint("merge"), _BLOCK)
         .where(f"month - issued_month BETWEEN 0 AND {N_LAG_BANDS * MONTHS_PER_BAND - 1}")
-        .withColumn("pattern", F.expr(f"int(area_level * {N_LAG_BANDS} + (month - issued_month) div {MONTHS_PER_BAND})"))
+        .selectExpr("*", f"int(area_level * {N_LAG_BANDS} + (month - issued_month) div {MONTHS_PER_BAND}) AS pattern")
     )
 
 
@@ -132,7 +145,7 @@ def link_sales(
     """Each sold house or flat with its most probable certificate and the ``match_probability``.
 
     ``is_linked`` tells whether that reaches ``threshold``. Without candidates the certificate columns are null
-    and the probability is 0.
+    and the probability is 0. The class is null too if the certificate is unrated.
     """
     homes = sales.where(F.col("property_type").isin(*HOME_TYPES)).select(
         "row_id",
@@ -143,7 +156,8 @@ def link_sales(
         _month("sale_date").alias("month"),
     )
     counted = homes.groupBy(*_PROFILE).agg(F.min("row_id").alias("profile"), F.count("*").alias("n_sales"))
-    profiles, cells = run_together(sales.sparkSession, [lambda: materialize(counted), lambda: materialize(_cells(certs))])
+    both_sides = [lambda: materialize(counted), lambda: materialize(_cells(_described(certs)))]
+    profiles, cells = run_together(sales.sparkSession, both_sides)
     candidates = _candidates(profiles, cells)
 
     n_sales = profiles.agg(F.zeroifnull(F.sum("n_sales"))).first()[0]
@@ -151,18 +165,21 @@ def link_sales(
     by_level = dict(zip(AREA_LEVELS, shares.reshape(-1, N_LAG_BANDS).round(4).tolist()))
     log.info("%.1f%% of the homes have a certificate; by area agreement and lag: %s", 100 * shares.sum(), by_level)
 
-    odds = F.lit(shares.tolist())[F.col("pattern")] * F.col("rare")
+    share_of = F.lit(shares.tolist())
+    odds = F.get(share_of, "pattern") * F.col("rare")
+    # A certificate of the same area also lies in a cell of near ones, and has its part of that cell's odds too.
+    odds_as_near = F.get(share_of, F.col("pattern") % N_LAG_BANDS + _NEAR * N_LAG_BANDS) * F.col("rare_as_near")
     best = candidates.groupBy(*_PROFILE).agg(
-        F.max(F.struct(odds.alias("odds"), "pick")).alias("best"),
+        F.max(F.struct((odds + odds_as_near).alias("odds"), "record_id", *_PICKED)).alias("best"),
         (F.sum(odds * F.col("n")) + float(1 - shares.sum())).alias("all_odds"),
         F.sum("n").alias("n_candidates"),
     )
     probability = F.zeroifnull(F.col("best.odds") / F.col("all_odds"))
-    return homes.join(best, _PROFILE, "left").select(
+    return join_salted(homes, best, _PROFILE, "left", row_id="row_id").select(
         "row_id",
-        "best.pick.record_id",
-        "best.pick.issued_on",
-        "best.pick.energy_class",
+        "best.record_id",
+        "best.issued_on",
+        F.char("best.letter").alias("energy_class"),
         F.zeroifnull("n_candidates").alias("n_candidates"),
         probability.alias("match_probability"),
         (probability >= threshold).alias("is_linked"),

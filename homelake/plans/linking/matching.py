@@ -25,6 +25,11 @@ def whole_metres(area: str) -> Column:
     return F.col(area) - F.col(area) % 1
 
 
+def _row_id(sales: DataFrame) -> str | None:
+    """Only sales that come from the register have an id."""
+    return "row_id" if "row_id" in sales.columns else None
+
+
 def match_certificates(sales: DataFrame, certs: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Each sold house or flat with the latest earlier rated certificate of the same town, type and area.
 
@@ -46,7 +51,7 @@ def match_certificates(sales: DataFrame, certs: DataFrame, look_back_days: int =
         }
     )
     homes = sales.where(F.col("property_type").isin(*HOME_TYPES)).withColumn("area", whole_metres("floor_area"))
-    matched = join_valid_on(homes, spans, home, "sale_date", block_days=128)
+    matched = join_valid_on(homes, spans, home, "sale_date", block_days=128, row_id=_row_id(sales))
     return matched.select(*sales.columns, "record_id", "issued_on", F.char("letter").alias("energy_class"))
 
 
@@ -90,5 +95,5 @@ def with_town_energy_profile(sales: DataFrame, certs: DataFrame, look_back_days:
         *(F.sum(F.col(name) * F.col("sign")).over(so_far).alias(name) for name in counts),
     ).where("n_certs > 0 AND valid_from <= valid_to")
 
-    profiled = join_valid_on(sales, spans, ["commune"], "sale_date", block_days=16).fillna(0, list(counts))
-    return profiled.withColumn("leaky_share", F.try_divide("n_leaky", "n_certs"))
+    profiled = join_valid_on(sales, spans, ["commune"], "sale_date", block_days=16, row_id=_row_id(sales))
+    return profiled.fillna(0, list(counts)).withColumn("leaky_share", F.try_divide("n_leaky", "n_certs"))

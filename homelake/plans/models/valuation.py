@@ -1,79 +1,88 @@
 """Value homes from their place, size, type and their town's energy profile, and test that on later sales.
 
-The model explains how far a price lies from its department's median, on a log scale: a regression on the home's
-features, plus the town's mean residual, shrunk towards 0 where the town has few sales.
+On a log scale, a price is the level of its town plus the effects of the home's features. The effects come from
+comparing homes within towns. A town's level is the median of what they leave unexplained, so token prices and
+block sales do not move it, and is drawn towards that of its department where the town has few sales.
 """
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homelake.domain import HOME_TYPES, HOUSE
-from homelake.operators.frames import broadcast_if_small, overall
+from homelake.operators.frames import overall
+from homelake.operators.joins import join_lookup
 from homelake.operators.least_squares import fit
 from homelake.operators.order_statistics import exact_median
 from homelake.plans.linking.matching import with_town_energy_profile
-from homelake.session import materialize
+from homelake.session import cached, materialize
 
 log = logging.getLogger(__name__)
 
 TEST_FROM = date(2021, 7, 1)
 
-# A price more than e^1.5 (4.5 times) off the median is a token price or a block sale, and teaches nothing.
+# A price more than e^1.5 (4.5 times) off its department's median would distort the regression. Nor can the
+# features of a home explain a larger gap.
 _MAX_GAP = 1.5
 # The number of sales at which a town's own level counts half.
-_TOWN_SHRINKAGE = 1.5
+_TOWN_SHRINKAGE = 1.0
 
 # Shares are damped by ten imaginary certificates; ``certified`` lets the regression centre them.
 _FEATURES = {
     "house": f"double(property_type = '{HOUSE}')",
-    "log_area": "ln(greatest(9, least(floor_area, 1000)))",
+    "log_area": "ln(greatest(9, least(floor_area, 1000)) / 70)",
     "leaky": "n_leaky / (n_certs + 10)",
     "efficient": "n_efficient / (n_certs + 10)",
     "certified": "n_certs / (n_certs + 10)",
     "years_on": "greatest(-5, least(days_on / 365, 1))",
 }
+_IS_TRAINING = "days_on < 0"
 
 
-def _with_baseline(homes: DataFrame) -> DataFrame:
-    """Add the median training price of the department, or of the country where the department has none."""
-    # A cleaned department is never empty, so the empty text is free to stand for the country.
-    both_levels = homes.where("days_on < 0").selectExpr("stack(2, dept, '') AS dept", "price_m2")
-    medians = exact_median(both_levels, ["dept"], "price_m2").select("dept", "median")
+def _bounded(gap: Column) -> Column:
+    return F.greatest(F.lit(-_MAX_GAP), F.least(F.zeroifnull(gap), F.lit(_MAX_GAP)))
+
+
+def _with_dept_median(homes: DataFrame, medians: DataFrame, name: str) -> DataFrame:
+    """Add the median of the department, or that of the country, whose ``dept`` is empty, where it has none."""
     national = overall(medians.where("dept = ''"), F.max("median"))
-    with_median = homes.join(broadcast_if_small(medians), "dept", "left")
-    return with_median.withColumn("baseline_price_m2", F.coalesce("median", national))
+    with_own = join_lookup(homes, medians.select("dept", F.col("median").alias(name)), ["dept"], "left")
+    return with_own.withColumn(name, F.coalesce(name, national))
+
+
+def _predict(homes: DataFrame) -> DataFrame:
+    baselines = exact_median(homes.where(_IS_TRAINING), ["dept"], "price_m2", levels=[["dept"], ["''"]])
+    homes = _with_dept_median(homes, baselines, "baseline_price_m2").withColumn("log_price", F.log("price_m2"))
+
+    plausible = homes.where(f"{_IS_TRAINING} AND abs(log_price - ln(baseline_price_m2)) <= {_MAX_GAP}")
+    slopes = fit(plausible, list(_FEATURES), "log_price", absorb=["dept", "town"]).coefficients
+    effect = _bounded(sum(F.col(name) * float(slope) for name, slope in zip(_FEATURES, slopes)))
+
+    unexplained = homes.where(_IS_TRAINING).withColumn("level", F.col("log_price") - effect)
+    levels = exact_median(unexplained, ["dept", "town"], "level", [["dept", "town"], ["dept", "''"], ["''", "''"]])
+    later = _with_dept_median(homes.where(f"NOT {_IS_TRAINING}"), levels.where("town = ''"), "dept_level")
+    town_gap = _bounded((F.col("median") - F.col("dept_level")) * F.col("n") / (F.col("n") + _TOWN_SHRINKAGE))
+    predicted = F.exp(F.col("dept_level") + town_gap + effect).alias("predicted_price_m2")
+    with_town = join_lookup(later, levels, ["dept", "town"], "left")
+    return with_town.select("row_id", "price_m2", "baseline_price_m2", predicted)
 
 
 def predict_prices(sales: DataFrame, certs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Train on the homes sold before ``test_from``, and give baseline and prediction for each later one."""
+    """Train on the homes sold before ``test_from``, and give baseline and prediction for each later one.
+
+    The baseline is the department's median training price. Homes of unknown town form a town of their own.
+    """
     sold = sales.where(F.col("property_type").isin(*HOME_TYPES) & (F.col("price_m2") > 0))
-    featured = materialize(
+    featured = (
         with_town_energy_profile(sold, certs)
         .withColumn("days_on", F.datediff("sale_date", F.lit(test_from)))
         .withColumns({name: F.expr(feature) for name, feature in _FEATURES.items()})
-        .select("row_id", "dept", "commune", "price_m2", "days_on", *_FEATURES)
-    )
-    homes = _with_baseline(featured).withColumn("gap", F.log("price_m2") - F.log("baseline_price_m2"))
-    training = homes.where(f"days_on < 0 AND abs(gap) <= {_MAX_GAP}")
-
-    slopes = fit(training, list(_FEATURES), "gap").coefficients
-    explained = sum(F.col(name) * float(slope) for name, slope in zip(_FEATURES, slopes))
-    towns = materialize(
-        training.groupBy("commune").agg(F.count("*").alias("n"), F.sum(F.col("gap") - explained).alias("residual"))
-    )
-    intercept = F.zeroifnull(overall(towns, F.sum("residual") / F.sum("n")))
-    town_effect = F.zeroifnull((F.col("residual") - F.col("n") * intercept) / (F.col("n") + _TOWN_SHRINKAGE))
-    predicted_gap = F.greatest(F.lit(-_MAX_GAP), F.least(intercept + explained + town_effect, F.lit(_MAX_GAP)))
-
-    predictions = materialize(
-        homes.where("days_on >= 0")
-        .join(broadcast_if_small(towns), "commune", "left")
-        .withColumn("predicted_price_m2", F.col("baseline_price_m2") * F.exp(predicted_gap))
-        .select("row_id", "price_m2", "baseline_price_m2", "predicted_price_m2")
+        .selectExpr("row_id", "dept", "coalesce(commune, '?') AS town", "price_m2", "days_on", *_FEATURES)
     )
+    with cached(featured) as homes:
+        predictions = materialize(_predict(homes))
     log.info("Median absolute log error on the later sales: %s", prediction_errors(predictions).first().asDict())
     return predictions
 

@@ -31,30 +31,21 @@ def field_quality(pages: DataFrame) -> DataFrame:
 
     Unreadable pages are logged and left out; ``audit_pages`` lists them all.
     """
-
-    def n_records_where(condition: str):
-        return F.expr(f"bigint(array_size(filter(records, record -> {condition})))")
-
-    per_field = {
-        field: {
-            "n_null_like": n_records_where(
-                f"map_contains_key(record, '{field}') AND coalesce(record['{field}'], '') IN {NULL_LIKE}"
-            ),
-            "n_absent": n_records_where(f"NOT map_contains_key(record, '{field}')"),
-        }
-        for field in CERT_FIELDS
+    flaws = {
+        "n_null_like": f"map_contains_key(record, '{{0}}') AND coalesce(record['{{0}}'], '') IN {NULL_LIKE}",
+        "n_absent": "NOT map_contains_key(record, '{0}')",
     }
-    n_records = F.array_size("records").cast("bigint").alias("n_records")
-    counts = materialize(parse_pages(pages).select("page_key", n_records, unfold("field", per_field)))
-    _warn_of(counts.where(F.isnull("n_records") & (F.col("field") == min(CERT_FIELDS))), "are unreadable")
-    return counts.where("n_records > 0").select(
-        "page_key",
-        "field",
-        "n_records",
-        "n_null_like",
-        "n_absent",
-        percent("n_null_like", "n_records", 1).alias("null_like_pct"),
+    counters = (f"count_if({flaws[flaw].format(field)}) AS {flaw}_{field}" for flaw in flaws for field in CERT_FIELDS)
+    records = parse_pages(pages).selectExpr(
+        "page_key", "bigint(array_size(records)) AS n_records", "explode_outer(records) AS record"
     )
+    counts = materialize(records.groupBy("page_key", "n_records").agg(*map(F.expr, counters)))
+    _warn_of(counts.where("n_records IS NULL"), "are unreadable")
+
+    per_field = unfold("field", {field: {flaw: F.col(f"{flaw}_{field}") for flaw in flaws} for field in CERT_FIELDS})
+    null_like_pct = percent("n_null_like", "n_records", 1).alias("null_like_pct")
+    unfolded = counts.where("n_records > 0").select("page_key", "n_records", per_field)
+    return unfolded.select("page_key", "field", "n_records", *flaws, null_like_pct)
 
 
 def audit_pages(pages: DataFrame) -> DataFrame:

@@ -52,10 +52,9 @@ def load_certs(pages: DataFrame, silver_dir: str, depts: Sequence[str] = STUDY_D
     with cached(parse_dept_pages(pages, depts)) as parsed:
         by_status = dict(parsed.groupBy("status").count().collect())
         log.log(logging.WARNING if set(by_status) - {"complete"} else logging.INFO, "Certificate pages: %s", by_status)
-        certs = clean_page_records(parsed, depts)
-        if certs.isEmpty():
-            log.warning("No certificate page is usable; nothing is written to %s", table.path)
-        else:
-            set_aside = parsed.where("status != 'complete'")
+        if {"complete", "partial"} & set(by_status):
+            certs, set_aside = clean_page_records(parsed, depts), parsed.where("status != 'complete'")
             run_together(spark, [lambda: table.overwrite(certs), lambda: flawed.overwrite(set_aside)])
+        else:
+            log.warning("No certificate page is usable; nothing is written to %s", table.path)
     return table

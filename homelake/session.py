@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Many certificate pages are tiny; with the default of 4 MB, a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
     # The jobs share most of their generated code; the default cache of 100 classes would evict it.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -11,7 +11,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_ENVELOPE = "arrays array<array<map<string, string>>>, closed boolean, damage string"
+# The envelope holds the page and then an end mark, under a name that no page will use by accident.
+_MARK = "homelake_page_envelope"
+_ENVELOPE = f"{_MARK} array<array<map<string, string>>>, damage string"
+_OPENING, _CLOSING = f'{{"{_MARK}":[', f',[{{"{_MARK}":"end"}}]]}}'
 
 # Finds numbers that might print differently after passing through a double, like 1.50 or 12345678.0.
 _FRAGILE_NUMBER = r":\s*+(?:-0|-?[0-9]{8,}+\.|-?[0-9]++\.[0-9]{2})"
@@ -35,14 +38,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     out whole.
     """
     body = _keep_number_text(F.col("page_body"))
-    envelope = F.from_json(F.concat(F.lit('{"arrays":['), body, F.lit('],"closed":true}')), _ENVELOPE, _STRICT_JSON)
-    records = F.get("envelope.arrays", 0)
-    readable = (
-        F.col("envelope.closed")
-        & F.col("envelope.damage").isNull()
-        & (F.size("envelope.arrays") == 1)
-        & F.forall(records, F.isnotnull)
-    )
+    envelope = F.from_json(F.concat(F.lit(_OPENING), body, F.lit(_CLOSING)), _ENVELOPE, _STRICT_JSON)
+    content = F.col(f"envelope.{_MARK}")
+    records, end_mark = F.get(content, 0), F.get(F.get(content, 1), 0)[_MARK]
+    is_whole = F.isnull("envelope.damage") & (F.size(content) == 2) & (end_mark == "end")
+    readable = is_whole & F.forall(records, F.isnotnull)
     parsed = evaluate_once(pages.withColumn("envelope", envelope).drop("page_body"), "envelope")
     return parsed.withColumn("records", F.when(readable, records)).drop("envelope")
 

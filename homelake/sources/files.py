@@ -12,10 +12,20 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homelake.operators.frames import broadcast_if_small, local_frame
+from homelake.operators.frames import local_frame
+from homelake.operators.joins import join_lookup
 from homelake.session import materialize
 from homelake.sources.registers import DEED_FILES, LAKE_OBJECTS
-from homelake.sources.storage import Folder, escape_glob
+from homelake.sources.storage import Folder
+
+
+def _scan(root: Folder, names: Sequence[str], source: str, **options: str) -> DataFrame:
+    """Scan all that lies at or below the ``names`` in ``root``.
+
+    Raw files have names of any kind, and no escaping gets a colon through a pattern, so patterns are turned off.
+    """
+    reader = root.spark.read.format(source).options(recursiveFileLookup=True, __globPaths__=False, **options)
+    return reader.load([f"{root.path}/{name}" for name in names])
 
 
 def _relative_path(root: Folder) -> Column:
@@ -33,8 +43,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     folder = Folder(spark, root)
     if not folder.exists():
         return local_frame(spark, [], LAKE_OBJECTS.schema)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder.path))
-    return files.select(
+    files = _scan(folder, [""], "binaryFile")
+    # Spark sizes the tasks as if they were to read the files.
+    return files.coalesce(spark.sparkContext.defaultParallelism).select(
         _relative_path(folder).alias("object_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
@@ -43,13 +54,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_whole_files(root: Folder, subfolders: Sequence[str]) -> DataFrame:
     """``key``, ``modified_at`` and ``body`` of each non-empty file in those of the subfolders that exist."""
-    paths = [escape_glob(f"{root.path}/{name}") for name in subfolders if root.has(name)]
-    if not paths:
+    present = [name for name in subfolders if root.has(name)]
+    if not present:
         return local_frame(root.spark, [], "key string, modified_at timestamp, body string")
-    return root.spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(
+    return _scan(root, present, "binaryFile").select(
         _relative_path(root).alias("key"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -63,8 +74,7 @@ def read_numbered_lines(root: Folder, names: Sequence[str], document: Column, fi
     if not names:
         nothing = local_frame(root.spark, [], "key string, line_no bigint, line_text string")
         return nothing.select(document.alias("document"), "line_no", "line_text")
-    paths = [escape_glob(f"{root.path}/{name}") for name in names]
-    scanned = root.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    scanned = _scan(root, names, "text", lineSep="\n").select(
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_metadata"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
@@ -85,8 +95,8 @@ def read_numbered_lines(root: Folder, names: Sequence[str], document: Column, fi
         .withColumn("document", document)
         .withColumn("shift", first_line_no + F.zeroifnull(F.sum("n_lines").over(before)) - F.col("first_serial"))
     )
-    shifts = broadcast_if_small(materialize(blocks.select("_metadata", "document", "shift")))
-    return lines.join(shifts, "_metadata").selectExpr("document", "serial + shift AS line_no", "line_text")
+    shifts = materialize(blocks.select("_metadata", "document", "shift"))
+    return join_lookup(lines, shifts, ["_metadata"]).selectExpr("document", "serial + shift AS line_no", "line_text")
 
 
 def read_drop_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +129,8 @@ def write_named_files(documents: DataFrame, root: Folder) -> DataFrame:
 
     Spark's writers choose their own file names, so the tasks write these through Arrow's file systems. A file
     appears whole or not at all, and one that exists is left alone (``present``), which makes retried tasks
-    and reruns harmless. A key that would leave ``root`` is ``refused``.
+    and reruns harmless. A key that would leave ``root``, or that Spark's readers would not find, is ``refused``.
+    They pass over files without content too, so these have the outcome ``empty``.
     """
     base = root.absolute if root.qualified.startswith("file:") else re.sub("^s3[an]:", "s3:", root.qualified)
 
@@ -127,7 +138,7 @@ def write_named_files(documents: DataFrame, root: Folder) -> DataFrame:
         file_system, base_path = arrow_fs.FileSystem.from_uri(base)
 
         def write_one(key: str, body: str) -> str:
-            if {"", ".", ".."} & set(key.split("/")):
+            if re.search(r"(^|/)([._/]|$)|[:\x00]", key):
                 return "refused"
             target = f"{base_path}/{key}"
             if file_system.get_file_info(target).is_file:
@@ -138,7 +149,7 @@ def write_named_files(documents: DataFrame, root: Folder) -> DataFrame:
             with file_system.open_output_stream(draft) as stream:
                 stream.write(body.encode())
             file_system.move(draft, target)
-            return "written"
+            return "written" if body else "empty"
 
         for batch in batches:
             outcomes = [write_one(key.as_py(), body.as_py()) for key, body in zip(batch["key"], batch["body"])]

@@ -28,10 +28,11 @@ class Register:
         return stored.select(*self.columns)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream that picks up each file added to it."""
+        """The table as a stream that picks up each file added to it, however old the file's own date."""
         # A stream cannot start from a single file, but it can from a pattern that matches one.
         pattern = f"{escape_glob(data_dir)}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        reader = spark.readStream.schema(self.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.parquet(pattern)
 
 
 DEED_RECORDS = Register(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from homelake.domain import SALES_HEADERS
 from homelake.functions.text import is_blank, split_fields, unquote, unquote_all
-from homelake.operators.frames import broadcast_if_small, evaluate_once
+from homelake.operators.frames import evaluate_once
+from homelake.operators.joins import join_lookup
 
 
 def header_layouts(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +44,7 @@ def split_lines(files: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) ->
         .otherwise("long")
     )
     picked = (
-        lines.join(broadcast_if_small(header_layouts(files, keep)), "file_id")
+        join_lookup(lines, header_layouts(files, keep), ["file_id"])
         .withColumn("fields", split_fields("line_text"))
         .select(
             "file_id",

@@ -44,3 +44,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_same_rows(actual, expected) -> None:
     """``assert_same_table`` for two DataFrames."""
     assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def values(df, *columns: str) -> list:
+    """The rows of ``df`` in a fixed order, as tuples of ``columns`` or as plain values for a single one."""
+    rows = sorted(df.select(*(columns or df.columns)).collect(), key=lambda row: [(v is not None, v) for v in row])
+    return [row[0] if len(row) == 1 else tuple(row) for row in rows]
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a folder. Spark names them anew on every write."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

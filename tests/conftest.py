@@ -3,6 +3,7 @@ import os
 import pytest
 
 from homelake.session import build_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +24,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def data_dir():
+    """Tables of realistic shape, large enough for the models to learn from."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def out(tmp_path):
+    """A folder to write to, with a name that has to be escaped in patterns and in URLs."""
+    return str(tmp_path / "lake [1] 5%")

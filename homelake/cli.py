@@ -9,7 +9,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from homelake.plans.bronze.sales import land_sales_files
 from homelake.plans.lake.reports import SUBJECTS, store_reports
 from homelake.plans.lake.stages import Lake
 from homelake.plans.silver import national, versions
-from homelake.plans.silver.cleaning import clean_cert_register
+from homelake.plans.silver.queries import clean_certs, clean_sales
 from homelake.plans.silver.sales import quarantine_sales
 from homelake.session import build_session
 from homelake.sources.files import read_drop_folder
@@ -34,11 +34,17 @@ from homelake.streaming.sinks import Streams
 log = logging.getLogger(__name__)
 
 _LAYERS = ("bronze", "silver", "gold")
-_FEEDS = ("pages", "distinct-certs", "class-counts", "arrivals", "gold")
+_FEEDS = {
+    "pages": (load_arriving_pages, [CERT_PAGES]),
+    "distinct-certs": (load_distinct_certs, [CERT_PAGES]),
+    "class-counts": (track_class_counts, [CERT_RECORDS]),
+    "arrivals": (monitor_arrivals, [DEED_RECORDS]),
+    "gold": (keep_gold_current, [DEED_RECORDS, CERT_RECORDS]),
+}
 
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a query that the list command shows"},
-    "feed": {"choices": _FEEDS, "help": "what to keep current"},
+    "feed": {"choices": tuple(_FEEDS), "help": "what to keep current"},
     "--data": {"required": True, "metavar": "DIR", "help": "folder of input tables"},
     "--folder": {"required": True, "metavar": "DIR", "help": "folder of pipe-separated sales files"},
     "--output": {"metavar": "DIR", "help": "store the result as the table NAME in this folder"},
@@ -48,6 +54,7 @@ _OPTIONS = {
     "--years": {"nargs": "+", "type": int, "default": STUDY_YEARS, "help": "years of the sales files"},
     "--start": {"type": date.fromisoformat, "default": STUDY_START, "help": "first day of issue"},
     "--end": {"type": date.fromisoformat, "default": STUDY_END, "help": "last day of issue"},
+    "--since": {"type": date.fromisoformat, "required": True, "help": "first UTC day not yet in gold"},
     "--page-size": {"type": int, "default": bronze_certs.MAX_PAGE_SIZE, "help": "most records on a page"},
     "--upload": {"choices": ("oldest", "newest"), "default": "oldest", "help": "which file of a year to load"},
     "--batch": {"type": int, "required": True, "help": "number of this batch, above all earlier ones"},
@@ -112,7 +119,7 @@ def load_national(lake: Lake, args: Namespace) -> DataFrame:
 def merge_certs(lake: Lake, args: Namespace) -> DataFrame:
     """Merge a batch of register records into the table of current certificate versions."""
     table = versions.current_certs_table(lake.spark, lake.silver)
-    versions.merge_certs(table, clean_cert_register(CERT_RECORDS.read(lake.spark, args.data)), args.batch)
+    versions.merge_certs(table, clean_certs(lake.spark, args.data), args.batch)
     return versions.with_merge_action(table.read(), args.batch).groupBy("action").count()
 
 
@@ -121,6 +128,12 @@ def publish_gold(lake: Lake, args: Namespace) -> DataFrame:
     return lake.publish_gold()
 
 
+def refresh_gold(lake: Lake, args: Namespace) -> DataFrame:
+    """Recompute the gold cells for which the registers have received rows since a given day."""
+    sales, certs = clean_sales(lake.spark, args.data, keep=["loaded_at"]), clean_certs(lake.spark, args.data)
+    return lake.store.refresh(sales, certs, datetime.combine(args.since, time(), timezone.utc))
+
+
 def analyse(lake: Lake, args: Namespace) -> DataFrame:
     """Run the nine business analyses and store their results beside gold."""
     return _without(lake.analyse(), "error", "analysis")
@@ -151,18 +164,10 @@ def run(lake: Lake, args: Namespace) -> DataFrame:
 
 def stream(lake: Lake, args: Namespace) -> DataFrame:
     """Take in the files that were added to the input tables since the last start."""
-    pages, sales, certs = (
-        lambda table=table: table.stream(lake.spark, args.data) for table in (CERT_PAGES, DEED_RECORDS, CERT_RECORDS)
-    )
-    streams = Streams(f"{lake.silver}/_progress", args.interval)
-    starters = {
-        "pages": lambda: load_arriving_pages(pages(), lake.silver, streams, lake.depts),
-        "distinct-certs": lambda: load_distinct_certs(pages(), lake.silver, streams, lake.depts),
-        "class-counts": lambda: track_class_counts(certs(), lake.gold, streams),
-        "arrivals": lambda: monitor_arrivals(sales(), lake.gold, streams),
-        "gold": lambda: keep_gold_current(sales(), certs(), lake.silver, lake.gold, streams),
-    }
-    return starters[args.feed]().wait()
+    start, tables = _FEEDS[args.feed]
+    arriving = [table.stream(lake.spark, args.data) for table in tables]
+    scope = {"depts": lake.depts} if CERT_PAGES in tables else {}
+    return start(*arriving, Streams(lake.silver, lake.gold, args.interval), **scope).wait()
 
 
 def _without(outcomes: DataFrame, bad_status: str, name_column: str) -> DataFrame:
@@ -184,6 +189,7 @@ _LAKE_COMMANDS: dict[Callable[[Lake, Namespace], DataFrame | None], tuple[str, .
     load_national: ("--data",),
     merge_certs: ("--data", "--batch"),
     publish_gold: (),
+    refresh_gold: ("--data", "--since"),
     analyse: (),
     dashboard: (),
     report: ("--subjects",),

@@ -109,7 +109,8 @@ def join_valid_on(
     blocks = spans.selectExpr("*", f"explode(sequence({block('valid_from')}, {block('valid_to')})) AS block")
     dated = facts.selectExpr("*", f"{block(day)} AS block")
     in_force = F.expr(f"{day} BETWEEN valid_from AND valid_to")
-    return join_salted(dated, blocks, [*keys, "block"], "left", in_force, row_id).drop("block", "valid_from", "valid_to")
+    joined = join_salted(dated, blocks, [*keys, "block"], "left", in_force, row_id)
+    return joined.drop("block", "valid_from", "valid_to")
 
 
 def with_group_minimum(

@@ -1,5 +1,5 @@
 """The lake's jobs, one package per layer or kind of study.
 
-In each package, ``queries`` runs the jobs on a folder of input tables, and ``sql`` states the same results in
-plain DuckDB SQL for the tests.
+In each package, ``queries`` runs the jobs on a folder of input tables; one that stores something writes to fresh
+scratch space unless it is given a folder. ``sql`` states the same results in plain DuckDB SQL for the tests.
 """

@@ -11,7 +11,8 @@ WITH bands AS (
            sum(n_sales)::BIGINT AS n_sales, avg(median_price_m2) AS m, stddev_samp(median_price_m2) AS s,
            CASE WHEN count(dept) > 1 THEN coalesce(nullif(corr(median_price_m2, n_certs), 'nan'), 0) END AS r
     FROM bands
-    LEFT JOIN (SELECT dept, unnest([size_band, type_band, density_band, price_segment]) AS band FROM banded_depts) USING (band)
+    LEFT JOIN (SELECT dept, unnest([size_band, type_band, density_band, price_segment]) AS band FROM banded_depts)
+        USING (band)
     LEFT JOIN gold_market_indicators USING (dept)
     GROUP BY banding, band
 )

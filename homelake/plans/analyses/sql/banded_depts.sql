@@ -4,7 +4,8 @@ SELECT dept, mean_price, std_price, min_price, max_price, n_quarters, price_cert
        round_even(m * 100, 0) / 100 AS overall_mean, round_even(s * 100, 0) / 100 AS overall_std,
        CASE WHEN n_quarters > 1 THEN n_sales END AS n_sales, CASE WHEN n_quarters > 1 THEN n_certs END AS n_certs,
        if(mean_price > m, 'small_homes', 'large_homes') AS size_band,
-       CASE WHEN mean_price > m * 1.1 THEN 'flats' WHEN mean_price < m * 0.9 THEN 'houses' ELSE 'mixed' END AS type_band,
+       CASE WHEN mean_price > m * 1.1 THEN 'flats' WHEN mean_price < m * 0.9 THEN 'houses'
+           ELSE 'mixed' END AS type_band,
        CASE WHEN mean_price > m * 1.2 THEN 'very_urban' WHEN mean_price > m * 1.05 THEN 'urban'
             WHEN mean_price > m * 0.9 THEN 'suburban' ELSE 'rural' END AS density_band,
        CASE WHEN mean_price > m + s THEN 'luxury' WHEN mean_price > m THEN 'upper'

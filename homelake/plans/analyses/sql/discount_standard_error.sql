@@ -15,7 +15,8 @@ WITH pairs AS (
     WINDOW rest AS (PARTITION BY target ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 )
 SELECT target AS energy_class, count(commune) AS n_communes,
-       100 - 100 * (sum(own_total) / nullif(sum(own_n), 0)) / nullif(sum(d_total) / nullif(sum(d_n), 0), 0) AS discount_pct,
+       100 - 100 * (sum(own_total) / nullif(sum(own_n), 0)) / nullif(sum(d_total) / nullif(sum(d_n), 0), 0)
+           AS discount_pct,
        CASE WHEN count(without_one) = count(*) THEN sqrt((count(*) - 1) * var_pop(without_one)) END AS std_error,
        CASE WHEN count(without_one) = count(*) THEN min(without_one) END AS min_without_one,
        CASE WHEN count(without_one) = count(*) THEN max(without_one) END AS max_without_one

@@ -5,5 +5,6 @@ FROM (SELECT dept, commune, count(*) AS n_certs, count(*) FILTER (energy_class I
              n_leaky / n_certs AS leaky_share
       FROM clean_certs WHERE commune IS NOT NULL AND energy_class SIMILAR TO '[A-G]'
       GROUP BY dept, commune HAVING n_certs >= 10)
-LEFT JOIN (SELECT commune, count(*) AS sold, median(price_m2) AS median_price_m2 FROM clean_sales GROUP BY ALL) USING (commune)
+LEFT JOIN (SELECT commune, count(*) AS sold, median(price_m2) AS median_price_m2 FROM clean_sales GROUP BY ALL)
+       USING (commune)
 QUALIFY place <= 10

@@ -1,8 +1,12 @@
-"""The bronze jobs and raw readers, run on a folder of input tables. Output goes to scratch space."""
+"""The bronze jobs and raw readers, run on a folder of input tables."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homelake.plans.bronze.certs import pull_certs
+from homelake.domain import STUDY_DEPTS, STUDY_END, STUDY_START
+from homelake.plans.bronze.certs import MAX_PAGE_SIZE, pull_certs
 from homelake.plans.bronze.sales import land_sales_files
 from homelake.session import scratch_folder
 from homelake.sources.cert_json import page_records, parse_pages
@@ -10,15 +14,24 @@ from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_FILES, DEE
 from homelake.sources.sales_text import read_sales_rows
 
 
-def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sales_files(spark: SparkSession, data_dir: str, bronze_dir: str | None = None) -> DataFrame:
     """Land the sales files by year; one row per file with its key and size."""
     files, lines = DEED_FILES.read(spark, data_dir), DEED_LINES.read(spark, data_dir)
-    return land_sales_files(files, lines, scratch_folder(spark, "bronze")).drop("status", "message")
-
-
-def ingest_cert_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return land_sales_files(files, lines, bronze_dir or scratch_folder(spark, "bronze")).drop("status", "message")
+
+
+def ingest_cert_pages(
+    spark: SparkSession,
+    data_dir: str,
+    bronze_dir: str | None = None,
+    depts: Sequence[str] = STUDY_DEPTS,
+    start: date = STUDY_START,
+    end: date = STUDY_END,
+    page_size: int = MAX_PAGE_SIZE,
+) -> DataFrame:
     """Land the study's certificates as JSON pages; one row per department with what was landed."""
-    return pull_certs(CERT_RECORDS.read(spark, data_dir), scratch_folder(spark, "bronze"))
+    register = CERT_RECORDS.read(spark, data_dir)
+    return pull_certs(register, bronze_dir or scratch_folder(spark, "bronze"), depts, start, end, page_size)
 
 
 def read_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The gold jobs, run on a folder of input tables. Output goes to scratch space."""
+"""The gold jobs, run on a folder of input tables."""
 
 from datetime import datetime, timezone
 
@@ -20,18 +20,19 @@ def gold_market_indicators(spark: SparkSession, data_dir: str, gold_dir: str | N
     return store.publish(clean_sales(spark, data_dir), clean_certs(spark, data_dir))
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str, last_refresh: datetime = LAST_REFRESH) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, gold_dir: str | None = None, last_refresh: datetime = LAST_REFRESH
+) -> DataFrame:
     """Publish gold as of ``last_refresh``, apply the rows that arrived since, and show what each cell underwent."""
     sales, certs = clean_sales(spark, data_dir, keep=["loaded_at"]), clean_certs(spark, data_dir)
-    new_sale, new_cert = F.col("loaded_at") >= last_refresh, F.col("updated_at") >= last_refresh
-    store = GoldStore(spark, scratch_folder(spark, "gold"))
-    store.publish(sales.where(~new_sale), certs.where(~new_cert))
-    return store.refresh(sales, certs, sales.where(new_sale), certs.where(new_cert))
+    store = GoldStore(spark, gold_dir or scratch_folder(spark, "gold"))
+    store.publish(sales.where(F.col("loaded_at") < last_refresh), certs.where(F.col("updated_at") < last_refresh))
+    return store.refresh(sales, certs, last_refresh)
 
 
-def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_csv_export(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Export gold as CSV, and serve the dashboard's table from the export."""
-    return dashboard.core_table(export_csv(compute_gold(spark, data_dir), scratch_folder(spark, "gold")))
+    return dashboard.core_table(export_csv(compute_gold(spark, data_dir), gold_dir or scratch_folder(spark, "gold")))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

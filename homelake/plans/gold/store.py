@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -57,12 +58,12 @@ class GoldStore:
             self.complete.overwrite(self.partitioned.read())
         log.info("Recomputed gold for %d cells", len(cells))
 
-    def refresh(self, sales: DataFrame, certs: DataFrame, new_sales: DataFrame, new_certs: DataFrame) -> DataFrame:
-        """Bring gold up to date with new rows, which ``sales`` and ``certs`` must already include.
+    def refresh(self, sales: DataFrame, certs: DataFrame, since: datetime) -> DataFrame:
+        """Recompute the cells that have a sale ``loaded_at``, or a certificate ``updated_at``, ``since`` or later.
 
         Returns the stored rows with the ``action`` taken on each: ``inserted``, ``updated`` or ``kept``.
         """
-        touched = touched_cells(new_sales, new_certs)
+        touched = touched_cells(sales.where(F.col("loaded_at") >= since), certs.where(F.col("updated_at") >= since))
         cells = touched.collect()
         self.recompute(cells, sales, certs)
         action = (

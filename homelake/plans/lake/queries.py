@@ -1,4 +1,4 @@
-"""The whole lake, run on a folder of input tables. Output goes to scratch space."""
+"""The whole lake, run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

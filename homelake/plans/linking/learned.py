@@ -97,8 +97,9 @@ def _cells(described: DataFrame) -> DataFrame:
     sizes = described.withColumn("reach", places).groupBy("dept", "reach").agg(F.sum("n").alias("n_in_reach"))
     near = national.where(f"area_level = {_NEAR}").selectExpr("kind", "issued_month", "area_key band", "n_alike n_near")
     smallness = overall(described, F.sum("n")) / F.col("n_in_reach")
+    band = F.expr(f"if(area_level = {_SAME}, area_key div {_AREA_BAND}, NULL)")
     return (
-        cells.withColumns({"reach": reach, "band": F.expr(f"if(area_level = {_SAME}, area_key div {_AREA_BAND}, NULL)")})
+        cells.withColumns({"reach": reach, "band": band})
         .join(sizes, ["dept", "reach"])
         .join(national, description)
         .join(near, ["kind", "issued_month", "band"], "left")

@@ -14,7 +14,8 @@ TRAITS = ("mean_log_price", "efficient_share", "leaky_share")
 def town_traits(sales: DataFrame, certs: DataFrame, min_rows: int = 5) -> DataFrame:
     """The ``TRAITS`` of the towns with at least ``min_rows`` priced sales and as many rated certificates."""
     enough = (F.count("*") >= min_rows).alias("enough")
-    prices = sales.where("price_m2 > 0").groupBy("commune").agg(F.avg(F.log("price_m2")).alias("mean_log_price"), enough)
+    price_level = F.avg(F.log("price_m2")).alias("mean_log_price")
+    prices = sales.where("price_m2 > 0").groupBy("commune").agg(price_level, enough)
     mix = (
         certs.where(is_rated())
         .groupBy("commune")

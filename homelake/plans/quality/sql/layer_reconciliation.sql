@@ -4,7 +4,8 @@ WITH entries AS (
     UNION ALL BY NAME SELECT 'certs' AS dataset, coalesce(dept, '') AS dept, 1 AS raw FROM parsed_certs
     UNION ALL BY NAME SELECT 'sales' AS dataset, dept, 1 AS silver FROM clean_sales
     UNION ALL BY NAME
-    SELECT 'certs' AS dataset, dept, 1 AS silver, coalesce(energy_class, '') SIMILAR TO '[A-G]' AS rated, n_sales IS NULL AS unsold
+    SELECT 'certs' AS dataset, dept, 1 AS silver,
+        coalesce(energy_class, '') SIMILAR TO '[A-G]' AS rated, n_sales IS NULL AS unsold
     FROM clean_certs LEFT JOIN gold_market_indicators USING (dept, quarter)
     UNION ALL BY NAME
     SELECT unnest(['sales', 'certs']) AS dataset, dept, unnest([n_sales, n_certs]) AS gold FROM gold_market_indicators

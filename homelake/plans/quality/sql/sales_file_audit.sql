@@ -4,7 +4,8 @@ WITH shapes AS (
            count(*) FILTER (shape = 'short') AS n_short, count(*) FILTER (shape = 'long') AS n_long,
            count(*) FILTER (shape <> 'long'
                AND regexp_full_match(valeur_fonciere, '-?\d+([.,]\d+)?')
-               AND regexp_full_match(surface_reelle_bati, '\d+([.,]\d+)?') AND regexp_matches(surface_reelle_bati, '[1-9]')
+               AND regexp_full_match(surface_reelle_bati, '\d+([.,]\d+)?')
+                   AND regexp_matches(surface_reelle_bati, '[1-9]')
                AND regexp_extract(date_mutation, '^\d\d?/\d\d?/(\d{4})$', 1) BETWEEN '1678' AND '2261'
                AND try_strptime(date_mutation, '%d/%m/%Y') IS NOT NULL
                AND code_departement NOT IN ('', 'NA', 'N/A', 'NaN', 'None', 'null', 'NULL')) AS n_usable

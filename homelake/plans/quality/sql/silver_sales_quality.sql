@@ -1,5 +1,6 @@
 -- uses: clean_sales
-SELECT column_name, n_rows, n_null, round_even(n_null / nullif(n_rows, 0) * 100 * 10, 0) / 10 AS null_pct, min_value, max_value
+SELECT column_name, n_rows, n_null, round_even(n_null / nullif(n_rows, 0) * 100 * 10, 0) / 10 AS null_pct,
+       min_value, max_value
 FROM (SELECT unnest(['sale_value', 'floor_area', 'price_m2', 'sale_date', 'commune', 'property_type', 'dept', 'year',
                      'quarter']) AS column_name,
              count(*) AS n_rows,

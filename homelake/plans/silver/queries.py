@@ -1,4 +1,4 @@
-"""The silver jobs, run on a folder of input tables. Output goes to scratch space."""
+"""The silver jobs, run on a folder of input tables."""
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homelake.domain import STUDY_DEPTS, STUDY_YEARS
 from homelake.plans.bronze.sales import catalog_uploads
 from homelake.plans.silver import cleaning
 from homelake.plans.silver.certs import load_certs
@@ -29,39 +30,49 @@ def clean_certs(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) ->
     return cleaning.clean_cert_register(CERT_RECORDS.read(spark, data_dir), keep)
 
 
-def silver_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sales_load(
+    spark: SparkSession,
+    data_dir: str,
+    silver_dir: str | None = None,
+    years: Sequence[int] = STUDY_YEARS,
+    depts: Sequence[str] = STUDY_DEPTS,
+) -> DataFrame:
     """The stored silver sales of the study, loaded from the first upload of each year."""
-    uploads = pick_uploads(catalog_uploads(DEED_FILES.read(spark, data_dir)))
-    return load_sales(uploads, DEED_LINES.read(spark, data_dir), scratch_folder(spark, "silver")).read()
+    uploads, lines = catalog_uploads(DEED_FILES.read(spark, data_dir)), DEED_LINES.read(spark, data_dir)
+    return load_sales(pick_uploads(uploads, years), lines, silver_dir or scratch_folder(spark, "silver"), depts).read()
 
 
-def silver_certs_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_certs_load(
+    spark: SparkSession, data_dir: str, silver_dir: str | None = None, depts: Sequence[str] = STUDY_DEPTS
+) -> DataFrame:
     """The stored silver certificates of the study, loaded from the landed pages."""
-    return load_certs(CERT_PAGES.read(spark, data_dir), scratch_folder(spark, "silver")).read()
+    return load_certs(CERT_PAGES.read(spark, data_dir), silver_dir or scratch_folder(spark, "silver"), depts).read()
 
 
-def silver_national_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_national_load(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Store both cleaned registers; one row per partition with its rows, files and bytes."""
     sales, certs = DEED_RECORDS.read(spark, data_dir), CERT_RECORDS.read(spark, data_dir)
-    return load_national(sales, certs, scratch_folder(spark, "silver"))
+    return load_national(sales, certs, silver_dir or scratch_folder(spark, "silver"))
 
 
-def silver_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sales_restate(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """Load each year's first upload, replace it with its latest, and show the effect on each partition."""
     uploads, lines = catalog_uploads(DEED_FILES.read(spark, data_dir)), DEED_LINES.read(spark, data_dir)
-    table = load_sales(pick_uploads(uploads), lines, scratch_folder(spark, "silver"))
+    table = load_sales(pick_uploads(uploads), lines, silver_dir or scratch_folder(spark, "silver"))
     return restate_sales(table, pick_uploads(uploads, which="newest"), uploads, lines)
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_quarantine(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
     """The stored register rows that cleaning rejects, each with its reason."""
-    return quarantine_sales(DEED_RECORDS.read(spark, data_dir), scratch_folder(spark, "silver")).read()
+    return quarantine_sales(DEED_RECORDS.read(spark, data_dir), silver_dir or scratch_folder(spark, "silver")).read()
 
 
-def certs_upsert(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
+def certs_upsert(
+    spark: SparkSession, data_dir: str, silver_dir: str | None = None, first_load_end: datetime = FIRST_LOAD_END
+) -> DataFrame:
     """The current version of each certificate after merging later records into a stored first load."""
     certs = clean_certs(spark, data_dir)
-    table = current_certs_table(spark, scratch_folder(spark, "silver"))
+    table = current_certs_table(spark, silver_dir or scratch_folder(spark, "silver"))
     merge_certs(table, certs.where(F.col("updated_at") < first_load_end), batch_no=1)
     merge_certs(table, certs.where(F.col("updated_at") >= first_load_end), batch_no=2)
     return with_merge_action(table.read(), batch_no=2)

@@ -14,5 +14,6 @@ SELECT *, code_departement AS dept,
        try_cast(replace(regexp_extract(surface_reelle_bati, '^-?\d+([.,]\d+)?$'), ',', '.') AS DOUBLE) AS floor_area,
        CASE WHEN regexp_extract(date_mutation, '^\d\d?/\d\d?/(\d{4})$', 1) BETWEEN '1678' AND '2261'
             THEN try_strptime(date_mutation, '%d/%m/%Y')::DATE END AS sale_date,
-       coalesce(sale_value IS NOT NULL AND floor_area > 0 AND sale_date IS NOT NULL AND dept IS NOT NULL, false) AS passes
+       coalesce(sale_value IS NOT NULL AND floor_area > 0 AND sale_date IS NOT NULL
+           AND dept IS NOT NULL, false) AS passes
 FROM nulled

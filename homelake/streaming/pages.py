@@ -12,11 +12,10 @@ from homelake.sources.tables import Table
 from homelake.streaming.sinks import Feed, Streams, state_on_disk
 
 
-def load_arriving_pages(
-    pages: DataFrame, silver_dir: str, streams: Streams, depts: Sequence[str] = STUDY_DEPTS
-) -> Feed:
+def load_arriving_pages(pages: DataFrame, streams: Streams, depts: Sequence[str] = STUDY_DEPTS) -> Feed:
     """Append the certificates of each new page to silver, and set unreadable and incomplete pages aside."""
-    table, flawed = certs_table(pages.sparkSession, silver_dir), flawed_pages_table(pages.sparkSession, silver_dir)
+    spark = pages.sparkSession
+    table, flawed = certs_table(spark, streams.silver_dir), flawed_pages_table(spark, streams.silver_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
@@ -26,16 +25,14 @@ def load_arriving_pages(
     return Feed(streams.start(parse_dept_pages(pages, depts), load, "page_certs"), table)
 
 
-def load_distinct_certs(
-    pages: DataFrame, silver_dir: str, streams: Streams, depts: Sequence[str] = STUDY_DEPTS
-) -> Feed:
+def load_distinct_certs(pages: DataFrame, streams: Streams, depts: Sequence[str] = STUDY_DEPTS) -> Feed:
     """Append each numbered certificate to ``distinct_certs`` once, however often its page is landed.
 
     A page can come back after any length of time, so there is no watermark and the state grows with the
     distinct certificates. It is spread over the executors by record and kept on disk.
     """
     spark = pages.sparkSession
-    table = Table(spark, f"{silver_dir}/distinct_certs", CERT_SCHEMA)
+    table = Table(spark, f"{streams.silver_dir}/distinct_certs", CERT_SCHEMA)
     certs = clean_page_records(parse_dept_pages(pages, depts), depts)
     first_arrivals = certs.where("cert_id IS NOT NULL").select(*table.columns).dropDuplicates()
     with state_on_disk(spark):

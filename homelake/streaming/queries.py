@@ -1,4 +1,8 @@
-"""The streams, run over a folder of input tables until they have caught up. Output goes to scratch space."""
+"""The streams, run over a folder of input tables.
+
+Each keeps its tables and its progress in ``lake_dir``, so a later call with the same folder takes only the files
+that were added since. It ends once it has caught up, and gives the stored table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,36 +13,32 @@ from homelake.streaming.registers import keep_gold_current, monitor_arrivals, tr
 from homelake.streaming.sinks import Streams
 
 
-def _fresh_streams(spark: SparkSession) -> Streams:
-    return Streams(scratch_folder(spark, "progress"))
+def _streams(spark: SparkSession, lake_dir: str | None) -> Streams:
+    root = lake_dir or scratch_folder(spark, "lake")
+    return Streams(f"{root}/silver", f"{root}/gold")
 
 
-def stream_pages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pages_to_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Silver certificates, loaded from the pages as they land."""
-    pages = CERT_PAGES.stream(spark, data_dir)
-    return load_arriving_pages(pages, scratch_folder(spark, "silver"), _fresh_streams(spark)).wait()
+    return load_arriving_pages(CERT_PAGES.stream(spark, data_dir), _streams(spark, lake_dir)).wait()
 
 
-def stream_cert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cert_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The certificates of the landing pages, each stored once however often it arrives."""
-    pages = CERT_PAGES.stream(spark, data_dir)
-    return load_distinct_certs(pages, scratch_folder(spark, "silver"), _fresh_streams(spark)).wait()
+    return load_distinct_certs(CERT_PAGES.stream(spark, data_dir), _streams(spark, lake_dir)).wait()
 
 
-def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The class mix per department and quarter, kept current from the certificate feed."""
-    certs = CERT_RECORDS.stream(spark, data_dir)
-    return track_class_counts(certs, scratch_folder(spark, "gold"), _fresh_streams(spark)).wait()
+    return track_class_counts(CERT_RECORDS.stream(spark, data_dir), _streams(spark, lake_dir)).wait()
 
 
-def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Volume, rejected rows and late sales per day of the sales feed."""
-    sales = DEED_RECORDS.stream(spark, data_dir)
-    return monitor_arrivals(sales, scratch_folder(spark, "gold"), _fresh_streams(spark)).wait()
+    return monitor_arrivals(DEED_RECORDS.stream(spark, data_dir), _streams(spark, lake_dir)).wait()
 
 
-def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Gold, kept current from the sales feed and the certificate feed."""
     sales, certs = DEED_RECORDS.stream(spark, data_dir), CERT_RECORDS.stream(spark, data_dir)
-    silver_dir, gold_dir = scratch_folder(spark, "silver"), scratch_folder(spark, "gold")
-    return keep_gold_current(sales, certs, silver_dir, gold_dir, _fresh_streams(spark)).wait()
+    return keep_gold_current(sales, certs, _streams(spark, lake_dir)).wait()

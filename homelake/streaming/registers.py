@@ -18,9 +18,9 @@ from homelake.streaming.sinks import Feed, Streams
 LATE_AFTER_DAYS = 90
 
 
-def track_class_counts(raw_certs: DataFrame, gold_dir: str, streams: Streams) -> Feed:
+def track_class_counts(raw_certs: DataFrame, streams: Streams) -> Feed:
     """Keep the class mix of every department and quarter current in ``class_counts``."""
-    return streams.mirror(class_mix(clean_certs(raw_certs)), gold_dir, "class_counts")
+    return streams.mirror(class_mix(clean_certs(raw_certs)), "class_counts")
 
 
 def daily_arrivals(raw_sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -42,22 +42,20 @@ def daily_arrivals(raw_sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     ).drop("oldest")
 
 
-def monitor_arrivals(raw_sales: DataFrame, gold_dir: str, streams: Streams) -> Feed:
+def monitor_arrivals(raw_sales: DataFrame, streams: Streams) -> Feed:
     """Keep ``daily_arrivals`` current in ``sales_arrivals``, to spot gaps in the feed and reopened quarters."""
-    return streams.mirror(daily_arrivals(raw_sales), gold_dir, "sales_arrivals")
+    return streams.mirror(daily_arrivals(raw_sales), "sales_arrivals")
 
 
-def keep_gold_current(
-    raw_sales: DataFrame, raw_certs: DataFrame, silver_dir: str, gold_dir: str, streams: Streams
-) -> Feed:
+def keep_gold_current(raw_sales: DataFrame, raw_certs: DataFrame, streams: Streams) -> Feed:
     """Append both feeds to silver, and recompute the gold cells that the appended rows touch.
 
     One query takes both feeds, so they cannot race for a cell. Silver is partitioned by quarter alone here,
     since each batch adds a file to every partition that it has rows for.
     """
     spark = raw_sales.sparkSession
-    sales, certs = national_tables(spark, silver_dir, partition_by=("quarter",))
-    store = GoldStore(spark, gold_dir)
+    sales, certs = national_tables(spark, streams.silver_dir, partition_by=("quarter",))
+    store = GoldStore(spark, streams.gold_dir)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -30,13 +30,14 @@ class Feed:
 
 @dataclass(frozen=True)
 class Streams:
-    """Starts queries that record their progress below ``checkpoint_dir``, each under its name.
+    """Starts queries that write to a lake's layers and record their progress in silver's ``_progress`` folder.
 
     With an ``interval`` such as ``"5 minutes"`` they run until stopped. Without one they take in all that has
     arrived and end, which suits a scheduler. Either way, the next start goes on where the last one ended.
     """
 
-    checkpoint_dir: str
+    silver_dir: str
+    gold_dir: str
     interval: str | None = None
 
     def start(
@@ -45,11 +46,11 @@ class Streams:
         """Call ``write`` with each batch and its number. After a stop it may get the last batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}").start()
+        return writer.option("checkpointLocation", f"{self.silver_dir}/_progress/{name}").start()
 
-    def mirror(self, aggregate: DataFrame, folder: str, name: str) -> Feed:
-        """Store the whole of a small running aggregate as the table ``name`` after each batch."""
-        table = Table.shaped_like(aggregate, f"{folder}/{name}")
+    def mirror(self, aggregate: DataFrame, name: str) -> Feed:
+        """Store the whole of a small running aggregate as the gold table ``name`` after each batch."""
+        table = Table.shaped_like(aggregate, f"{self.gold_dir}/{name}")
         return Feed(self.start(aggregate, lambda rows, _: table.overwrite(rows), name, "complete"), table)
 
 

@@ -79,8 +79,8 @@ def upload_frames(spark: SparkSession, *uploads: tuple[dict, list[dict]]) -> tup
     return frame(spark, DEED_FILES, files), frame(spark, DEED_LINES, lines)
 
 
-def cleaned_sales(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    return clean_sales(frame(spark, DEED_RECORDS, rows))
+def cleaned_sales(spark: SparkSession, rows: list[dict], keep=("row_id",)) -> DataFrame:
+    return clean_sales(frame(spark, DEED_RECORDS, rows), keep)
 
 
 def cleaned_certs(spark: SparkSession, rows: list[dict]) -> DataFrame:

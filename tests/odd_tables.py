@@ -11,8 +11,8 @@ from tests.builders import HEADER, add_file, cert, page, sale, upload, utc
 
 MISSING = [None, "", " ", "NA", "N/A", " NaN", "None", "null\t", "NULL", "nan"]
 ODD_DEPTS = ["1", " 92", "92\t", "92.0", "2a", "971", "all", "a/b", "k=v", "é", "%2F", "x y", "x,y", 'q"r', "_u", "*"]
-ODD_TOWNS = ["0012", " 7 ", "12.0", "é", "\U0001f3e0", "！"]
-ODD_NUMBERS = ["0", "-0", "-5,5", "1", "\t61.5\r", "+5", "5.", ",5", "1e3", "1d", "1 000,00", "40 m²", "٥٠", " 50"]
+ODD_TOWNS = ["0012", " 7 ", "12.0", "é", "\U0001f3e0", "\uff01"]
+ODD_NUMBERS = ["0", "-0", "-5,5", "1", "\t61.5\r", "+5", "5.", ",5", "1e3", "1d", "1 000,00", "40 m²", "٥٠", "\u00a050"]
 ODD_SALE_DAYS = ["1/2/2020", " 29/02/2020 ", "29/02/2021", "2020-01-07", "07/01/0220", "1/1/1678", "31/12/2261"]
 ODD_SALE_DAYS += ["1/1/2262", "07/01/20", "0/1/2020", "07/01/2020 10:00", "007/01/2020"]
 ODD_ISSUE_DAYS = ["2020-3-5", "\n2020-02-29", "2021-02-29", "2020-03-15T10:00:00", "15/03/2020", "0020-03-15", "2020"]
@@ -20,7 +20,8 @@ ODD_CODES = ["92012.0", "92012.00", ".0", "1012", " 59007\r\n", "2A012.0", "34",
 ODD_CLASSES = ["N", "d", " F ", "G\n", "A.0", "1.0", "H"]
 ODD_AREAS = [None, 0.0, -0.0, -1.0, 0.5, 9999.0, float("nan"), float("inf"), float("-inf")]
 ODD_LINES = ["", " \t", "\r", "|", "|||||", "||||||", '"', '"a|b', 'a"b|"c"d|""', HEADER, "x" * 5000]
-ODD_BODIES = ["", "[]", " [ ] ", "[{}]", '{"error": "busy"}', "<html></html>", "[null]", '[{"a": 1}, 2]', "[[]]", "null"]
+ODD_BODIES = ["", "[]", " [ ] ", "[{}]", '{"error": "busy"}', "<html></html>", "[null]", '[{"a": 1}, 2]']
+ODD_BODIES += ["[[]]", "null"]
 ODD_BODIES += ['[{"numero_dpe": "1"}] and more', '[{"numero_dpe": "1"}],[]', '[{"NUMERO_DPE": "1", "x": {"y": [1]}}]']
 
 DEPTS = ["92", "92", "59", "59", "59", "34", "01", "2A"]

@@ -74,7 +74,7 @@ def test_the_suite_delivers_every_result(spark, odd_dir, tmp_path):
 
 
 def test_a_failing_analysis_stops_no_other(spark, out):
-    broken = Analysis("broken", {"gold": ()}, {"nothing": lambda gold: gold.selectExpr("int(raise_error('boom')) AS x")})
+    broken = Analysis("broken", {"gold": ()}, {"never": lambda gold: gold.selectExpr("int(raise_error('boom')) AS x")})
     gold = gold_frame(spark, {"92": [1000]}).drop("year")
     outcome = run_analyses(cleaned_sales(spark, []), cleaned_certs(spark, []), gold, out, [broken, *ANALYSES[:4]])
     statuses = {row.analysis: row for row in outcome.collect()}

@@ -31,8 +31,8 @@ def test_the_year_comes_from_the_name_or_else_from_the_utc_time(spark):
 
 def test_files_land_unchanged_and_only_once(spark, out):
     lines = [f'{number}|é "x"\r' if number % 5 else "" for number in range(500)]
-    uploads = [upload(1, "2020 {révisé}.txt", lines), upload(2, "2021 12:30.txt", ["a"]), upload(3, "2021.csv", header=None)]
-    files, text = upload_frames(spark, *uploads)
+    uploads = [upload(1, "2020 {révisé}.txt", lines), upload(2, "2021 12:30.txt", ["a"])]
+    files, text = upload_frames(spark, *uploads, upload(3, "2021.csv", header=None))
 
     for status in ("landed", "present"):
         report = {row.file_id: row for row in land_sales_files(files, text.repartition(4), out).collect()}

@@ -9,7 +9,7 @@ from homelake.cli import main
 from homelake.plans.lake.stages import Lake
 from homelake.sources.registers import CERT_RECORDS, DEED_RECORDS
 from homelake.sources.storage import Folder
-from tests.builders import HEADER, add_file, cert, line, sale
+from tests.builders import HEADER, add_file, cert, line, sale, utc
 from tests.comparing import assert_same_table, data_files, run_sql, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -57,6 +57,10 @@ def test_the_registers_feed_a_national_lake(spark, tmp_path, out):
         assert main([*command, "--data", str(tmp_path), "--lake", out]) == 0
     assert main(["publish-gold", "--lake", out]) == 0
     assert values(Lake.at(spark, out).store.read(), "dept") == ["971"]
+
+    add_file(tmp_path, DEED_RECORDS, [sale(dept="2B", loaded_at=utc("2022-01-01"))])
+    assert main(["refresh-gold", "--since", "2022-01-01", "--data", str(tmp_path), "--lake", out]) == 0
+    assert values(Lake.at(spark, out).store.read(), "dept") == ["2B", "971"]
     for table in ("silver/rejected/sales", "silver/current_certs", "gold/sales_arrivals"):
         assert data_files(f"{out}/{table}")
 

@@ -17,8 +17,9 @@ def check(spark, expression, cases: dict, data_type: str = "string") -> None:
 
 
 def test_strip_removes_only_the_four_white_space_characters(spark):
-    kept = ["a b", "\x0ba\x0c", " a ", "", None]
-    check(spark, text.strip("x"), {" a\t": "a", "\r\na": "a", "a\n": "a", " \t": "", **{value: value for value in kept}})
+    kept = ["a b", "\x0ba\x0c", "\u00a0a\u00a0", "", None]
+    stripped = {" a\t": "a", "\r\na": "a", "a\n": "a", " \t": ""}
+    check(spark, text.strip("x"), {**stripped, **{value: value for value in kept}})
 
 
 def test_missing_value_tokens_are_case_sensitive(spark):

@@ -10,7 +10,7 @@ from homelake.operators.frames import MissingColumnsError
 from homelake.plans.gold.indicators import market_indicators, trimmed_indicators
 from homelake.plans.gold.store import GoldStore, export_csv
 from homelake.plans.quality.published import measure_ranges
-from tests.builders import cert, cleaned_certs, cleaned_sales, gold_frame, sale
+from tests.builders import cert, cleaned_certs, cleaned_sales, gold_frame, sale, utc
 from tests.comparing import assert_same_rows, data_files, values
 
 
@@ -41,14 +41,17 @@ def test_a_missing_column_stops_publishing_before_anything_is_written(spark, out
 
 def test_a_refresh_rewrites_only_the_touched_cells(spark, out):
     old_sales, old_certs = [sale(dept=dept) for dept in ("01", "34", "59")], [cert(dept="92")]
-    new_sales, new_certs = [sale("100000", dept="34"), sale(dept="92")], [cert(dept="59"), cert("N", dept="01")]
+    since = utc("2021-10-01")
+    new_sales = [sale("100000", dept="34", loaded_at=since), sale(dept="92", loaded_at=since)]
+    new_certs = [cert(dept="59", updated_at=since), cert("N", dept="01", updated_at=since)]
     store = GoldStore(spark, out)
     store.publish(cleaned_sales(spark, old_sales), cleaned_certs(spark, old_certs))
     kept = {name for name in data_files(out) if "dept=01" in name}
 
-    sales, certs = cleaned_sales(spark, old_sales + new_sales), cleaned_certs(spark, old_certs + new_certs)
+    sales = cleaned_sales(spark, old_sales + new_sales, keep=["loaded_at"])
+    certs = cleaned_certs(spark, old_certs + new_certs)
     for _ in range(2):
-        refreshed = store.refresh(sales, certs, cleaned_sales(spark, new_sales), cleaned_certs(spark, new_certs))
+        refreshed = store.refresh(sales, certs, since)
         assert values(refreshed, "dept", "median_price_m2", "n_certs", "action") == [
             ("01", 4000.0, None, "kept"),
             ("34", 3000.0, None, "updated"),

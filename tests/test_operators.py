@@ -59,7 +59,8 @@ def test_median_skips_nulls_and_rolls_up_from_rows(spark):
 def skewed(spark):
     """Facts of which a third share the key 0 and a sixth have none, and a lookup with two rows for some keys."""
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id % 1000 END AS k"
-    return spark.range(60_000, numPartitions=16).selectExpr("id", key), spark.range(900).selectExpr("id % 800 k", "id v")
+    facts = spark.range(60_000, numPartitions=16).selectExpr("id", key)
+    return facts, spark.range(900).selectExpr("id % 800 AS k", "id AS v")
 
 
 @pytest.mark.parametrize("how, row_id", [("inner", "id"), ("left", None), ("left_semi", "id")])
@@ -149,7 +150,8 @@ def test_fit_tells_which_coefficients_are_undetermined(spark, observations):
 
 def test_groups_are_fitted_on_their_own(spark, observations):
     observations.loc[observations.g == 2, "b"] = 50.1
-    fits = {row.g: row for row in fit_per_group(spark.createDataFrame(observations), ["g"], "ab", "y", ["cell"]).collect()}
+    fitted = fit_per_group(spark.createDataFrame(observations), ["g"], ["a", "b"], "y", absorb=["cell"])
+    fits = {row.g: row for row in fitted.collect()}
     for group in (0, 1):
         coefficients, rmse = fit_with_dummies(observations[observations.g == group])
         assert (*fits[group].coefficients, fits[group].rmse) == pytest.approx((*coefficients, rmse))

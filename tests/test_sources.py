@@ -74,7 +74,8 @@ def test_a_page_is_readable_only_if_strict_json_says_so(spark):
 
 def test_numbers_keep_their_text_and_strings_their_padding(spark):
     numbers = ["92", "92012.0", "1.50", "-0", "123456789.0", "0.0001", "12345678901234567890123"]
-    cases = {**{text: text for text in numbers}, '" 01\\u00e9\\n"': " 01é\n", '": 1.50"': ": 1.50", '""': "", "null": None}
+    cases = {text: text for text in numbers}
+    cases |= {'" 01\\u00e9\\n"': " 01é\n", '": 1.50"': ": 1.50", '""': "", "null": None}
     pages = frame(spark, CERT_PAGES, [page(f'[{{"numero_dpe": {value}}}]', page_key=value) for value in cases])
     assert dict(page_records(parse_pages(pages)).select("page_key", "numero_dpe").collect()) == cases
 
@@ -94,7 +95,7 @@ def test_an_input_table_without_a_column_is_refused(spark, tmp_path):
 
 
 def test_named_files_come_back_unchanged_and_are_written_once(spark, out):
-    bodies = {"a/b c+%20é.json": "x\r\ny\n", "a/[1].json.gz": "﻿[]", "a/nothing": ""}
+    bodies = {"a/b c+%20é.json": "x\r\ny\n", "a/[1].json.gz": "\ufeff[]", "a/nothing": ""}
     unfit = dict.fromkeys(["../up", "a/../../up", "/top", "a//b", "a/", "a/_hidden", "a/b:c"], "[]")
     documents = local_frame(spark, {**bodies, **unfit}.items(), "key string, body string")
     root = Folder(spark, out)

@@ -10,6 +10,7 @@ from homelake.catalog import sql_definition
 from homelake.plans.silver.certs import flawed_pages_table
 from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_RECORDS
 from homelake.streaming.pages import load_arriving_pages, load_distinct_certs
+from homelake.streaming.queries import stream_pages_to_silver
 from homelake.streaming.registers import keep_gold_current, monitor_arrivals, track_class_counts
 from homelake.streaming.sinks import Streams
 from tests.builders import add_file, cert, page, page_body, sale
@@ -27,10 +28,6 @@ class StoppedBeforeCommit(Streams):
         return super().start(rows, write_and_fail, *args)
 
 
-def keep_gold_in(sales, certs, folder, streams):
-    return keep_gold_current(sales, certs, f"{folder}/silver", f"{folder}/gold", streams)
-
-
 @pytest.mark.parametrize(
     "name, start, inputs",
     [
@@ -38,11 +35,11 @@ def keep_gold_in(sales, certs, folder, streams):
         ("stream_cert_dedup", load_distinct_certs, [CERT_PAGES]),
         ("stream_class_counts", track_class_counts, [CERT_RECORDS]),
         ("stream_arrival_monitor", monitor_arrivals, [DEED_RECORDS]),
-        ("stream_gold_refresh", keep_gold_in, [DEED_RECORDS, CERT_RECORDS]),
+        ("stream_gold_refresh", keep_gold_current, [DEED_RECORDS, CERT_RECORDS]),
     ],
 )
 def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_path, out, name, start, inputs):
-    arrived, progress = tmp_path / "arrived", str(tmp_path / "progress")
+    arrived = tmp_path / "arrived"
 
     def deliver(part: int) -> None:
         for table in inputs:
@@ -50,22 +47,23 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_pat
             folder.mkdir(parents=True, exist_ok=True)
             shutil.copy(sorted(Path(odd_dir, folder.name).iterdir())[part], folder)
 
-    def run(streams: Streams):
-        return start(*(table.stream(spark, str(arrived)) for table in inputs), out, streams).wait()
+    def run(streams: type[Streams]):
+        arriving = (table.stream(spark, str(arrived)) for table in inputs)
+        return start(*arriving, streams(f"{out}/silver", f"{out}/gold")).wait()
 
     deliver(0)
-    run(Streams(progress))
+    run(Streams)
     deliver(1)
     with pytest.raises(StreamingQueryException, match="went away"):
-        run(StoppedBeforeCommit(progress))
-    assert_same_table(run(Streams(progress)).toArrow(), run_sql(sql_definition(name), odd_dir))
+        run(StoppedBeforeCommit)
+    assert_same_table(run(Streams).toArrow(), run_sql(sql_definition(name), odd_dir))
 
 
 def test_a_running_stream_keeps_gold_current_and_remembers_early_certificates(spark, tmp_path, out):
     add_file(tmp_path, DEED_RECORDS, [])
     add_file(tmp_path, CERT_RECORDS, [cert("F")])
     sales, certs = DEED_RECORDS.stream(spark, str(tmp_path)), CERT_RECORDS.stream(spark, str(tmp_path))
-    feed = keep_gold_in(sales, certs, out, Streams(str(tmp_path / "progress"), interval="200 milliseconds"))
+    feed = keep_gold_current(sales, certs, Streams(f"{out}/silver", f"{out}/gold", interval="200 milliseconds"))
     try:
         feed.query.processAllAvailable()
         assert feed.table.read().isEmpty()
@@ -78,11 +76,10 @@ def test_a_running_stream_keeps_gold_current_and_remembers_early_certificates(sp
 
 def test_unreadable_pages_are_set_aside_and_old_files_still_count(spark, tmp_path, out):
     def run():
-        pages = CERT_PAGES.stream(spark, str(tmp_path))
-        return load_arriving_pages(pages, out, Streams(str(tmp_path / "progress"))).wait()
+        return stream_pages_to_silver(spark, str(tmp_path), out)
 
     add_file(tmp_path, CERT_PAGES, [page("[{")])
     assert run().isEmpty()
     add_file(tmp_path, CERT_PAGES, [page(page_body(cert()))], days_old=400)
     assert run().count() == 1
-    assert values(flawed_pages_table(spark, out).read(), "status") == ["unreadable"]
+    assert values(flawed_pages_table(spark, f"{out}/silver").read(), "status") == ["unreadable"]

@@ -233,7 +233,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("homelake").setLevel(logging.INFO)
     try:
-        result = _execute(SparkSession.getActiveSession() or build_session(), args)
+        result = _execute(SparkSession.getActiveSession() or build_session(conf={"spark.log.level": "WARN"}), args)
     except (JobProblem, MissingColumnsError, NotAnOutputFolderError) as problem:
         log.error("%s", problem)
         return 1

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homelake.operators.joins import join_lookup
-from homelake.session import materialize
+from homelake.session import cached, materialize
 
 # Tasks call ``_clip``, so it travels with them and the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,8 +26,22 @@ _NEIGHBOURS = np.arange(-4, 5)
 _OUTCOME = "n_rounds int, n_kept bigint, n_removed bigint, min double, max double, mean double, to_open array<bigint>"
 
 
+def _pieces(marked: DataFrame, key: str) -> DataFrame:
+    """One row per closed bin and per distinct value of an open one, with the moments of its logarithms."""
+    # Measuring from the bin's lower edge keeps the sums small and so free of rounding errors.
+    offset = f"ln(value) - bin * {_BIN_WIDTH}D"
+    return marked.groupBy(key, "bin", F.expr("if(is_open, value, NULL) AS single_value")).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"bin * {_BIN_WIDTH}D + avg({offset}) AS centre"),
+        F.expr(f"count(*) * var_pop({offset}) AS scatter"),
+        F.expr("min(value) AS min"),
+        F.expr("max(value) AS max"),
+        F.expr("sum(value) AS total"),
+    )
+
+
 def _clip(pieces: pd.DataFrame, deviations: float) -> dict:
-    """Clip one group's pieces, each a closed bin or a single value, as if none could be split."""
+    """Clip one group's pieces as if none could be split."""
     n, centre, scatter = (pieces[name].to_numpy() for name in ("n", "centre", "scatter"))
     lowest, highest = np.log(pieces["min"].to_numpy()), np.log(pieces["max"].to_numpy())
     kept = np.ones(len(pieces), dtype=bool)
@@ -70,29 +84,15 @@ def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float =
     def clip_group(group: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([{key: group[0], **_clip(pieces, deviations)}])
 
-    # Measuring from the bin's lower edge keeps the sums of squares small and so free of cancellation.
-    counts = materialize(
-        rows.groupBy(key, F.col(value).alias("value"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("bin", F.floor(F.log("value") / _BIN_WIDTH))
-        .withColumn("offset", F.log("value") - F.col("bin") * _BIN_WIDTH)
-    )
-    opened = counts.select(key, "bin", F.lit(True).alias("is_open")).limit(0)
-    while True:
-        pieces = (
-            join_lookup(counts, opened, [key, "bin"], "left")
-            .groupBy(key, "bin", F.expr("if(is_open, value, NULL) AS single_value"))
-            .agg(
-                F.expr("sum(weight) AS n"),
-                F.expr(f"bin * {_BIN_WIDTH}D + sum(weight * offset) / sum(weight) AS centre"),
-                F.expr("abs(sum(weight * offset * offset) - pow(sum(weight * offset), 2) / sum(weight)) AS scatter"),
-                F.expr("min(value) AS min"),
-                F.expr("max(value) AS max"),
-                F.expr("sum(weight * value) AS total"),
-            )
-        )
-        outcome = materialize(pieces.groupBy(key).applyInPandas(clip_group, f"{key} string, {_OUTCOME}"))
-        to_open = outcome.select(key, F.explode("to_open").alias("bin"), F.lit(True).alias("is_open"))
-        if to_open.isEmpty():
-            return outcome.drop("to_open")
-        opened = materialize(to_open.union(opened).distinct())
+    with cached(rows.select(key, F.col(value).alias("value"))) as values:
+        binned = values.withColumn("bin", F.floor(F.log("value") / _BIN_WIDTH))
+        marked = binned.withColumn("is_open", F.lit(False))
+        opened = marked.select(key, "bin", "is_open").limit(0)
+        while True:
+            per_group = _pieces(marked, key).groupBy(key)
+            outcome = materialize(per_group.applyInPandas(clip_group, f"{key} string, {_OUTCOME}"))
+            to_open = outcome.select(key, F.explode("to_open").alias("bin"), F.lit(True).alias("is_open"))
+            if to_open.isEmpty():
+                return outcome.drop("to_open")
+            opened = materialize(to_open.union(opened).distinct())
+            marked = join_lookup(binned, opened, [key, "bin"], "left")

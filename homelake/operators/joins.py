@@ -6,12 +6,13 @@ Spark's own skew handling goes by compressed bytes, and so overlooks the worst h
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
-from homelake.operators.frames import local_frame, overall
+from homelake.operators.frames import local_frame
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -76,7 +77,7 @@ def join_salted(
     return joined.drop("salt", *theirs.values())
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], row_id: str | None) -> list[Row]:
+def _hot_keys(facts: DataFrame, keys: Sequence[str], row_id: str | None) -> list[tuple[int, int]]:
     """The hashes of the keys that are larger than a piece, with the number of pieces to cut each into.
 
     There are thus fewer of them than pieces, whatever the size of ``facts``. The estimate only decides how rows
@@ -87,10 +88,12 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str], row_id: str | None) -> list
         probed = facts.where(F.shiftrightunsigned(F.xxhash64(row_id), 1) < int(_PROBED_SHARE * 2**63))
     else:
         probed = facts.sample(_PROBED_SHARE, seed=0)
-    sizes = probed.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     all_pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_pieces = F.ceil(F.col("count") * all_pieces / overall(sizes, F.sum("count"))).alias("n_pieces")
-    return sizes.where(F.col("count") > _BY_CHANCE).select("key_hash", n_pieces).where("n_pieces > 1").collect()
+    # The rollup's total comes first.
+    sizes = probed.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").agg(F.count("*").alias("n"))
+    largest = sizes.orderBy(F.desc("n"), "key_hash").take(all_pieces)
+    pieces = ((key.key_hash, ceil(key.n / largest[0].n * all_pieces)) for key in largest[1:] if key.n > _BY_CHANCE)
+    return [(key_hash, n_pieces) for key_hash, n_pieces in pieces if n_pieces > 1]
 
 
 def join_valid_on(

@@ -22,6 +22,8 @@ MAX_SORTED_ROWS = 1_000_000
 _BIN = "floor(signum(value) * log1p(abs(value)) * 64)"
 _SLICES_PER_CUT = 4096
 _EXTENT = ("count(*) AS size", "min(value) AS lowest", "max(value) AS highest")
+# The wanted value is one of the bracket's extremes, so none of its rows is needed.
+_SETTLED = "(lowest = highest OR rank IN (1, size))"
 
 Levels = Sequence[Sequence[str]]
 
@@ -41,7 +43,7 @@ def order_statistics(
         binned = values.selectExpr("*", f"{_BIN} AS bin")
         brackets = materialize(_first_brackets(_histogram(binned, keys, levels), keys, positions))
         grouped = _at_levels(binned, keys, levels)
-        too_large = f"size > {MAX_SORTED_ROWS} AND lowest < highest"
+        too_large = f"size > {MAX_SORTED_ROWS} AND NOT {_SETTLED}"
         while not brackets.where(too_large).isEmpty():
             narrowed = _cut_brackets(_members(grouped, brackets.where(too_large), keys), keys)
             brackets = materialize(brackets.where(f"NOT ({too_large})").unionByName(narrowed))
@@ -104,10 +106,10 @@ def _cut_brackets(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pick(binned: DataFrame, brackets: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
-    """Sort each bracket and take the value at its rank. A bracket of equal values needs none of its rows."""
+    """Sort each bracket and take the value at its rank."""
     shared = [*keys, "position", "n", "mean"]
-    settled = brackets.where("lowest = highest").selectExpr(*shared, "1L AS rank", "lowest AS value")
-    unsettled = _members(binned, brackets.where("lowest < highest"), keys).select(*settled.columns)
+    settled = brackets.where(_SETTLED).selectExpr(*shared, "if(rank = 1, lowest, highest) AS value", "1L AS rank")
+    unsettled = _members(binned, brackets.where(f"NOT {_SETTLED}"), keys).select(*settled.columns)
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, position ORDER BY value) AS place"
     return (
         unsettled.union(settled)

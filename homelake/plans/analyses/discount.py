@@ -36,6 +36,7 @@ def pair_sums(
 
 
 def _pair_means(pairs: DataFrame, *by: str) -> DataFrame:
+    """Number and mean price of the pairs. A number beyond 64 bits shows as null; the mean is right even then."""
     return pairs.groupBy(*by, "energy_class").agg(
         F.sum("n_pairs").try_cast("bigint").alias("n_pairs"),
         (F.sum("price_sum") / F.sum("n_pairs").cast("double")).alias("mean_price_m2"),

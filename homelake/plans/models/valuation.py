@@ -17,7 +17,7 @@ from homelake.operators.joins import join_lookup
 from homelake.operators.least_squares import fit
 from homelake.operators.order_statistics import exact_median
 from homelake.plans.linking.matching import with_town_energy_profile
-from homelake.session import cached, materialize
+from homelake.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -81,8 +81,7 @@ def predict_prices(sales: DataFrame, certs: DataFrame, test_from: date = TEST_FR
         .withColumns({name: F.expr(feature) for name, feature in _FEATURES.items()})
         .selectExpr("row_id", "dept", "coalesce(commune, '?') AS town", "price_m2", "days_on", *_FEATURES)
     )
-    with cached(featured) as homes:
-        predictions = materialize(_predict(homes))
+    predictions = materialize(_predict(materialize(featured)))
     log.info("Median absolute log error on the later sales: %s", prediction_errors(predictions).first().asDict())
     return predictions
 

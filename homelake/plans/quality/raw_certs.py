@@ -69,8 +69,9 @@ def classes_by_field_spelling(pages: DataFrame) -> DataFrame:
     class_field = F.coalesce(*(F.when(any_record_has(name), name) for name in CLASS_FIELD_SPELLINGS))
     per_page = materialize(
         parse_pages(pages)
+        .where("records IS NOT NULL")
         .withColumn("class_field", class_field)
-        .selectExpr("page_key", "class_field", "explode(transform(records, record -> record[class_field])) AS text")
+        .withColumn("text", F.expr("explode_outer(transform(records, record -> record[class_field]))"))
         .withColumn("energy_class", strip("text"))
         .withColumn("energy_class", F.when(is_rated(), F.col("energy_class")).otherwise("other"))
         .groupBy("page_key", "class_field", "energy_class")

@@ -5,9 +5,8 @@ FROM (SELECT unnest(['heated_area', 'cert_id', 'issued_on', 'commune', 'energy_c
                      'dept', 'year', 'quarter']) AS column_name,
              count(*) AS n_rows,
              count(*) - unnest([count(heated_area), count(cert_id), count(issued_on), count(commune),
-                 count(energy_class),
-                                count(ghg_class), count(building_type), count(dept), count(year),
-                                    count(quarter)]) AS n_null,
+                                count(energy_class), count(ghg_class), count(building_type), count(dept),
+                                count(year), count(quarter)]) AS n_null,
              unnest([min(heated_area)]) AS min_value, unnest([max(heated_area)]) AS max_value,
              unnest([avg(heated_area)]) AS mean_value
       FROM clean_certs)

@@ -14,29 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.parquet.compression.codec": "snappy",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Many certificate pages are tiny; with the default of 4 MB, a task would read only 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
     # The jobs share most of their generated code; the default cache of 100 classes would evict it.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Many certificate pages are tiny; with the default of 4 MB, a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for. Results do not depend on them."""
-    builder = SparkSession.builder.appName("homelake").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("homelake").config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in {**_UNLESS_SET, **(one_per_core if _is_local(spark) else {})}.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -44,7 +51,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+        if not shared and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="homelake-"))
     return context.getCheckpointDir()

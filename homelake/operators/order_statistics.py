@@ -65,11 +65,14 @@ def _at_levels(df: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
 
 def _histogram(binned: DataFrame, keys: Sequence[str], levels: Levels) -> DataFrame:
     """The rows are counted once; the histograms of coarser levels are merged from theirs."""
-    finest = binned.groupBy(*keys, "bin").agg(*map(F.expr, _EXTENT), F.expr("sum(value) AS total"))
+    # Whole parts and fractions each add up without rounding errors, so no order of rows can tip a mean like 12.5.
+    sums = ("sum(rint(value)) AS wholes", "sum(value - rint(value)) AS fractions")
+    finest = binned.groupBy(*keys, "bin").agg(*map(F.expr, _EXTENT + sums))
     if not levels:
         return finest
-    merged = ("sum(size) AS size", "min(lowest) AS lowest", "max(highest) AS highest", "sum(total) AS total")
-    return _at_levels(finest, keys, levels).groupBy(*keys, "bin").agg(*map(F.expr, merged))
+    merge = {"size": "sum", "lowest": "min", "highest": "max", "wholes": "sum", "fractions": "sum"}
+    merged = (F.expr(f"{function}({name}) AS {name}") for name, function in merge.items())
+    return _at_levels(finest, keys, levels).groupBy(*keys, "bin").agg(*merged)
 
 
 def _sum_over(column: str, groups: Sequence[str], up_to: str) -> str:
@@ -79,16 +82,16 @@ def _sum_over(column: str, groups: Sequence[str], up_to: str) -> str:
 
 def _first_brackets(histogram: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
     """Per group and ``position``, the ``bin`` that holds it: its extremes, its ``size`` and the ``rank`` within."""
+    n, wholes, fractions = (_sum_over(name, keys, "UNBOUNDED FOLLOWING") for name in ("size", "wholes", "fractions"))
     placed = histogram.selectExpr(
-        "* EXCEPT (total)",
+        "* EXCEPT (wholes, fractions)",
         f"{_sum_over('size', keys, 'CURRENT ROW')} - size AS below",
-        f"{_sum_over('size', keys, 'UNBOUNDED FOLLOWING')} AS n",
-        f"{_sum_over('total', keys, 'UNBOUNDED FOLLOWING')} AS total",
+        f"{n} AS n",
+        f"({wholes} + nanvl({fractions}, 0)) / {n} AS mean",
     )
     ranks = ", ".join(f"'{name}', ({position}) - below" for name, position in positions.items())
-    return placed.selectExpr(
-        "* EXCEPT (below, total)", "total / n AS mean", f"stack({len(positions)}, {ranks}) AS (position, rank)"
-    ).where("rank BETWEEN 1 AND size")
+    ranked = placed.selectExpr("* EXCEPT (below)", f"stack({len(positions)}, {ranks}) AS (position, rank)")
+    return ranked.where("rank BETWEEN 1 AND size")
 
 
 def _members(binned: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The general operators, against brute force."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -49,6 +51,13 @@ def test_order_statistics_at_the_ends_and_between(spark, awkward_groups):
     assert values(found, "k", *positions) == sorted(expected)
 
 
+def test_the_mean_does_not_depend_on_the_order_of_the_rows(spark):
+    random = np.random.default_rng(6)
+    groups = {f"{key:02d}": random.integers(500, 5000, 40) * 100 / 61 for key in range(50)}
+    found = exact_median(grouped_frame(spark, groups).repartition(7), ["k"], "x")
+    assert values(found, "k", "mean") == [(key, math.fsum(prices) / 40) for key, prices in groups.items()]
+
+
 def test_median_skips_nulls_and_rolls_up_from_rows(spark):
     rows = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", None), ("b", 100.0), (None, 5.0)]
     found = exact_median(local_frame(spark, rows, "k string, x double"), ["k"], "x", levels=[["k"], ["'both'"]])

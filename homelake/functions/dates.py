@@ -3,27 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Years that fit nanosecond timestamps, so that pandas users can load every table. Dates outside are typing
-# errors. The range also bounds every group that holds one row per day or quarter.
-FIRST_YEAR = 1678
-LAST_YEAR = 2261
+# The years 1678 to 2261. They fit nanosecond timestamps, so pandas users can load every table; dates outside
+# are typing errors. The range also bounds every group that holds one row per day or quarter.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
 
 def parse_day_first(name: str) -> Column:
     """Read dates like ``07/01/2020`` and ``7/1/2020``; other shapes and impossible days give null."""
-    day, year = f"substring_index({name}, '/', 1)", f"substring_index({name}, '/', -1)"
-    month = f"substring_index(substring_index({name}, '/', 2), '/', -1)"
-    return _checked_date(name, "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", year, f"concat_ws('-', {year}, {month}, {day})")
+    return _checked_date(name, rf"\d\d?/\d\d?/{_YEAR}", f"array_join(reverse(split({name}, '/')), '-')")
 
 
 def parse_iso_day(name: str) -> Column:
     """Read dates like ``2020-01-07``; a time of day, other shapes and impossible days give null."""
-    return _checked_date(name, "[0-9]{4}-[0-9]{2}-[0-9]{2}", f"left({name}, 4)", name)
+    return _checked_date(name, rf"{_YEAR}-\d\d-\d\d", name)
 
 
-def _checked_date(name: str, shape: str, year: str, iso_text: str) -> Column:
-    accepted = rf"{name} RLIKE r'^{shape}\z' AND {year} BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
-    return F.expr(f"if({accepted}, try_cast({iso_text} AS date), NULL)")
+def _checked_date(name: str, shape: str, iso_text: str) -> Column:
+    return F.expr(rf"if({name} RLIKE r'^{shape}\z', try_cast({iso_text} AS date), NULL)")
 
 
 def quarter_label(name: str) -> Column:

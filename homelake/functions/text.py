@@ -43,9 +43,15 @@ def repair_code(name: str) -> Column:
 
 
 def parse_decimal(name: str) -> Column:
-    """Read a plain number with a decimal comma or point, padded or not. Units, exponents and group marks give null."""
-    is_number = rf"{name} RLIKE r'^[ \t\r\n]*+-?[0-9]++(?:[.,][0-9]++)?+[ \t\r\n]*+\z'"
-    return F.expr(f"if({is_number}, try_cast(replace({name}, ',', '.') AS double), NULL)")
+    """Read a plain number with a decimal comma or point, padded or not. Units, exponents and group marks give null.
+
+    Most values are whole numbers, which take the first and much cheaper branch.
+    """
+    return F.expr(
+        rf"""CASE WHEN {name} RLIKE r'^\d{{1,15}}(?:,00)?\z' THEN double(bigint(substring_index({name}, ',', 1)))
+                  WHEN {name} RLIKE r'^[ \t\r\n]*-?\d+(?:[.,]\d+)?[ \t\r\n]*\z' THEN double(replace({name}, ',', '.'))
+             END"""
+    )
 
 
 def split_fields(name: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from homelake.functions import dates, numbers, text
 from homelake.operators.frames import local_frame
 from tests.builders import utc
+from tests.comparing import values
 
 
 def check(spark, expression, cases: dict, data_type: str = "string") -> None:
@@ -34,6 +35,7 @@ def test_repair_code_drops_a_float_ending_from_digits_only(spark):
 def test_parse_decimal_takes_plain_numbers_only(spark):
     refused = ["1e3", "1d", "+5", "5.", ",5", "1 000,00", "1,000.5", "40 m²", "NaN", "Infinity", "0x10", "٥", "", None]
     accepted = {"215000,50": 215000.5, "61.25": 61.25, "-3": -3.0, "007": 7.0, " \t12\r\n": 12.0}
+    accepted |= {"215000,00": 215000.0, "9" * 15: 1e15 - 1, "1" + "0" * 30 + ",00": 1e30}
     check(spark, text.parse_decimal("x"), {**accepted, **dict.fromkeys(refused)})
 
 
@@ -48,6 +50,11 @@ def test_parse_iso_day_refuses_times_and_short_forms(spark):
     check(spark, dates.parse_iso_day("x"), {"2261-12-31": date(2261, 12, 31), **dict.fromkeys(refused)})
 
 
+def test_exactly_the_years_that_fit_nanosecond_timestamps_are_accepted(spark):
+    days = spark.range(10_000).selectExpr("format_string('%04d-06-15', id) AS x")
+    assert values(days.select(F.year(dates.parse_iso_day("x")).alias("year")).dropna()) == list(range(1678, 2262))
+
+
 def test_quarter_label(spark):
     cases = {date(2020, 3, 31): "2020Q1", date(2020, 4, 1): "2020Q2", date(2021, 12, 31): "2021Q4", None: ""}
     check(spark, dates.quarter_label("x"), cases, "date")

@@ -1,5 +1,7 @@
 """Cleaning and splitting of raw text fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def repair_code(name: str) -> Column:
     )
 
 
+def known_word(name: str, words: Sequence[str]) -> Column:
+    """The one of ``words`` that the text spells, also if in upper or lower case; null for any other text."""
+    cases = (f"WHEN {name} IN {(word, word.upper(), word.lower())} THEN '{word}'" for word in words)
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
 def parse_decimal(name: str) -> Column:
     """Read a plain number with a decimal comma or point, padded or not. Units, exponents and group marks give null.
 

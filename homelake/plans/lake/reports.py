@@ -11,6 +11,7 @@ from homelake.plans.bronze.certs import landed_pages
 from homelake.plans.bronze.sales import landed_lines, landed_uploads
 from homelake.plans.lake.stages import Lake
 from homelake.plans.quality import cleaned, inventory, published, raw_certs, raw_sales
+from homelake.plans.silver.layout import CERTS_FOLDER, dept_folder_keys
 from homelake.sources.tables import Table, store_result
 
 log = logging.getLogger(__name__)
@@ -52,12 +53,17 @@ def _gold_reports(lake: Lake) -> dict[str, DataFrame]:
 
 
 def _storage_reports(lake: Lake) -> dict[str, DataFrame]:
-    objects = lake.objects()
-    return {
+    objects, dept_keys = lake.objects(), dept_folder_keys(lake.spark, lake.silver)
+    reports = {
         "folder_sizes": inventory.folder_sizes(objects),
-        "departments": inventory.discover_departments(objects, dept_key="dept"),
+        "departments": inventory.discover_departments(objects, dept_keys[CERTS_FOLDER]),
         "rerun_leftovers": inventory.rerun_leftovers(objects),
     }
+    for name, dept_key in dept_keys.items():
+        table = Table(lake.spark, f"{lake.silver}/{name}", f"{dept_key} string")
+        if table.folder.exists():
+            reports[f"{name}_files"] = inventory.inspect_files(table, dept_key)
+    return reports
 
 
 SUBJECTS: dict[str, Callable[[Lake], dict[str, DataFrame]]] = {

@@ -19,7 +19,7 @@ from homelake.plans.gold.store import GoldStore, export_csv
 from homelake.plans.quality.inventory import check_layout, expected_prefixes, folder_sizes
 from homelake.plans.quality.published import scope_check
 from homelake.plans.silver.certs import load_certs
-from homelake.plans.silver.layout import read_silver_certs, read_silver_sales
+from homelake.plans.silver.layout import dept_folder_keys, read_silver_certs, read_silver_sales
 from homelake.plans.silver.sales import Publication, load_sales, pick_uploads, restate_sales, sales_table
 from homelake.session import materialize, run_together
 from homelake.sources.files import list_files
@@ -99,11 +99,12 @@ class Lake:
     def check(self) -> list[str]:
         """Log the size of each layer, and return what is wrong with the folders or with gold's departments."""
         objects = self.objects()
+        prefixes = expected_prefixes(self.depts, self.years, *dept_folder_keys(self.spark, self.silver).values())
         sizes, layout, scope = run_together(
             self.spark,
             [
                 lambda: folder_sizes(objects, max_depth=2).collect(),
-                lambda: check_layout(objects, expected_prefixes(self.depts, self.years, "dept", "dept")).collect(),
+                lambda: check_layout(objects, prefixes).collect(),
                 lambda: scope_check(self.store.read(), self.depts).collect(),
             ],
         )

@@ -6,9 +6,9 @@ Sunter, expectation-maximisation learns how often a home's own certificate shows
 against how many unrelated certificates would show it by chance, so that the same agreement proves much in a
 village and little in a city.
 
-No sale is paired with single certificates. Certificates that the model cannot tell apart are counted into a cell,
-sales alike into a profile, and a profile meets at most 84 cells (2 places, 3 area levels, 14 months) however
-large its town is. Every candidate still counts, through the size of its cell.
+No sale is paired with single certificates. Certificates that the model cannot tell apart are counted into a pool,
+sales alike into a profile, and a profile meets at most 84 pools (2 places, 3 area levels, 14 months) however
+large its town is. Every candidate still counts, through the size of its pool.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from homelake.domain import HOME_TYPES
 from homelake.functions.ratings import is_rated
+from homelake.functions.text import known_word
 from homelake.operators.frames import overall
 from homelake.operators.joins import join_salted
 from homelake.session import materialize, run_together
@@ -61,7 +62,7 @@ def _described(certs: DataFrame) -> DataFrame:
     records = certs.select(
         "dept",
         _sound_town().alias("town"),
-        F.expr(f"if(initcap(building_type) IN {HOME_TYPES}, initcap(building_type), NULL) AS kind"),
+        known_word("building_type", HOME_TYPES).alias("kind"),
         F.expr("if(heated_area BETWEEN 5 AND 2000, floor(heated_area), NULL) AS area"),
         F.expr("coalesce(cert_id, string(record_id)) AS cert_id"),
         "record_id",
@@ -73,8 +74,8 @@ def _described(certs: DataFrame) -> DataFrame:
     return materialize(per_month.agg(F.count("*").alias("n"), *_latest_record()))
 
 
-def _cells(described: DataFrame) -> DataFrame:
-    """The certificates counted per block and month, with one to pick and how ``rare`` that cell is by chance.
+def _pools(described: DataFrame) -> DataFrame:
+    """The certificates counted per block and month, with one to pick and how ``rare`` that pool is by chance.
 
     Each is filed under its town (empty if damaged), and under ``*`` for the sales whose own town is damaged. One
     that is neither house nor flat is filed as both.
@@ -86,8 +87,8 @@ def _cells(described: DataFrame) -> DataFrame:
     kinds = F.expr(f"explode(if(kind IS NULL, array{HOME_TYPES}, array(kind)))")
     filed = described.withColumn("kind", kinds).selectExpr("*", f"inline({area_blocks}) AS (area_level, area_key)")
     places = F.expr("explode(array(town, '*'))")
-    per_cell = filed.withColumn("place", places).groupBy(*_BLOCK, "issued_month")
-    cells = per_cell.agg(F.sum("n").alias("n"), *_latest_record())
+    per_pool = filed.withColumn("place", places).groupBy(*_BLOCK, "issued_month")
+    pools = per_pool.agg(F.sum("n").alias("n"), *_latest_record())
 
     # By chance, a place has its share of the country's certificates of that description. Where either town is
     # damaged, the place that the two have in common is the whole department.
@@ -99,7 +100,7 @@ def _cells(described: DataFrame) -> DataFrame:
     smallness = overall(described, F.sum("n")) / F.col("n_in_reach")
     band = F.expr(f"if(area_level = {_SAME}, area_key div {_AREA_BAND}, NULL)")
     return (
-        cells.withColumns({"reach": reach, "band": band})
+        pools.withColumns({"reach": reach, "band": band})
         .join(sizes, ["dept", "reach"])
         .join(national, description)
         .join(near, ["kind", "issued_month", "band"], "left")
@@ -108,13 +109,13 @@ def _cells(described: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(profiles: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each profile with every cell that could hold its certificate, and the ``pattern`` of their agreement."""
+def _candidates(profiles: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each profile with every pool that could hold its certificate, and the ``pattern`` of their agreement."""
     area_blocks = f"stack(3, {_SAME}, area, {_NEAR}, area div {_AREA_BAND}, {_UNKNOWN}, 0L) AS (area_level, area_key)"
     return (
         profiles.withColumn("place", F.expr("explode(if(town = '', array('*'), array(town, '')))"))
         .selectExpr("*", area_blocks)
-        .join(cells.hint("merge"), _BLOCK)
+        .join(pools.hint("merge"), _BLOCK)
         .where(f"month - issued_month BETWEEN 0 AND {N_LAG_BANDS * MONTHS_PER_BAND - 1}")
         .selectExpr("*", f"int(area_level * {N_LAG_BANDS} + (month - issued_month) div {MONTHS_PER_BAND}) AS pattern")
     )
@@ -157,9 +158,9 @@ def link_sales(
         _month("sale_date").alias("month"),
     )
     counted = homes.groupBy(*_PROFILE).agg(F.min("row_id").alias("profile"), F.count("*").alias("n_sales"))
-    both_sides = [lambda: materialize(counted), lambda: materialize(_cells(_described(certs)))]
-    profiles, cells = run_together(sales.sparkSession, both_sides)
-    candidates = _candidates(profiles, cells)
+    both_sides = [lambda: materialize(counted), lambda: materialize(_pools(_described(certs)))]
+    profiles, pools = run_together(sales.sparkSession, both_sides)
+    candidates = _candidates(profiles, pools)
 
     n_sales = profiles.agg(F.zeroifnull(F.sum("n_sales"))).first()[0]
     shares = _learn_pattern_shares(candidates, n_sales, tolerance, max_passes)
@@ -168,7 +169,7 @@ def link_sales(
 
     share_of = F.lit(shares.tolist())
     odds = F.get(share_of, "pattern") * F.col("rare")
-    # A certificate of the same area also lies in a cell of near ones, and has its part of that cell's odds too.
+    # A certificate of the same area also lies in a pool of near ones, and has its part of that pool's odds too.
     odds_as_near = F.get(share_of, F.col("pattern") % N_LAG_BANDS + _NEAR * N_LAG_BANDS) * F.col("rare_as_near")
     best = candidates.groupBy(*_PROFILE).agg(
         F.max(F.struct((odds + odds_as_near).alias("odds"), "record_id", *_PICKED)).alias("best"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from homelake.domain import BASE_CLASS, ENERGY_CLASSES, HOME_TYPES
 from homelake.functions.ratings import is_rated
+from homelake.functions.text import known_word
 from homelake.session import materialize
 
 log = logging.getLogger(__name__)
@@ -19,8 +20,8 @@ TEST_FROM = date(2021, 4, 1)
 
 # Each trait with the number of its levels and the SQL for the level, where 0 stands for unknown.
 _TRAITS = {
-    "ghg": (8, f"array_position(array{ENERGY_CLASSES}, upper(ghg_class))"),
-    "kind": (3, f"array_position(array{HOME_TYPES}, initcap(building_type))"),
+    "ghg": (8, f"array_position(array{ENERGY_CLASSES}, ghg_class)"),
+    "kind": (3, f"array_position(array{HOME_TYPES}, building_type)"),
     "decade": (17, "if(annee_construction > 1000, 1 + width_bucket(annee_construction, 1880, 2020, 14), 0)"),
     "size": (7, "if(heated_area BETWEEN 5 AND 2000, width_bucket(heated_area, 0, 150, 5), 0)"),
 }
@@ -45,8 +46,10 @@ def impute_classes(certs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     ``test`` if their class is known and ``imputed`` if not. ``certs`` must carry ``annee_construction``.
     """
     role = F.when(is_rated() & (F.col("issued_on") < test_from), "train").when(is_rated(), "test").otherwise("imputed")
+    spellings = {"ghg_class": ENERGY_CLASSES, "building_type": HOME_TYPES}
+    respelt = certs.withColumns({name: known_word(name, words) for name, words in spellings.items()})
     records = materialize(
-        certs.select(
+        respelt.select(
             "record_id",
             role.alias("role"),
             F.when(is_rated(), F.col("energy_class")).alias("known_class"),
@@ -70,7 +73,8 @@ def impute_classes(certs: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
         )
 
     predictions = materialize(unknown.select("record_id", "role", "known_class", "predicted_class"))
-    log.info("Mean error in letters on the test records: %s", imputation_errors(predictions, commonest).first())
+    errors = imputation_errors(predictions, commonest).first()
+    log.info("Mean error in letters on the test records: %s", errors.asDict())
     return predictions
 
 

@@ -1,4 +1,4 @@
-"""Reports on a listing of the lake's objects: a store's own inventory, or the result of ``list_files``."""
+"""Reports on the lake's files. A listing is a store's own inventory, or the result of ``list_files``."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from homelake.domain import STUDY_DEPTS, STUDY_YEARS
 from homelake.functions.dates import utc_day
 from homelake.operators.frames import unfold
 from homelake.plans.silver.layout import RAW_CERT_NAMES, RAW_SALE_NAMES
+from homelake.sources.tables import Table
 
 
 def folder_sizes(objects: DataFrame, max_depth: int = 3) -> DataFrame:
@@ -63,6 +64,17 @@ def discover_departments(objects: DataFrame, dept_key: str = RAW_CERT_NAMES["dep
     )
 
 
+def inspect_files(table: Table, dept_key: str) -> DataFrame:
+    """Per department of a stored table, its files and rows, and its first file with the rows of that one."""
+    files = table.scan().groupBy(F.col(dept_key).alias("dept"), "_metadata.file_path").count()
+    return files.groupBy("dept").agg(
+        F.count("*").alias("n_files"),
+        F.sum("count").alias("n_rows"),
+        F.min("file_path").alias("sample_path"),
+        F.min_by("count", "file_path").alias("n_sample_rows"),
+    )
+
+
 def rerun_leftovers(objects: DataFrame) -> DataFrame:
     """The silver and gold folders with data files of several days, whose readers may count rows twice.
 

@@ -10,7 +10,7 @@ from homelake.functions.numbers import percent
 from homelake.functions.ratings import is_rated
 from homelake.functions.text import strip
 from homelake.operators.frames import unfold
-from homelake.operators.joins import with_group_minimum
+from homelake.operators.joins import join_salted
 from homelake.session import materialize
 from homelake.sources.cert_json import any_record_has, parse_pages, with_page_status
 
@@ -55,7 +55,8 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     """
     with_digest = pages.withColumn("digest", F.unhex(F.sha2("page_body", 256)))
     audited = materialize(with_page_status(parse_pages(with_digest)).drop("records"))
-    grouped = with_group_minimum(audited, "digest", F.struct("landed_at", "page_key"), "original", "page_key")
+    originals = audited.groupBy("digest").agg(F.min(F.struct("landed_at", "page_key")).alias("original"))
+    grouped = join_salted(audited, originals, ["digest"], row_id="page_key")
     copy_of = F.nullif("original.page_key", "page_key")
     return grouped.select("page_key", "status", "n_records", "missing_fields", copy_of.alias("copy_of"))
 

@@ -10,6 +10,7 @@ from homelake.functions.dates import parse_day_first
 from homelake.functions.text import town_code
 from homelake.operators.frames import column_names
 from homelake.plans.silver.cleaning import CERT_SCHEMA, SALE_SCHEMA
+from homelake.sources.storage import Folder
 from homelake.sources.tables import Table
 
 SALES_FOLDER = "dvf"
@@ -40,10 +41,20 @@ RAW_CERT_NAMES = {
 _RAW_TYPES = {"sale_value": "double", "floor_area": "double", "price_m2": "double", "year": "int"}
 
 
+def dept_folder_keys(spark: SparkSession, silver_dir: str) -> dict[str, str]:
+    """What the department folders of each table are called: ``dept``, or the raw name if that is found."""
+    raw_keys = {SALES_FOLDER: RAW_SALE_NAMES["dept"], CERTS_FOLDER: RAW_CERT_NAMES["dept"]}
+    silver = Folder(spark, silver_dir)
+    return {
+        table: raw if any(entry.name.startswith(f"{raw}=") for entry in (silver / table).entries()) else "dept"
+        for table, raw in raw_keys.items()
+    }
+
+
 def read_silver_sales(spark: SparkSession, silver_dir: str) -> DataFrame:
     """The stored sales with the columns of ``SALE_SCHEMA``."""
     table = Table(spark, f"{silver_dir}/{SALES_FOLDER}", SALE_SCHEMA)
-    if not table.is_partitioned_by(RAW_SALE_NAMES["dept"]):
+    if dept_folder_keys(spark, silver_dir)[SALES_FOLDER] == "dept":
         return table.read()
     typed = {"sale_date": parse_day_first("sale_date"), "commune": town_code("dept", "commune")}
     return _read_raw_named(table, RAW_SALE_NAMES).withColumns(typed).select(*column_names(SALE_SCHEMA))
@@ -52,7 +63,9 @@ def read_silver_sales(spark: SparkSession, silver_dir: str) -> DataFrame:
 def read_silver_certs(spark: SparkSession, silver_dir: str) -> DataFrame:
     """The stored certificates. The heated area is null unless they came from the register."""
     table = Table(spark, f"{silver_dir}/{CERTS_FOLDER}", f"{CERT_SCHEMA}, heated_area double")
-    return _read_raw_named(table, RAW_CERT_NAMES) if table.is_partitioned_by(RAW_CERT_NAMES["dept"]) else table.read()
+    if dept_folder_keys(spark, silver_dir)[CERTS_FOLDER] == "dept":
+        return table.read()
+    return _read_raw_named(table, RAW_CERT_NAMES)
 
 
 def _read_raw_named(table: Table, raw_names: dict[str, str]) -> DataFrame:

@@ -17,7 +17,7 @@ from homelake.plans.silver.cleaning import SALE_SCHEMA, parse_sales, rejection_r
 from homelake.plans.silver.layout import SALES_FOLDER, SILVER_PARTITIONS
 from homelake.session import cached, materialize, run_together
 from homelake.sources.sales_text import read_sales_rows
-from homelake.sources.tables import Table
+from homelake.sources.tables import NotAnOutputFolderError, Table
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,8 @@ def restate_sales(
     of_same_years = uploads.where(F.col("upload_year").isin([upload.upload_year for upload in replacements]))
     superseded = of_same_years.where(~F.col("file_id").isin(new_ids)).select("file_id", F.lit(True).alias("goes"))
     stored = before.join(superseded, "file_id", "left").collect()
+    if any(row.file_id is None for row in stored):
+        raise NotAnOutputFolderError(f"Will not restate {table.path}: it was not loaded from sales files")
     outgoing_ids = sorted({row.file_id for row in stored if row.goes})
     incoming = [upload for upload in replacements if upload.file_id not in {row.file_id for row in stored}]
 

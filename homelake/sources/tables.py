@@ -18,7 +18,7 @@ _WRITTEN_BY_SPARK = re.compile(rf"part-.*|_SUCCESS|_temporary|\.spark-staging-.*
 
 
 class NotAnOutputFolderError(ValueError):
-    """A job was asked to replace a folder that holds something other than its own earlier output."""
+    """A job was asked to change a folder that holds something other than its own earlier output."""
 
 
 def check_replaceable(folder: Folder, partition_column: str | None = None) -> None:
@@ -53,10 +53,6 @@ class Table:
     def columns(self) -> list[str]:
         return column_names(self.schema)
 
-    def is_partitioned_by(self, column: str) -> bool:
-        """Whether the table's top folders are those of ``column``."""
-        return any(entry.name.startswith(f"{column}=") for entry in self.folder.entries())
-
     def scan(self, schema: str | None = None) -> DataFrame:
         """The stored files, read with declared types: these keep a code like ``01`` text, in folder names too."""
         return self.spark.read.schema(schema or self.schema).parquet(escape_glob(self.path))
@@ -69,18 +65,15 @@ class Table:
         """The stored rows of the given partitions."""
         return restrict_to(self.read(), self.partition_by, partitions).select(*self.columns)
 
-    def discover(self) -> tuple[DataFrame, list[str]]:
+    def discover(self) -> tuple[DataFrame, tuple[str, ...]]:
         """The rows with the schema that the files really have, and the partition columns that the folders show.
 
         Partition values are read as text. A table without files can only go by its declaration.
         """
-        folder, partition_columns = self.folder, []
-        while partitions := [entry.name for entry in folder.entries() if entry.is_folder and "=" in entry.name]:
-            partition_columns.append(partitions[0].partition("=")[0])
-            folder = folder / partitions[0]
-        if not any(entry.name.endswith(".parquet") for entry in folder.entries()):
-            return self.read(), list(self.partition_by)
-        schema = self.spark.read.parquet(escape_glob(folder.path)).schema
+        leaf, partition_columns = self._first_leaf()
+        if leaf is None:
+            return self.read(), self.partition_by
+        schema = self.spark.read.parquet(escape_glob(leaf.path)).schema
         for name in partition_columns:
             schema.add(name, "string")
         return self.scan(schema.toDDL()), partition_columns
@@ -99,6 +92,9 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``. After a stop, the caller has to write them again."""
+        leaf, partition_columns = self._first_leaf()
+        if leaf is not None and partition_columns != self.partition_by:
+            raise NotAnOutputFolderError(f"Will not add to {self.path}: it is partitioned by {partition_columns}")
         self._write(rows, "dynamic")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -127,6 +123,16 @@ class Table:
             if stage.has(_READY) and not stage.has(_APPLIED):
                 self._apply(stage)
 
+    def _first_leaf(self) -> tuple[Folder | None, tuple[str, ...]]:
+        """The folder of the first partition, if it has data files, and the columns on the way to it."""
+        folder, columns = self.folder, ()
+        while True:
+            names = [entry.name for entry in folder.entries()]
+            partition = next((name for name in names if "=" in name), None)
+            if partition is None:
+                return (folder if any(name.endswith(".parquet") for name in names) else None), columns
+            folder, columns = folder / partition, (*columns, partition.partition("=")[0])
+
     def _apply(self, stage: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{escape_glob(stage.path)}/rows")
         filled = rows.select(*self.partition_by)
@@ -141,6 +147,7 @@ class Table:
         names = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
         nulls = ", ".join("NULL" for name in self.columns if name not in self.partition_by)
         stored = self.scan()
+        # Without any file, Spark would not know the partition columns.
         if not stored.isEmpty():
             statement = f"INSERT OVERWRITE {{table}} PARTITION ({names}) SELECT {nulls} LIMIT 0"
             self.spark.sql(statement, args=partition.asDict(), table=stored)

@@ -48,6 +48,8 @@ def test_a_lake_is_built_stage_by_stage_from_a_drop_folder(spark, tmp_path, out,
     assert values(lake.store.read(), "dept", "median_price_m2", "n_certs") == [("01", 3000.0, 3)]
     for result in ("analyses/discount_vs_d", "dashboard/kpis", "reports/bronze/upload_diff", "market_indicators_csv"):
         assert Path(lake.gold, result).is_dir()
+    cert_files = spark.read.parquet(f"{lake.gold}/reports/storage/dpe_files")
+    assert values(cert_files, "dept", "n_files", "n_rows", "n_sample_rows") == [("01", 1, 3, 3)]
 
 
 def test_the_registers_feed_a_national_lake(spark, tmp_path, out):

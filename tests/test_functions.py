@@ -32,6 +32,11 @@ def test_repair_code_drops_a_float_ending_from_digits_only(spark):
     check(spark, text.repair_code("x"), {"75056.0": "75056", ".0": None, "": None, **{value: value for value in kept}})
 
 
+def test_known_words_are_recognised_in_upper_and_lower_case(spark):
+    cases = {"Maison": "Maison", "MAISON": "Maison", "d": "D", "Maisonnette": None, None: None}
+    check(spark, text.known_word("x", ["Maison", "D"]), cases)
+
+
 def test_parse_decimal_takes_plain_numbers_only(spark):
     refused = ["1e3", "1d", "+5", "5.", ",5", "1 000,00", "1,000.5", "40 m²", "NaN", "Infinity", "0x10", "٥", "", None]
     accepted = {"215000,50": 215000.5, "61.25": 61.25, "-3": -3.0, "007": 7.0, " \t12\r\n": 12.0}

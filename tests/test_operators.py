@@ -99,12 +99,6 @@ def test_size_counts_the_length_of_texts(spark):
     assert joins.size_in_bytes(local_frame(spark, [(1, "é" * 500), (2, None)], "n int, s string")) == 2 * 24 + 1000
 
 
-def test_group_minimum(skewed):
-    facts = skewed[0].where("k IS NOT NULL")
-    found = joins.with_group_minimum(facts, "k", F.col("id"), "least", spread_by="id")
-    assert_same_rows(found, facts.join(facts.groupBy("k").agg(F.min("id").alias("least")), "k"))
-
-
 def clip_by_brute_force(prices) -> tuple:
     kept, n_rounds = np.array(prices, dtype=float), 0
     while kept.min() < kept.max():

@@ -57,7 +57,8 @@ def test_cleaning_reads_and_parses_only_what_is_used(spark, data_dir, plan):
     scanned = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", explained).group(1))
     assert scanned == ["date_mutation", "valeur_fonciere", "code_departement", "surface_reelle_bati"]
     assert "Not(EqualTo(surface_reelle_bati,0))" in explained
-    assert explained.count("RLIKE(") == 3
+    patterns = re.findall(r"RLIKE\(\w+#\d+, \S+", explained)
+    assert patterns and len(patterns) == len(set(patterns))
 
 
 def test_a_page_is_parsed_once(spark, data_dir, plan):

@@ -11,10 +11,17 @@ from homelake.plans.silver.certs import flawed_pages_table, load_certs
 from homelake.plans.silver.layout import read_silver_certs, read_silver_sales
 from homelake.plans.silver.lots import fold_lots
 from homelake.plans.silver.national import load_national
-from homelake.plans.silver.sales import load_sales, pick_uploads, quarantine_sales, rejected_lines_table, restate_sales
+from homelake.plans.silver.sales import (
+    load_sales,
+    pick_uploads,
+    quarantine_sales,
+    rejected_lines_table,
+    restate_sales,
+    sales_table,
+)
 from homelake.plans.silver.versions import current_certs_table, merge_certs, with_merge_action
 from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_RECORDS
-from homelake.sources.tables import Table
+from homelake.sources.tables import NotAnOutputFolderError, Table
 from tests import builders
 from tests.builders import cert, cleaned_certs, cleaned_sales, frame, line, page, page_body, sale, upload, utc
 from tests.comparing import data_files, values
@@ -96,6 +103,13 @@ def test_restating_replaces_rows_by_file_and_touches_nothing_else(spark, out):
     assert data_files(table.path) == restated
 
 
+def test_sales_from_the_register_are_not_restated_from_files(spark, out):
+    load_national(frame(spark, DEED_RECORDS, [sale()]), frame(spark, CERT_RECORDS, []), out)
+    files, lines = builders.upload_frames(spark, upload(1, "2020.txt", [line()]))
+    with pytest.raises(NotAnOutputFolderError, match="not loaded from sales files"):
+        restate_sales(sales_table(spark, out), pick_uploads(catalog_uploads(files)), catalog_uploads(files), lines)
+
+
 def test_a_certificate_load_reports_flawed_pages_and_never_doubles(spark, out, caplog):
     good = page_body(cert(), cert(dept="59.0"), cert(dept="75"))
     pages = [page(good), page(good), page(good, dept="75"), page(good[:-5]), page('[{"numero_dpe": "1"}]')]

@@ -158,3 +158,9 @@ def test_a_batch_that_is_appended_again_replaces_itself(spark, out):
     for batch_id in (0, 1, 1):
         table.append_batch(local_frame(spark, [(batch_id, "01")], table.schema), batch_id)
     assert values(table.read()) == [(0, "01"), (1, "01")]
+
+
+def test_batches_are_not_mixed_into_a_table_of_another_layout(table):
+    with pytest.raises(NotAnOutputFolderError, match="partitioned by"):
+        table.append_batch(table.read(), 0)
+    assert table.read().count() == 3

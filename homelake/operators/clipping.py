@@ -1,8 +1,9 @@
-"""Repeated sigma clipping on a logarithmic scale, exact, in a few passes however often it repeats.
+"""Repeated sigma clipping on a logarithmic scale: exact, and usually in two passes however often it repeats.
 
 The clipping runs on each group's histogram. Where a limit cuts through a bin, the outcome is only a good guess;
-the next pass opens the bins around the guessed limits into their distinct values. When no limit cuts a closed
-bin, the result is the one that clipping the rows themselves would give.
+the next pass splits the bins around the guessed limits into thin slices, and at those limits themselves. When no
+limit cuts through a piece, the result is the one that clipping the rows would give. A task sees only the pieces
+of a group, whose number is set by the bins and slices and not by its rows.
 """
 
 from __future__ import annotations
@@ -21,29 +22,44 @@ from homelake.session import cached, materialize
 # Tasks call ``_clip``, so it travels with them and the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BIN_WIDTH = 1 / 1024
-_NEIGHBOURS = np.arange(-4, 5)
-_OUTCOME = "n_rounds int, n_kept bigint, n_removed bigint, min double, max double, mean double, to_open array<bigint>"
+# Bins per unit of the logarithm, slices per bin, and how many bins on each side of a guessed limit are sliced.
+_BINS = 1024
+_SLICES = 8192
+_NEIGHBOURS = 4
+_OUTCOME = "n_rounds int, n_kept bigint, n_removed bigint, min double, max double, mean double, guesses array<double>"
 
 
-def _pieces(marked: DataFrame, key: str) -> DataFrame:
-    """One row per closed bin and per distinct value of an open one, with the moments of its logarithms."""
+def _pieces(binned: DataFrame, by: list[str]) -> DataFrame:
+    """One row per piece with the extremes and moments of its values and their logarithms."""
     # Measuring from the bin's lower edge keeps the sums small and so free of rounding errors.
-    offset = f"ln(value) - bin * {_BIN_WIDTH}D"
-    return marked.groupBy(key, "bin", F.expr("if(is_open, value, NULL) AS single_value")).agg(
+    offset = f"log - bin / {_BINS}"
+    return binned.groupBy(*by).agg(
         F.expr("count(*) AS n"),
-        F.expr(f"bin * {_BIN_WIDTH}D + avg({offset}) AS centre"),
+        F.expr(f"bin / {_BINS} + avg({offset}) AS centre"),
         F.expr(f"count(*) * var_pop({offset}) AS scatter"),
+        F.expr("ln(min(value)) AS lowest"),
+        F.expr("ln(max(value)) AS highest"),
         F.expr("min(value) AS min"),
         F.expr("max(value) AS max"),
         F.expr("sum(value) AS total"),
     )
 
 
+def _finer_pieces(binned: DataFrame, guesses: DataFrame, key: str) -> DataFrame:
+    nearby = f"explode(sequence(floor(guess * {_BINS}) - {_NEIGHBOURS}, floor(guess * {_BINS}) + {_NEIGHBOURS})) AS bin"
+    to_split = guesses.selectExpr("*", nearby).groupBy(key, "bin").agg(F.collect_set("guess").alias("guesses"))
+    marked = join_lookup(binned, materialize(to_split), [key, "bin"], "left").selectExpr(
+        "*",
+        f"if(guesses IS NULL, NULL, floor(log * {_BINS * _SLICES})) AS slice",
+        "array_position(sort_array(array_append(guesses, log)), log) AS place_among_guesses",
+        "array_contains(guesses, log) AS is_guess",
+    )
+    return _pieces(marked, [key, "bin", "slice", "place_among_guesses", "is_guess"])
+
+
 def _clip(pieces: pd.DataFrame, deviations: float) -> dict:
-    """Clip one group's pieces as if none could be split."""
-    n, centre, scatter = (pieces[name].to_numpy() for name in ("n", "centre", "scatter"))
-    lowest, highest = np.log(pieces["min"].to_numpy()), np.log(pieces["max"].to_numpy())
+    """Clip one group's pieces as if none could be split. ``guesses`` lists the limits unless that was exact."""
+    n, centre, scatter, lowest, highest = pieces[["n", "centre", "scatter", "lowest", "highest"]].to_numpy().T
     kept = np.ones(len(pieces), dtype=bool)
     n_rounds, limits, exact = 0, [], True
     while lowest[kept].min() < highest[kept].max():
@@ -60,23 +76,22 @@ def _clip(pieces: pd.DataFrame, deviations: float) -> dict:
         n_rounds += 1
 
     survivors = pieces[kept]
-    guessed_bins = np.floor(np.array([] if exact else limits) / _BIN_WIDTH).astype(np.int64)
     return {
         "n_rounds": n_rounds,
-        "n_kept": n[kept].sum(),
-        "n_removed": n[~kept].sum(),
+        "n_kept": survivors["n"].sum(),
+        "n_removed": pieces["n"][~kept].sum(),
         "min": survivors["min"].min(),
         "max": survivors["max"].max(),
-        "mean": survivors["total"].sum() / n[kept].sum(),
-        "to_open": np.unique(guessed_bins[:, None] + _NEIGHBOURS),
+        "mean": survivors["total"].sum() / survivors["n"].sum(),
+        "guesses": [] if exact else limits,
     }
 
 
 def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float = 3.0) -> DataFrame:
     """Per text ``key``, drop values whose logarithm is over ``deviations`` from the mean, until none is.
 
-    Values must be positive. Returns ``n_rounds`` (the clippings that removed something), ``n_kept``,
-    ``n_removed``, and ``min``, ``max`` and ``mean`` of the kept values.
+    Rows without a key or a positive, finite value are left out. Returns ``n_rounds`` (the clippings that removed
+    something), ``n_kept``, ``n_removed``, and ``min``, ``max`` and ``mean`` of the kept values.
     """
     if deviations < 1:
         raise ValueError("deviations below 1 could remove every value")
@@ -84,15 +99,14 @@ def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float =
     def clip_group(group: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([{key: group[0], **_clip(pieces, deviations)}])
 
-    with cached(rows.select(key, F.col(value).alias("value"))) as values:
-        binned = values.withColumn("bin", F.floor(F.log("value") / _BIN_WIDTH))
-        marked = binned.withColumn("is_open", F.lit(False))
-        opened = marked.select(key, "bin", "is_open").limit(0)
+    usable = f"{key} IS NOT NULL AND value > 0 AND value < double('inf')"
+    with cached(rows.select(key, F.col(value).alias("value")).where(usable)) as values:
+        binned = values.withColumn("log", F.log("value")).withColumn("bin", F.floor(F.col("log") * _BINS))
+        pieces, guesses = _pieces(binned, [key, "bin"]), None
         while True:
-            per_group = _pieces(marked, key).groupBy(key)
-            outcome = materialize(per_group.applyInPandas(clip_group, f"{key} string, {_OUTCOME}"))
-            to_open = outcome.select(key, F.explode("to_open").alias("bin"), F.lit(True).alias("is_open"))
-            if to_open.isEmpty():
-                return outcome.drop("to_open")
-            opened = materialize(to_open.union(opened).distinct())
-            marked = join_lookup(binned, opened, [key, "bin"], "left")
+            outcome = materialize(pieces.groupBy(key).applyInPandas(clip_group, f"{key} string, {_OUTCOME}"))
+            latest = outcome.select(key, F.explode("guesses").alias("guess"))
+            if latest.isEmpty():
+                return outcome.drop("guesses")
+            guesses = latest if guesses is None else guesses.union(latest)
+            pieces = _finer_pieces(binned, guesses, key)

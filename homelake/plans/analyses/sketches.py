@@ -10,19 +10,25 @@ from homelake.session import materialize
 
 QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
+# Sketches are merged per group of this many tasks first, so that no task has to merge those of all.
+_TASK_GROUP = "spark_partition_id() div 256 AS task_group"
 
-def price_quantiles(sales: DataFrame, accuracy: int = 4000) -> DataFrame:
-    """Price quantiles per year, by department and overall, off by at most 1/``accuracy`` of the rows in rank."""
-    sketched = (
-        sales.withColumn("level", F.explode(F.lit(["dept", ALL])))
-        .withColumn("dept", F.when(F.col("level") == ALL, ALL).otherwise(F.col("dept")))
+
+def price_quantiles(sales: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Price quantiles per year, by department and overall, from merged KLL sketches.
+
+    At the default size an estimate is within 0.04% of the rows in rank, 99 times out of 100.
+    """
+    sketches = sales.groupBy("dept", "year", F.expr(_TASK_GROUP)).agg(
+        F.count("*").alias("n_sales"), F.kll_sketch_agg_double("price_m2", sketch_size).alias("sketch")
+    )
+    return (
+        sketches.selectExpr(f"stack(2, 'dept', dept, '{ALL}', '{ALL}') AS (level, dept)", "year", "n_sales", "sketch")
         .groupBy("level", "dept", "year")
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.percentile_approx("price_m2", list(QUANTILES.values()), accuracy).alias("quantiles"),
-        )
+        .agg(F.sum("n_sales").alias("n_sales"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in QUANTILES.items()})
+        .drop("sketch")
     )
-    return sketched.withColumns({name: F.col("quantiles")[at] for at, name in enumerate(QUANTILES)}).drop("quantiles")
 
 
 def distinct_certs(certs: DataFrame, precision: int = 15) -> DataFrame:
@@ -32,13 +38,13 @@ def distinct_certs(certs: DataFrame, precision: int = 15) -> DataFrame:
     is 0.6%.
     """
     sketched = {"est_certs": "cert_id", "est_communes": "commune"}
-    per_dept = certs.groupBy("dept").agg(
+    sketches = certs.groupBy("dept", F.expr(_TASK_GROUP)).agg(
         F.count("*").alias("n_rows"),
         *(F.hll_sketch_agg(column, precision).alias(name) for name, column in sketched.items()),
     )
     merged = [sum_or_zero("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in sketched)]
     estimates = {name: F.zeroifnull(F.hll_sketch_estimate(name)) for name in sketched}
-    return with_overall_rows(per_dept, merged).withColumns(estimates)
+    return with_overall_rows(materialize(sketches.groupBy("dept").agg(*merged)), merged).withColumns(estimates)
 
 
 def busy_communes(sales: DataFrame, min_share: float = 0.002) -> DataFrame:

@@ -25,7 +25,7 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's plausible price range: what is left once three-sigma clipping removes nothing more."""
-    ranges = clip_log_outliers(clean_sales(spark, data_dir).where("price_m2 > 0"), "dept", "price_m2")
+    ranges = clip_log_outliers(clean_sales(spark, data_dir), "dept", "price_m2")
     return ranges.withColumnsRenamed({name: f"{name}_price_m2" for name in ("min", "max", "mean")})
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from homelake.catalog import sql_definition
-from homelake.plans.analyses import anticipation, bands, discount, evolution, premium, queries, spatial
+from homelake.plans.analyses import anticipation, bands, discount, evolution, premium, queries, sketches, spatial
 from homelake.plans.analyses.suite import ANALYSES, Analysis, run_analyses
 from tests.builders import cert, cleaned_certs, cleaned_sales, gold_frame, sale
 from tests.comparing import assert_same_table, run_sql, values
@@ -100,6 +100,13 @@ def test_estimated_quantiles_are_within_a_thousandth_in_rank(spark, tables):
             assert np.abs(positions - percent / 100 * len(prices)).min() <= len(prices) / 1000 + 1
 
 
+def test_merged_quantile_sketches_keep_their_bound_on_groups_that_overflow_them(spark):
+    ranks = spark.range(1, 600_001, numPartitions=300)
+    sales = ranks.selectExpr("string(id % 3) AS dept", "2020 AS year", "double(id) AS price_m2")
+    for row in sketches.price_quantiles(sales).collect():
+        assert row[4:] == pytest.approx([600_000 * q for q in sketches.QUANTILES.values()], abs=600)
+
+
 def test_estimated_distinct_counts_are_within_five_percent(spark, tables):
     certs = run_sql(sql_definition("clean_certs"), tables).to_pandas()
     estimates = queries.approx_distinct_certs(spark, tables).collect()

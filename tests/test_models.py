@@ -12,9 +12,9 @@ from homelake.plans.models.clusters import TRAITS, market_segments
 from homelake.plans.models.valuation import predict_prices
 from homelake.plans.silver.lots import fold_lots
 from homelake.sources.registers import DEED_RECORDS
+from tests.brute_force import clip_by_brute_force
 from tests.builders import cert, cleaned_certs, cleaned_sales, frame, sale
 from tests.comparing import run_sql, values
-from tests.test_operators import clip_by_brute_force
 
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir"])

@@ -14,6 +14,7 @@ from homelake.operators.least_squares import fit, fit_per_group, solve_levels
 from homelake.operators.order_statistics import exact_median
 from homelake.operators.profiling import profile_columns
 from homelake.operators.resampling import poisson_bootstrap
+from tests.brute_force import clip_by_brute_force
 from tests.comparing import assert_same_rows, values
 
 
@@ -99,17 +100,6 @@ def test_size_counts_the_length_of_texts(spark):
     assert joins.size_in_bytes(local_frame(spark, [(1, "é" * 500), (2, None)], "n int, s string")) == 2 * 24 + 1000
 
 
-def clip_by_brute_force(prices) -> tuple:
-    kept, n_rounds = np.array(prices, dtype=float), 0
-    while kept.min() < kept.max():
-        logs = np.log(kept)
-        inside = np.abs(logs - logs.mean()) <= 3 * logs.std(ddof=1)
-        if inside.all():
-            break
-        kept, n_rounds = kept[inside], n_rounds + 1
-    return n_rounds, len(kept), len(prices) - len(kept), kept.min(), kept.max(), kept.mean()
-
-
 def test_clipping_agrees_with_clipping_the_rows(spark):
     random = np.random.default_rng(2)
     groups = {

@@ -1,6 +1,5 @@
 """Readers and writers. The damaged lines and pages are made up for the tests."""
 
-import json
 from itertools import product
 from pathlib import Path
 
@@ -16,22 +15,11 @@ from homelake.sources.registers import CERT_PAGES, DEED_RECORDS
 from homelake.sources.sales_text import read_sales_rows
 from homelake.sources.storage import Folder
 from homelake.sources.tables import NotAnOutputFolderError, Table
+from tests.brute_force import is_array_of_objects, split_by_hand
 from tests.builders import HEADER, frame, page, upload, upload_frames
 from tests.comparing import data_files, values
 
 
-def split_by_hand(line: str) -> list[str]:
-    """Join pieces between bars for as long as that yields one field in quotes."""
-    pieces, fields = line.split("|"), []
-    while pieces:
-        joined = ("|".join(pieces[:length]) for length in range(1, len(pieces) + 1))
-        quoted = (t for t in joined if len(t) > 1 and t[0] == t[-1] == '"' and '"' not in t[1:-1].replace('""', ""))
-        field = next(quoted, None)
-        fields.append(pieces[0] if field is None else field[1:-1].replace('""', '"'))
-        pieces = pieces[1 + (field or "").count("|") :]
-    return fields
-
-
 def test_every_short_mix_of_quotes_and_bars_splits_right(spark):
     lines = ["".join(symbols) for length in range(1, 8) for symbols in product('a"|', repeat=length)]
     expected = []
@@ -53,14 +41,6 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert rows == [("1/1/2020", '"|' * 50_000, None), ("2/2/2020", "Maison", None)]
 
 
-def is_array_of_objects(body: str) -> bool:
-    try:
-        parsed = json.loads(body, parse_constant=int)
-    except ValueError:
-        return False
-    return isinstance(parsed, list) and all(isinstance(record, dict) for record in parsed)
-
-
 def test_a_page_is_readable_only_if_strict_json_says_so(spark):
     whole = '[{"numero_dpe": "a\\"]", "n": [1.50, {"x": null}]}, {}]'
     bodies = [whole[:cut] for cut in range(len(whole) + 1)] + [whole[:at] + whole[at + 1 :] for at in range(len(whole))]

@@ -17,7 +17,7 @@ from homelake.catalog import all_queries
 from homelake.domain import STUDY_DEPTS, STUDY_END, STUDY_START, STUDY_YEARS
 from homelake.operators.frames import MissingColumnsError
 from homelake.plans.bronze import certs as bronze_certs
-from homelake.plans.bronze.sales import land_sales_files
+from homelake.plans.bronze.sales import ACCEPTED_SUFFIXES, land_sales_files
 from homelake.plans.lake.reports import SUBJECTS, store_reports
 from homelake.plans.lake.stages import Lake
 from homelake.plans.silver import national, versions
@@ -77,7 +77,7 @@ def land_sales(lake: Lake, args: Namespace) -> DataFrame:
 
 def land_folder(lake: Lake, args: Namespace) -> DataFrame:
     """Land the sales text files that lie in a folder in bronze."""
-    files, lines = read_drop_folder(lake.spark, args.folder)
+    files, lines = read_drop_folder(lake.spark, args.folder, ACCEPTED_SUFFIXES)
     return _without(land_sales_files(files, lines, lake.bronze), "failed", "landing_key")
 
 
@@ -159,7 +159,9 @@ def check(lake: Lake, args: Namespace) -> None:
 
 def run(lake: Lake, args: Namespace) -> DataFrame:
     """Take the sales files and certificate pages of the input tables through bronze and silver to gold."""
-    return lake.run(*(table.read(lake.spark, args.data) for table in (DEED_FILES, DEED_LINES, CERT_PAGES)))
+    if problems := lake.run(*(table.read(lake.spark, args.data) for table in (DEED_FILES, DEED_LINES, CERT_PAGES))):
+        raise JobProblem("; ".join(problems))
+    return lake.store.read()
 
 
 def stream(lake: Lake, args: Namespace) -> DataFrame:

@@ -1,13 +1,19 @@
 """The whole lake, run on a folder of input tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homelake.plans.lake.stages import Lake
 from homelake.session import scratch_folder
 from homelake.sources.registers import CERT_PAGES, DEED_FILES, DEED_LINES
 
+log = logging.getLogger(__name__)
+
 
 def lake_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the study from raw files to gold, and give the stored gold table."""
     lake = Lake.at(spark, lake_dir or scratch_folder(spark, "lake"))
-    return lake.run(*(table.read(spark, data_dir) for table in (DEED_FILES, DEED_LINES, CERT_PAGES)))
+    for problem in lake.run(*(table.read(spark, data_dir) for table in (DEED_FILES, DEED_LINES, CERT_PAGES))):
+        log.warning(problem)
+    return lake.store.read()

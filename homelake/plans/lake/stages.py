@@ -81,8 +81,12 @@ class Lake:
         return load_certs(landed_pages(self.spark, self.bronze, self.depts), self.silver, self.depts)
 
     def publish_gold(self) -> DataFrame:
-        """Rebuild gold from silver, and return it as stored."""
-        return self.store.publish(self.sales(), self.certs())
+        """Rebuild gold from silver, and return it as stored. Without any sale in silver, gold is left as it is."""
+        sales = self.sales()
+        if sales.isEmpty():
+            log.warning("There are no sales in %s; nothing is written to %s", self.silver, self.gold)
+            return self.store.read()
+        return self.store.publish(sales, self.certs())
 
     def analyse(self) -> DataFrame:
         """Store the results of the nine analyses in gold's ``analyses`` folder, and return their status."""
@@ -115,23 +119,23 @@ class Lake:
             *(f"Department {row.dept} is {row.status} in gold" for row in sorted(scope) if row.status != "ok"),
         ]
 
-    def run(self, files: DataFrame, lines: DataFrame, pages: DataFrame) -> DataFrame:
-        """Take raw sales files and certificate pages through all layers, and return the stored gold table.
+    def run(self, files: DataFrame, lines: DataFrame, pages: DataFrame) -> list[str]:
+        """Take raw sales files and certificate pages through all layers, and return what needs attention.
 
         Landing skips what is there and each later stage rebuilds its tables, so a run that was stopped anywhere
         only needs to be started again.
         """
 
-        def sales() -> None:
-            land_sales_files(files, lines, self.bronze)
+        def sales() -> list[str]:
+            failed = land_sales_files(files, lines, self.bronze).where("status = 'failed'").collect()
             self.load_sales()
+            return [f"File {row.landing_key} was not landed" for row in failed]
 
-        def certs() -> None:
-            land_pages(pages, self.bronze)
+        def certs() -> list[str]:
+            n_refused = land_pages(pages, self.bronze).get("refused")
             self.load_certs()
+            return [f"{n_refused} pages were not landed"] if n_refused else []
 
-        run_together(self.spark, [sales, certs])
-        gold = self.publish_gold()
-        for problem in self.check():
-            log.warning(problem)
-        return gold
+        sales_problems, cert_problems = run_together(self.spark, [sales, certs])
+        self.publish_gold()
+        return [*sales_problems, *cert_problems, *self.check()]

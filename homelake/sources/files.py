@@ -99,14 +99,15 @@ def read_numbered_lines(root: Folder, names: Sequence[str], document: Column, fi
     return join_lookup(lines, shifts, ["_metadata"]).selectExpr("document", "serial + shift AS line_no", "line_text")
 
 
-def read_drop_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The text files lying in a folder, in the shape of the ``deed_files`` and ``deed_lines`` tables.
+def read_drop_folder(spark: SparkSession, path: str, suffixes: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """A folder's text files with one of the ``suffixes``, in the shape of the ``deed_files`` and ``deed_lines`` tables.
 
     A file counts as received when it was last modified, and its id derives from its name and that time, so
-    an unchanged file is recognised by later runs.
+    an unchanged file is recognised by later runs. Line ends of either kind are taken off.
     """
     folder = Folder(spark, path)
-    entries = [entry for entry in folder.entries() if not entry.is_folder and entry.name[0] not in "._"]
+    visible = (entry for entry in folder.entries() if not entry.is_folder and entry.name[0] not in "._")
+    entries = [entry for entry in visible if entry.name.endswith(suffixes)]
     listed = local_frame(
         spark, [(entry.name, entry.modified_at) for entry in entries], "file_name string, modified_at timestamp"
     ).withColumns(
@@ -116,7 +117,7 @@ def read_drop_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         }
     )
     numbered = read_numbered_lines(folder, [entry.name for entry in entries], F.col("key"))
-    text = numbered.join(listed, F.col("document") == F.col("file_name")).select(
+    text = join_lookup(numbered, listed.selectExpr("file_name AS document", "file_id"), ["document"]).select(
         "file_id", "line_no", F.rtrim("line_text", F.lit("\r")).alias("line_text")
     )
     headers = text.where("line_no = 1").select("file_id", F.col("line_text").alias("header_line"))

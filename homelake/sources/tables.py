@@ -160,7 +160,7 @@ class Table:
         """Bring the rows of a partition together, so that it gets few files."""
         if self.summary and self.partition_by:
             # The cost lies in the number of files, not in the bytes that adaptive execution goes by.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+            return rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         # Unlike a repartition, a rebalance splits an oversized partition over many tasks.
         return rows.hint("rebalance", *self.partition_by)
 

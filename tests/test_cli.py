@@ -63,6 +63,8 @@ def test_the_registers_feed_a_national_lake(spark, tmp_path, out):
     add_file(tmp_path, DEED_RECORDS, [sale(dept="2B", loaded_at=utc("2022-01-01"))])
     assert main(["refresh-gold", "--since", "2022-01-01", "--data", str(tmp_path), "--lake", out]) == 0
     assert values(Lake.at(spark, out).store.read(), "dept") == ["2B", "971"]
+    main(["publish-gold", "--lake", out, "--silver", f"{out}/mistyped"])
+    assert Lake.at(spark, out).store.read().count() == 2
     for table in ("silver/rejected/sales", "silver/current_certs", "gold/sales_arrivals"):
         assert data_files(f"{out}/{table}")
 
@@ -81,3 +83,8 @@ def test_a_run_that_was_stopped_while_landing_only_needs_starting_again(spark, o
     for _ in range(2):
         assert main(run) == 0
         assert_same_table(Lake.at(spark, out).store.read().toArrow(), run_sql(sql_definition("lake_full_run"), odd_dir))
+
+
+def test_a_run_that_leaves_the_study_incomplete_says_so(empty_dir, out, caplog):
+    assert main(["run", "--data", empty_dir, "--lake", out]) == 1
+    assert "Department 34 is missing in gold" in caplog.text

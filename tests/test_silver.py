@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from homelake.plans.bronze.sales import catalog_uploads
+from homelake.plans.lake.stages import Lake
 from homelake.plans.silver.certs import flawed_pages_table, load_certs
 from homelake.plans.silver.layout import read_silver_certs, read_silver_sales
 from homelake.plans.silver.lots import fold_lots
@@ -186,7 +187,7 @@ def test_a_stop_in_the_middle_of_a_merge_loses_no_row(merge_case, monkeypatch):
     assert merged_rows(table) == expected
 
 
-def test_a_silver_layer_with_raw_names_is_translated(spark, tmp_path):
+def test_a_silver_layer_with_raw_names_is_translated(spark, tmp_path, out):
     period = {"annee": 2020, "trimestre": "2020Q1"}
     sales = {"Date mutation": "07/01/2020", "Valeur fonciere": 9e4, "Code commune": "4", "Type local": "Maison"}
     sales |= {"Surface reelle bati": 30.0, "prix_m2": 3e3, "date_mutation": pd.Timestamp("2020-01-07")}
@@ -198,3 +199,5 @@ def test_a_silver_layer_with_raw_names_is_translated(spark, tmp_path):
         (date(2020, 1, 7), 9e4, 30.0, 3e3, "01004", "Maison", "01", 2020, "2020Q1")
     ]
     assert values(read_silver_certs(spark, str(tmp_path)), "dept", "energy_class", "commune") == [("01", "F", None)]
+    gold = Lake(spark, f"{out}/bronze", str(tmp_path), f"{out}/gold").publish_gold()
+    assert values(gold, "dept", "median_price_m2", "class_f") == [("01", 3e3, 1)]

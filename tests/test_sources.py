@@ -93,9 +93,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     lines = [f"line {number}" * (number % 4) for number in range(2, 3000)]
     (tmp_path / "actes 2020.txt").write_bytes("\r\n".join([HEADER, *lines]).encode())
     (tmp_path / "empty.txt").touch()
+    (tmp_path / "notice.pdf").write_bytes(b"\xff\n\x00")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
-        listed, read = files.read_drop_folder(spark, str(tmp_path))
+        listed, read = files.read_drop_folder(spark, str(tmp_path), (".txt",))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert values(listed, "file_name", "header_line") == [("actes 2020.txt", HEADER), ("empty.txt", None)]

@@ -16,6 +16,7 @@ from homelake.operators.profiling import profile_columns
 from homelake.operators.resampling import poisson_bootstrap
 from tests.brute_force import clip_by_brute_force
 from tests.comparing import assert_same_rows, values
+from tests.settings import session_settings
 
 
 def grouped_frame(spark, groups: dict):
@@ -82,13 +83,10 @@ def test_salted_join_gives_the_rows_of_a_plain_join(skewed, how, row_id):
 
 def test_salted_join_spreads_hot_and_null_keys(skewed, spark):
     facts, lookup = skewed
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"adaptive.coalescePartitions.enabled": "false"}):
         joined = joins.join_salted(facts, lookup.where("v < 800"), ["k"], "left", row_id="id")
         per_task = joined.groupBy("k", F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] < 60_000 / 8
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_salted_join_refuses_to_keep_copied_rows(skewed):

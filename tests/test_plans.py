@@ -10,6 +10,7 @@ from homelake.plans.silver.national import national_tables
 from homelake.plans.silver.queries import clean_sales
 from homelake.session import materialize, scratch_folder
 from tests.builders import cleaned_sales, sale
+from tests.settings import session_settings
 
 # The queries whose row-level work is still ahead when they return, and so shows in their plan.
 LAZY_QUERIES = [
@@ -39,9 +40,8 @@ def plan(spark, capsys):
         df.explain(mode)
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield explain
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    with session_settings(spark, {"adaptive.enabled": "false"}):
+        yield explain
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)

@@ -18,6 +18,7 @@ from homelake.sources.tables import NotAnOutputFolderError, Table
 from tests.brute_force import is_array_of_objects, split_by_hand
 from tests.builders import HEADER, frame, page, upload, upload_frames
 from tests.comparing import data_files, values
+from tests.settings import session_settings
 
 
 def test_every_short_mix_of_quotes_and_bars_splits_right(spark):
@@ -94,11 +95,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     (tmp_path / "actes 2020.txt").write_bytes("\r\n".join([HEADER, *lines]).encode())
     (tmp_path / "empty.txt").touch()
     (tmp_path / "notice.pdf").write_bytes(b"\xff\n\x00")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    try:
+    with session_settings(spark, {"files.maxPartitionBytes": "4000"}):
         listed, read = files.read_drop_folder(spark, str(tmp_path), (".txt",))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert values(listed, "file_name", "header_line") == [("actes 2020.txt", HEADER), ("empty.txt", None)]
     assert values(read, "line_no", "line_text") == list(enumerate(lines, 2))
 
@@ -119,6 +117,15 @@ def test_overwrite_leaves_no_stale_partition(spark, table):
     assert values(table.read()) == [(4, "01")]
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_one(spark, out):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 20)) AS dept")
+    table = Table(spark, out, "id bigint, dept string", ("dept",))
+    with session_settings(spark, {"adaptive.advisoryPartitionSizeInBytes": "150k", "shuffle.partitions": "200"}):
+        table.overwrite(rows)
+    n_files = dict(values(table.partition_sizes(), "dept", "n_files"))
+    assert n_files.pop("hot") >= 3 and set(n_files.values()) == {1}
+
+
 def test_a_folder_with_foreign_content_is_not_replaced(spark, table):
     Path(table.path, "thesis.docx").touch()
     with pytest.raises(NotAnOutputFolderError, match="thesis.docx"):

@@ -133,9 +133,12 @@ def test_a_folder_with_foreign_content_is_not_replaced(spark, table):
     assert len(data_files(table.path)) == 3
 
 
-def test_rewrite_changes_and_empties_only_the_named_partitions(table):
+@pytest.mark.parametrize("session_default", ["static", "dynamic"])
+def test_rewrite_changes_and_empties_only_the_named_partitions(spark, table, session_default):
     untouched = {name for name in data_files(table.path) if name.startswith("dept=1/")}
-    table.rewrite_partitions([Row(dept="01"), Row(dept="a/b=c")], table.read().where("n = 1").withColumn("n", F.lit(9)))
+    changed = table.read().where("n = 1").withColumn("n", F.lit(9))
+    with session_settings(spark, {"sources.partitionOverwriteMode": session_default}):
+        table.rewrite_partitions([Row(dept="01"), Row(dept="a/b=c")], changed)
     assert values(table.read()) == [(2, "1"), (9, "01")]
     assert untouched < data_files(table.path)
     assert sorted(path.name for path in Path(table.path).glob("dept=*")) == ["dept=01", "dept=1"]

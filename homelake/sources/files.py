@@ -133,7 +133,7 @@ def write_named_files(documents: DataFrame, root: Folder) -> DataFrame:
     and reruns harmless. A key that would leave ``root``, or that Spark's readers would not find, is ``refused``.
     They pass over files without content too, so these have the outcome ``empty``.
     """
-    base = root.absolute if root.qualified.startswith("file:") else re.sub("^s3[an]:", "s3:", root.qualified)
+    base = root.arrow_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base_path = arrow_fs.FileSystem.from_uri(base)

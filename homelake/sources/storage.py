@@ -46,6 +46,11 @@ class Folder:
         """The absolute path without scheme and host."""
         return self._fs.makeQualified(self._location).toUri().getPath()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The folder's address for tasks that reach it through Arrow's file systems."""
+        return self.absolute if self.qualified.startswith("file:") else re.sub("^s3[an]:", "s3:", self.qualified)
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 

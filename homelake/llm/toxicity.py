@@ -34,7 +34,7 @@ class Training:
     """Settings of ``train_classifier``.
 
     The sample holds at most ``max_positives`` confirmed and ``max_unlabelled`` other documents, each with its whole
-    text. ``n_models`` classifiers are fitted side by side, each to the positives and its own part of the unlabelled
+    text. ``n_models`` classifiers are fitted side by side, each leaving out another part of the unlabelled
     documents, and averaged. They use at most ``max_features`` features: those that are at least twice as frequent
     in positives as elsewhere, with a G statistic of ``min_evidence`` or more.
     """
@@ -44,8 +44,8 @@ class Training:
     n_models: int = 4
     max_features: int = 5_000
     min_evidence: float = 6.0
-    l1: float = 0.1
-    l2: float = 0.02
+    l1: float = 0.01
+    l2: float = 0.005
     n_steps: int = 200
     step_size: float = 0.2
 
@@ -62,8 +62,7 @@ class ToxicityModel:
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's words and their beginnings, and a value for each.
 
-    Values grow with the root of the count and fall slowly with the length of the text, so neither one chance word in
-    a long text nor a few insults in a long text get the wrong verdict.
+    A value is about the root of the occurrences per hundred words, so chance words do not add up in a long text.
     """
     words = text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
     heads = np.array(words, "S8").view("<u8")
@@ -71,7 +70,7 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     stems = [heads[heads >> 8 * (n - 1) > 0] & 256**n - 1 for n in _STEM_BYTES]
     hashes = np.concatenate([whole, *stems]) * _SPREADER >> 64 - _FEATURE_BITS
     features, counts = np.unique(hashes.astype(np.int32), return_counts=True)
-    return features, np.sqrt(counts) / (1 + len(words) / 100) ** 0.25
+    return features, np.sqrt(counts / (1 + len(words) / 100))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -79,13 +78,12 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """The direction of steepest ascent of the non-negative risk under the logistic loss, for each row's margin."""
+    """The direction of steepest ascent of the non-negative risk under the sigmoid loss, for each row's margin."""
     as_toxic = is_positive * prior / is_positive.sum()
     as_clean = ~is_positive / (~is_positive).sum() - as_toxic
     scores = _sigmoid(margins)
-    if (as_clean * np.logaddexp(0, margins)).sum() < 0:
-        return -as_clean * scores
-    return as_clean * scores + as_toxic * (scores - 1)
+    weights = -as_clean if (as_clean * scores).sum() < 0 else as_clean - as_toxic
+    return weights * scores * (1 - scores)
 
 
 def _fit(examples: pa.Table, n_features: int, prior: float, training: Training) -> np.ndarray:
@@ -184,8 +182,8 @@ def train_classifier(
     examples = sample.selectExpr("bigint(doc_id)", "is_positive", "text").mapInArrow(
         to_examples, "doc_id bigint, is_positive boolean, columns array<int>, values array<double>"
     )
-    own_model = F.array((draw("doc_id") % training.n_models).cast("int"))
-    models = F.when(F.col("is_positive"), F.lit(list(range(training.n_models)))).otherwise(own_model)
+    left_out_by = F.when(~F.col("is_positive"), draw("doc_id") % max(training.n_models, 4)).otherwise(-1)
+    models = F.array_remove(F.lit(list(range(training.n_models))), left_out_by.cast("int"))
     shares = examples.withColumn("model", F.explode(models)).repartition(training.n_models, "model").groupBy("model")
     fitted = shares.applyInArrow(fit_one, "parameters array<double>").collect() if len(features) else []
     if not fitted:

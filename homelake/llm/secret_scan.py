@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import log
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from homelake.llm.corpus import sample_condition
 from homelake.llm.expressions import draw, let, running_sums, text_or_empty, total
 
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
+ALPHABET = "".join(CHARACTER_KINDS)
 RANDOM_KIND = "random"
 
 _TOKEN_CHARACTER = f"[{re.escape(ALPHABET)}]"
 # State 0 is the start of a token, and any character outside the alphabet.
 _N_STATES = len(ALPHABET) + 1
+_KIND_OF_STATE = [0, *(number for number, kind in enumerate(CHARACTER_KINDS, 1) for _ in kind)]
 _SMOOTHING = 0.5
 _SPANS = "array<struct<start: bigint, rank: int, kind: string, end: bigint, secret: string>>"
 
@@ -63,9 +66,12 @@ class RandomnessModel:
         return total(F.transform(_transitions(token), lambda step: table[step]), "double")
 
 
-def train_randomness_model(samples: DataFrame) -> RandomnessModel:
+def train_randomness_model(samples: DataFrame, back_off: float = 0.25) -> RandomnessModel:
     """Fit both chains to rows of ``token`` and ``is_random``, skipping nulls and empty tokens.
 
+    The share ``back_off`` of each count is spread over all characters of the same kind, so that a pair of letters
+    that the samples happen to lack is not taken for proof of randomness.
+
     Without samples of both kinds there is nothing to compare, and the model finds no token random.
     """
     usable = samples.where("token <> '' AND is_random IS NOT NULL")
@@ -74,10 +80,12 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     if len({is_random for is_random, _ in counts}) < 2:
         return RandomnessModel((0.0,) * _N_STATES**2)
 
-    def log_probabilities(is_random: bool) -> list[float]:
-        smoothed = [counts.get((is_random, step), 0) + _SMOOTHING for step in range(_N_STATES**2)]
-        leaving = [sum(smoothed[first : first + _N_STATES]) for first in range(0, _N_STATES**2, _N_STATES)]
-        return [log(count / leaving[step // _N_STATES]) for step, count in enumerate(smoothed)]
+    def log_probabilities(is_random: bool) -> Iterator[float]:
+        for state in range(_N_STATES):
+            row = [counts.get((is_random, state * _N_STATES + to), 0) + _SMOOTHING for to in range(_N_STATES)]
+            means = {kind: fmean(n for n, k in zip(row, _KIND_OF_STATE) if k == kind) for kind in set(_KIND_OF_STATE)}
+            for count, kind in zip(row, _KIND_OF_STATE):
+                yield log(((1 - back_off) * count + back_off * means[kind]) / sum(row))
 
     return RandomnessModel(tuple(a - b for a, b in zip(log_probabilities(True), log_probabilities(False))))
 
@@ -85,8 +93,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 def label_samples(docs: DataFrame, max_docs: int = 1000) -> DataFrame:
     """Labelled tokens for a corpus that has none, from the whole texts of at most ``max_docs`` of its documents.
 
-    Ordinary tokens are the corpus's own words, identifiers of the usual styles made from neighbouring words, and
-    decimal numbers. Random ones are cryptographic hashes in the encodings that keys come in.
+    Ordinary tokens are the corpus's own words, identifiers of the usual styles made from neighbouring words,
+    placeholders and decimal numbers. Random ones are cryptographic hashes in the encodings that keys come in.
     """
     chosen = docs.where(sample_condition(docs, draw("doc_id"), max_docs))
     two_words = F.regexp_extract_all(text_or_empty(), F.lit("(?<![A-Za-z0-9])[A-Za-z]++ [A-Za-z]++(?![0-9])"), 0)
@@ -106,6 +114,7 @@ def label_samples(docs: DataFrame, max_docs: int = 1000) -> DataFrame:
         joined(F.upper("pair"), "_"),
         F.concat(F.lit("/"), joined(F.col("pair"), "/"), F.lit("/"), suffix, F.lit("/")),
         F.concat(joined(lower, "_"), F.substr(F.lit("_-"), number % 3 + 1, F.lit(1)), suffix),
+        F.repeat(F.substr(F.lit("xX0=-_"), number % 6 + 1, F.lit(1)), 4),
         F.concat_ws("-", number.cast("string"), suffix),
     ]
     digest = F.sha2("pair", 256)
@@ -166,4 +175,8 @@ def find_secrets(
     tokens = _spans(text, Pattern(RANDOM_KIND, f"{_TOKEN_CHARACTER}{{{min_token_length},}}"), len(patterns))
     random = F.filter(tokens, lambda span: model.log_likelihood_ratio(span.secret) >= min_log_ratio)
     ordered = F.sort_array(F.concat(*known, random))
-    return docs.select("doc_id", F.transform(ordered, lambda span: span.dropFields("rank")).alias("spans"))
+
+    def without_rank(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "secret")))
+
+    return docs.select("doc_id", F.transform(ordered, without_rank).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from homelake.domain import ALL
 
+log = logging.getLogger(__name__)
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
@@ -75,3 +78,11 @@ def with_overall_rows(
     """
     merged = per_dept.groupBy(*by).agg(*totals).withColumns({"level": F.lit(ALL), key: F.lit(ALL)})
     return per_dept.select(F.lit("dept").alias("level"), "*").unionByName(merged)
+
+
+def with_64_bit_counts(summary: DataFrame, *names: str) -> DataFrame:
+    """Turn the decimal counts ``names`` of a small result into integers. One that is too large is logged, and null."""
+    computed = summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+    for row in computed.where(" OR ".join(f"{name} > {2**63 - 1}" for name in names)).collect():
+        log.warning("A count exceeds 64 bits and shows as null; the exact figures are %s", row.asDict())
+    return computed.withColumns({name: F.col(name).try_cast("bigint") for name in names})

@@ -1,7 +1,8 @@
 """How much cheaper homes sell where F and G certificates are common, and how sure that figure is.
 
 A sale is paired with every certificate of its town. The pairs are never formed: a town with s sales and c
-certificates of a class has s × c of them, and their prices add up to c times the prices of its sales.
+certificates of a class has s × c of them, and their prices add up to c times the prices of its sales. Their number
+can pass 64 bits; ``exact_counts`` gives it as a decimal of any size.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from homelake.domain import BASE_CLASS, ENERGY_CLASSES, LEAKY_CLASSES
 from homelake.functions.numbers import count_pairs, half_even, percent
 from homelake.functions.ratings import has_class, ratio_to_base_class
-from homelake.operators.frames import overall, unfold
+from homelake.operators.frames import unfold, with_64_bit_counts
 from homelake.operators.resampling import poisson_bootstrap
 from homelake.session import materialize
 
@@ -36,14 +37,13 @@ def pair_sums(
 
 
 def _pair_means(pairs: DataFrame, *by: str) -> DataFrame:
-    """Number and mean price of the pairs. A number beyond 64 bits shows as null; the mean is right even then."""
     return pairs.groupBy(*by, "energy_class").agg(
-        F.sum("n_pairs").try_cast("bigint").alias("n_pairs"),
+        F.sum("n_pairs").alias("n_pairs"),
         (F.sum("price_sum") / F.sum("n_pairs").cast("double")).alias("mean_price_m2"),
     )
 
 
-def discount_vs_d(sales: DataFrame, certs: DataFrame) -> DataFrame:
+def discount_vs_d(sales: DataFrame, certs: DataFrame, exact_counts: bool = False) -> DataFrame:
     """Mean price over the pairs of D, F and G, and by how many percent F and G lie below D."""
     means = _pair_means(pair_sums(sales, certs, COMPARED_CLASSES, ["commune"]))
     rounded = means.withColumn("mean_price_m2", half_even(F.col("mean_price_m2"), 2))
@@ -52,14 +52,16 @@ def discount_vs_d(sales: DataFrame, certs: DataFrame) -> DataFrame:
         F.max(F.when(has_class(BASE_CLASS), F.col("mean_price_m2"))).alias("base"),
     )
     discount = F.when(~has_class(BASE_CLASS), percent(F.col("base") - F.col("mean_price_m2"), "base", 2))
-    return side_by_side.select(F.inline("classes"), "base").withColumn("discount_pct", discount).drop("base")
+    result = side_by_side.select(F.inline("classes"), "base").withColumn("discount_pct", discount).drop("base")
+    return result if exact_counts else with_64_bit_counts(result, "n_pairs")
 
 
-def class_gap_by_dept_quarter(sales: DataFrame, certs: DataFrame) -> DataFrame:
+def class_gap_by_dept_quarter(sales: DataFrame, certs: DataFrame, exact_counts: bool = False) -> DataFrame:
     """Each class's mean price relative to D per department and quarter, pairing within town and quarter."""
     pairs = pair_sums(sales, certs, ENERGY_CLASSES, ["commune", "quarter"], ["dept"])
     means = _pair_means(pairs, "dept", "quarter")
-    return means.withColumn("ratio_to_d", ratio_to_base_class("mean_price_m2", ["dept", "quarter"]))
+    result = means.withColumn("ratio_to_d", ratio_to_base_class("mean_price_m2", ["dept", "quarter"]))
+    return result if exact_counts else with_64_bit_counts(result, "n_pairs")
 
 
 def _town_sums(sales: DataFrame, certs: DataFrame) -> DataFrame:
@@ -88,15 +90,28 @@ def _estimates(towns: DataFrame) -> DataFrame:
     return _discounts(towns.agg(F.count("*").alias("n_communes"), *(F.sum(name).alias(name) for name in _TOWN_SUMS)))
 
 
+def _without_each_town(towns: DataFrame) -> DataFrame:
+    """For each town, the ``_TOWN_SUMS`` of all the others.
+
+    Taking a town that dwarfs the rest from the total would leave mostly rounding error. So for the largest in each
+    sum, the others are added up directly.
+    """
+    largest = towns.agg(*(F.max_by("commune", F.abs(name)).alias(name) for name in _TOWN_SUMS)).first()
+    is_largest = {name: F.col("commune") == largest[name] for name in _TOWN_SUMS}
+    rests = (F.sum(F.when(is_largest[name], 0.0).otherwise(F.col(name))).alias(f"rest_{name}") for name in _TOWN_SUMS)
+    sums = towns.agg(*(F.sum(name).alias(name) for name in _TOWN_SUMS), *rests).first()
+
+    def others(name: str) -> Column:
+        return F.when(is_largest[name], sums[f"rest_{name}"]).otherwise(F.lit(sums[name]) - F.col(name))
+
+    return towns.select(*(others(name).alias(name) for name in _TOWN_SUMS))
+
+
 def discount_standard_error(sales: DataFrame, certs: DataFrame) -> DataFrame:
     """The F and G discounts with their jackknife standard error and their range when one town is left out."""
     towns = _town_sums(sales, certs)
-    all_towns = overall(towns, F.struct(*(F.sum(name).alias(name) for name in _TOWN_SUMS)))
-    without_town = towns.withColumn("all_towns", all_towns).selectExpr(
-        *(f"all_towns.{name} - {name} AS {name}" for name in _TOWN_SUMS)
-    )
     spread = (
-        _discounts(without_town)
+        _discounts(_without_each_town(towns))
         .groupBy("energy_class")
         .agg(
             F.sqrt((F.count("*") - 1) * F.var_pop("discount_pct")).alias("std_error"),

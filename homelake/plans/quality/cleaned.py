@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from homelake.functions.numbers import count_pairs, percent, sum_or_zero
 from homelake.functions.ratings import is_leaky, is_rated
-from homelake.operators.frames import with_overall_rows
+from homelake.operators.frames import with_64_bit_counts, with_overall_rows
 from homelake.operators.profiling import profile_columns
 from homelake.session import materialize
 
@@ -74,12 +74,15 @@ def cert_consistency(certs: DataFrame) -> DataFrame:
     )
 
 
-def join_coverage(sales: DataFrame, certs: DataFrame) -> DataFrame:
-    """Per department, how many sales and towns find a rated certificate by town, and how many pairs that makes."""
+def join_coverage(sales: DataFrame, certs: DataFrame, exact_counts: bool = False) -> DataFrame:
+    """Per department, how many sales and towns find a rated certificate by town, and how many pairs that makes.
+
+    The pairs can be too many for 64 bits; ``exact_counts`` gives their numbers as decimals.
+    """
     sold = sales.groupBy("dept", "commune").agg(F.count("*").alias("sold"))
     rated = certs.where(is_rated()).groupBy("commune").agg(F.count("*").alias("rated"))
     pairs = count_pairs(F.col("sold"), F.zeroifnull("rated"))
-    return (
+    coverage = (
         sold.join(rated, "commune", "left")
         .groupBy("dept")
         .agg(
@@ -88,7 +91,8 @@ def join_coverage(sales: DataFrame, certs: DataFrame) -> DataFrame:
             sum_or_zero(F.when(F.isnotnull("rated"), F.col("sold"))).alias("n_matched"),
             F.count("commune").alias("n_communes"),
             F.count("rated").alias("n_communes_matched"),
-            F.sum(pairs).try_cast("bigint").alias("n_pairs"),
-            F.max(pairs).try_cast("bigint").alias("max_commune_pairs"),
+            F.sum(pairs).alias("n_pairs"),
+            F.max(pairs).alias("max_commune_pairs"),
         )
     )
+    return coverage if exact_counts else with_64_bit_counts(coverage, "n_pairs", "max_commune_pairs")

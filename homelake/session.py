@@ -29,6 +29,8 @@ _UNLESS_SET = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Many certificate pages are tiny; with the default of 4 MB, a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # Sketches are kept per department and year; beyond the default of 128 groups, a task would sort its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
 

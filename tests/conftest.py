@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """Tables of realistic shape, large enough for the models to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    root = os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.")
+    return f"{root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -8,9 +8,22 @@ import numpy as np
 import pytest
 
 from homelake.catalog import sql_definition
-from homelake.plans.analyses import anticipation, bands, discount, evolution, premium, queries, sketches, spatial
+from homelake.operators.frames import with_64_bit_counts
+from homelake.plans.analyses import (
+    anticipation,
+    bands,
+    discount,
+    evolution,
+    premium,
+    queries,
+    ratings,
+    sketches,
+    spatial,
+)
 from homelake.plans.analyses.suite import ANALYSES, Analysis, run_analyses
-from tests.builders import cert, cleaned_certs, cleaned_sales, gold_frame, sale
+from homelake.plans.silver.cleaning import clean_cert_register
+from homelake.sources.registers import CERT_RECORDS
+from tests.builders import cert, cleaned_certs, cleaned_sales, frame, gold_frame, sale
 from tests.comparing import assert_same_table, run_sql, values
 
 
@@ -140,3 +153,41 @@ def test_the_interval_agrees_with_a_classical_bootstrap(spark):
     assert f.discount_pct == pytest.approx(discount_of(np.arange(300)))
     assert [f.ci_low, f.ci_high] == pytest.approx(np.percentile(resampled, [2.5, 97.5]), abs=0.3 * np.std(resampled))
     assert (g.discount_pct, g.ci_low, g.n_resamples) == (None, None, 0)
+
+
+def test_the_standard_error_worked_out_by_hand_survives_one_absurd_price(spark):
+    towns = {"1": ("100", "DF"), "2": ("300", "D"), "3": ("1" + "0" * 19, "DF")}
+    sales = [sale(value, "1", town=town) for town, (value, _) in towns.items()]
+    certs = [cert(letter, town=f"9200{town}") for town, (_, letters) in towns.items() for letter in letters]
+    f, _ = sorted(discount.discount_standard_error(cleaned_sales(spark, sales), cleaned_certs(spark, certs)).collect())
+    # Without town 1, F costs twice as much as D; without town 2, the same; without town 3, half.
+    assert (f.min_without_one, f.max_without_one) == pytest.approx((-100, 50))
+    assert f.std_error == pytest.approx(np.sqrt(2 * np.var([-100, 0, 50])))
+
+
+def test_a_count_beyond_64_bits_is_logged_in_full(spark, caplog):
+    counts = spark.sql(f"SELECT explode(array({2**63 - 1}BD, {2**63}BD)) AS n_pairs")
+    assert values(with_64_bit_counts(counts, "n_pairs")) == [None, 2**63 - 1]
+    assert str(2**63) in caplog.text and str(2**63 - 1) not in caplog.text
+
+
+def test_eras_start_on_their_first_year_and_end_with_the_certificate(spark):
+    built = {1948: "G", 1949: "F", 1974: "D", 2020: "A", 2021: "B", 1: "B", None: "N"}
+    raw = frame(spark, CERT_RECORDS, [cert(letter, annee_construction=year) for year, letter in built.items()])
+    eras = ratings.class_mix_by_era(clean_cert_register(raw, ["annee_construction"]))
+    assert values(eras, "era", "n_certs", "class_f_pct") == [
+        ("1949_1974", 2, 50.0),
+        ("before_1949", 1, 0.0),
+        ("from_2013", 1, 0.0),
+        ("unknown", 2, 0.0),
+    ]
+
+
+def test_corrections_go_from_the_first_rated_version_to_the_latest(spark):
+    histories = {"1": "GFE", "2": "GEN", "3": "DF", "4": "CC", "5": "NA"}
+    certs = [cert(letter, numero_dpe=number) for number, letters in histories.items() for letter in letters]
+    assert values(ratings.class_corrections(cleaned_certs(spark, certs + [cert()] * 2))) == [
+        ("C", "C", 1, 0, "none"),
+        ("D", "F", 1, -2, "in"),
+        ("G", "E", 2, 2, "out"),
+    ]

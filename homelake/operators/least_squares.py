@@ -56,7 +56,9 @@ def solve(n: int, scatter: Sequence[float], squares: Sequence[float]) -> Fit:
     return Fit(n, coefficients, determined, float(np.sqrt(unexplained / max(n, 1))))
 
 
-def _systems(rows: DataFrame, by: Sequence[str], absorb: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _systems(
+    rows: DataFrame, by: Sequence[str], absorb: Sequence[str], columns: Sequence[str], weight: str = "1"
+) -> DataFrame:
     """The arguments of ``solve`` per group ``by``, centred within each combination of the columns ``absorb``."""
 
     def totals(expressions: Iterable[str], name: str) -> Column:
@@ -65,32 +67,42 @@ def _systems(rows: DataFrame, by: Sequence[str], absorb: Sequence[str], columns:
     pairs = list(combinations_with_replacement(columns, 2))
     sums = rows.groupBy(*by, *absorb).agg(
         F.expr("count(*) AS n"),
-        *(F.expr(f"sum(double({a})) AS {a}") for a in columns),
-        *(F.expr(f"sum(double({a}) * {b}) AS {a}_x_{b}") for a, b in pairs),
+        F.expr(f"sum({weight}) AS total_weight"),
+        *(F.expr(f"sum(double({a}) * {weight}) AS {a}") for a in columns),
+        *(F.expr(f"sum(double({a}) * {b} * {weight}) AS {a}_x_{b}") for a, b in pairs),
     )
     return sums.groupBy(*by).agg(
         F.expr("zeroifnull(sum(n)) AS n"),
-        totals((f"{a}_x_{b} - try_divide({a} * {b}, n)" for a, b in pairs), "scatter"),
+        totals((f"{a}_x_{b} - try_divide({a} * {b}, total_weight)" for a, b in pairs), "scatter"),
         totals((f"{a}_x_{a}" for a in columns), "squares"),
     )
 
 
-def fit(rows: DataFrame, terms: Sequence[str], target: str, absorb: Sequence[str] = ()) -> Fit:
-    """Fit ``target`` on ``terms`` with one intercept for each combination of the columns ``absorb``."""
-    return solve(*_systems(rows, [], absorb, [*terms, target]).first())
+def fit(rows: DataFrame, terms: Sequence[str], target: str, absorb: Sequence[str] = (), weight: str = "1") -> Fit:
+    """Fit ``target`` on ``terms``, by the column ``weight``, with an intercept for each combination of ``absorb``."""
+    return solve(*_systems(rows, [], absorb, [*terms, target], weight).first())
 
 
 def fit_per_group(
-    rows: DataFrame, by: Sequence[str], terms: Sequence[str], target: str, absorb: Sequence[str] = ()
+    rows: DataFrame,
+    by: Sequence[str],
+    terms: Sequence[str],
+    target: str,
+    absorb: Sequence[str] = (),
+    per_term: bool = False,
 ) -> DataFrame:
-    """``fit`` for each group on its own: ``n``, and ``coefficients`` and ``rmse``, null unless the fit is unique."""
+    """``fit`` for each group on its own: ``n``, ``coefficients`` and ``rmse``.
+
+    The last two are null unless the fit is unique. With ``per_term``, only the undetermined coefficients are.
+    """
 
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fits = (solve(**group) for group in batch.select(["n", "scatter", "squares"]).to_pylist())
-            unique = [one if one.determined.all() else None for one in fits]
-            coefficients = pa.array([one and one.coefficients.tolist() for one in unique], pa.list_(pa.float64()))
-            rmse = pa.array([one and one.rmse for one in unique], pa.float64())
+            given = [one if per_term or one.determined.all() else None for one in fits]
+            known = [one and np.where(one.determined, one.coefficients, None).tolist() for one in given]
+            coefficients = pa.array(known, pa.list_(pa.float64()))
+            rmse = pa.array([one and one.rmse for one in given], pa.float64())
             yield batch.select([*by, "n"]).append_column("coefficients", coefficients).append_column("rmse", rmse)
 
     keys = rows.select(*by).schema.toNullable().toDDL()

@@ -15,6 +15,10 @@ from homelake.operators.order_statistics import exact_median
 
 LOOK_BACK_DAYS = 365
 
+# What a match needs to know of either side.
+SALE_COLUMNS = ("sale_date", "commune", "property_type", "floor_area")
+CERT_COLUMNS = ("record_id", "issued_on", "commune", "building_type", "heated_area", "energy_class")
+
 # Floor areas in m² from which a home counts as medium and as large.
 MEDIUM_FROM = 40
 LARGE_FROM = 90

@@ -4,14 +4,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homelake.domain import BASE_CLASS, ENERGY_CLASSES, HOUSE, class_column
+from homelake.domain import ALL, BASE_CLASS, ENERGY_CLASSES, HOUSE, class_column
 from homelake.functions.ratings import has_class, is_efficient, is_leaky
-from homelake.operators.frames import local_frame
+from homelake.operators.frames import local_frame, unfold
 from homelake.operators.least_squares import fit, fit_per_group
+from homelake.session import materialize
+from homelake.sources.tables import Table
 
 # Prices per m² outside this range are token prices or those of whole buildings.
 PLAUSIBLE_PRICES = (100.0, 50_000.0)
 
+_FACTORS = {"efficient": "efficient_factor", "leaky": "leaky_factor", "log_area": "area_factor"}
+
 
 def _observations(matches: DataFrame) -> DataFrame:
     plausible = matches.where(F.isnotnull("record_id") & F.col("price_m2").between(*PLAUSIBLE_PRICES))
@@ -36,22 +40,48 @@ def class_effects(matches: DataFrame) -> DataFrame:
     return local_frame(matches.sparkSession, effects, "term string, price_factor double, n_sales bigint")
 
 
-def _effects_by(matches: DataFrame, key: str, absorb: list[str], min_sales: int) -> DataFrame:
+def _effects_by(matches: DataFrame, key: str, absorb: list[str], per_term: bool) -> DataFrame:
     dummies = {"efficient": is_efficient().cast("double"), "leaky": is_leaky().cast("double")}
     rows = _observations(matches).withColumns(dummies)
-    models = fit_per_group(rows, [key], [*dummies, "log_area"], "log_price", absorb)
-    factors = (F.exp(F.col("coefficients")[at]).alias(f"{term}_factor") for at, term in enumerate([*dummies, "area"]))
-    return models.where(F.col("n") >= min_sales).select(key, F.col("n").alias("n_sales"), *factors, "rmse")
+    models = fit_per_group(rows, [key], list(_FACTORS), "log_price", absorb, per_term)
+    factors = (F.exp(F.col("coefficients")[at]).alias(factor) for at, factor in enumerate(_FACTORS.values()))
+    return models.select(key, F.col("n").alias("n_sales"), *factors, "rmse")
 
 
 def effects_by_dept(matches: DataFrame, min_sales: int = 30) -> DataFrame:
     """One model per department with enough sales: factors of efficient and leaky homes against C to E."""
-    return _effects_by(matches, "dept", [], min_sales)
+    return _effects_by(matches, "dept", [], per_term=False).where(F.col("n_sales") >= min_sales)
+
+
+def effects_by_quarter(matches: DataFrame) -> DataFrame:
+    """The same factors for every quarter, comparing homes within their town and type.
+
+    A leaky factor that falls from quarter to quarter is direct evidence that buyers anticipate stricter rules. Each
+    factor is given if the quarter's sales determine it, whatever they say of the others; ``n_sales`` tells its weight.
+    """
+    return _effects_by(matches, "quarter", ["commune", "property_type"], per_term=True)
 
 
-def effects_by_quarter(matches: DataFrame, min_sales: int = 30) -> DataFrame:
-    """The same factors per quarter, comparing homes within their town and type.
+def publish(matches: DataFrame, gold_dir: str, replace: bool = True) -> DataFrame:
+    """Store the three kinds of model in the gold folder. Without ``replace``, those that are there already stay.
 
-    A leaky factor that falls from quarter to quarter is direct evidence that buyers anticipate stricter rules.
+    Returns what is stored as rows of ``model``, ``group`` (all, a department or a quarter), ``term``, ``price_factor``
+    and ``n_sales``.
     """
-    return _effects_by(matches, "quarter", ["commune", "property_type"], min_sales)
+    used = ("dept", "quarter", "commune", "property_type", "floor_area", "price_m2", "record_id", "energy_class")
+    observed = materialize(_observations(matches).select(*used))
+
+    def stored(name: str, effects: DataFrame) -> DataFrame:
+        table = Table.shaped_like(effects, f"{gold_dir}/{name}")
+        if replace or not table.folder.exists():
+            table.overwrite(materialize(effects))
+        return table.read()
+
+    def per_group(key: str, effects: DataFrame) -> DataFrame:
+        terms = unfold("term", {term: {"price_factor": F.col(factor)} for term, factor in _FACTORS.items()})
+        return stored(f"hedonic_by_{key}", effects).select(F.lit(f"by_{key}"), key, terms, "n_sales")
+
+    national = stored("hedonic_effects", class_effects(observed))
+    labelled = national.select(F.lit("national").alias("model"), F.lit(ALL).alias("group"), "*")
+    by_dept = per_group("dept", effects_by_dept(observed))
+    return labelled.union(by_dept).union(per_group("quarter", effects_by_quarter(observed)))

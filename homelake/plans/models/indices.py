@@ -7,12 +7,13 @@ collected and solved.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelake.domain import BASE_QUARTER
 from homelake.operators.frames import local_frame
 from homelake.operators.least_squares import solve_levels
+from homelake.plans.silver.lots import resales
 from homelake.session import materialize
 
 
@@ -64,23 +65,11 @@ def constant_mix_index(sales: DataFrame, base_quarter: str = BASE_QUARTER) -> Da
 
 
 def repeat_sales_index(whole_sales: DataFrame, base_quarter: str = BASE_QUARTER) -> DataFrame:
-    """A Bailey-Muth-Nourse index from successive sales of one parcel in different quarters.
-
-    Such a pair is always a quarter's last sale and a later quarter's first, so each parcel is reduced to those
-    before the window; a parcel that stands on countless sales leaves one row per quarter.
-    """
-    sale = F.struct("sale_date", "sale_id", F.log("price_m2").alias("log_price"))
-    history = Window.partitionBy("commune", "parcel").orderBy("quarter")
+    """A Bailey-Muth-Nourse index from successive sales of one parcel in different quarters."""
+    log_growth = "ln(later.price_m2) - ln(earlier.price_m2) AS log_growth"
     steps = (
-        whole_sales.where("commune IS NOT NULL AND parcel IS NOT NULL AND price_m2 > 0")
-        .groupBy("commune", "parcel", "quarter")
-        .agg(F.min(sale)["log_price"].alias("opening"), F.max(sale)["log_price"].alias("closing"))
-        .select(
-            F.lag("quarter").over(history).alias("earlier"),
-            F.col("quarter").alias("later"),
-            (F.col("opening") - F.lag("closing").over(history)).alias("log_growth"),
-        )
-        .where("earlier IS NOT NULL")
+        resales(whole_sales)
+        .selectExpr("earlier.quarter AS earlier", "later.quarter AS later", log_growth)
         .groupBy("earlier", "later")
         .agg(F.count("*").alias("n"), F.sum("log_growth").alias("log_growth"))
         .collect()

@@ -7,9 +7,12 @@ from homelake.plans.linking.queries import sale_cert_match
 from homelake.plans.models import hedonic, indices
 from homelake.plans.models.clusters import market_segments
 from homelake.plans.models.imputation import impute_classes
+from homelake.plans.models.renovation import renovation_effect
 from homelake.plans.models.valuation import predict_prices
+from homelake.plans.silver.lots import parcel_lots
 from homelake.plans.silver.queries import clean_certs, clean_sales, multi_lot_sales
 from homelake.session import scratch_folder
+from homelake.sources.registers import DEED_RECORDS
 from homelake.sources.tables import store_result
 
 
@@ -23,6 +26,11 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.repeat_sales_index(multi_lot_sales(spark, data_dir))
 
 
+def renovation_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price growth of parcels whose energy class changed between two sales, against that of the others."""
+    return renovation_effect(parcel_lots(DEED_RECORDS.read(spark, data_dir)), clean_certs(spark, data_dir))
+
+
 def price_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's plausible price range: what is left once three-sigma clipping removes nothing more."""
     ranges = clip_log_outliers(clean_sales(spark, data_dir), "dept", "price_m2")

@@ -23,8 +23,7 @@ log = logging.getLogger(__name__)
 
 TEST_FROM = date(2021, 7, 1)
 
-# A price more than e^1.5 (4.5 times) off its department's median would distort the regression. Nor can the
-# features of a home explain a larger gap.
+# A home's features, or its town, explain no gap in price beyond e^1.5 (4.5 times).
 _MAX_GAP = 1.5
 # The number of sales at which a town's own level counts half.
 _TOWN_SHRINKAGE = 1.0
@@ -56,8 +55,10 @@ def _predict(homes: DataFrame) -> DataFrame:
     baselines = exact_median(homes.where(_IS_TRAINING), ["dept"], "price_m2", levels=[["dept"], ["''"]])
     homes = _with_dept_median(homes, baselines, "baseline_price_m2").withColumn("log_price", F.log("price_m2"))
 
-    plausible = homes.where(f"{_IS_TRAINING} AND abs(log_price - ln(baseline_price_m2)) <= {_MAX_GAP}")
-    slopes = fit(plausible, list(_FEATURES), "log_price", absorb=["dept", "town"]).coefficients
+    # Every sale counts, but the less the further it is off its department's median, so token prices bend no slope.
+    trust = F.expr("pow(1 + pow(log_price - ln(baseline_price_m2), 2), -2)")
+    training = homes.where(f"{_IS_TRAINING} AND log_price < double('inf')").withColumn("trust", trust)
+    slopes = fit(training, list(_FEATURES), "log_price", ["dept", "town"], "trust").coefficients
     effect = _bounded(sum(F.col(name) * float(slope) for name, slope in zip(_FEATURES, slopes)))
 
     unexplained = homes.where(_IS_TRAINING).withColumn("level", F.col("log_price") - effect)

@@ -1,6 +1,6 @@
 """Whole sales from their lots. The register repeats the price of a sale on each lot, which inflates prices per m²."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homelake.functions.dates import quarter_label
@@ -8,17 +8,22 @@ from homelake.functions.text import null_if_token, strip
 from homelake.plans.silver.cleaning import clean_sales
 
 
-def fold_lots(raw: DataFrame) -> DataFrame:
-    """One row per sale, with its price set against the floor area of all its lots.
+def parcel_lots(raw: DataFrame) -> DataFrame:
+    """The cleaned rows of the register, each with its ``parcel``."""
+    lots = clean_sales(raw, ["row_id", "parcelle"]).withColumn("parcel", strip("parcelle"))
+    return lots.withColumn("parcel", null_if_token("parcel")).drop("parcelle")
+
+
+def whole_sales(lots: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per sale of ``parcel_lots``, with its price set against the floor area of all its lots.
 
     Lots belong together if they share parcel, day and price. One whose town or parcel is unknown stands alone.
     """
-    lots = clean_sales(raw, ["row_id", "parcelle"]).withColumn("parcel", strip("parcelle"))
     lone_lot = F.when(F.isnull("commune") | F.isnull("parcel"), F.col("row_id"))
+    usual = {"sale_id": F.min("row_id"), "n_lots": F.count("*"), "total_area": F.sum("floor_area")}
     return (
-        lots.withColumn("parcel", null_if_token("parcel"))
-        .groupBy("dept", "commune", "parcel", "sale_date", "sale_value", lone_lot.alias("lone_lot"))
-        .agg(F.min("row_id").alias("sale_id"), F.count("*").alias("n_lots"), F.sum("floor_area").alias("total_area"))
+        lots.groupBy("dept", "commune", "parcel", "sale_date", "sale_value", lone_lot.alias("lone_lot"))
+        .agg(*(aggregate.alias(name) for name, aggregate in (usual | aggregates).items()))
         .select(
             "sale_id",
             "dept",
@@ -30,5 +35,29 @@ def fold_lots(raw: DataFrame) -> DataFrame:
             "n_lots",
             "total_area",
             F.try_divide("sale_value", "total_area").alias("price_m2"),
+            *aggregates,
         )
     )
+
+
+def fold_lots(raw: DataFrame) -> DataFrame:
+    """The ``whole_sales`` of the register."""
+    return whole_sales(parcel_lots(raw))
+
+
+def resales(sales: DataFrame, *carried: str) -> DataFrame:
+    """Each two successive whole sales of a parcel in different quarters, as the structs ``earlier`` and ``later``.
+
+    They hold ``quarter``, ``price_m2`` and the columns ``carried``. Such a pair is always a quarter's last sale and a
+    later quarter's first, so each parcel is reduced to those before the window; a parcel that stands on countless
+    sales leaves one row per quarter.
+    """
+    sale = F.struct("sale_date", "sale_id", "quarter", "price_m2", *carried)
+    history = Window.partitionBy("commune", "parcel").orderBy("quarter")
+    return (
+        sales.where("commune IS NOT NULL AND parcel IS NOT NULL AND price_m2 > 0")
+        .groupBy("commune", "parcel", "quarter")
+        .agg(F.min(sale).alias("later"), F.max(sale).alias("closing"))
+        .select(F.lag("closing").over(history).alias("earlier"), "later")
+        .where("earlier IS NOT NULL")
+    )

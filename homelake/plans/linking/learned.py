@@ -1,14 +1,14 @@
 """Probabilistic links between sold homes and their own certificates, learned without labels.
 
-A candidate is a certificate of a compatible place and type from the month of the sale or the months before. Its
-*pattern* is how well the areas agree and how long before the sale it was issued. In the manner of Fellegi and
-Sunter, expectation-maximisation learns how often a home's own certificate shows each pattern. That is weighed
-against how many unrelated certificates would show it by chance, so that the same agreement proves much in a
-village and little in a city.
+A candidate is the current version of a certificate of a compatible place and type, from the month of the sale or any
+time before. Its *pattern* is how well the areas agree and how long before the sale it was issued. In the manner of
+Fellegi and Sunter, expectation-maximisation learns how often a home's own certificate shows each pattern. That is
+weighed against how many unrelated certificates would show it by chance, so that the same agreement proves much in a
+village and little in a city. Homes that claim the same certificate then share its probability.
 
 No sale is paired with single certificates. Certificates that the model cannot tell apart are counted into a pool,
-sales alike into a profile, and a profile meets at most 84 pools (2 places, 3 area levels, 14 months) however
-large its town is. Every candidate still counts, through the size of its pool.
+sales alike into a profile, and a profile meets a few hundred pools at most, however large its town is. Every
+candidate still counts, through the size of its pool.
 """
 
 from __future__ import annotations
@@ -16,28 +16,37 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homelake.domain import HOME_TYPES
 from homelake.functions.ratings import is_rated
 from homelake.functions.text import known_word
-from homelake.operators.frames import overall
-from homelake.operators.joins import join_salted
+from homelake.operators.frames import local_frame
+from homelake.operators.joins import join_lookup, join_salted
 from homelake.session import materialize, run_together
 
 log = logging.getLogger(__name__)
 
 AREA_LEVELS = ("same", "near", "unknown")
 _SAME, _NEAR, _UNKNOWN = range(len(AREA_LEVELS))
-N_LAG_BANDS = 7
-MONTHS_PER_BAND = 2
-_N_PATTERNS = len(AREA_LEVELS) * N_LAG_BANDS
 
+# When the certificate was issued, as seen from the sale. The numbers are calendar months before it.
+LAG_BANDS = ("later that month", "earlier that month", "1-2", "3-4", "5-6", "7-8", "9-10", "11-12", "older")
+_RECENT_MONTHS = 12
+_N_BANDS = len(LAG_BANDS)
+_N_PATTERNS = len(AREA_LEVELS) * _N_BANDS
+
+# What the register holds in place of an area that is not known, besides numbers up to 0.
+_AREA_PLACEHOLDER = 9999
 # Areas are near if the certificate's lies within half a band of the band that the sale's is in.
 _AREA_BAND = 10
-_PROFILE = ["dept", "town", "kind", "area", "month"]
-_BLOCK = ["dept", "place", "kind", "area_level", "area_key"]
+# Profiles and pools meet per period of this many months.
+_PERIOD_MONTHS = 6
+
+_PROFILE = ["dept", "town", "kind", "area", "sale_date"]
+_DESCRIPTION = ["kind", "area_level", "area_key"]
+_BLOCK = ["dept", "place", *_DESCRIPTION]
 _PICKED = ["issued_on", "letter"]
 
 
@@ -51,73 +60,114 @@ def _sound_town() -> Column:
     return F.when(code.startswith(F.substring("dept", 1, 2)), code).otherwise("")
 
 
-def _latest_record() -> list[Column]:
-    """Aggregates that pick the record stored last. They are all numbers, which spares the aggregation a sort."""
-    return [F.max("record_id").alias("record_id"), *(F.max_by(name, "record_id").alias(name) for name in _PICKED)]
+def _counted(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sum ``n`` and pick the record stored last. All values are numbers, which spares the aggregation a sort."""
+    picked = (F.max_by(name, "record_id").alias(name) for name in _PICKED)
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("record_id").alias("record_id"), *picked)
 
 
 def _described(certs: DataFrame) -> DataFrame:
-    """The certificates, counted by all that the model sees of them. Copies and corrections count once."""
-    home = ["dept", "town", "kind", "area"]
-    records = certs.select(
+    """The current version of each certificate, counted by ``day`` and by all else that the model sees of it."""
+    is_known = (F.col("heated_area") > 0) & (F.col("heated_area") != _AREA_PLACEHOLDER)
+    version = F.struct(
+        "updated_at",
+        "record_id",
         "dept",
         _sound_town().alias("town"),
         known_word("building_type", HOME_TYPES).alias("kind"),
-        F.expr("if(heated_area BETWEEN 5 AND 2000, floor(heated_area), NULL) AS area"),
-        F.expr("coalesce(cert_id, string(record_id)) AS cert_id"),
-        "record_id",
+        F.when(is_known, F.floor("heated_area")).alias("area"),
         "issued_on",
         F.when(is_rated(), F.ascii("energy_class")).alias("letter"),
     )
-    current = records.groupBy(*home, "cert_id").agg(*_latest_record())
-    per_month = current.groupBy(*home, _month("issued_on").alias("issued_month"))
-    return materialize(per_month.agg(F.count("*").alias("n"), *_latest_record()))
+    per_cert = certs.groupBy("cert_id", F.when(F.isnull("cert_id"), F.col("record_id")))
+    current = per_cert.agg(F.max(version).alias("version")).selectExpr("version.*", "1L AS n")
+    return materialize(_counted(current, "dept", "town", "kind", "area", F.col("issued_on").alias("day")))
 
 
-def _pools(described: DataFrame) -> DataFrame:
-    """The certificates counted per block and month, with one to pick and how ``rare`` that pool is by chance.
+def _pools(days: DataFrame) -> DataFrame:
+    """The certificates of each block by ``day``, by month and up to each month, with one to pick from every pool.
 
-    Each is filed under its town (empty if damaged), and under ``*`` for the sales whose own town is damaged. One
-    that is neither house nor flat is filed as both.
+    A pool serves the sales from its ``first_month`` to its ``last_month``.
+    """
+    months, in_time = _counted(days, *_BLOCK, "issued_month"), Window.partitionBy(*_BLOCK).orderBy("issued_month")
+    issued = F.col("issued_month")
+    same_month = days.withColumns({"first_month": issued, "last_month": issued})
+    recent = months.withColumns({"first_month": issued + 1, "last_month": issued + _RECENT_MONTHS})
+    older = months.withColumns(
+        {
+            "n": F.sum("n").over(in_time),
+            "first_month": issued + _RECENT_MONTHS + 1,
+            "last_month": F.coalesce(F.lead(issued).over(in_time) + _RECENT_MONTHS, F.lit(2**31 - 1)),
+        }
+    )
+    return same_month.unionByName(recent.unionByName(older), allowMissingColumns=True)
+
+
+def _rated_pools(described: DataFrame, n_certs: int) -> DataFrame:
+    """The ``_pools`` of all blocks, with how ``rare`` a certificate of each block is by chance.
+
+    Each certificate is filed under its town (empty if damaged), and under ``*`` for the sales whose own town is
+    damaged. One that is neither house nor flat is filed as both.
     """
     area_blocks = f"""if(area IS NULL, array(({_UNKNOWN}, 0L)), array(
         ({_SAME}, area + 0),
-        ({_NEAR}, (area - {_AREA_BAND // 2}) div {_AREA_BAND}),
-        ({_NEAR}, (area + {_AREA_BAND // 2}) div {_AREA_BAND})))"""
+        ({_NEAR}, floor(area / {_AREA_BAND} - 0.5)),
+        ({_NEAR}, floor(area / {_AREA_BAND} + 0.5))))"""
     kinds = F.expr(f"explode(if(kind IS NULL, array{HOME_TYPES}, array(kind)))")
     filed = described.withColumn("kind", kinds).selectExpr("*", f"inline({area_blocks}) AS (area_level, area_key)")
     places = F.expr("explode(array(town, '*'))")
-    per_pool = filed.withColumn("place", places).groupBy(*_BLOCK, "issued_month")
-    pools = per_pool.agg(F.sum("n").alias("n"), *_latest_record())
+    days = materialize(_counted(filed.withColumn("place", places), *_BLOCK, _month("day").alias("issued_month"), "day"))
 
     # By chance, a place has its share of the country's certificates of that description. Where either town is
     # damaged, the place that the two have in common is the whole department.
-    description = ["kind", "area_level", "area_key", "issued_month"]
-    national = filed.groupBy(*description).agg(F.sum("n").alias("n_alike"))
-    reach = F.when(F.col("place") == "", "*").otherwise(F.col("place"))
-    sizes = described.withColumn("reach", places).groupBy("dept", "reach").agg(F.sum("n").alias("n_in_reach"))
-    near = national.where(f"area_level = {_NEAR}").selectExpr("kind", "issued_month", "area_key band", "n_alike n_near")
-    smallness = overall(described, F.sum("n")) / F.col("n_in_reach")
-    band = F.expr(f"if(area_level = {_SAME}, area_key div {_AREA_BAND}, NULL)")
-    return (
-        pools.withColumns({"reach": reach, "band": band})
-        .join(sizes, ["dept", "reach"])
-        .join(national, description)
-        .join(near, ["kind", "issued_month", "band"], "left")
-        .withColumns({"rare": smallness / F.col("n_alike"), "rare_as_near": F.zeroifnull(smallness / F.col("n_near"))})
-        .select(*_BLOCK, "issued_month", "n", "rare", "rare_as_near", "record_id", *_PICKED)
-    )
+    national = materialize(filed.groupBy(*_DESCRIPTION).agg(F.sum("n").alias("n_alike")))
+    near = national.where(f"area_level = {_NEAR}").selectExpr("kind", "area_key AS band", "n_alike AS n_near")
+    sizes = materialize(described.withColumn("reach", places).groupBy("dept", "reach").agg(F.sum("n").alias("size")))
+    band = f"if(area_level = {_SAME}, area_key div {_AREA_BAND}, NULL) AS band"
+    pools = _pools(days).selectExpr("*", "if(place = '', '*', place) AS reach", band)
+    for lookup, keys in ((national, _DESCRIPTION), (sizes, ["dept", "reach"]), (near, ["kind", "band"])):
+        pools = join_lookup(pools, lookup, keys, "left")
+    smallness = n_certs / F.col("size")
+    rarities = {"rare": smallness / F.col("n_alike"), "rare_as_near": F.zeroifnull(smallness / F.col("n_near"))}
+    return pools.withColumns(rarities).drop("reach", "band", "size", "n_alike", "n_near")
 
 
-def _candidates(profiles: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each profile with every pool that could hold its certificate, and the ``pattern`` of their agreement."""
+def _candidates(profiles: DataFrame, described: DataFrame) -> DataFrame:
+    """Each profile with every pool that could hold its certificate, their ``pattern``, and how ``rare`` that is."""
+    spark = profiles.sparkSession
+    issued = dict(described.groupBy(_month("day")).sum("n").collect())
+    sold = sorted(row[0] for row in profiles.select(_month("sale_date")).distinct().collect())
+    n_certs = sum(issued.values())
+    n_older = [(month, sum(n for earlier, n in issued.items() if earlier < month - _RECENT_MONTHS)) for month in sold]
+
     area_blocks = f"stack(3, {_SAME}, area, {_NEAR}, area div {_AREA_BAND}, {_UNKNOWN}, 0L) AS (area_level, area_key)"
-    return (
-        profiles.withColumn("place", F.expr("explode(if(town = '', array('*'), array(town, '')))"))
-        .selectExpr("*", area_blocks)
-        .join(pools.hint("merge"), _BLOCK)
-        .where(f"month - issued_month BETWEEN 0 AND {N_LAG_BANDS * MONTHS_PER_BAND - 1}")
-        .selectExpr("*", f"int(area_level * {N_LAG_BANDS} + (month - issued_month) div {MONTHS_PER_BAND}) AS pattern")
+    dated = profiles.withColumn("month", _month("sale_date"))
+    probes = (
+        join_lookup(dated, local_frame(spark, n_older, "month int, n_older bigint"), ["month"])
+        .withColumn("place", F.expr("explode(if(town = '', array('*'), array(town, '')))"))
+        .selectExpr("*", area_blocks, f"month div {_PERIOD_MONTHS} AS period")
+    )
+    periods = F.lit(sorted({month // _PERIOD_MONTHS for month in sold})).cast("array<bigint>")
+    first, last = (F.expr(f"{end}_month div {_PERIOD_MONTHS}") for end in ("first", "last"))
+    per_month = local_frame(spark, issued.items(), "issued_month int, n_that_month bigint")
+    pools = join_lookup(_rated_pools(described, n_certs), per_month, ["issued_month"]).withColumn(
+        "period", F.explode(F.filter(periods, lambda period: period.between(first, last)))
+    )
+    is_served = F.expr("month BETWEEN first_month AND last_month")
+    met = join_salted(probes, pools, [*_BLOCK, "period"], "inner", is_served, "profile")
+
+    band = f"""CASE WHEN day > sale_date THEN 0 WHEN day <= sale_date THEN 1
+                    ELSE least((month - issued_month + 3) div 2, {_N_BANDS - 1}) END"""
+    # The more certificates were issued in a band of time, the more fall into it by chance.
+    n_in_band = f"if(band < {_N_BANDS - 1}, n_that_month * if(band < 2, 0.5D, 2), n_older)"
+    return met.withColumn("band", F.expr(band)).selectExpr(
+        "profile",
+        "n_sales",
+        f"int(area_level * {_N_BANDS} + band) AS pattern",
+        "n",
+        *(f"{name} * {n_certs} / {n_in_band} AS {name}" for name in ("rare", "rare_as_near")),
+        "record_id",
+        *_PICKED,
     )
 
 
@@ -138,51 +188,86 @@ def _learn_pattern_shares(candidates: DataFrame, n_sales: int, tolerance: float,
         previous, shares = shares, (shares * np.array(support) + 1) / (n_sales + _N_PATTERNS + 1)
         if np.abs(shares - previous).max() < tolerance:
             break
+    else:
+        log.warning("Learning the links has not converged in %d passes", max_passes)
     return shares
 
 
+def _best_claims(candidates: DataFrame, shares: np.ndarray, n_certs: int) -> DataFrame:
+    """Each profile's likeliest certificate, and the ``odds`` on it if no other home claims it too."""
+    share_of, uncertified = F.lit(shares.tolist()), float(1 - shares.sum())
+    weight = F.get(share_of, "pattern") * F.col("rare")
+    # A certificate of the same area also lies in a pool of near ones, and has its part of that pool's weight too.
+    as_near = F.get(share_of, F.col("pattern") % _N_BANDS + _NEAR * _N_BANDS) * F.col("rare_as_near")
+    per_profile = candidates.groupBy("profile").agg(
+        F.max(F.struct((weight + as_near).alias("weight"), "record_id", *_PICKED)).alias("best"),
+        F.sum(weight * F.col("n")).alias("all_weight"),
+        F.sum("n").alias("n_candidates"),
+    )
+    best = materialize(per_profile.select("profile", "best.*", "all_weight", "n_candidates"))
+
+    def odds(unclaimed_share: float) -> Column:
+        return F.col("weight") / (F.expr("greatest(all_weight - weight, 0)") + uncertified * unclaimed_share)
+
+    # A chance match with another sold home's certificate shows in a rival claim. Without one, only the certificates
+    # that no home claims can explain it.
+    claims = best.groupBy("record_id").agg(F.sum(odds(1.0)).alias("odds"))
+    n_claimed = claims.selectExpr("zeroifnull(sum(odds / (1 + odds)))").first()[0]
+    unrivalled = odds(1 - n_claimed / (n_certs + 1)).alias("odds")
+    return best.select("profile", "record_id", *_PICKED, "n_candidates", unrivalled)
+
+
+def _with_rival_odds(claims: DataFrame) -> DataFrame:
+    """Add the odds with which other homes claim the same certificate. A home's strongest claim counts."""
+    per_home = claims.where("record_id IS NOT NULL").groupBy("record_id", "home").agg(F.max("odds").alias("own"))
+    per_home = materialize(per_home)
+    contested = per_home.groupBy("record_id").agg(F.sum("own").alias("all"), F.count("*").alias("n")).where("n > 1")
+    rivals = join_lookup(per_home, materialize(contested), ["record_id"]).selectExpr(
+        "record_id", "home", "greatest(`all` - own, 0) AS rival_odds"
+    )
+    return join_lookup(claims, rivals, ["record_id", "home"], "left")
+
+
 def link_sales(
     sales: DataFrame, certs: DataFrame, threshold: float = 0.5, tolerance: float = 1e-3, max_passes: int = 50
 ) -> DataFrame:
     """Each sold house or flat with its most probable certificate and the ``match_probability``.
 
-    ``is_linked`` tells whether that reaches ``threshold``. Without candidates the certificate columns are null
+    ``is_linked`` tells whether that exceeds ``threshold``. Without candidates the certificate columns are null
     and the probability is 0. The class is null too if the certificate is unrated.
+
+    Sales of one ``parcel`` in one town may share a certificate; any other sale is a home of its own. The probabilities
+    of different homes for one certificate add up to at most 1, so at the default threshold only one is linked to it.
     """
+    parcel = F.concat("commune", F.lit("/"), "parcel") if "parcel" in sales.columns else F.lit(None)
     homes = sales.where(F.col("property_type").isin(*HOME_TYPES)).select(
         "row_id",
+        F.coalesce(parcel, F.col("row_id").cast("string")).alias("home"),
         "dept",
         _sound_town().alias("town"),
         F.col("property_type").alias("kind"),
         F.floor("floor_area").alias("area"),
-        _month("sale_date").alias("month"),
+        "sale_date",
     )
     counted = homes.groupBy(*_PROFILE).agg(F.min("row_id").alias("profile"), F.count("*").alias("n_sales"))
-    both_sides = [lambda: materialize(counted), lambda: materialize(_pools(_described(certs)))]
-    profiles, pools = run_together(sales.sparkSession, both_sides)
-    candidates = _candidates(profiles, pools)
+    profiles, described = run_together(sales.sparkSession, [lambda: materialize(counted), lambda: _described(certs)])
+    candidates = materialize(_candidates(profiles, described))
 
     n_sales = profiles.agg(F.zeroifnull(F.sum("n_sales"))).first()[0]
     shares = _learn_pattern_shares(candidates, n_sales, tolerance, max_passes)
-    by_level = dict(zip(AREA_LEVELS, shares.reshape(-1, N_LAG_BANDS).round(4).tolist()))
-    log.info("%.1f%% of the homes have a certificate; by area agreement and lag: %s", 100 * shares.sum(), by_level)
-
-    share_of = F.lit(shares.tolist())
-    odds = F.get(share_of, "pattern") * F.col("rare")
-    # A certificate of the same area also lies in a pool of near ones, and has its part of that pool's odds too.
-    odds_as_near = F.get(share_of, F.col("pattern") % N_LAG_BANDS + _NEAR * N_LAG_BANDS) * F.col("rare_as_near")
-    best = candidates.groupBy(*_PROFILE).agg(
-        F.max(F.struct((odds + odds_as_near).alias("odds"), "record_id", *_PICKED)).alias("best"),
-        (F.sum(odds * F.col("n")) + float(1 - shares.sum())).alias("all_odds"),
-        F.sum("n").alias("n_candidates"),
-    )
-    probability = F.zeroifnull(F.col("best.odds") / F.col("all_odds"))
-    return join_salted(homes, best, _PROFILE, "left", row_id="row_id").select(
+    by_level = dict(zip(AREA_LEVELS, shares.reshape(-1, _N_BANDS).round(4).tolist()))
+    log.info("%.1f%% of the homes have a certificate; by area and lag %s: %s", 100 * shares.sum(), LAG_BANDS, by_level)
+
+    n_certs = described.agg(F.zeroifnull(F.sum("n"))).first()[0]
+    best = profiles.join(_best_claims(candidates, shares, n_certs).hint("merge"), "profile").drop("profile", "n_sales")
+    claims = materialize(join_salted(homes, best, _PROFILE, "left", row_id="row_id").drop(*_PROFILE))
+    probability = F.zeroifnull(F.col("odds") / (1 + F.col("odds") + F.zeroifnull("rival_odds")))
+    return _with_rival_odds(claims).select(
         "row_id",
-        "best.record_id",
-        "best.issued_on",
-        F.char("best.letter").alias("energy_class"),
+        "record_id",
+        "issued_on",
+        F.char("letter").alias("energy_class"),
         F.zeroifnull("n_candidates").alias("n_candidates"),
         probability.alias("match_probability"),
-        (probability >= threshold).alias("is_linked"),
+        (probability > threshold).alias("is_linked"),
     )

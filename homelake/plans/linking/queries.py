@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homelake.plans.linking import matching
 from homelake.plans.linking.learned import link_sales
+from homelake.plans.silver.lots import parcel_lots
 from homelake.plans.silver.queries import clean_certs, clean_sales
+from homelake.sources.registers import DEED_RECORDS
 
 
 def sale_cert_match(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -29,4 +31,4 @@ def sale_leaky_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_cert_learned_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold home with its most probable certificate and the learned probability that it is its own."""
-    return link_sales(clean_sales(spark, data_dir), clean_certs(spark, data_dir))
+    return link_sales(parcel_lots(DEED_RECORDS.read(spark, data_dir)), clean_certs(spark, data_dir))

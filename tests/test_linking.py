@@ -9,7 +9,9 @@ from homelake.catalog import sql_definition
 from homelake.plans.linking.learned import link_sales
 from homelake.plans.linking.matching import match_certificates, with_town_energy_profile
 from homelake.plans.linking.queries import sale_cert_learned_linkage
-from tests.builders import cert, cleaned_certs, cleaned_sales, sale
+from homelake.plans.silver.lots import parcel_lots
+from homelake.sources.registers import DEED_RECORDS
+from tests.builders import cert, cleaned_certs, cleaned_sales, frame, sale, utc
 from tests.comparing import run_sql, values
 
 AROUND_ONE_YEAR = ["31/12/2020", "1/1/2021", "1/1/2022", "2/1/2022"]
@@ -67,3 +69,32 @@ def test_every_home_gets_one_probability_on_odd_tables(spark, odd_dir):
     assert sorted(links.row_id) == sorted(run_sql(sql_definition("sale_cert_match"), odd_dir)["row_id"].to_pylist())
     assert links.match_probability.between(0, 1).all()
     assert (links.record_id.isna() == (links.n_candidates == 0)).all()
+
+
+def test_homes_compete_for_the_current_version_of_a_certificate(spark, caplog):
+    others = [(str(town), 20 + town % 150) for town in range(100, 500)]
+    sales = [sale(area=str(area), town=town) for town, area in others]
+    certs = [cert(area=float(area), town=f"92{town}") for town, area in others]
+    sales += [sale(town="1", parcelle=parcel, row_id=-1 - at) for at, parcel in enumerate(["rival", "other"])]
+    sales += [sale(town="2", parcelle="resold", day=f"1/{month}/2020", row_id=-month) for month in (5, 6)]
+    sales += [sale(area="3000", town="3", row_id=-7)]
+    corrected = cert("B", town="92002", numero_dpe="N", record_id=-2, updated_at=utc("2021-01-01"))
+    certs += [cert(town="92001", record_id=-1), corrected, cert("G", town="92002", numero_dpe="N")]
+    certs += [cert(day="2011-01-01", town="92003", area=3000.0, record_id=-3)]
+
+    lots, certs = parcel_lots(frame(spark, DEED_RECORDS, sales)), cleaned_certs(spark, certs)
+    links = {-row.row_id: row for row in link_sales(lots, certs, max_passes=1).where("row_id < 0").collect()}
+    assert "not converged" in caplog.text
+    assert {row_id: -row.record_id for row_id, row in links.items()} == {1: 1, 2: 1, 5: 2, 6: 2, 7: 3}
+    assert 0.9 < links[1].match_probability + links[2].match_probability <= 1
+    assert [links[row_id].is_linked for row_id in (1, 2, 5, 6)] == [False, False, True, True]
+
+
+def test_no_certificate_of_the_registers_is_linked_to_two_parcels_or_in_a_superseded_version(spark, data_dir):
+    links = sale_cert_learned_linkage(spark, data_dir).where("is_linked").toPandas()
+    links = links.merge(parcel_lots(DEED_RECORDS.read(spark, data_dir)).toPandas(), on="row_id")
+    certs = run_sql(sql_definition("clean_certs"), data_dir).to_pandas().sort_values(["updated_at", "record_id"])
+    current = certs[certs.cert_id.isna() | ~certs.duplicated("cert_id", keep="last")]
+    assert len(links) > 1000 and links.record_id.isin(current.record_id).all()
+    assert links.groupby("record_id").parcel.nunique().max() == 1
+    assert (links.issued_on > links.sale_date).mean() < 0.005

@@ -33,6 +33,11 @@ def bronze_cert_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_certs.field_quality(CERT_PAGES.read(spark, data_dir))
 
 
+def cert_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that occurs on the certificate pages, with its missing values and first appearance."""
+    return raw_certs.field_census(CERT_PAGES.read(spark, data_dir))
+
+
 def cert_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readability, size and missing fields of each page, and whether it was landed before."""
     return raw_certs.audit_pages(CERT_PAGES.read(spark, data_dir))

@@ -48,6 +48,37 @@ def field_quality(pages: DataFrame) -> DataFrame:
     return unfolded.select("page_key", "field", "n_records", *flaws, null_like_pct)
 
 
+def field_census(pages: DataFrame) -> DataFrame:
+    """Every field that a record has, known or not, with its missing-like values and when it was first and last seen.
+
+    A new or renamed field thus shows up by name. One that is repeated within a record counts once, with its last
+    value. Unreadable pages are logged and left out.
+    """
+    is_last = "(entry, at) -> at + array_position(reverse(map_keys(record)), entry.key) = size(record)"
+    has_repeats = "size(array_distinct(map_keys(record))) < size(record)"
+    last_of_each_name = f"if({has_repeats}, filter(map_entries(record), {is_last}), map_entries(record))"
+    records = parse_pages(pages).selectExpr(
+        "page_key", "landed_at", "records IS NULL AS is_unreadable", "explode_outer(records) AS record"
+    )
+    per_page = materialize(
+        records.select("*", F.inline_outer(F.expr(last_of_each_name)).alias("field", "value"))
+        .groupBy("page_key", "landed_at", "is_unreadable", "field")
+        .agg(F.count("*").alias("n_records"), F.expr(f"count_if(coalesce(value, '') IN {NULL_LIKE}) AS n_null_like"))
+    )
+    _warn_of(per_page.where("is_unreadable"), "are unreadable")
+    return (
+        per_page.where("field IS NOT NULL")
+        .groupBy("field", F.col("field").isin(*CERT_FIELDS).alias("is_known"))
+        .agg(
+            F.count("*").alias("n_pages"),
+            *(F.sum(name).alias(name) for name in ("n_records", "n_null_like")),
+            F.min("landed_at").alias("first_seen"),
+            F.max("landed_at").alias("last_seen"),
+            F.min(F.struct("landed_at", "page_key"))["page_key"].alias("first_page"),
+        )
+    )
+
+
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Status, record count and missing fields of each page, and the earlier page it is an exact copy of.
 

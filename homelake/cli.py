@@ -18,13 +18,16 @@ from homelake.domain import STUDY_DEPTS, STUDY_END, STUDY_START, STUDY_YEARS
 from homelake.operators.frames import MissingColumnsError
 from homelake.plans.bronze import certs as bronze_certs
 from homelake.plans.bronze.sales import ACCEPTED_SUFFIXES, land_sales_files
+from homelake.plans.gold.legacy import read_legacy_gold
 from homelake.plans.lake.reports import SUBJECTS, store_reports
-from homelake.plans.lake.stages import Lake
+from homelake.plans.lake.stages import LAYERS, Lake
 from homelake.plans.silver import national, versions
-from homelake.plans.silver.queries import clean_certs, clean_sales
+from homelake.plans.silver.queries import clean_certs
 from homelake.plans.silver.sales import quarantine_sales
 from homelake.session import build_session
+from homelake.sources.compaction import TARGET_FILE_BYTES
 from homelake.sources.files import read_drop_folder
+from homelake.sources.footers import UnreadableFileError
 from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_FILES, DEED_LINES, DEED_RECORDS
 from homelake.sources.tables import NotAnOutputFolderError, store_result
 from homelake.streaming.pages import load_arriving_pages, load_distinct_certs
@@ -33,7 +36,6 @@ from homelake.streaming.sinks import Streams
 
 log = logging.getLogger(__name__)
 
-_LAYERS = ("bronze", "silver", "gold")
 _FEEDS = {
     "pages": (load_arriving_pages, [CERT_PAGES]),
     "distinct-certs": (load_distinct_certs, [CERT_PAGES]),
@@ -47,9 +49,11 @@ _OPTIONS = {
     "feed": {"choices": tuple(_FEEDS), "help": "what to keep current"},
     "--data": {"required": True, "metavar": "DIR", "help": "folder of input tables"},
     "--folder": {"required": True, "metavar": "DIR", "help": "folder of pipe-separated sales files"},
+    "--file": {"required": True, "metavar": "PATH", "help": "the gold file, or the folder that holds it"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size that merged files should have"},
     "--output": {"metavar": "DIR", "help": "store the result as the table NAME in this folder"},
     "--lake": {"default": "lake", "metavar": "DIR", "help": "folder of the three layers (default: lake)"},
-    **{f"--{layer}": {"metavar": "DIR", "help": f"the {layer} layer, if it lies elsewhere"} for layer in _LAYERS},
+    **{f"--{layer}": {"metavar": "DIR", "help": f"the {layer} layer, if it lies elsewhere"} for layer in LAYERS},
     "--depts": {"nargs": "+", "default": STUDY_DEPTS, "help": "departments of the study"},
     "--years": {"nargs": "+", "type": int, "default": STUDY_YEARS, "help": "years of the sales files"},
     "--start": {"type": date.fromisoformat, "default": STUDY_START, "help": "first day of issue"},
@@ -62,7 +66,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running at this interval, such as '5 minutes', instead of ending once caught up"},
     "--rows": {"type": int, "default": 20, "help": "rows of the result to show"},
 }
-_LAKE_OPTIONS = ("--lake", *(f"--{layer}" for layer in _LAYERS), "--depts", "--years")
+_LAKE_OPTIONS = ("--lake", *(f"--{layer}" for layer in LAYERS), "--depts", "--years")
 
 
 class JobProblem(Exception):
@@ -83,9 +87,9 @@ def land_folder(lake: Lake, args: Namespace) -> DataFrame:
 
 def land_pages(lake: Lake, args: Namespace) -> None:
     """Land certificate pages that were pulled earlier in bronze."""
-    outcomes = bronze_certs.land_pages(CERT_PAGES.read(lake.spark, args.data), lake.bronze)
-    if "refused" in outcomes:
-        raise JobProblem(f"{outcomes['refused']} pages have keys that cannot name a file in bronze")
+    if n_lost := bronze_certs.land_pages(CERT_PAGES.read(lake.spark, args.data), lake.bronze):
+        listed = bronze_certs.lost_pages_table(lake.spark, lake.bronze)
+        raise JobProblem(f"{n_lost} pages could not be landed; {listed.path} names them")
 
 
 def pull_certs(lake: Lake, args: Namespace) -> DataFrame:
@@ -129,9 +133,24 @@ def publish_gold(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def refresh_gold(lake: Lake, args: Namespace) -> DataFrame:
-    """Recompute the gold cells for which the registers have received rows since a given day."""
-    sales, certs = clean_sales(lake.spark, args.data, keep=["loaded_at"]), clean_certs(lake.spark, args.data)
-    return lake.store.refresh(sales, certs, datetime.combine(args.since, time(), timezone.utc))
+    """Add what the registers have received since a given day to silver, and recompute the gold cells it touches."""
+    since = datetime.combine(args.since, time(), timezone.utc)
+    return lake.store.refresh(*national.arrivals(lake.spark, args.data, lambda arrived: arrived >= since), lake.silver)
+
+
+def import_gold(lake: Lake, args: Namespace) -> DataFrame:
+    """Make a gold file that was written with pandas the lake's gold table."""
+    return lake.store.replace(read_legacy_gold(lake.spark, args.file))
+
+
+def compact(lake: Lake, args: Namespace) -> DataFrame:
+    """Merge the small files of the silver tables."""
+    return national.compact_silver(lake.spark, lake.silver, args.file_bytes)
+
+
+def fit_models(lake: Lake, args: Namespace) -> DataFrame:
+    """Fit the hedonic models on national silver and store their premiums and discounts in gold."""
+    return lake.publish_models()
 
 
 def analyse(lake: Lake, args: Namespace) -> DataFrame:
@@ -192,6 +211,9 @@ _LAKE_COMMANDS: dict[Callable[[Lake, Namespace], DataFrame | None], tuple[str, .
     merge_certs: ("--data", "--batch"),
     publish_gold: (),
     refresh_gold: ("--data", "--since"),
+    import_gold: ("--file",),
+    compact: ("--file-bytes",),
+    fit_models: (),
     analyse: (),
     dashboard: (),
     report: ("--subjects",),
@@ -221,7 +243,7 @@ def _execute(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.command == "query":
         result = all_queries()[args.name](spark, args.data)
         return store_result(result, f"{args.output}/{args.name}").read() if args.output else result
-    layers = (getattr(args, layer) or f"{args.lake}/{layer}" for layer in _LAYERS)
+    layers = (getattr(args, layer) or f"{args.lake}/{layer}" for layer in LAYERS)
     return args.job(Lake(spark, *layers, args.depts, args.years), args)
 
 
@@ -236,7 +258,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("homelake").setLevel(logging.INFO)
     try:
         result = _execute(SparkSession.getActiveSession() or build_session(conf={"spark.log.level": "WARN"}), args)
-    except (JobProblem, MissingColumnsError, NotAnOutputFolderError) as problem:
+    except (JobProblem, MissingColumnsError, NotAnOutputFolderError, UnreadableFileError) as problem:
         log.error("%s", problem)
         return 1
     if result is not None:

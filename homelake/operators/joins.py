@@ -41,6 +41,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_salted(facts, lookup, keys, how)
 
 
+def without_keys(facts: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``facts`` whose ``keys`` are not among those of ``unwanted``: an anti-join by ``join_lookup``."""
+    return join_lookup(facts, unwanted.select(*keys), keys, "left_anti").select(*facts.columns)
+
+
 def join_salted(
     facts: DataFrame,
     lookup: DataFrame,
@@ -49,12 +54,12 @@ def join_salted(
     condition: Column | None = None,
     row_id: str | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join on ``keys`` and ``condition`` that spreads each hot key of ``facts`` over tasks.
+    """An inner, left, semi or anti join on ``keys`` and ``condition`` that spreads each hot key of ``facts``.
 
     The rows of ``lookup`` are copied to every piece of their key, so the result is that of a plain join. Keys
     must have the same types on both sides. Naming a unique column as ``row_id`` makes finding hot keys cheaper.
     """
-    if how not in ("inner", "left", "left_semi"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied rows")
     on = list(keys)
     if pieces := _hot_keys(facts, keys, row_id):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,7 @@ from homelake.session import materialize
 from homelake.sources.cert_json import page_records, parse_pages
 from homelake.sources.files import now_stamp, read_whole_files, write_named_files
 from homelake.sources.storage import Folder
+from homelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +26,24 @@ MAX_PAGE_SIZE = 10_000
 _DEPT = "tv016_departement_code"
 
 
-def land_pages(pages: DataFrame, bronze_dir: str) -> dict[str, int]:
-    """Put each ``page_body`` under its ``page_key``, unless it is there already. Returns counts by outcome."""
+def lost_pages_table(spark: SparkSession, bronze_dir: str) -> Table:
+    """The pages that the last landing could not store, and why."""
+    return Table(spark, f"{bronze_dir}/rejected/pages", "page_key string, outcome string, message string")
+
+
+def land_pages(pages: DataFrame, bronze_dir: str) -> int:
+    """Put each ``page_body`` under its ``page_key``, unless it is there already.
+
+    Returns how many pages could not be stored; ``lost_pages_table`` then names them.
+    """
     documents = pages.selectExpr("page_key AS key", "page_body AS body")
     outcomes = write_named_files(documents, Folder(pages.sparkSession, bronze_dir))
-    counts = dict(outcomes.groupBy("outcome").count().collect())
-    log.log(logging.WARNING if {"refused", "empty"} & set(counts) else logging.INFO, "Landing pages: %s", counts)
-    return counts
+    counts = Counter(dict(outcomes.groupBy("outcome").count().collect()))
+    n_lost, lost = counts["refused"] + counts["failed"], lost_pages_table(pages.sparkSession, bronze_dir)
+    log.log(logging.WARNING if n_lost else logging.INFO, "Landing pages: %s", dict(counts))
+    if n_lost or lost.folder.exists():
+        lost.overwrite(outcomes.where("message IS NOT NULL").withColumnRenamed("key", "page_key"))
+    return n_lost
 
 
 def landed_pages(spark: SparkSession, bronze_dir: str, depts: Sequence[str] = STUDY_DEPTS) -> DataFrame:
@@ -58,16 +71,17 @@ def pull_certs(
     spark = register.sparkSession
     in_scope = F.col(_DEPT).isin(*depts) & _issued_on().between(start, end)
 
-    def landed_records() -> DataFrame:
-        return page_records(parse_pages(landed_pages(spark, bronze_dir, depts))).where(in_scope)
+    def records_on(pages: DataFrame) -> DataFrame:
+        return page_records(parse_pages(pages)).where(in_scope)
 
     wanted = register.where(in_scope).select(*CERT_FIELDS)
     earlier_pages = landed_pages(spark, bronze_dir, depts)
     if not earlier_pages.isEmpty():
-        wanted = wanted.exceptAll(landed_records().select(*CERT_FIELDS))
-    land_pages(_paginate(wanted, earlier_pages, page_size), bronze_dir)
+        wanted = wanted.exceptAll(records_on(earlier_pages).select(*CERT_FIELDS))
+    if n_lost := land_pages(_paginate(wanted, earlier_pages, page_size), bronze_dir):
+        raise OSError(f"{n_lost} pages could not be landed; see {lost_pages_table(spark, bronze_dir).path}")
 
-    per_dept = _describe(landed_records(), depts)
+    per_dept = _describe(records_on(landed_pages(spark, bronze_dir, depts)), depts)
     rows = per_dept.collect()
     for row in rows:
         log.info("Department %s: %d certificates on %d pages", row.dept, row.n_records, row.n_pages)

@@ -3,13 +3,13 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homelake.plans.gold import dashboard, indicators, variants
 from homelake.plans.gold.computed import compute_gold
 from homelake.plans.gold.store import GoldStore, export_csv
+from homelake.plans.silver.national import arrivals, national_tables
 from homelake.plans.silver.queries import clean_certs, clean_sales, multi_lot_sales
-from homelake.session import scratch_folder
+from homelake.session import run_together, scratch_folder
 
 LAST_REFRESH = datetime(2021, 10, 1, tzinfo=timezone.utc)
 
@@ -21,13 +21,15 @@ def gold_market_indicators(spark: SparkSession, data_dir: str, gold_dir: str | N
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, gold_dir: str | None = None, last_refresh: datetime = LAST_REFRESH
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:
-    """Publish gold as of ``last_refresh``, apply the rows that arrived since, and show what each cell underwent."""
-    sales, certs = clean_sales(spark, data_dir, keep=["loaded_at"]), clean_certs(spark, data_dir)
-    store = GoldStore(spark, gold_dir or scratch_folder(spark, "gold"))
-    store.publish(sales.where(F.col("loaded_at") < last_refresh), certs.where(F.col("updated_at") < last_refresh))
-    return store.refresh(sales, certs, last_refresh)
+    """Build silver and gold as of ``last_refresh``, apply the rows that arrived since, and show each cell's fate."""
+    root = lake_dir or scratch_folder(spark, "lake")
+    store, (sales, certs) = GoldStore(spark, f"{root}/gold"), national_tables(spark, f"{root}/silver")
+    sold, certified = arrivals(spark, data_dir, lambda arrived: arrived < last_refresh)
+    loads = [lambda: sales.overwrite(sold), lambda: certs.overwrite(certified)]
+    run_together(spark, [*loads, lambda: store.publish(sold, certified)])
+    return store.refresh(*arrivals(spark, data_dir, lambda arrived: arrived >= last_refresh), f"{root}/silver")
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:

@@ -4,23 +4,21 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homelake.functions.ratings import is_rated
 from homelake.operators.frames import local_frame
-from homelake.plans.gold.indicators import CELL, MIX_SCHEMA, market_indicators
-from homelake.session import run_together
+from homelake.plans.gold.indicators import CELL, GOLD_SCHEMA, market_indicators
+from homelake.plans.gold.legacy import LEGACY_FILE, read_legacy_gold
+from homelake.plans.silver.national import add_new_rows, national_tables, read_cells
+from homelake.session import materialize, run_together
 from homelake.sources.storage import Folder, escape_glob
-from homelake.sources.tables import Table, check_replaceable, restrict_to
+from homelake.sources.tables import NotAnOutputFolderError, Table, check_replaceable, overwrite_together
 
 log = logging.getLogger(__name__)
 
-GOLD_SCHEMA = f"""dept string, year string, quarter string, n_sales bigint, median_price_m2 double,
-    mean_price_m2 double, {MIX_SCHEMA}"""
-
 
 @dataclass(frozen=True)
 class GoldStore:
@@ -38,34 +36,51 @@ class GoldStore:
         return Table(self.spark, f"{self.gold_dir}/market_indicators_complete", GOLD_SCHEMA, summary=True)
 
     def read(self) -> DataFrame:
+        """The published rows or, in a folder that holds only a gold file made with pandas, those of that file."""
+        self.complete.recover()
+        if not self.complete.folder.exists():
+            for folder in (self.partitioned.folder, Folder(self.spark, self.gold_dir)):
+                if folder.has(LEGACY_FILE):
+                    return read_legacy_gold(self.spark, folder.path)
         return self.complete.read()
 
     def publish(self, sales: DataFrame, certs: DataFrame) -> DataFrame:
         """Rebuild both copies from cleaned sales and certificates, and return the stored rows."""
-        gold = market_indicators(sales, certs)
-        run_together(self.spark, [lambda: self.partitioned.overwrite(gold), lambda: self.complete.overwrite(gold)])
-        return self.read()
+        return self.replace(market_indicators(sales, certs))
+
+    def replace(self, gold: DataFrame) -> DataFrame:
+        """Store ``gold`` in both copies. If either cannot be written, both stay as they were."""
+        overwrite_together([self.partitioned, self.complete], gold)
+        return self.complete.read()
 
-    def recompute(self, cells: list[Row], sales: DataFrame, certs: DataFrame) -> None:
-        """Write the given cells anew from all their sales and certificates; other cells are not touched.
+    def recompute(self, cells: list[Row], silver_dir: str) -> None:
+        """Write the given cells anew from their partitions of national silver; nothing else is read or touched.
 
         An exact median cannot be patched with new rows alone. Computing whole cells also means that a repeat,
         or a rerun after a stop, writes the same values.
         """
         if cells:
-            fresh = market_indicators(restrict_to(sales, CELL, cells), restrict_to(certs, CELL, cells))
-            self.partitioned.overwrite_partitions(fresh)
+            sales, certs = (read_cells(table, cells) for table in national_tables(self.spark, silver_dir))
+            self.partitioned.overwrite_partitions(market_indicators(sales, certs))
             self.complete.overwrite(self.partitioned.read())
         log.info("Recomputed gold for %d cells", len(cells))
 
-    def refresh(self, sales: DataFrame, certs: DataFrame, since: datetime) -> DataFrame:
-        """Recompute the cells that have a sale ``loaded_at``, or a certificate ``updated_at``, ``since`` or later.
+    def refresh(self, new_sales: DataFrame, new_certs: DataFrame, silver_dir: str) -> DataFrame:
+        """Add newly cleaned register rows to the silver that gold was built from, and recompute the cells they touch.
 
-        Returns the stored rows with the ``action`` taken on each: ``inserted``, ``updated`` or ``kept``.
+        Rows that silver has already are not added again. Returns the stored gold rows with the ``action`` taken on
+        each: ``inserted``, ``updated`` or ``kept``.
         """
-        touched = touched_cells(sales.where(F.col("loaded_at") >= since), certs.where(F.col("updated_at") >= since))
+        sales, certs = national_tables(self.spark, silver_dir)
+        sales.recover()
+        if not sales.folder.exists() and not self.read().isEmpty():
+            raise NotAnOutputFolderError(f"Will not refresh {self.gold_dir}: its earlier sales are not in {silver_dir}")
+        sold, certified = materialize(new_sales), materialize(new_certs)
+        additions = [lambda: add_new_rows(sales, sold, "row_id"), lambda: add_new_rows(certs, certified, "record_id")]
+        run_together(self.spark, additions)
+        touched = touched_cells(sold, certified)
         cells = touched.collect()
-        self.recompute(cells, sales, certs)
+        self.recompute(cells, silver_dir)
         action = (
             F.when(F.isnull("n_new_sales"), "kept")
             .when(F.col("n_new_sales") == F.col("n_sales"), "inserted")

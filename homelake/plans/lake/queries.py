@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from homelake.plans.lake.stages import Lake
+from homelake.plans.silver.national import load_national
 from homelake.session import scratch_folder
-from homelake.sources.registers import CERT_PAGES, DEED_FILES, DEED_LINES
+from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_FILES, DEED_LINES, DEED_RECORDS
 
 log = logging.getLogger(__name__)
 
@@ -17,3 +18,10 @@ def lake_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     for problem in lake.run(*(table.read(spark, data_dir) for table in (DEED_FILES, DEED_LINES, CERT_PAGES))):
         log.warning(problem)
     return lake.store.read()
+
+
+def lake_models_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store national silver, publish the hedonic models from it, and give the national and departmental factors."""
+    lake = Lake.at(spark, lake_dir or scratch_folder(spark, "lake"))
+    load_national(DEED_RECORDS.read(spark, data_dir), CERT_RECORDS.read(spark, data_dir), lake.silver)
+    return lake.publish_models().where("model <> 'by_quarter'").withColumnRenamed("group", "dept")

@@ -7,15 +7,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from homelake.operators.frames import column_names, local_frame
 from homelake.plans.bronze.certs import landed_pages
 from homelake.plans.bronze.sales import landed_lines, landed_uploads
 from homelake.plans.lake.stages import Lake
 from homelake.plans.quality import cleaned, inventory, published, raw_certs, raw_sales
-from homelake.plans.silver.layout import CERTS_FOLDER, dept_folder_keys
+from homelake.plans.silver.cleaning import CERT_SCHEMA, SALE_SCHEMA
+from homelake.plans.silver.layout import CERTS_FOLDER, RAW_COLUMNS, SALES_FOLDER, dept_folder_keys
+from homelake.sources.storage import Folder
 from homelake.sources.tables import Table, store_result
 
 log = logging.getLogger(__name__)
 
+_SCHEMAS = {SALES_FOLDER: SALE_SCHEMA, CERTS_FOLDER: CERT_SCHEMA}
+# Which of these a silver table has depends on the job that filled it.
+_OPTIONAL_COLUMNS = (
+    *("file_id", "line_no", "page_key", "record_no"),
+    *("row_id", "record_id", "heated_area", "updated_at"),
+    "exact_dept",
+)
+
 
 def _bronze_reports(lake: Lake) -> dict[str, DataFrame]:
     uploads = landed_uploads(lake.spark, lake.bronze, lake.years)
@@ -26,16 +37,22 @@ def _bronze_reports(lake: Lake) -> dict[str, DataFrame]:
         "sales_file_audit": raw_sales.audit_files(uploads, lines),
         "upload_diff": raw_sales.diff_uploads(uploads, lines),
         "cert_fields": raw_certs.field_quality(pages),
+        "cert_field_census": raw_certs.field_census(pages),
         "cert_page_audit": raw_certs.audit_pages(pages),
         "class_field_spellings": raw_certs.classes_by_field_spelling(pages),
     }
 
 
 def _silver_reports(lake: Lake) -> dict[str, DataFrame]:
-    sales, certs = lake.sales(), lake.certs()
+    """The first two warn of absent columns; the others take them for null."""
+    stored = lake.sales(), lake.certs()
+    sales, certs = (
+        table.unionByName(local_frame(lake.spark, [], schema), allowMissingColumns=True)
+        for table, schema in zip(stored, _SCHEMAS.values())
+    )
     return {
-        "sales_quality": cleaned.sales_quality(sales),
-        "certs_quality": cleaned.certs_quality(certs),
+        "sales_quality": cleaned.sales_quality(stored[0]),
+        "certs_quality": cleaned.certs_quality(stored[1]),
         "class_distribution": cleaned.class_distribution(certs),
         "leaky_share": cleaned.leaky_share(certs),
         "join_coverage": cleaned.join_coverage(sales, certs),
@@ -52,6 +69,13 @@ def _gold_reports(lake: Lake) -> dict[str, DataFrame]:
     }
 
 
+def _silver_columns(table: Folder, name: str, dept_key: str) -> DataFrame:
+    if dept_key != "dept":
+        return inventory.audit_schema(table, RAW_COLUMNS[name])
+    audit = inventory.audit_schema(table, [*column_names(_SCHEMAS[name]), *_OPTIONAL_COLUMNS])
+    return audit.where(f"status <> 'missing' OR column_name NOT IN {_OPTIONAL_COLUMNS}")
+
+
 def _storage_reports(lake: Lake) -> dict[str, DataFrame]:
     objects, dept_keys = lake.objects(), dept_folder_keys(lake.spark, lake.silver)
     reports = {
@@ -60,9 +84,9 @@ def _storage_reports(lake: Lake) -> dict[str, DataFrame]:
         "rerun_leftovers": inventory.rerun_leftovers(objects),
     }
     for name, dept_key in dept_keys.items():
-        table = Table(lake.spark, f"{lake.silver}/{name}", f"{dept_key} string")
-        if table.folder.exists():
-            reports[f"{name}_files"] = inventory.inspect_files(table, dept_key)
+        table = Folder(lake.spark, lake.silver) / name
+        reports[f"{name}_files"] = inventory.inspect_files(table)
+        reports[f"{name}_columns"] = _silver_columns(table, name, dept_key)
     return reports
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,23 @@ from homelake.plans.analyses.suite import run_analyses
 from homelake.plans.bronze.certs import land_pages, landed_pages
 from homelake.plans.bronze.sales import land_sales_files, landed_lines, landed_uploads
 from homelake.plans.gold import dashboard
+from homelake.plans.gold.indicators import CELL
 from homelake.plans.gold.store import GoldStore, export_csv
+from homelake.plans.linking.matching import CERT_COLUMNS, SALE_COLUMNS, match_certificates
+from homelake.plans.models import hedonic
 from homelake.plans.quality.inventory import check_layout, expected_prefixes, folder_sizes
 from homelake.plans.quality.published import scope_check
 from homelake.plans.silver.certs import load_certs
 from homelake.plans.silver.layout import dept_folder_keys, read_silver_certs, read_silver_sales
 from homelake.plans.silver.sales import Publication, load_sales, pick_uploads, restate_sales, sales_table
-from homelake.session import materialize, run_together
+from homelake.session import run_together
 from homelake.sources.files import list_files
 from homelake.sources.tables import Table, store_result
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -50,19 +55,20 @@ class Lake:
     def store(self) -> GoldStore:
         return GoldStore(self.spark, self.gold)
 
-    def sales(self) -> DataFrame:
-        return read_silver_sales(self.spark, self.silver)
+    def sales(self, required: Sequence[str] = ()) -> DataFrame:
+        return read_silver_sales(self.spark, self.silver, required)
 
-    def certs(self) -> DataFrame:
-        return read_silver_certs(self.spark, self.silver)
+    def certs(self, required: Sequence[str] = ()) -> DataFrame:
+        return read_silver_certs(self.spark, self.silver, required)
 
     def objects(self) -> DataFrame:
         """A listing of all files, whose paths start with the name of their layer."""
-        listings = (
-            list_files(self.spark, folder).withColumn("object_path", F.concat(F.lit(f"{layer}/"), "object_path"))
-            for layer, folder in {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}.items()
-        )
-        return materialize(reduce(DataFrame.union, listings))
+
+        def listing(layer: str) -> DataFrame:
+            files = list_files(self.spark, getattr(self, layer))
+            return files.withColumn("object_path", F.concat(F.lit(f"{layer}/"), "object_path"))
+
+        return reduce(DataFrame.union, run_together(self.spark, [partial(listing, layer) for layer in LAYERS]))
 
     def load_sales(self, which: Publication = "oldest") -> Table:
         """Rebuild silver sales from one landed file per year. The other files are not read."""
@@ -82,11 +88,23 @@ class Lake:
 
     def publish_gold(self) -> DataFrame:
         """Rebuild gold from silver, and return it as stored. Without any sale in silver, gold is left as it is."""
-        sales = self.sales()
+        needed = [lambda: self.sales([*CELL, "price_m2"]), lambda: self.certs([*CELL, "energy_class"])]
+        sales, certs = run_together(self.spark, needed)
         if sales.isEmpty():
             log.warning("There are no sales in %s; nothing is written to %s", self.silver, self.gold)
             return self.store.read()
-        return self.store.publish(sales, self.certs())
+        return self.store.publish(sales, certs)
+
+    def publish_models(self) -> DataFrame:
+        """Fit the hedonic models on silver and store them in gold. Returns their factors by model, group and term.
+
+        Matching needs the heated area and the version of each certificate, which only the register has.
+        """
+        sales, certs = self.sales([*SALE_COLUMNS, *CELL, "price_m2"]), self.certs(CERT_COLUMNS)
+        has_sales = not sales.isEmpty()
+        if not has_sales:
+            log.warning("There are no sales in %s; models that are stored in %s stay", self.silver, self.gold)
+        return hedonic.publish(match_certificates(sales, certs), self.gold, replace=has_sales)
 
     def analyse(self) -> DataFrame:
         """Store the results of the nine analyses in gold's ``analyses`` folder, and return their status."""
@@ -132,9 +150,9 @@ class Lake:
             return [f"File {row.landing_key} was not landed" for row in failed]
 
         def certs() -> list[str]:
-            n_refused = land_pages(pages, self.bronze).get("refused")
+            n_lost = land_pages(pages, self.bronze)
             self.load_certs()
-            return [f"{n_refused} pages were not landed"] if n_refused else []
+            return [f"{n_lost} pages were not landed"] if n_lost else []
 
         sales_problems, cert_problems = run_together(self.spark, [sales, certs])
         self.publish_gold()

@@ -1,5 +1,6 @@
 """Reports on the lake's files. A listing is a store's own inventory, or the result of ``list_files``."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,13 @@ from pyspark.sql import functions as F
 
 from homelake.domain import STUDY_DEPTS, STUDY_YEARS
 from homelake.functions.dates import utc_day
-from homelake.operators.frames import unfold
+from homelake.operators.frames import local_frame, overall, unfold
 from homelake.plans.silver.layout import RAW_CERT_NAMES, RAW_SALE_NAMES
-from homelake.sources.tables import Table
+from homelake.session import materialize
+from homelake.sources.footers import data_files, partition_values, read_footers
+from homelake.sources.storage import Folder
+
+log = logging.getLogger(__name__)
 
 
 def folder_sizes(objects: DataFrame, max_depth: int = 3) -> DataFrame:
@@ -29,8 +34,8 @@ def folder_sizes(objects: DataFrame, max_depth: int = 3) -> DataFrame:
 def expected_prefixes(
     depts: Sequence[str] = STUDY_DEPTS,
     years: Sequence[int] = STUDY_YEARS,
-    sales_dept_key: str = RAW_SALE_NAMES["dept"],
-    certs_dept_key: str = RAW_CERT_NAMES["dept"],
+    sales_dept_key: str = RAW_SALE_NAMES["dept"][0],
+    certs_dept_key: str = RAW_CERT_NAMES["dept"][0],
 ) -> list[str]:
     """The folders of a complete lake for ``depts`` and ``years``; the keys name silver's department folders."""
     return [
@@ -53,7 +58,7 @@ def check_layout(objects: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     return counts.select(unfold("expected_prefix", per_prefix)).withColumn("status", status)
 
 
-def discover_departments(objects: DataFrame, dept_key: str = RAW_CERT_NAMES["dept"]) -> DataFrame:
+def discover_departments(objects: DataFrame, dept_key: str = RAW_CERT_NAMES["dept"][0]) -> DataFrame:
     """The departments that have silver certificate files, with their number and one file to inspect."""
     path, marker = F.col("object_path"), f"/{dept_key}="
     after_marker = F.substr(path, F.instr(path, marker) + len(marker))
@@ -64,15 +69,50 @@ def discover_departments(objects: DataFrame, dept_key: str = RAW_CERT_NAMES["dep
     )
 
 
-def inspect_files(table: Table, dept_key: str) -> DataFrame:
-    """Per department of a stored table, its files and rows, and its first file with the rows of that one."""
-    files = table.scan().groupBy(F.col(dept_key).alias("dept"), "_metadata.file_path").count()
-    return files.groupBy("dept").agg(
+def inspect_files(table: Folder) -> DataFrame:
+    """Per department folder of a table, its files and rows, and its first file with that one's rows and columns."""
+    footers = read_footers(table, data_files(table))
+    return footers.groupBy(F.get(F.map_values(partition_values("folder")), 0).alias("dept")).agg(
         F.count("*").alias("n_files"),
-        F.sum("count").alias("n_rows"),
-        F.min("file_path").alias("sample_path"),
-        F.min_by("count", "file_path").alias("n_sample_rows"),
+        F.sum("n_rows").alias("n_rows"),
+        F.min("object_path").alias("sample_path"),
+        F.min_by("n_rows", "object_path").alias("n_sample_rows"),
+        F.min_by("fields.name", "object_path").alias("sample_columns"),
+    )
+
+
+def audit_schema(table: Folder, expected: Sequence[str]) -> DataFrame:
+    """Each column that is ``expected`` or that any file of ``table`` has, in itself or in the names of its folders.
+
+    Its ``status`` is ``unexpected``, ``missing``, ``partial`` if it is in some files only, or else ``complete``.
+    ``n_rows`` counts the rows of the files that have it, and ``data_types`` are the types in which they hold it.
+    Only footers are read. Unreadable files are logged and left out.
+    """
+    footers = materialize(read_footers(table, data_files(table)))
+    n_unreadable, example = footers.where("error IS NOT NULL").agg(F.count("*"), F.min("object_path")).first()
+    if n_unreadable:
+        log.warning("%d files of %s are unreadable, such as %s", n_unreadable, table.path, example)
+
+    readable, name = footers.where("error IS NULL"), F.col("column_name")
+    found = readable.withColumn("column_name", F.explode(F.array_union("fields.name", "folder_columns"))).select(
+        name,
+        "n_rows",
+        F.array_contains("folder_columns", name).alias("is_partition"),
+        F.get(F.filter("fields", lambda field: field["name"] == name), 0)["data_type"].alias("data_type"),
+    )
+    wanted = local_frame(table.spark, [(column, 0, False, None) for column in expected], found.schema.toNullable())
+    columns = found.union(wanted).groupBy(name).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.bool_or("is_partition").alias("is_partition"),
+        F.sort_array(F.collect_set("data_type")).alias("data_types"),
+    )
+    status = (
+        F.when(~name.isin(list(expected)), "unexpected")
+        .when(F.col("n_rows") == 0, "missing")
+        .when(F.col("n_rows") < overall(readable, F.sum("n_rows")), "partial")
+        .otherwise("complete")
     )
+    return columns.select(name, status.alias("status"), "n_rows", "is_partition", "data_types")
 
 
 def rerun_leftovers(objects: DataFrame) -> DataFrame:

@@ -45,16 +45,16 @@ def clean_page_records(parsed: DataFrame, depts: Sequence[str]) -> DataFrame:
 
 
 def load_certs(pages: DataFrame, silver_dir: str, depts: Sequence[str] = STUDY_DEPTS) -> Table:
-    """Rebuild silver certificates from the pages of ``depts``. If none is usable, the table is left as it is."""
+    """Rebuild silver certificates from the pages of ``depts``. If no record survives, the table is left as it is."""
     spark = pages.sparkSession
     table, flawed = certs_table(spark, silver_dir), flawed_pages_table(spark, silver_dir)
 
     with cached(parse_dept_pages(pages, depts)) as parsed:
         by_status = dict(parsed.groupBy("status").count().collect())
         log.log(logging.WARNING if set(by_status) - {"complete"} else logging.INFO, "Certificate pages: %s", by_status)
-        if {"complete", "partial"} & set(by_status):
-            certs, set_aside = clean_page_records(parsed, depts), parsed.where("status != 'complete'")
-            run_together(spark, [lambda: table.overwrite(certs), lambda: flawed.overwrite(set_aside)])
-        else:
+        certs, set_aside = clean_page_records(parsed, depts), parsed.where("status != 'complete'")
+        if certs.isEmpty():
             log.warning("No certificate page is usable; nothing is written to %s", table.path)
+        else:
+            run_together(spark, [lambda: table.overwrite(certs), lambda: flawed.overwrite(set_aside)])
     return table

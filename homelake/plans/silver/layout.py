@@ -1,73 +1,110 @@
-"""Where and how the silver tables are stored, and reading them whichever job has filled them.
+"""Where and how the silver tables are stored, and reading them whichever job or tool has filled them.
 
-A silver layer made with pandas usually keeps the raw, French column names. The readers recognise one by its
-folders and translate it, so that gold and the analyses run on such a lake without loading it again.
+A silver layer made with pandas usually keeps the raw, French column names, and over the years has spelt some of them in
+several ways. The readers take each file's columns from the file and its folders, so that gold and the analyses run on
+such a lake without loading it again, and so that a column which is not there never passes for one full of nulls.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from homelake.functions.dates import parse_day_first
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from homelake.domain import CERT_FIELDS, CLASS_FIELD_SPELLINGS, SALES_HEADERS
+from homelake.functions.dates import parse_day_first, utc_day
 from homelake.functions.text import town_code
-from homelake.operators.frames import column_names
+from homelake.operators.frames import local_frame, require_columns
 from homelake.plans.silver.cleaning import CERT_SCHEMA, SALE_SCHEMA
+from homelake.sources.footers import data_files, layouts, read_footers
+from homelake.sources.staging import recover
 from homelake.sources.storage import Folder
-from homelake.sources.tables import Table
+from homelake.sources.tables import with_exact_values
 
 SALES_FOLDER = "dvf"
 CERTS_FOLDER = "dpe"
 SILVER_PARTITIONS = ("dept", "year", "quarter")
 
-# The raw name of each column. Timestamps are left out, as pandas stores them in a unit that Spark cannot read.
+# Rows from the registers carry the ids that they have there.
+REGISTER_SALE_SCHEMA = f"row_id bigint, {SALE_SCHEMA}"
+REGISTER_CERT_SCHEMA = f"record_id bigint, {CERT_SCHEMA}, heated_area double, updated_at timestamp"
+
+# The raw names of each column, the usual one first.
 RAW_SALE_NAMES = {
-    "sale_date": "Date mutation",
-    "sale_value": "Valeur fonciere",
-    "floor_area": "Surface reelle bati",
-    "price_m2": "prix_m2",
-    "commune": "Code commune",
-    "property_type": "Type local",
-    "dept": "code_departement",
-    "year": "annee",
-    "quarter": "trimestre",
+    "sale_date": ("date_mutation", "Date mutation"),
+    "sale_value": ("Valeur fonciere",),
+    "floor_area": ("Surface reelle bati",),
+    "price_m2": ("prix_m2",),
+    "commune": ("Code commune",),
+    "property_type": ("Type local",),
+    "dept": ("code_departement", "Code departement"),
+    "year": ("annee",),
+    "quarter": ("trimestre",),
 }
 RAW_CERT_NAMES = {
-    "commune": "code_insee_commune_actualise",
-    "energy_class": "classe_consommation_energie",
-    "ghg_class": "classe_estimation_ges",
-    "building_type": "tr002_type_batiment_description",
-    "dept": "tv016_departement_code",
-    "year": "annee",
-    "quarter": "trimestre",
+    **{name: (field,) for field, name in CERT_FIELDS.items()},
+    "energy_class": CLASS_FIELD_SPELLINGS,
+    "heated_area": ("surface_thermique_lot",),
+    "year": ("annee",),
+    "quarter": ("trimestre",),
+}
+
+# The columns of complete tables under the raw names.
+RAW_COLUMNS = {
+    SALES_FOLDER: (*SALES_HEADERS.values(), "prix_m2", "date_mutation", "code_departement", "annee", "trimestre"),
+    CERTS_FOLDER: (*(field for field in CERT_FIELDS if field != "numero_dpe"), "annee", "trimestre"),
 }
-_RAW_TYPES = {"sale_value": "double", "floor_area": "double", "price_m2": "double", "year": "int"}
 
 
 def dept_folder_keys(spark: SparkSession, silver_dir: str) -> dict[str, str]:
-    """What the department folders of each table are called: ``dept``, or the raw name if that is found."""
-    raw_keys = {SALES_FOLDER: RAW_SALE_NAMES["dept"], CERTS_FOLDER: RAW_CERT_NAMES["dept"]}
+    """What the department folders of each table are called: ``dept``, or the first raw name that is found."""
     silver = Folder(spark, silver_dir)
-    return {
-        table: raw if any(entry.name.startswith(f"{raw}=") for entry in (silver / table).entries()) else "dept"
-        for table, raw in raw_keys.items()
-    }
+
+    def key(table: str, raw_names: Sequence[str]) -> str:
+        found = {entry.name.partition("=")[0] for entry in (silver / table).entries()}
+        return next((name for name in raw_names if name in found), "dept")
+
+    raw_keys = {SALES_FOLDER: RAW_SALE_NAMES["dept"], CERTS_FOLDER: RAW_CERT_NAMES["dept"]}
+    return {table: key(table, raw_names) for table, raw_names in raw_keys.items()}
+
+
+def read_silver_sales(spark: SparkSession, silver_dir: str, required: Sequence[str] = ()) -> DataFrame:
+    """The stored sales, with those columns of ``REGISTER_SALE_SCHEMA`` that any file has.
+
+    Raises ``MissingColumnsError`` if some file lacks one of the ``required`` columns in every spelling.
+    """
+    return _read(Folder(spark, silver_dir) / SALES_FOLDER, REGISTER_SALE_SCHEMA, RAW_SALE_NAMES, required)
+
+
+def read_silver_certs(spark: SparkSession, silver_dir: str, required: Sequence[str] = ()) -> DataFrame:
+    """Like ``read_silver_sales``, for the certificates. Those from pages have no heated area and no version."""
+    return _read(Folder(spark, silver_dir) / CERTS_FOLDER, REGISTER_CERT_SCHEMA, RAW_CERT_NAMES, required)
 
 
-def read_silver_sales(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The stored sales with the columns of ``SALE_SCHEMA``."""
-    table = Table(spark, f"{silver_dir}/{SALES_FOLDER}", SALE_SCHEMA)
-    if dept_folder_keys(spark, silver_dir)[SALES_FOLDER] == "dept":
-        return table.read()
-    typed = {"sale_date": parse_day_first("sale_date"), "commune": town_code("dept", "commune")}
-    return _read_raw_named(table, RAW_SALE_NAMES).withColumns(typed).select(*column_names(SALE_SCHEMA))
+def _read(table: Folder, schema: str, raw_names: Mapping[str, Sequence[str]], required: Sequence[str]) -> DataFrame:
+    recover(table)
+    nothing = local_frame(table.spark, [], schema)
+    parts = []
+    for layout in layouts(table, read_footers(table, data_files(table))):
+        parts.append(_translated(with_exact_values(layout.scan()), dict(nothing.dtypes), raw_names))
+        require_columns(parts[-1], required, f"{table.path}/{layout.paths[0]}")
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts or [nothing])
+    return united.select(*(name for name in nothing.columns if name in united.columns))
 
 
-def read_silver_certs(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The stored certificates. The heated area is null unless they came from the register."""
-    table = Table(spark, f"{silver_dir}/{CERTS_FOLDER}", f"{CERT_SCHEMA}, heated_area double")
-    if dept_folder_keys(spark, silver_dir)[CERTS_FOLDER] == "dept":
-        return table.read()
-    return _read_raw_named(table, RAW_CERT_NAMES)
+def _translated(stored: DataFrame, types: Mapping[str, str], raw_names: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The columns of ``types`` that ``stored`` has. Of several spellings, the first that holds a value counts."""
+    found = dict(stored.dtypes)
+    spellings = {name: [each for each in (name, *raw_names.get(name, ())) if each in found] for name in types}
 
+    def value(spelling: str, data_type: str) -> Column:
+        if spelling == "Date mutation" and found[spelling] == "string":
+            return parse_day_first(f"`{spelling}`")
+        if spelling == "Code commune" and spellings["dept"]:
+            return town_code(f"`{spellings['dept'][0]}`", f"`{spelling}`")
+        if data_type == "date" and found[spelling] == "timestamp":
+            return utc_day(spelling)
+        return F.col(spelling).try_cast(data_type)
 
-def _read_raw_named(table: Table, raw_names: dict[str, str]) -> DataFrame:
-    schema = ", ".join(f"`{raw}` {_RAW_TYPES.get(name, 'string')}" for name, raw in raw_names.items())
-    return table.scan(schema).withColumnsRenamed({raw: name for name, raw in raw_names.items()})
+    options = {name: [value(spelling, types[name]) for spelling in spellings[name]] for name in types}
+    return stored.select(*(F.coalesce(*values).alias(name) for name, values in options.items() if values))

@@ -2,26 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from homelake.plans.silver.cleaning import CERT_SCHEMA, SALE_SCHEMA, clean_cert_register, clean_sales
-from homelake.plans.silver.layout import CERTS_FOLDER, SALES_FOLDER, SILVER_PARTITIONS
-from homelake.session import run_together
+from homelake.operators.joins import join_lookup, without_keys
+from homelake.plans.silver.cleaning import clean_cert_register, clean_sales
+from homelake.plans.silver.layout import (
+    CERTS_FOLDER,
+    REGISTER_CERT_SCHEMA,
+    REGISTER_SALE_SCHEMA,
+    SALES_FOLDER,
+    SILVER_PARTITIONS,
+)
+from homelake.session import materialize, run_together
+from homelake.sources.compaction import TARGET_FILE_BYTES, compact
+from homelake.sources.registers import CERT_RECORDS, DEED_RECORDS
 from homelake.sources.tables import Table
 
 
-def national_tables(
-    spark: SparkSession, silver_dir: str, partition_by: tuple[str, ...] = SILVER_PARTITIONS
-) -> tuple[Table, Table]:
+def national_tables(spark: SparkSession, silver_dir: str) -> tuple[Table, Table]:
     """The tables of sales and of certificates; their rows carry the ids they have in the registers."""
-    cert_schema = f"record_id bigint, {CERT_SCHEMA}, heated_area double, updated_at timestamp"
     return (
-        Table(spark, f"{silver_dir}/{SALES_FOLDER}", f"row_id bigint, {SALE_SCHEMA}", partition_by),
-        Table(spark, f"{silver_dir}/{CERTS_FOLDER}", cert_schema, partition_by),
+        Table(spark, f"{silver_dir}/{SALES_FOLDER}", REGISTER_SALE_SCHEMA, SILVER_PARTITIONS),
+        Table(spark, f"{silver_dir}/{CERTS_FOLDER}", REGISTER_CERT_SCHEMA, SILVER_PARTITIONS),
     )
 
 
+def arrivals(spark: SparkSession, data_dir: str, when: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """The cleaned sales and certificates whose time of arrival meets ``when``, a condition that reaches the scans."""
+    sales = DEED_RECORDS.read(spark, data_dir).where(when(F.col("loaded_at")))
+    certs = CERT_RECORDS.read(spark, data_dir).where(when(F.col("updated_at")))
+    return clean_sales(sales), clean_cert_register(certs)
+
+
+def read_cells(table: Table, cells: list[Row]) -> DataFrame:
+    """The stored rows of the given departments and quarters, from their own folders alone."""
+    return table.read_partitions([Row(dept=c.dept, year=int(c.quarter[:4]), quarter=c.quarter) for c in cells])
+
+
+def add_new_rows(table: Table, rows: DataFrame, row_id: str) -> None:
+    """Append those of ``rows`` whose ``row_id`` their partition does not hold yet, so a repeat adds nothing."""
+    table.recover()
+    stored = read_cells(table, rows.select("dept", "quarter").distinct().collect()).select(row_id)
+    known = join_lookup(stored, materialize(rows.select(row_id).distinct()), [row_id], "left_semi")
+    unknown = without_keys(rows, materialize(known.distinct()), [row_id])
+    if not unknown.isEmpty():
+        table.append(unknown)
+
+
+def compact_silver(spark: SparkSession, silver_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact both tables, whichever job or stream has filled them, and report on each partition's files."""
+
+    def compacted(dataset: str, table: Table) -> DataFrame:
+        return compact(table.folder, target_bytes).select(F.lit(dataset).alias("dataset"), "*")
+
+    sales, certs = national_tables(spark, silver_dir)
+    return DataFrame.union(*run_together(spark, [lambda: compacted("sales", sales), lambda: compacted("certs", certs)]))
+
+
 def load_national(raw_sales: DataFrame, raw_certs: DataFrame, silver_dir: str) -> DataFrame:
     """Rebuild both tables, and return the rows, files and bytes that each partition then holds."""
     spark = raw_sales.sparkSession

@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homelake.operators.joins import join_lookup, without_keys
 from homelake.plans.silver.cleaning import CERT_SCHEMA
+from homelake.plans.silver.layout import SILVER_PARTITIONS
 from homelake.session import materialize
 from homelake.sources.tables import Table
 
@@ -17,13 +19,10 @@ _HISTORY = ("first_batch", "last_batch")
 
 
 def current_certs_table(spark: SparkSession, silver_dir: str) -> Table:
-    """One row per ``cert_id``, with the numbers of the first and the last batch that carried it.
-
-    A batch spans all departments but few periods, so the table is partitioned by period alone.
-    """
+    """One row per ``cert_id``, with the numbers of the first and the last batch that carried it."""
     schema = f"""{CERT_SCHEMA}, heated_area double, record_id bigint, updated_at timestamp,
         first_batch bigint, last_batch bigint"""
-    return Table(spark, f"{silver_dir}/current_certs", schema, ("year", "quarter"))
+    return Table(spark, f"{silver_dir}/current_certs", schema, SILVER_PARTITIONS)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -46,8 +45,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 def merge_certs(table: Table, certs: DataFrame, batch_no: int) -> None:
     """Merge cleaned register rows into the table by ``cert_id``. Batches are numbered upwards by the caller.
 
-    Only partitions that hold or receive a certificate of the batch are rewritten. Merging a batch again,
-    also after a stop, gives the same rows.
+    Only the batch's own certificates are compared, and only partitions that hold or receive one are rewritten, each
+    once. Merging a batch again, also after a stop, gives the same rows.
     """
     table.recover()
     numbered = certs.where("cert_id IS NOT NULL").withColumns(dict.fromkeys(_HISTORY, F.lit(batch_no).cast("bigint")))
@@ -58,10 +57,11 @@ def merge_certs(table: Table, certs: DataFrame, batch_no: int) -> None:
         return
 
     batch = materialize(batch)
-    batch_ids = batch.select("cert_id")
-    outdated = stored.join(batch_ids, "cert_id", "left_semi")
-    affected = batch.select(*table.partition_by).union(outdated.select(*table.partition_by)).distinct().collect()
-    table.rewrite_partitions(affected, latest_versions(table.read_partitions(affected).unionByName(batch)))
+    outdated = materialize(join_lookup(stored, batch.select("cert_id"), ["cert_id"], "left_semi"))
+    current = materialize(latest_versions(outdated.unionByName(batch)))
+    affected = current.select(*table.partition_by).union(outdated.select(*table.partition_by)).distinct().collect()
+    bystanders = without_keys(table.read_partitions(affected), outdated, ["cert_id"])
+    table.rewrite_partitions(affected, bystanders.unionByName(current))
     log.info("Merged certificate batch %d into %d partitions", batch_no, len(affected))
 
 

@@ -1,16 +1,28 @@
-"""Plain files as DataFrames and back: listings, numbered text lines, and whole files under chosen names."""
+"""Plain files as DataFrames and back: listings, numbered text lines, and whole files under chosen names.
+
+Spark's own readers pass over empty files and many names, and its writers choose their own. Raw data may lose no file,
+so here the tasks list, read and write through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
+import io
+import posixpath
 import re
+import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from homelake.operators.frames import local_frame
 from homelake.operators.joins import join_lookup
@@ -18,96 +30,178 @@ from homelake.session import materialize
 from homelake.sources.registers import DEED_FILES, LAKE_OBJECTS
 from homelake.sources.storage import Folder
 
+# Tasks call the helpers of this module, so they travel with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _scan(root: Folder, names: Sequence[str], source: str, **options: str) -> DataFrame:
-    """Scan all that lies at or below the ``names`` in ``root``.
+BLOCK_BYTES = 32 * 2**20
 
-    Raw files have names of any kind, and no escaping gets a colon through a pattern, so patterns are turned off.
-    """
-    reader = root.spark.read.format(source).options(recursiveFileLookup=True, __globPaths__=False, **options)
-    return reader.load([f"{root.path}/{name}" for name in names])
+_BUFFER_BYTES = 2**16
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 2**15
+_FILES_PER_BATCH = 10_000
+# What Hadoop leaves beside the files that it writes.
+_SIDE_FILE = r"(^|/)(_SUCCESS|\.[^/]*\.crc)\z"
+
+# Colons, NUL, a dot, underscore or slash that opens a name, and look-alikes of the escapes.
+_CODES = "3A|00|2E|5F|2F|25|2B"
+_UNFIT = re.compile(rf"[:\x00]|(?<![^/])[._/]|%(?={_CODES})")
+# A name that is empty, or too long for a file system, goes on in a subfolder.
+_CONTINUED = "%2B/+"
+_MAX_NAME_BYTES = 240
+
+
+def path_for_key(key: str) -> str:
+    """A path that every file system takes and Spark's readers find. For an ordinary key, that is the key."""
 
+    def folded(name: str) -> str:
+        if len(name.encode()) <= _MAX_NAME_BYTES:
+            return name or _CONTINUED
+        step = _MAX_NAME_BYTES // 4
+        return _CONTINUED.join(name[first : first + step] for first in range(0, len(name), step))
 
-def _relative_path(root: Folder) -> Column:
-    """The path, below ``root``, of the file that a scanned row came from."""
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root.absolute.rstrip("/")) + 2))
+    return "/".join(map(folded, _UNFIT.sub(lambda found: f"%{ord(found[0]):02X}", key).split("/")))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Path below ``root``, size and modification time of its files, without reading their content.
+def key_of_path(path: str) -> str:
+    """Undo ``path_for_key``."""
+    return re.sub(f"%({_CODES})", lambda found: chr(int(found[1], 16)), path.replace(_CONTINUED, ""))
+
+
+def map_files(
+    rows: DataFrame, root: Folder, work: Callable[[arrow_fs.FileSystem, list[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Call ``work`` with the file system below ``root`` and each batch of ``rows``. It yields columns of ``schema``."""
+    address, struct = root.arrow_uri, StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = arrow_fs.FileSystem.from_uri(address)
+        below_root = arrow_fs.SubTreeFileSystem(base, file_system)
+        for batch in batches:
+            for columns in work(below_root, batch.to_pylist()):
+                yield pa.record_batch(columns, schema=arrow_schema)
 
-    Like every Spark scan, this passes over empty files and names that start with ``_`` or ``.``.
+    return rows.mapInArrow(run, struct)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal rows with ``size_bytes`` out to as many tasks as reading that much calls for. Reads ``files`` twice."""
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES))).first()
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, min(n_files, max(n_cores, n_bytes // BLOCK_BYTES))))
+
+
+def list_files(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Path, size and modification time of every file below ``root``, or of those at or below its ``names``.
+
+    Empty and hidden files count too. The listing is made right away, by the executors, a subfolder at a time.
     """
     folder = Folder(spark, root)
-    if not folder.exists():
+    if not folder.exists() or names is not None and not names:
         return local_frame(spark, [], LAKE_OBJECTS.schema)
-    files = _scan(folder, [""], "binaryFile")
-    # Spark sizes the tasks as if they were to read the files.
-    return files.coalesce(spark.sparkContext.defaultParallelism).select(
-        _relative_path(folder).alias("object_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        """Replace each entry without a size by the file that it names, or by the content of that folder."""
+
+        def work(files: arrow_fs.FileSystem, batch: list[dict]) -> Iterator[dict]:
+            known = [entry for entry in batch if entry["size_bytes"] is not None]
+            yield {name: [entry[name] for entry in known] for name in batch[0]}
+            for path in (entry["object_path"] for entry in batch if entry["size_bytes"] is None):
+                found = files.get_file_info([path])
+                if not found[0].is_file:
+                    found = files.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+                for first in range(0, len(found), _FILES_PER_BATCH):
+                    some = found[first : first + _FILES_PER_BATCH]
+                    yield {
+                        "object_path": [info.path for info in some],
+                        "size_bytes": [info.size if info.is_file else None for info in some],
+                        "modified_at": [info.mtime for info in some],
+                    }
+
+        return map_files(entries, folder, work, LAKE_OBJECTS.schema)
+
+    tops = [entry.name for entry in folder.entries()] if names is None else names
+    children = descend(local_frame(spark, [(top, None, None) for top in tops], LAKE_OBJECTS.schema), recursive=False)
+    spread = children.repartition(spark.sparkContext.defaultParallelism, "object_path")
+    return materialize(descend(spread, recursive=True).where("size_bytes IS NOT NULL"))
+
+
+def _content_files(root: Folder, names: Sequence[str]) -> DataFrame:
+    return list_files(root.spark, root.path, names).where(~F.col("object_path").rlike(_SIDE_FILE))
 
 
 def read_whole_files(root: Folder, subfolders: Sequence[str]) -> DataFrame:
-    """``key``, ``modified_at`` and ``body`` of each non-empty file in those of the subfolders that exist."""
-    present = [name for name in subfolders if root.has(name)]
-    if not present:
-        return local_frame(root.spark, [], "key string, modified_at timestamp, body string")
-    return _scan(root, present, "binaryFile").select(
-        _relative_path(root).alias("key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    """``key``, ``modified_at`` and ``body`` of each file that is now in one of the subfolders, empty ones too."""
+
+    def work(files: arrow_fs.FileSystem, batch: list[dict]) -> Iterator[dict]:
+        portions = np.cumsum([file["size_bytes"] for file in batch]) // BLOCK_BYTES
+        for _, first, n_files in zip(*np.unique(portions, return_index=True, return_counts=True)):
+            some = batch[first : first + n_files]
+            yield {
+                "key": [key_of_path(file["object_path"]) for file in some],
+                "modified_at": [file["modified_at"] for file in some],
+                "body": [_read_lines(files, file["object_path"], 0, file["size_bytes"]) for file in some],
+            }
+
+    listed = spread_files(_content_files(root, subfolders))
+    bodies = map_files(listed, root, work, "key string, modified_at timestamp, body binary")
+    return bodies.withColumn("body", F.col("body").cast("string"))
+
+
+def _read_lines(files: arrow_fs.FileSystem, path: str, start: int, n_bytes: int) -> bytes:
+    """The lines that begin within a block of a file, the last of them to its end."""
+    with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
+        if start:
+            stream.seek(start - 1)
+            stream.readline()
+        text = stream.read(max(0, start + n_bytes - stream.tell()))
+        return text + stream.readline() if text and not text.endswith(b"\n") else text
 
 
 def read_numbered_lines(root: Folder, names: Sequence[str], document: Column, first_line_no: int = 1) -> DataFrame:
     """``document``, ``line_no`` and ``line_text`` of the text files or folders ``names`` below ``root``.
 
-    ``document`` is an expression on a file's ``key``; files that share it are pieces of one text, in the
-    order of their names. Large files are read in blocks by many tasks: a line's number is its place in its
-    block plus the number of lines in the blocks before.
+    ``document`` is an expression on a file's ``key``; files that share it are pieces of one text, in the order of
+    their names. Large files are read in blocks by many tasks. A first pass only counts the lines of each block, so
+    that the second can number them where they are, without storing or shuffling any.
     """
-    if not names:
-        nothing = local_frame(root.spark, [], "key string, line_no bigint, line_text string")
-        return nothing.select(document.alias("document"), "line_no", "line_text")
-    scanned = _scan(root, names, "text", lineSep="\n").select(
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_metadata"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    # The serial numbers depend on how blocks were dealt out to tasks, so both uses must see the same scan.
-    lines = materialize(scanned)
 
-    before = (
-        Window.partitionBy("document")
-        .orderBy(F.length("key"), "key", "_metadata.file_block_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    def lines_in(files: arrow_fs.FileSystem, block: dict) -> bytes:
+        return _read_lines(files, block["key"], block["start"], block["size_bytes"])
+
+    def count(files: arrow_fs.FileSystem, batch: list[dict]) -> Iterator[dict]:
+        texts = (lines_in(files, block) for block in batch)
+        n_lines = [text.count(b"\n", 0, -1) + bool(text) for text in texts]
+        yield {**{name: [block[name] for block in batch] for name in batch[0]}, "n_lines": n_lines}
+
+    def read(files: arrow_fs.FileSystem, batch: list[dict]) -> Iterator[dict]:
+        for block in batch:
+            lines = pc.split_pattern(pa.array([lines_in(files, block).removesuffix(b"\n")]), b"\n").values
+            numbers = block["first_line_no"] + np.arange(len(lines))
+            yield {"document": pa.repeat(block["document"], len(lines)), "line_no": numbers, "line_text": lines}
+
     blocks = (
-        lines.groupBy("_metadata.file_path", "_metadata.file_block_start")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
-        .withColumn("_metadata", F.struct("file_path", "file_block_start"))
-        .withColumn("key", _relative_path(root))
-        .withColumn("document", document)
-        .withColumn("shift", first_line_no + F.zeroifnull(F.sum("n_lines").over(before)) - F.col("first_serial"))
+        _content_files(root, names)
+        .selectExpr("object_path AS key", "size_bytes", f"explode(sequence(0, size_bytes, {BLOCK_BYTES})) AS start")
+        .withColumn("size_bytes", F.expr(f"least(size_bytes - start, {BLOCK_BYTES})"))
     )
-    shifts = materialize(blocks.select("_metadata", "document", "shift"))
-    return join_lookup(lines, shifts, ["_metadata"]).selectExpr("document", "serial + shift AS line_no", "line_text")
+    counted = map_files(spread_files(blocks), root, count, f"{blocks.schema.toNullable().toDDL()}, n_lines bigint")
+    up_to = F.sum("n_lines").over(Window.partitionBy("document").orderBy(F.length("key"), "key", "start"))
+    placed = counted.where("n_lines > 0").withColumn("document", document)
+    placed = materialize(placed.withColumn("first_line_no", first_line_no + up_to - F.col("n_lines")))
+    schema = f"document {dict(placed.dtypes)['document']}, line_no bigint, line_text binary"
+    numbered = map_files(spread_files(placed), root, read, schema)
+    return numbered.withColumn("line_text", F.col("line_text").cast("string"))
 
 
 def read_drop_folder(spark: SparkSession, path: str, suffixes: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """A folder's text files with one of the ``suffixes``, in the shape of the ``deed_files`` and ``deed_lines`` tables.
 
     A file counts as received when it was last modified, and its id derives from its name and that time, so
-    an unchanged file is recognised by later runs. Line ends of either kind are taken off.
+    an unchanged file is recognised by later runs. Line ends of either kind and a byte order mark are taken off.
     """
     folder = Folder(spark, path)
-    visible = (entry for entry in folder.entries() if not entry.is_folder and entry.name[0] not in "._")
-    entries = [entry for entry in visible if entry.name.endswith(suffixes)]
+    entries = [entry for entry in folder.entries() if not entry.is_folder and entry.name.endswith(suffixes)]
     listed = local_frame(
         spark, [(entry.name, entry.modified_at) for entry in entries], "file_name string, modified_at timestamp"
     ).withColumns(
@@ -120,43 +214,41 @@ def read_drop_folder(spark: SparkSession, path: str, suffixes: tuple[str, ...])
     text = join_lookup(numbered, listed.selectExpr("file_name AS document", "file_id"), ["document"]).select(
         "file_id", "line_no", F.rtrim("line_text", F.lit("\r")).alias("line_text")
     )
-    headers = text.where("line_no = 1").select("file_id", F.col("line_text").alias("header_line"))
+    headers = text.where("line_no = 1").select("file_id", F.ltrim("line_text", F.lit("\N{BOM}")).alias("header_line"))
     files = listed.join(headers, "file_id", "left").select(*DEED_FILES.columns)
     return materialize(files), text.where("line_no > 1")
 
 
 def write_named_files(documents: DataFrame, root: Folder) -> DataFrame:
-    """Write each ``body`` to its ``key`` below ``root``, and return every ``key`` with its ``outcome``.
+    """Write each ``body`` under its ``key`` below ``root``; return each ``key`` with its ``outcome`` and ``message``.
 
-    Spark's writers choose their own file names, so the tasks write these through Arrow's file systems. A file
-    appears whole or not at all, and one that exists is left alone (``present``), which makes retried tasks
-    and reruns harmless. A key that would leave ``root``, or that Spark's readers would not find, is ``refused``.
-    They pass over files without content too, so these have the outcome ``empty``.
+    A file appears whole or not at all (``written``), and one that exists is left alone (``present``), which makes
+    retried tasks and reruns harmless. A key that would leave ``root`` is ``refused``. A file that the file system
+    does not take has ``failed``, and stops no other.
     """
-    base = root.arrow_uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base_path = arrow_fs.FileSystem.from_uri(base)
-
-        def write_one(key: str, body: str) -> str:
-            if re.search(r"(^|/)([._/]|$)|[:\x00]", key):
-                return "refused"
-            target = f"{base_path}/{key}"
-            if file_system.get_file_info(target).is_file:
-                return "present"
-            parent = target.rpartition("/")[0]
-            draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft) as stream:
+
+    def write_one(files: arrow_fs.FileSystem, key: str, body: str) -> tuple[str, str | None]:
+        if posixpath.normpath(key).partition("/")[0] in ("", ".", ".."):
+            return "refused", "The key leads out of the folder"
+        target, draft = path_for_key(key), f"_drafts/{uuid.uuid4().hex}"
+        try:
+            if files.get_file_info(target).is_file:
+                return "present", None
+            for folder in filter(None, ["_drafts", posixpath.dirname(target)]):
+                files.create_dir(folder)
+            with files.open_output_stream(draft) as stream:
                 stream.write(body.encode())
-            file_system.move(draft, target)
-            return "written" if body else "empty"
+            files.move(draft, target)
+        except OSError as error:
+            return "failed", str(error)
+        return "written", None
 
-        for batch in batches:
-            outcomes = [write_one(key.as_py(), body.as_py()) for key, body in zip(batch["key"], batch["body"])]
-            yield pa.record_batch([batch["key"], pa.array(outcomes, pa.string())], ["key", "outcome"])
+    def work(files: arrow_fs.FileSystem, batch: list[dict]) -> Iterator[dict]:
+        outcomes, messages = zip(*(write_one(files, **document) for document in batch))
+        yield {"key": [document["key"] for document in batch], "outcome": outcomes, "message": messages}
 
-    return materialize(documents.select("key", "body").mapInArrow(write, "key string, outcome string"))
+    schema = "key string, outcome string, message string"
+    return materialize(map_files(documents.select("key", "body"), root, work, schema))
 
 
 def now_stamp() -> str:

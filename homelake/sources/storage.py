@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -30,11 +31,24 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._parse = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._parse(self.path)
         self._fs = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
+
+    def _at(self, path: str) -> Folder:
+        """Another place on the same file system, which need not be looked up again."""
+        other = copy.copy(self)
+        other.path = path.rstrip("/")
+        other._location = self._parse(other.path)
+        return other
+
+    def beside(self, name: str) -> Folder:
+        """For ``a/b``, the folder ``a/NAME/b``."""
+        parent, slash, own_name = self.path.rpartition("/")
+        return self._at(f"{parent}{slash}{name}/{own_name}")
 
     @property
     def qualified(self) -> str:
@@ -67,15 +81,21 @@ class Folder:
         )
         return sorted(entries, key=lambda entry: entry.name)
 
-    def mark(self, name: str) -> None:
-        """Create the empty file ``name`` in the folder."""
-        self._fs.create((self / name)._location, True).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Create the small file ``name`` in the folder."""
+        with closing(self._fs.create((self / name)._location, True)) as stream:
+            stream.write(text.encode())
+
+    def text_of(self, name: str) -> str:
+        """The content of a file that ``mark`` has made."""
+        with closing(self._fs.open((self / name)._location)) as stream:
+            return stream.readAllBytes().decode()
 
     def has(self, name: str) -> bool:
         return (self / name).exists()
 
     def move_to(self, target: Folder) -> None:
-        """Rename the folder to ``target``, which must not exist."""
+        """Rename the folder or file to ``target``, which must not exist."""
         self._fs.mkdirs(target._location.getParent())
         if target.exists() or not self._fs.rename(self._location, target._location):
             raise OSError(f"Cannot move {self.path} to {target.path}")

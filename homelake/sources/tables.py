@@ -1,20 +1,35 @@
-"""Parquet tables with a declared schema, in plain ``column=value`` folders that any engine can read."""
+"""Parquet tables with a declared schema, in plain ``column=value`` folders that any engine can read.
+
+The first partition column may hold any text. A value that cannot name a folder gets one named after its hash, and is
+itself kept in the files, in a column ``exact_NAME`` that is null for all other values.
+"""
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from homelake.operators.frames import column_names, local_frame
+from homelake.operators.frames import column_names, local_frame, require_columns
+from homelake.session import run_together
+from homelake.sources.staging import recover, staged_change
 from homelake.sources.storage import Folder, escape_glob
 
-_STAGES = "_staged"
-_READY = "READY"
-_APPLIED = "APPLIED"
-_WRITTEN_BY_SPARK = re.compile(rf"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|{_STAGES}")
+EXACT_PREFIX = "exact_"
+
+_STAND_IN = "~"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# File systems allow 255 bytes in a name, and escaping can triple those of a value.
+_MAX_VALUE_BYTES = 64
+# The characters that Spark percent-encodes in the name of a partition folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_LAST_BATCH = "_last_batch"
+_OWN_FILES = re.compile(rf"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|{_LAST_BATCH}")
 
 
 class NotAnOutputFolderError(ValueError):
@@ -25,10 +40,29 @@ def check_replaceable(folder: Folder, partition_column: str | None = None) -> No
     """Refuse to write over a folder with foreign content, so that a mistyped path costs no data."""
     for entry in folder.entries():
         is_partition = partition_column is not None and entry.name.startswith(f"{partition_column}=")
-        if not is_partition and not _WRITTEN_BY_SPARK.fullmatch(entry.name):
+        if not is_partition and not _OWN_FILES.fullmatch(entry.name):
             raise NotAnOutputFolderError(f"Will not replace {folder.path}: it holds {entry.name!r}")
 
 
+def fit_for_folders(name: str) -> dict[str, Column]:
+    """The text column ``name`` as it is to stand in folder names, and the column that keeps the values that cannot."""
+    value = F.col(name)
+    is_unfit = (
+        ~F.octet_length(value).between(1, _MAX_VALUE_BYTES)
+        | value.startswith(_STAND_IN)
+        | value.contains("\0")
+        | (value == _NULL_FOLDER)
+    )
+    stand_in = F.concat(F.lit(_STAND_IN), F.sha2(value, 256))
+    return {name: F.when(is_unfit, stand_in).otherwise(value), f"{EXACT_PREFIX}{name}": F.when(is_unfit, value)}
+
+
+def with_exact_values(stored: DataFrame) -> DataFrame:
+    """Undo ``fit_for_folders``."""
+    kept = {name: f"{EXACT_PREFIX}{name}" for name in stored.columns if f"{EXACT_PREFIX}{name}" in stored.columns}
+    return stored.withColumns({name: F.coalesce(exact, name) for name, exact in kept.items()}).drop(*kept.values())
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. ``summary`` marks tables with a few rows per partition, such as gold."""
@@ -53,17 +87,24 @@ class Table:
     def columns(self) -> list[str]:
         return column_names(self.schema)
 
-    def scan(self, schema: str | None = None) -> DataFrame:
-        """The stored files, read with declared types: these keep a code like ``01`` text, in folder names too."""
-        return self.spark.read.schema(schema or self.schema).parquet(escape_glob(self.path))
-
     def read(self) -> DataFrame:
         """The stored rows, none if nothing was written."""
-        return self.scan().select(*self.columns) if self.folder.exists() else local_frame(self.spark, [], self.schema)
+        if not self.folder.exists():
+            return local_frame(self.spark, [], self.schema)
+        return with_exact_values(self._scan(self.schema)).select(*self.columns)
 
     def read_partitions(self, partitions: list[Row]) -> DataFrame:
-        """The stored rows of the given partitions."""
-        return restrict_to(self.read(), self.partition_by, partitions).select(*self.columns)
+        """The stored rows of the given partitions. Of the others, no file is opened and no top folder listed."""
+        wanted, folder = self._folder_values(partitions), self.folder
+        tops = [top for top in sorted({self._path_of(values[:1]) for values in wanted}) if folder.has(top)]
+        if not tops:
+            return local_frame(self.spark, [], self.schema)
+        stored = self._scan(self.schema, tops)
+        for name, values in zip(self.partition_by, zip(*wanted)):
+            stored = stored.where(F.col(name).isin(sorted(set(values))))
+        combination = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+        stored = stored.where(combination.isin(["/".join(map(str, values)) for values in wanted]))
+        return with_exact_values(stored).select(*self.columns)
 
     def discover(self) -> tuple[DataFrame, tuple[str, ...]]:
         """The rows with the schema that the files really have, and the partition columns that the folders show.
@@ -73,88 +114,111 @@ class Table:
         leaf, partition_columns = self._first_leaf()
         if leaf is None:
             return self.read(), self.partition_by
-        schema = self.spark.read.parquet(escape_glob(leaf.path)).schema
+        schema = leaf.drop(*(f"{EXACT_PREFIX}{name}" for name in partition_columns)).schema
         for name in partition_columns:
             schema.add(name, "string")
-        return self.scan(schema.toDDL()), partition_columns
+        return with_exact_values(self._scan(schema.toDDL())), partition_columns
 
     def partition_sizes(self) -> DataFrame:
         """``n_rows``, ``n_files`` and ``n_bytes`` of each stored partition."""
-        files = self.scan().groupBy(*self.partition_by, "_metadata.file_name", "_metadata.file_size").count()
+        stored = with_exact_values(self._scan(self.schema).select("*", "_metadata.file_name", "_metadata.file_size"))
+        files = stored.groupBy(*self.partition_by, "file_name", "file_size").count()
         return files.groupBy(*self.partition_by).agg(
             F.sum("count").alias("n_rows"), F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes")
         )
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        check_replaceable(self.folder, *self.partition_by[:1])
-        self._write(rows, "static")
+        """Make ``rows`` the whole content of the table.
+
+        A partitioned table stays as it is until the new one is complete. The others are reports and copies that
+        are cheap to make again, and are written in place.
+        """
+        if self.partition_by:
+            overwrite_together([self], rows)
+        else:
+            self.recover()
+            check_replaceable(self.folder)
+            self._write(rows, self.folder, "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``. After a stop, the caller has to write them again."""
-        leaf, partition_columns = self._first_leaf()
-        if leaf is not None and partition_columns != self.partition_by:
-            raise NotAnOutputFolderError(f"Will not add to {self.path}: it is partitioned by {partition_columns}")
-        self._write(rows, "dynamic")
+        self._check_extendable()
+        self._write(rows, self.folder, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or, if the job fails, none."""
+        self._check_extendable()
+        with staged_change(self.folder) as change:
+            self._write(rows, change.new)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch in ``batch=ID`` subfolders, so that a batch written again replaces itself."""
-        batched = replace(self, schema=f"{self.schema}, batch bigint", partition_by=(*self.partition_by, "batch"))
-        batched.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)))
+        """Add a stream's batch, unless the table has it already. It notes the number of its last batch to tell."""
+        folder, has_rows = self.folder, self._check_extendable()
+        if has_rows and not folder.has(_LAST_BATCH):
+            raise NotAnOutputFolderError(f"Will not add batches to {self.path}: it was not filled by a stream")
+        if not folder.has(_LAST_BATCH) or batch_id > int(folder.text_of(_LAST_BATCH)):
+            with staged_change(folder) as change:
+                self._write(rows, change.new)
+                change.marks[_LAST_BATCH] = str(batch_id)
 
     def rewrite_partitions(self, partitions: list[Row], rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from the table itself, the whole content of ``partitions``.
-
-        Spark swaps partitions one by one, so a stop could lose rows that exist nowhere else. The new content
-        is therefore staged in full first, and ``recover`` completes the swap from there.
-        """
-        with (self.folder / _STAGES).staging() as stage:
-            rows.select(*self.columns).write.parquet(f"{stage.path}/rows")
-            listed = local_frame(self.spark, partitions, rows.select(*self.partition_by).schema)
-            listed.coalesce(1).write.parquet(f"{stage.path}/partitions")
-            stage.mark(_READY)
-            self._apply(stage)
+        """Make ``rows``, which may derive from the table itself, the whole content of ``partitions``."""
+        self._check_extendable()
+        with staged_change(self.folder) as change:
+            self._write(rows, change.new)
+            change.retire.extend(map(self._path_of, self._folder_values(partitions)))
 
     def recover(self) -> None:
-        """Complete a rewrite that was stopped. Jobs call this before they read the table to change it."""
-        stages = self.folder / _STAGES
-        for entry in stages.entries():
-            stage = stages / entry.name
-            if stage.has(_READY) and not stage.has(_APPLIED):
-                self._apply(stage)
-
-    def _first_leaf(self) -> tuple[Folder | None, tuple[str, ...]]:
-        """The folder of the first partition, if it has data files, and the columns on the way to it."""
+        """Complete a change that was stopped. Jobs call this before they read the table to change it."""
+        recover(self.folder)
+
+    def _scan(self, schema: str, tops: Sequence[str] = ()) -> DataFrame:
+        """The files of all or some top folders. Declared types keep a code like ``01`` text, in folder names too."""
+        names = tops or [entry.name for entry in self.folder.entries()]
+        # Where no folder has a stand-in name, conditions on the column go on pruning folders.
+        if stand_in := next((name for name in names if f"={_STAND_IN}" in name), None):
+            schema += f", `{EXACT_PREFIX}{stand_in.partition('=')[0]}` string"
+        paths = [f"{self.path}/{top}" for top in tops] or [self.path]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(escape_glob, paths))
+
+    def _first_leaf(self) -> tuple[DataFrame | None, tuple[str, ...]]:
+        """The files of the first partition, if it has any, and the columns on the way to it."""
         folder, columns = self.folder, ()
         while True:
             names = [entry.name for entry in folder.entries()]
             partition = next((name for name in names if "=" in name), None)
             if partition is None:
-                return (folder if any(name.endswith(".parquet") for name in names) else None), columns
+                has_files = any(name.endswith(".parquet") for name in names)
+                return (self.spark.read.parquet(escape_glob(folder.path)) if has_files else None), columns
             folder, columns = folder / partition, (*columns, partition.partition("=")[0])
 
-    def _apply(self, stage: Folder) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{escape_glob(stage.path)}/rows")
-        filled = rows.select(*self.partition_by)
-        listed = self.spark.read.schema(filled.schema).parquet(f"{escape_glob(stage.path)}/partitions")
-        self.overwrite_partitions(rows)
-        for partition in listed.join(filled.distinct(), list(self.partition_by), "left_anti").collect():
-            self._overwrite_with_no_rows(partition)
-        stage.mark(_APPLIED)
-
-    def _overwrite_with_no_rows(self, partition: Row) -> None:
-        """A dynamic overwrite reaches only partitions that get rows; the others have to be named."""
-        names = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
-        nulls = ", ".join("NULL" for name in self.columns if name not in self.partition_by)
-        stored = self.scan()
-        # Without any file, Spark would not know the partition columns.
-        if not stored.isEmpty():
-            statement = f"INSERT OVERWRITE {{table}} PARTITION ({names}) SELECT {nulls} LIMIT 0"
-            self.spark.sql(statement, args=partition.asDict(), table=stored)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._clustered(rows.select(*self.columns)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.partition_by).parquet(self.path)
+    def _check_extendable(self) -> bool:
+        """Refuse to mix layouts or schemas in one table. Returns whether it has any files."""
+        self.recover()
+        leaf, partition_columns = self._first_leaf()
+        if leaf is None:
+            return False
+        if partition_columns != self.partition_by:
+            raise NotAnOutputFolderError(f"Will not add to {self.path}: it is partitioned by {partition_columns}")
+        require_columns(leaf, [name for name in self.columns if name not in self.partition_by], self.path)
+        return True
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        has_text_first = self.partition_by and dict(rows.dtypes)[self.partition_by[0]] == "string"
+        return rows.withColumns(fit_for_folders(self.partition_by[0])) if has_text_first else rows
+
+    def _folder_values(self, partitions: list[Row]) -> list[Row]:
+        schema = local_frame(self.spark, [], self.schema).select(*self.partition_by).schema
+        listed = local_frame(self.spark, ([row[name] for name in self.partition_by] for row in partitions), schema)
+        return self._as_stored(listed).select(*self.partition_by).collect()
+
+    def _path_of(self, values: Sequence) -> str:
+        escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values)
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, escaped))
+
+    def _write(self, rows: DataFrame, target: Folder, mode: str = "errorifexists") -> None:
+        writer = self._as_stored(self._clustered(rows.select(*self.columns))).write.mode(mode)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(target.path)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of a partition together, so that it gets few files."""
@@ -165,20 +229,20 @@ class Table:
         return rows.hint("rebalance", *self.partition_by)
 
 
+def overwrite_together(tables: Sequence[Table], rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of each of ``tables``. None is touched until all have been written."""
+    with ExitStack() as stack:
+        writes = []
+        for table in tables:
+            check_replaceable(table.folder, *table.partition_by[:1])
+            change = stack.enter_context(staged_change(table.folder))
+            change.retire.append("")
+            writes.append(partial(table._write, rows, change.new))
+        run_together(rows.sparkSession, writes)
+
+
 def store_result(result: DataFrame, path: str) -> Table:
     """Store a report or a model as an unpartitioned table, in place of the one from an earlier run."""
     table = Table.shaped_like(result, path)
     table.overwrite(result)
     return table
-
-
-def restrict_to(stored: DataFrame, columns: tuple[str, ...], partitions: list[Row]) -> DataFrame:
-    """The rows of ``stored`` whose ``columns`` equal one of ``partitions``.
-
-    The value lists reach the scan and prune its folders; the join then keeps the exact combinations.
-    """
-    for name in columns:
-        stored = stored.where(F.col(name).isin(sorted({partition[name] for partition in partitions})))
-    values = ([partition[name] for name in columns] for partition in partitions)
-    wanted = local_frame(stored.sparkSession, values, stored.select(*columns).schema)
-    return stored.join(wanted, list(columns), "left_semi")

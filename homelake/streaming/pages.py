@@ -19,8 +19,8 @@ def load_arriving_pages(pages: DataFrame, streams: Streams, depts: Sequence[str]
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
-            table.append_batch(clean_page_records(parsed, depts), batch_id)
-            flawed.append_batch(parsed.where("status != 'complete'"), batch_id)
+            streams.append(table, clean_page_records(parsed, depts), batch_id)
+            streams.append(flawed, parsed.where("status != 'complete'"), batch_id)
 
     return Feed(streams.start(parse_dept_pages(pages, depts), load, "page_certs"), table)
 
@@ -35,5 +35,12 @@ def load_distinct_certs(pages: DataFrame, streams: Streams, depts: Sequence[str]
     table = Table(spark, f"{streams.silver_dir}/distinct_certs", CERT_SCHEMA)
     certs = clean_page_records(parse_dept_pages(pages, depts), depts)
     first_arrivals = certs.where("cert_id IS NOT NULL").select(*table.columns).dropDuplicates()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # The state takes in a batch only as it is computed, even if the table has its rows from before a stop.
+            batch.count()
+            streams.append(table, batch, batch_id)
+
     with state_on_disk(spark):
-        return Feed(streams.start(first_arrivals, table.append_batch, "distinct_certs"), table)
+        return Feed(streams.start(first_arrivals, load, "distinct_certs"), table)

@@ -4,6 +4,8 @@ None uses a watermark: rows arrive up to years late and must still count. That i
 state is at most one row per cell or per day.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from homelake.plans.gold.indicators import class_mix
 from homelake.plans.gold.store import GoldStore, touched_cells
 from homelake.plans.silver.cleaning import SALE_PASSES, clean_cert_register, clean_certs, clean_sales, parse_sales
 from homelake.plans.silver.national import national_tables
-from homelake.session import cached
+from homelake.session import cached, run_together
 from homelake.streaming.sinks import Feed, Streams
 
 LATE_AFTER_DAYS = 90
@@ -50,20 +52,19 @@ def monitor_arrivals(raw_sales: DataFrame, streams: Streams) -> Feed:
 def keep_gold_current(raw_sales: DataFrame, raw_certs: DataFrame, streams: Streams) -> Feed:
     """Append both feeds to silver, and recompute the gold cells that the appended rows touch.
 
-    One query takes both feeds, so they cannot race for a cell. Silver is partitioned by quarter alone here,
-    since each batch adds a file to every partition that it has rows for.
+    One query takes both feeds, so they cannot race for a cell. A batch reads only the folders of its own cells.
     """
     spark = raw_sales.sparkSession
-    sales, certs = national_tables(spark, streams.silver_dir, partition_by=("quarter",))
+    sales, certs = national_tables(spark, streams.silver_dir)
     store = GoldStore(spark, streams.gold_dir)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             new_sales, new_certs = batch.where("is_sale"), batch.where("NOT is_sale")
-            sales.append_batch(new_sales, batch_id)
-            certs.append_batch(new_certs, batch_id)
+            additions = ((sales, new_sales), (certs, new_certs))
+            run_together(spark, [partial(streams.append, table, rows, batch_id) for table, rows in additions])
             cells = touched_cells(new_sales, new_certs).collect()
-        store.recompute(cells, sales.read(), certs.read())
+        store.recompute(cells, streams.silver_dir)
 
     sold = clean_sales(raw_sales).withColumn("is_sale", F.lit(True))
     certified = clean_cert_register(raw_certs).withColumn("is_sale", F.lit(False))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from homelake.sources.compaction import compact
 from homelake.sources.tables import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -34,11 +35,13 @@ class Streams:
 
     With an ``interval`` such as ``"5 minutes"`` they run until stopped. Without one they take in all that has
     arrived and end, which suits a scheduler. Either way, the next start goes on where the last one ended.
+    Each batch adds small files, so a table is compacted after every ``compact_every`` of them.
     """
 
     silver_dir: str
     gold_dir: str
     interval: str | None = None
+    compact_every: int = 20
 
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], name: str, output_mode: str = "append"
@@ -48,6 +51,12 @@ class Streams:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.silver_dir}/_progress/{name}").start()
 
+    def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch to ``table`` exactly once, and merge its small files when that is due."""
+        table.append_batch(rows, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            compact(table.folder)
+
     def mirror(self, aggregate: DataFrame, name: str) -> Feed:
         """Store the whole of a small running aggregate as the gold table ``name`` after each batch."""
         table = Table.shaped_like(aggregate, f"{self.gold_dir}/{name}")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homelake.domain import CERT_FIELDS, CLASS_COLUMNS, SALES_HEADERS
 from homelake.operators.frames import column_names, local_frame
-from homelake.plans.gold.store import GOLD_SCHEMA
+from homelake.plans.gold.indicators import GOLD_SCHEMA
 from homelake.plans.silver.cleaning import clean_cert_register, clean_sales
 from homelake.sources.registers import CERT_RECORDS, DEED_FILES, DEED_LINES, DEED_RECORDS, Register
 

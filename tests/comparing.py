@@ -53,5 +53,6 @@ def values(df, *columns: str) -> list:
 
 
 def data_files(folder: str) -> set[str]:
-    """The Parquet files below a folder. Spark names them anew on every write."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+    """The Parquet files of the tables below a folder. Spark names them anew on every write."""
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {str(path) for path in paths if not {"_staged", "_retired"} & set(path.parts)}

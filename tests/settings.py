@@ -1,6 +1,11 @@
-"""Change the shared session for part of a test."""
+"""Change the shared session, or the file system, for part of a test."""
 
 from contextlib import contextmanager
+from itertools import count
+
+import pytest
+
+from homelake.sources.storage import Folder
 
 
 @contextmanager
@@ -14,3 +19,18 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(f"spark.sql.{name}", value)
+
+
+@contextmanager
+def stopped_after_renames(n_renames: int):
+    """Let the job in the block rename that many files or folders, and expect it to die at the next."""
+    move, calls = Folder.move_to, count()
+
+    def move_or_stop(self, target):
+        if next(calls) >= n_renames:
+            raise ConnectionError("the cluster went away")
+        move(self, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        yield

@@ -9,11 +9,14 @@ from pathlib import Path
 import pytest
 
 from homelake.domain import CERT_FIELDS
-from homelake.plans.bronze.certs import pull_certs
+from homelake.plans.bronze.certs import land_pages, lost_pages_table, pull_certs
 from homelake.plans.bronze.sales import catalog_uploads, land_sales_files, landed_lines, landed_uploads
-from homelake.sources.registers import CERT_RECORDS
-from tests.builders import HEADER, cert, frame, upload, upload_frames
-from tests.comparing import values
+from homelake.plans.lake.stages import Lake
+from homelake.plans.quality.raw_certs import field_census
+from homelake.plans.silver.certs import flawed_pages_table, load_certs
+from homelake.sources.registers import CERT_PAGES, CERT_RECORDS
+from tests.builders import HEADER, cert, frame, page, page_body, upload, upload_frames, utc
+from tests.comparing import assert_same_rows, values
 
 
 def landed_text(bronze: str, key: str) -> bytes:
@@ -97,3 +100,35 @@ def test_a_pull_lands_each_wanted_record_once_whatever_stops_it(spark, out):
 def test_the_page_size_is_checked(spark, out):
     with pytest.raises(ValueError, match="page_size"):
         pull_certs(frame(spark, CERT_RECORDS, []), out, page_size=10_001)
+
+
+def test_no_page_is_lost_on_its_way_through_bronze_whatever_its_name_or_size(spark, out):
+    names = ["1.json", "_2.json", ".3.json", "18:30:59.json", "x" * 400]
+    rows = [page(page_body(cert()), page_key=f"dpe/92/{name}") for name in names] + [page(""), page("[{")]
+    pages, lake = frame(spark, CERT_PAGES, [*rows, page("[]", page_key="../up.json")]), Lake.at(spark, out)
+    assert land_pages(pages, lake.bronze) == 1
+    assert values(lost_pages_table(spark, lake.bronze).read(), "page_key", "outcome") == [("../up.json", "refused")]
+
+    direct = load_certs(pages, f"{out}/direct").read()
+    assert direct.count() == len(names)
+    assert_same_rows(lake.load_certs().read(), direct)
+    assert values(flawed_pages_table(spark, lake.silver).read(), "status") == ["unreadable"] * 2
+    on_disk = (str(path.relative_to(out)) for path in Path(out).rglob("*") if path.is_file())
+    assert values(lake.objects(), "object_path") == sorted(path for path in on_disk if not path.startswith("direct"))
+
+
+def test_the_census_names_every_field(spark, caplog):
+    pages = [
+        page('[{"numero_dpe": "1", "new": 1, "new": "NA"}, {"New": {"x": null}}, {}]', page_key="b"),
+        page('[{"numero_dpe": null}, {"numero_dpe": " NA"}]', page_key="a"),
+        page('[{"numero_dpe": ""}]', page_key="0", landed_at=utc("2022-01-01")),
+        page('[{"cut": ', page_key="c"),
+        page("[]"),
+    ]
+    census = field_census(frame(spark, CERT_PAGES, pages))
+    assert values(census.selectExpr("* EXCEPT (first_seen, last_seen)", "first_seen < last_seen")) == [
+        ("New", False, 1, 1, 0, "b", False),
+        ("new", False, 1, 1, 1, "b", False),
+        ("numero_dpe", True, 3, 4, 2, "a", True),
+    ]
+    assert "1 certificate pages are unreadable, such as c" in caplog.text

@@ -9,8 +9,14 @@ import pytest
 from homelake.operators.frames import MissingColumnsError
 from homelake.plans.gold.indicators import market_indicators, trimmed_indicators
 from homelake.plans.gold.store import GoldStore, export_csv
+from homelake.plans.gold.variants import lot_inflation, revisions
+from homelake.plans.lake.stages import Lake
 from homelake.plans.quality.published import measure_ranges
-from tests.builders import cert, cleaned_certs, cleaned_sales, gold_frame, sale, utc
+from homelake.plans.silver.lots import fold_lots, parcel_lots
+from homelake.plans.silver.national import load_national
+from homelake.sources.registers import CERT_RECORDS, DEED_RECORDS
+from homelake.sources.tables import NotAnOutputFolderError, Table
+from tests.builders import cert, cleaned_certs, cleaned_sales, frame, gold_frame, sale, utc
 from tests.comparing import assert_same_rows, data_files, values
 
 
@@ -44,21 +50,49 @@ def test_a_refresh_rewrites_only_the_touched_cells(spark, out):
     since = utc("2021-10-01")
     new_sales = [sale("100000", dept="34", loaded_at=since), sale(dept="92", loaded_at=since)]
     new_certs = [cert(dept="59", updated_at=since), cert("N", dept="01", updated_at=since)]
-    store = GoldStore(spark, out)
-    store.publish(cleaned_sales(spark, old_sales), cleaned_certs(spark, old_certs))
-    kept = {name for name in data_files(out) if "dept=01" in name}
+    lake = Lake.at(spark, out)
+    load_national(frame(spark, DEED_RECORDS, old_sales), frame(spark, CERT_RECORDS, old_certs), lake.silver)
+    lake.publish_gold()
+    kept = {name for name in data_files(out) if name.startswith("silver") or "dept=01" in name}
 
-    sales = cleaned_sales(spark, old_sales + new_sales, keep=["loaded_at"])
-    certs = cleaned_certs(spark, old_certs + new_certs)
+    sales, certs = cleaned_sales(spark, new_sales), cleaned_certs(spark, new_certs)
     for _ in range(2):
-        refreshed = store.refresh(sales, certs, since)
+        refreshed = lake.store.refresh(sales, certs, lake.silver)
         assert values(refreshed, "dept", "median_price_m2", "n_certs", "action") == [
             ("01", 4000.0, None, "kept"),
             ("34", 3000.0, None, "updated"),
             ("59", 4000.0, 1, "updated"),
             ("92", 4000.0, 1, "inserted"),
         ]
-    assert kept < data_files(out)
+    assert kept < data_files(out) and (lake.sales().count(), lake.certs().count()) == (5, 3)
+    with pytest.raises(NotAnOutputFolderError, match="earlier sales are not in"):
+        lake.store.refresh(sales, certs, f"{out}/mistyped")
+
+
+def test_any_department_text_comes_back_from_silver_and_from_both_copies_of_gold(spark, out):
+    depts, lake = ["92", "__HIVE_DEFAULT_PARTITION__", "x" * 300], Lake.at(spark, out)
+    sales, certs = [sale(dept=dept) for dept in depts], [cert(dept=dept) for dept in depts]
+    load_national(frame(spark, DEED_RECORDS, sales), frame(spark, CERT_RECORDS, certs), lake.silver)
+    assert values(lake.publish_gold(), "dept", "n_certs") == [(dept, 1) for dept in depts]
+    lake.store.refresh(cleaned_sales(spark, [sale(dept=depts[2])]), cleaned_certs(spark, []), lake.silver)
+    assert values(lake.store.read(), "dept", "n_sales") == list(zip(depts, [1, 1, 2]))
+    assert_same_rows(lake.store.partitioned.read(), lake.store.read())
+
+
+@pytest.mark.parametrize("failing", ["market_indicators", "market_indicators_complete"])
+def test_if_one_copy_cannot_be_written_both_stay_as_they_were(spark, out, monkeypatch, failing):
+    store, write = GoldStore(spark, out), Table._write
+    store.replace(gold_frame(spark, {"92": [1]}))
+
+    def write_or_fail(self, *args):
+        write(self, *args)
+        if self.path.endswith(failing):
+            raise ConnectionError("the cluster went away")
+
+    monkeypatch.setattr(Table, "_write", write_or_fail)
+    with pytest.raises(ConnectionError):
+        store.replace(gold_frame(spark, {"59": [1]}))
+    assert values(store.partitioned.read(), "dept") == values(store.complete.read(), "dept") == ["92"]
 
 
 def test_the_export_is_plain_csv_and_replaces_the_last(spark, out):
@@ -87,3 +121,17 @@ def test_the_quality_report_warns_of_absent_columns_and_shows_the_scope(spark, c
     assert values(report.where("measure = 'n_certs'"), "n_null", "total") == [(3, 0)]
     for expected in ("lacks the core columns n_certs", "['34', '92']", "['2020Q1', '2020Q2']", "First gold rows"):
         assert expected in caplog.text
+
+
+def test_counting_each_lot_overstates_the_price(spark):
+    raw = frame(spark, DEED_RECORDS, [sale(parcelle="A1"), sale(parcelle="A1"), sale("150000", parcelle="A2")])
+    assert values(lot_inflation(fold_lots(raw), parcel_lots(raw))) == [("92", "2020Q2", 2, 2500.0, 3, 4000.0, 60.0)]
+
+
+def test_a_release_knows_the_sales_loaded_up_to_45_days_after_the_quarter(spark):
+    rows = [sale("100000", loaded_at=utc("2020-08-14 23:59")), sale(loaded_at=utc("2020-08-15"))]
+    found = revisions(cleaned_sales(spark, [*rows, sale(day="1/1/2020")], keep=["loaded_at"]))
+    assert values(found, "quarter", "n_sales_at_release", "coverage_pct", "revision_pct") == [
+        ("2020Q1", 0, 0.0, None),
+        ("2020Q2", 1, 50.0, 50.0),
+    ]

@@ -1,5 +1,6 @@
 """The models: regressions against dense least squares, and learners by their accuracy on held-out rows."""
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -7,14 +8,19 @@ import pandas as pd
 import pytest
 
 from homelake.catalog import sql_definition
-from homelake.plans.models import indices, queries
+from homelake.cli import main
+from homelake.plans.lake.queries import lake_models_run
+from homelake.plans.linking.matching import match_certificates
+from homelake.plans.models import hedonic, indices, queries
 from homelake.plans.models.clusters import TRAITS, market_segments
+from homelake.plans.models.renovation import renovation_effect
 from homelake.plans.models.valuation import predict_prices
-from homelake.plans.silver.lots import fold_lots
+from homelake.plans.silver.lots import fold_lots, parcel_lots
 from homelake.sources.registers import DEED_RECORDS
+from homelake.sources.storage import escape_glob
 from tests.brute_force import clip_by_brute_force
 from tests.builders import cert, cleaned_certs, cleaned_sales, frame, sale
-from tests.comparing import run_sql, values
+from tests.comparing import assert_same_rows, run_sql, values
 
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
@@ -67,10 +73,45 @@ def test_effects_by_quarter(spark, odd_dir):
     for quarter, rows in plausible_matches(odd_dir).groupby("quarter"):
         if len(rows) >= 30:
             factors = np.exp(regress(np.log(rows.price_m2), rating_terms(rows), rows.commune + rows.property_type))
-            assert found.pop(quarter) == pytest.approx([len(rows), *factors])
+            assert found[quarter] == pytest.approx([len(rows), *factors])
+        assert found.pop(quarter)[0] == len(rows)
     assert not found
 
 
+def test_a_small_quarter_without_efficient_homes_still_has_its_leaky_factor(spark):
+    homes = [("1", "50", "D", "100000"), ("1", "100", "D", "200000"), ("1", "80", "F", "128000")]
+    sales = cleaned_sales(spark, [sale(value, area, town=town) for town, area, _, value in homes])
+    certs = cleaned_certs(spark, [cert(letter, town="92001", area=float(area)) for _, area, letter, _ in homes])
+    (found,) = hedonic.effects_by_quarter(match_certificates(sales, certs)).collect()
+    assert found[:5] == pytest.approx(("2020Q2", 3, None, 0.8, 1.0))
+
+
+def test_the_models_of_a_stored_lake_are_those_of_the_registers(spark, odd_dir, out):
+    published = lake_models_run(spark, odd_dir, out).collect()
+    assert main(["fit-models", "--lake", out]) == 0
+    fitted = {"effects": queries.hedonic_class_effects, "by_dept": queries.hedonic_by_dept}
+    for name, query in (fitted | {"by_quarter": queries.hedonic_by_quarter}).items():
+        assert_same_rows(spark.read.parquet(escape_glob(f"{out}/gold/hedonic_{name}")), query(spark, odd_dir))
+
+    expected = {("national", "all", term): (f, n) for term, f, n in fitted["effects"](spark, odd_dir).collect()}
+    for dept, n, *factors, _ in fitted["by_dept"](spark, odd_dir).collect():
+        expected |= {("by_dept", dept, term): (f, n) for term, f in zip(("efficient", "leaky", "log_area"), factors)}
+    assert len(published) == len(expected) and all(row[3:] == pytest.approx(expected[row[:3]]) for row in published)
+
+
+def test_the_effect_of_renovating_worked_out_by_hand(spark):
+    parcels = [("FC", "150000"), ("DD", "110000"), ("EE", "130000"), ("BG", "90000"), ("DN", "900000")]
+    sales, certs = [], []
+    for town, (letters, resold_for) in enumerate(parcels, 1):
+        for value, day in (("100000", "1/2/2020"), (resold_for, "1/9/2021")):
+            sales.append(sale(value, day=day, town=str(town), parcelle="A1"))
+        certs += [cert(letter, day, town=f"9200{town}") for letter, day in zip(letters, ("2020-01-01", "2021-08-01"))]
+    sales[7]["date_mutation"] = "1/12/2021"
+    found = renovation_effect(parcel_lots(frame(spark, DEED_RECORDS, sales)), cleaned_certs(spark, certs))
+    expected = [("improved", 1, 1.5, 1, 1.25), ("unchanged", 2, 1.2, 2, 1.0), ("worsened", 1, 0.9, 0, None)]
+    assert values(found) == list(map(pytest.approx, expected))
+
+
 def test_constant_mix_index(spark, tables):
     rows = stated("clean_sales", tables).query("commune.notna() and price_m2 > 0")
     levels = regress(np.log(rows.price_m2), pd.get_dummies(rows.quarter).drop(columns="2020Q1"), rows.commune)
@@ -106,7 +147,8 @@ def test_price_clipping(spark, tables):
     assert not found
 
 
-def test_predicted_prices_beat_the_department_median(spark, tables):
+def test_predicted_prices_beat_the_department_median(spark, tables, caplog):
+    caplog.set_level(logging.INFO, "homelake")
     homes = stated("clean_sales", tables).query("property_type in ('Maison', 'Appartement') and price_m2 > 0")
     is_later = homes.sale_date >= date(2021, 7, 1)
     training, later = homes[~is_later], homes[is_later].set_index("row_id").sort_index()
@@ -117,6 +159,8 @@ def test_predicted_prices_beat_the_department_median(spark, tables):
     errors = np.log(found[["predicted_price_m2", "baseline_price_m2"]].div(found.price_m2, axis=0)).abs()
     assert np.isfinite(errors).all(axis=None)
     assert errors.predicted_price_m2.median() <= 0.9 * errors.baseline_price_m2.median()
+    reported = dict(zip(("n_sales", "model", "baseline"), (len(found), *errors.median())))
+    assert caplog.records[-1].args == pytest.approx(reported, rel=0.02)
 
 
 def test_predictions_use_nothing_from_the_future(spark):
@@ -130,7 +174,8 @@ def test_predictions_use_nothing_from_the_future(spark):
     assert predict("1", []) == pytest.approx(predict("900000", [cert("G", "2021-07-02", town="92001")] * 9))
 
 
-def test_imputed_classes_beat_the_commonest_class(spark, data_dir):
+def test_imputed_classes_beat_the_commonest_class(spark, data_dir, caplog):
+    caplog.set_level(logging.INFO, "homelake")
     records = stated("clean_certs", data_dir).drop_duplicates("record_id")
     trains = records.energy_class.isin(list("ABCDEFG")) & (records.issued_on < date(2021, 4, 1))
     found = queries.energy_class_imputation(spark, data_dir).toPandas()
@@ -138,7 +183,9 @@ def test_imputed_classes_beat_the_commonest_class(spark, data_dir):
 
     known, predicted = (found[name][found.role == "test"].map(ord) for name in ("known_class", "predicted_class"))
     commonest = ord(records.energy_class[trains].mode()[0])
-    assert (predicted - known).abs().mean() <= 0.8 * (commonest - known).abs().mean()
+    model, baseline = (predicted - known).abs().mean(), (commonest - known).abs().mean()
+    assert model <= 0.8 * baseline
+    assert caplog.records[-1].args == pytest.approx({"n_records": len(known), "model": model, "baseline": baseline})
 
 
 def test_a_class_is_imputed_whatever_the_fields_hold(spark, odd_dir):
@@ -149,6 +196,14 @@ def test_a_class_is_imputed_whatever_the_fields_hold(spark, odd_dir):
 
 def test_market_segments_are_tight_settled_and_ordered_by_price(spark, data_dir):
     towns = queries.commune_market_clusters(spark, data_dir).toPandas()
+    sales = stated("clean_sales", data_dir).query("price_m2 > 0").groupby("commune").price_m2
+    rated = stated("clean_certs", data_dir).query(f"energy_class in {list('ABCDEFG')}").groupby("commune").energy_class
+    shares = (rated.agg(lambda letters: letters.isin(list(group)).mean()) for group in ("AB", "FG"))
+    traits = pd.concat([sales.agg(lambda prices: np.log(prices).mean()), *shares, sales.size(), rated.size()], axis=1)
+    expected = traits[(traits.iloc[:, 3:] >= 5).all(axis=1)].iloc[:, :3]
+    assert sorted(towns.commune) == sorted(expected.index)
+    assert towns[list(TRAITS)].to_numpy() == pytest.approx(expected.loc[towns.commune].to_numpy(float))
+
     points = towns[list(TRAITS)].apply(lambda trait: (trait - trait.mean()) / trait.std(ddof=0))
     centres = points.groupby(towns.segment).mean()
     assert centres.index.tolist() == [1, 2, 3, 4] and centres.mean_log_price.is_monotonic_increasing

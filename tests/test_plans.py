@@ -6,10 +6,12 @@ import pytest
 
 from homelake.catalog import all_queries
 from homelake.operators import joins
-from homelake.plans.silver.national import national_tables
-from homelake.plans.silver.queries import clean_sales
+from homelake.plans.analyses.discount import class_gap_by_dept_quarter, discount_vs_d
+from homelake.plans.quality.cleaned import join_coverage
+from homelake.plans.silver.national import arrivals, national_tables, read_cells
+from homelake.plans.silver.queries import clean_certs, clean_sales
 from homelake.session import materialize, scratch_folder
-from tests.builders import cleaned_sales, sale
+from tests.builders import cleaned_sales, sale, utc
 from tests.settings import session_settings
 
 # The queries whose row-level work is still ahead when they return, and so shows in their plan.
@@ -17,11 +19,8 @@ LAZY_QUERIES = [
     "approx_distinct_certs",
     "bronze_sales_probe",
     "cert_consistency_report",
-    "class_gap_by_dept_quarter",
     "clean_certs",
     "clean_sales",
-    "commune_join_coverage",
-    "discount_vs_d",
     "layer_reconciliation",
     "multi_lot_sales",
     "read_cert_pages",
@@ -30,6 +29,7 @@ LAZY_QUERIES = [
     "sales_file_audit",
     "upload_diff",
 ]
+PAIR_COUNTS = {job.__name__: job for job in (class_gap_by_dept_quarter, discount_vs_d, join_coverage)}
 
 
 @pytest.fixture
@@ -44,9 +44,12 @@ def plan(spark, capsys):
         yield explain
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
+@pytest.mark.parametrize("name", [*LAZY_QUERIES, *PAIR_COUNTS])
 def test_rows_stay_in_compiled_code_and_meet_only_by_key(spark, data_dir, plan, name):
-    result = all_queries()[name](spark, data_dir)
+    if name in PAIR_COUNTS:
+        result = PAIR_COUNTS[name](clean_sales(spark, data_dir), clean_certs(spark, data_dir), exact_counts=True)
+    else:
+        result = all_queries()[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(result))
     # The JVM interprets methods of over 8,000 bytes, which makes a stage several times slower.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(result, "codegen")))) < 8000
@@ -79,8 +82,14 @@ def test_a_lookup_is_broadcast_only_up_to_the_size_limit(spark, plan, monkeypatc
 def test_reading_some_partitions_skips_the_folders_of_the_others(spark, out, plan):
     table, _ = national_tables(spark, out)
     table.overwrite(cleaned_sales(spark, [sale(dept="01"), sale(dept="92")]))
-    wanted = table.read().where("dept = '01'").select(*table.partition_by).collect()
-    assert re.search(r"PartitionFilters: \[.*\(dept#\d+ = 01\)", plan(table.read_partitions(wanted)))
+    wanted = read_cells(table, table.read().where("dept = '01'").collect())
+    assert re.search(r"PartitionFilters: \[.*\(dept#\d+ = 01\).*\(quarter#\d+ = 2020Q2\)", plan(wanted))
+    assert len(wanted.inputFiles()) == 1
+
+
+def test_a_refresh_reads_the_registers_only_from_its_start(spark, data_dir, plan):
+    for rows in arrivals(spark, data_dir, lambda arrived: arrived >= utc("2021-10-01")):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\((loaded|updated)_at", plan(rows))
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

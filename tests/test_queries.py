@@ -17,6 +17,7 @@ FIXED_ROWS = {
     "discount_confidence_interval": 2,
     "hedonic_class_effects": 8,
     "ingest_cert_pages": 3,
+    "lake_models_run": 8,
 }
 
 

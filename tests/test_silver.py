@@ -26,6 +26,7 @@ from homelake.sources.tables import NotAnOutputFolderError, Table
 from tests import builders
 from tests.builders import cert, cleaned_certs, cleaned_sales, frame, line, page, page_body, sale, upload, utc
 from tests.comparing import data_files, values
+from tests.settings import stopped_after_renames
 
 
 def test_a_padded_sale_is_typed(spark):
@@ -120,7 +121,8 @@ def test_a_certificate_load_reports_flawed_pages_and_never_doubles(spark, out, c
     assert values(flawed_pages_table(spark, out).read(), "status") == ["partial", "unreadable"]
 
     before = data_files(out)
-    load_certs(frame(spark, CERT_PAGES, [page("[]"), page("<html>")]), out)
+    unusable = ["[]", "<html>", '[{"numero_dpe": "1"}]', page_body(cert(dept="75"), cert(day="never"))]
+    load_certs(frame(spark, CERT_PAGES, [page(body) for body in unusable]), out)
     assert data_files(out) == before and "No certificate page is usable" in caplog.text
 
 
@@ -172,21 +174,24 @@ def test_merging_a_batch_twice_changes_nothing(merge_case):
         assert merged_rows(table) == expected
 
 
-def test_a_stop_in_the_middle_of_a_merge_loses_no_row(merge_case, monkeypatch):
+@pytest.mark.parametrize("n_renames", [1, 2, 3])
+def test_a_stop_in_the_middle_of_a_merge_loses_no_row(merge_case, n_renames):
     table, batch, expected = merge_case
-
-    def stop_with_old_files_gone(self, rows):
-        for path in Path(self.path).glob("year=*/*/*.parquet"):
-            path.unlink()
-        raise ConnectionError("the cluster went away")
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "overwrite_partitions", stop_with_old_files_gone)
+    with stopped_after_renames(n_renames):
         merge_certs(table, batch, 2)
     merge_certs(table, batch, 2)
     assert merged_rows(table) == expected
 
 
+def test_a_correction_rewrites_only_its_own_partition(spark, out):
+    table = current_certs_table(spark, out)
+    merge_certs(table, cleaned_certs(spark, [cert(numero_dpe="1"), cert(), cert(dept="59"), cert(day="2020-01-01")]), 1)
+    before = data_files(table.path)
+    merge_certs(table, cleaned_certs(spark, [cert("A", numero_dpe="1")]), 2)
+    assert {str(Path(name).parent) for name in before ^ data_files(table.path)} == {"dept=92/year=2020/quarter=2020Q2"}
+    assert values(table.read(), "energy_class") == ["A", "D", "D", "D"]
+
+
 def test_a_silver_layer_with_raw_names_is_translated(spark, tmp_path, out):
     period = {"annee": 2020, "trimestre": "2020Q1"}
     sales = {"Date mutation": "07/01/2020", "Valeur fonciere": 9e4, "Code commune": "4", "Type local": "Maison"}
@@ -198,6 +203,6 @@ def test_a_silver_layer_with_raw_names_is_translated(spark, tmp_path, out):
     assert values(read_silver_sales(spark, str(tmp_path))) == [
         (date(2020, 1, 7), 9e4, 30.0, 3e3, "01004", "Maison", "01", 2020, "2020Q1")
     ]
-    assert values(read_silver_certs(spark, str(tmp_path)), "dept", "energy_class", "commune") == [("01", "F", None)]
+    assert values(read_silver_certs(spark, str(tmp_path))) == [("F", "01", 2020, "2020Q1")]
     gold = Lake(spark, f"{out}/bronze", str(tmp_path), f"{out}/gold").publish_gold()
     assert values(gold, "dept", "median_price_m2", "class_f") == [("01", 3e3, 1)]

@@ -4,6 +4,9 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -11,14 +14,15 @@ from homelake.domain import SALES_HEADERS
 from homelake.operators.frames import MissingColumnsError, local_frame
 from homelake.sources import files
 from homelake.sources.cert_json import page_records, parse_pages, with_page_status
+from homelake.sources.compaction import compact
 from homelake.sources.registers import CERT_PAGES, DEED_RECORDS
 from homelake.sources.sales_text import read_sales_rows
 from homelake.sources.storage import Folder
 from homelake.sources.tables import NotAnOutputFolderError, Table
 from tests.brute_force import is_array_of_objects, split_by_hand
-from tests.builders import HEADER, frame, page, upload, upload_frames
+from tests.builders import HEADER, frame, page, upload, upload_frames, utc
 from tests.comparing import data_files, values
-from tests.settings import session_settings
+from tests.settings import session_settings, stopped_after_renames
 
 
 def test_every_short_mix_of_quotes_and_bars_splits_right(spark):
@@ -76,28 +80,46 @@ def test_an_input_table_without_a_column_is_refused(spark, tmp_path):
 
 
 def test_named_files_come_back_unchanged_and_are_written_once(spark, out):
-    bodies = {"a/b c+%20é.json": "x\r\ny\n", "a/[1].json.gz": "\ufeff[]", "a/nothing": ""}
-    unfit = dict.fromkeys(["../up", "a/../../up", "/top", "a//b", "a/", "a/_hidden", "a/b:c"], "[]")
-    documents = local_frame(spark, {**bodies, **unfit}.items(), "key string, body string")
+    plain = {"a/b c+%20é.json": "x\r\ny\n", "a/[1].json.gz": "\ufeff[]", "a/nothing": ""}
+    awkward = ["a//b", "a/", "a/_hidden", "a/.x.crc", "a/_SUCCESS", "a/b:c", "a/b%3Ac", "a/../c", "a/\0"]
+    awkward.append(f"a/{'é' * 300}..")
+    bodies = plain | {key: key for key in awkward}
+    lost = dict.fromkeys(["../up", "a/../../up", "/top", ""], "refused") | {f"a/{'x' * 9000}": "failed"}
+    documents = local_frame(spark, {**bodies, **lost}.items(), "key string, body string")
     root = Folder(spark, out)
 
-    outcomes = dict(files.write_named_files(documents, root).collect())
-    assert outcomes == {**dict.fromkeys(unfit, "refused"), **dict.fromkeys(bodies, "written"), "a/nothing": "empty"}
-    assert set(values(files.write_named_files(documents, root), "outcome")) == {"present", "refused"}
-    del bodies["a/nothing"]
+    for outcome in ("written", "present"):
+        outcomes = files.write_named_files(documents, root)
+        assert dict(values(outcomes, "key", "outcome")) == dict.fromkeys(bodies, outcome) | lost
     assert dict(files.read_whole_files(root, ["a", "absent"]).select("key", "body").collect()) == bodies
-    sizes = dict(files.list_files(spark, out).select("object_path", "size_bytes").collect())
-    assert sizes == {key: len(body.encode()) for key, body in bodies.items()}
+    assert all(Path(out, key).read_bytes() == body.encode() for key, body in plain.items())
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+@settings(database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"/._:%+\0", "2B", "2F", "25", "é" * 59, "x" * 200]), min_size=1))
+def test_any_key_gets_a_safe_path_that_gives_it_back(fragments):
+    key = "k" + "".join(fragments)
+    path = files.path_for_key(key)
+    assert files.key_of_path(path) == key
+    assert all(0 < len(name.encode()) <= 255 and name[0] not in "._" and ":" not in name for name in path.split("/"))
+
+
+def test_the_listing_holds_every_file_on_disk(spark, out):
+    sizes = {"top": 1, "_hidden/.x": 2, "a/empty": 0, "a/b/c/d/deep 18:30.json": 3}
+    for name, size in sizes.items():
+        Path(out, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(out, name).write_bytes(bytes(size))
+    assert dict(values(files.list_files(spark, out), "object_path", "size_bytes")) == sizes
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path, monkeypatch):
     lines = [f"line {number}" * (number % 4) for number in range(2, 3000)]
-    (tmp_path / "actes 2020.txt").write_bytes("\r\n".join([HEADER, *lines]).encode())
+    (tmp_path / "_actes 2020.txt").write_bytes("\r\n".join([HEADER, *lines]).encode("utf-8-sig"))
     (tmp_path / "empty.txt").touch()
     (tmp_path / "notice.pdf").write_bytes(b"\xff\n\x00")
-    with session_settings(spark, {"files.maxPartitionBytes": "4000"}):
-        listed, read = files.read_drop_folder(spark, str(tmp_path), (".txt",))
-    assert values(listed, "file_name", "header_line") == [("actes 2020.txt", HEADER), ("empty.txt", None)]
+    monkeypatch.setattr(files, "BLOCK_BYTES", 997)
+    listed, read = files.read_drop_folder(spark, str(tmp_path), (".txt",))
+    assert values(listed, "file_name", "header_line") == [("_actes 2020.txt", HEADER), ("empty.txt", None)]
     assert values(read, "line_no", "line_text") == list(enumerate(lines, 2))
 
 
@@ -144,14 +166,70 @@ def test_rewrite_changes_and_empties_only_the_named_partitions(spark, table, ses
     assert sorted(path.name for path in Path(table.path).glob("dept=*")) == ["dept=01", "dept=1"]
 
 
-def test_a_batch_that_is_appended_again_replaces_itself(spark, out):
+def test_any_text_can_be_a_partition_value(spark, out):
+    texts = ["92", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "", "~92", "a\0b", "%2F", "a:b\n{[^]}"]
+    table = Table(spark, out, "n int, dept string", ("dept",))
+    table.overwrite(local_frame(spark, enumerate(texts), table.schema))
+    assert values(table.read()) == values(table.discover()[0]) == list(enumerate(texts))
+    assert values(table.partition_sizes(), "dept") == sorted(texts) and Path(out, "dept=92").is_dir()
+
+    others = [Row(dept=text) for text in texts[1:]]
+    table.rewrite_partitions(others, table.read_partitions(others).withColumn("n", F.lit(9)))
+    assert values(table.read()) == [(0, "92"), *((9, text) for text in sorted(texts[1:]))]
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
+    with pytest.raises(PySparkException, match="boom"):
+        table.overwrite(spark.range(9).selectExpr("int(if(id = 8, raise_error('boom'), id)) AS n", "'01' AS dept"))
+    assert values(table.read(), "n") == [1, 2, 3]
+
+
+def test_a_batch_that_is_appended_again_is_added_once(spark, out):
     table = Table(spark, out, "n int, dept string", ("dept",))
     for batch_id in (0, 1, 1):
         table.append_batch(local_frame(spark, [(batch_id, "01")], table.schema), batch_id)
     assert values(table.read()) == [(0, "01"), (1, "01")]
 
 
-def test_batches_are_not_mixed_into_a_table_of_another_layout(table):
-    with pytest.raises(NotAnOutputFolderError, match="partitioned by"):
+def test_batches_are_not_mixed_into_a_table_of_another_kind(spark, table):
+    with pytest.raises(NotAnOutputFolderError, match="not filled by a stream"):
         table.append_batch(table.read(), 0)
+    with pytest.raises(NotAnOutputFolderError, match="partitioned by"):
+        Table(spark, table.path, table.schema, ("n",)).append(table.read())
+    with pytest.raises(MissingColumnsError, match="other"):
+        Table(spark, table.path, "other int, dept string", ("dept",)).append(table.read().toDF("other", "dept"))
     assert table.read().count() == 3
+
+
+@pytest.fixture
+def fragmented(spark, out):
+    """Four batches of equal rows in two partitions, and a third partition with a single file."""
+    table = Table(spark, f"{out}/table", "n int, at timestamp, dept string", ("dept",))
+    for batch_id in range(4):
+        rows = [(None, utc("2020-01-01 00:00:00.000001"), "01"), (1, None, "a b+/" + "é" * 99)]
+        rows += [(2, None, "1")] * (batch_id == 0)
+        table.append_batch(local_frame(spark, rows, table.schema), batch_id)
+    return table
+
+
+def test_compaction_merges_only_what_it_must_and_changes_no_row(fragmented):
+    rows, single = values(fragmented.read()), {name for name in data_files(fragmented.path) if "dept=1/" in name}
+    largest = max(Path(fragmented.path, name).stat().st_size for name in data_files(fragmented.path))
+    for target in (2 * largest, 10**6):
+        for row in compact(fragmented.folder, target).collect():
+            assert 1 <= row.files_after == min(row.files_before, -(-row.bytes_before // target))
+        assert values(fragmented.read()) == rows and single < data_files(fragmented.path)
+
+    merged = data_files(fragmented.path)
+    compact(fragmented.folder)
+    fragmented.append_batch(fragmented.read(), 3)
+    assert data_files(fragmented.path) == merged and len(merged) == 3
+
+
+@pytest.mark.parametrize("n_renames", [0, 3, 8, 9])
+def test_a_stopped_compaction_neither_loses_nor_doubles_rows(fragmented, n_renames):
+    rows = values(fragmented.read())
+    with stopped_after_renames(n_renames):
+        compact(fragmented.folder)
+    assert values(compact(fragmented.folder), "files_after") == [1, 1, 1]
+    assert values(fragmented.read()) == rows

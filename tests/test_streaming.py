@@ -14,11 +14,11 @@ from homelake.streaming.queries import stream_pages_to_silver
 from homelake.streaming.registers import keep_gold_current, monitor_arrivals, track_class_counts
 from homelake.streaming.sinks import Streams
 from tests.builders import add_file, cert, page, page_body, sale
-from tests.comparing import assert_same_table, run_sql, values
+from tests.comparing import assert_same_table, data_files, run_sql, values
 
 
 class StoppedBeforeCommit(Streams):
-    """Fails at the worst moment: when a batch has been written but not yet recorded as done."""
+    """Fails at the worst moment: when a batch has been written and compacted, but not yet recorded as done."""
 
     def start(self, rows, write, *args):
         def write_and_fail(batch, batch_id):
@@ -49,7 +49,7 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_pat
 
     def run(streams: type[Streams]):
         arriving = (table.stream(spark, str(arrived)) for table in inputs)
-        return start(*arriving, streams(f"{out}/silver", f"{out}/gold")).wait()
+        return start(*arriving, streams(f"{out}/silver", f"{out}/gold", compact_every=2)).wait()
 
     deliver(0)
     run(Streams)
@@ -57,6 +57,8 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_pat
     with pytest.raises(StreamingQueryException, match="went away"):
         run(StoppedBeforeCommit)
     assert_same_table(run(Streams).toArrow(), run_sql(sql_definition(name), odd_dir))
+    files = data_files(f"{out}/silver")
+    assert len(files) == len({Path(file).parent for file in files})
 
 
 def test_a_running_stream_keeps_gold_current_and_remembers_early_certificates(spark, tmp_path, out):
@@ -83,3 +85,14 @@ def test_unreadable_pages_are_set_aside_and_old_files_still_count(spark, tmp_pat
     add_file(tmp_path, CERT_PAGES, [page(page_body(cert()))], days_old=400)
     assert run().count() == 1
     assert values(flawed_pages_table(spark, f"{out}/silver").read(), "status") == ["unreadable"]
+
+
+def test_a_replayed_batch_is_still_remembered_as_seen(spark, tmp_path, out):
+    def run(streams: type[Streams]):
+        add_file(tmp_path, CERT_PAGES, [page(body)])
+        return load_distinct_certs(CERT_PAGES.stream(spark, str(tmp_path)), streams(out, out)).wait()
+
+    body = page_body(cert())
+    with pytest.raises(StreamingQueryException, match="went away"):
+        run(StoppedBeforeCommit)
+    assert run(Streams).count() == run(Streams).count() == 1

@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from homelake.llm.batches import map_batches
 from homelake.llm.expressions import text_or_empty
-from homelake.llm.tokenizing import BatchTokenizer
+from homelake.llm.tokenizing import ID_BYTES, BatchTokenizer
 
-ID_BYTES = 4
 MIXED_CLASS = 0
 SEQUENCES = """sequence_id bigint, size_class int, n_tokens bigint, input_ids binary, pieces array<struct<
     doc_id: bigint, row_no: bigint, doc_tokens: bigint, start: bigint, length: bigint, offset: bigint>>"""
 
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 # The id, row number and length of a piece's document, the piece's start there, and its ids.
 Piece = tuple[int | None, int, int, int, bytes]
@@ -100,14 +99,15 @@ def pack_documents(
     A null or empty text is the end id alone. Rows with a null or repeated id are packed like any other, and told
     apart by ``row_no``. A task packs its rows in the order of id and text, so it does the same when it runs again.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast from task to task, and with it the words that the tokenizer has seen.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(BatchTokenizer(Path(tokenizer_path).read_text("utf-8")))
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         first_number = TaskContext.get().partitionId() << 32
 
         def pieces() -> Iterator[Piece]:
-            for row_no, (doc_id, text_ids) in enumerate(_tokenize(batches, definition), first_number):
+            for row_no, (doc_id, text_ids) in enumerate(_tokenize(batches, tokenizer.value), first_number):
                 ids = text_ids + end
                 n_tokens = len(ids) // ID_BYTES
                 for start, length in packer.cut(n_tokens):
@@ -124,17 +124,13 @@ def _length(piece: Piece) -> int:
     return len(piece[-1]) // ID_BYTES
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[int | None, bytes]]:
-    tokenizer = None
+def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer) -> Iterator[tuple[int | None, bytes]]:
     for batch in batches:
-        tokenizer = tokenizer or BatchTokenizer(definition)
         portions = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
         for _, first, n_rows in zip(*np.unique(portions, return_index=True, return_counts=True)):
             part = batch.slice(first, n_rows)
-            encoded = tokenizer.encode(part["text"])
-            ids, bounds = encoded.values.to_numpy().astype("<u4", copy=False), encoded.offsets.to_pylist()
-            for doc_id, low, high in zip(part["doc_id"].to_pylist(), bounds, bounds[1:]):
-                yield doc_id, ids[low:high].tobytes()
+            yield from zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"]))
+            pa.default_memory_pool().release_unused()
 
 
 def _laid_out(pieces: list[Piece]) -> dict:

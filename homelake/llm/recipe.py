@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homelake.llm.mixing import Mix, cyclic_weights, plan_mix
-from homelake.llm.packing import ID_BYTES, HarmonicPacker, pack_documents
+from homelake.llm.packing import HarmonicPacker, pack_documents
+from homelake.llm.tokenizing import ID_BYTES
 
 KEPT_COPY = "largest"
 

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import json
+import os
 import re
+import struct
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_MAX_MEMO_BYTES = 64 * 2**20
+ID_BYTES = 4
+
+_MAX_MEMO_BYTES = 32 * 2**20
 _TEXTS_PER_CALL = 1000
-_IDS = pa.large_list(pa.uint32())
 
 
-def splits_before_spaces(definition: dict) -> bool:
-    """Whether a tokenizer gives the same ids if a text is cut wherever white space follows another character.
+def splits_into_words(definition: dict) -> bool:
+    """Whether a tokenizer gives the same ids if a text is cut before white space, and before a stop after a letter.
 
     That holds for plain byte-level BPE, whose own split pattern always cuts there.
     """
@@ -28,7 +33,7 @@ def splits_before_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in special)
+        and not any(t["rstrip"] or t["single_word"] or re.search(r"[\s.,]", t["content"]) for t in special)
     )
 
 
@@ -43,45 +48,46 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = splits_before_spaces(json.loads(definition))
-        self._forget()
+        self._by_word = splits_into_words(json.loads(definition))
+        self._memo = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.large_binary())})
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The ids of each of ``texts``, none of which may be null."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each of ``texts``, none of which may be null, as little-endian unsigned 32-bit integers."""
         if not self._by_word:
-            return self._encode_each(texts)
-        words, first_words = _cut_into_words(texts.cast(pa.large_string()))
+            return list(self._encode_each(texts.to_pylist()))
+        words, first_words = _cut_into_words(texts.cast(pa.string()))
         coded = words.dictionary_encode()
-        per_word = self._look_up(coded.dictionary).take(coded.indices)
-        return pa.LargeListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-
-    def _look_up(self, distinct_words: pa.Array) -> pa.LargeListArray:
-        if self._words.nbytes + self._ids.nbytes > _MAX_MEMO_BYTES:
-            self._forget()
-        places = pc.index_in(distinct_words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new_words = distinct_words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
-        return self._ids.take(places)
-
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        parts = [pa.array([], _IDS)]
+        _, offsets, ids = self._look_up(coded.dictionary).take(coded.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[first_words].tolist()
+        return [ids[low:high].to_pybytes() for low, high in pairwise(bounds)]
+
+    def _look_up(self, distinct_words: pa.Array) -> pa.Array:
+        if self._memo.nbytes > _MAX_MEMO_BYTES:
+            # Frequent words are met first, so the older half is the one worth keeping.
+            self._memo = self._memo[: len(self._memo) // 2]
+        # Searching the batch for the remembered words is much cheaper than hashing all those anew for each batch.
+        found = pc.index_in(self._memo["word"], distinct_words).fill_null(-1).to_numpy()
+        places = np.full(len(distinct_words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = distinct_words.filter(places < 0)
+        places[places < 0] = len(self._memo) + np.arange(len(new_words))
+        new_ids = list(self._encode_each(new_words.to_numpy(zero_copy_only=False).tolist()))
+        self._memo = pa.concat_batches([self._memo, pa.record_batch([new_words, new_ids], schema=self._memo.schema)])
+        return self._memo["ids"].take(places)
+
+    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+        # Spark gives a task one core, so threads of the library's own would only contend for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(first, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+            some = texts[first : first + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
 
 
-def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """All words with their leading white space, and the number of words before each text and after the last."""
     _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
@@ -89,7 +95,9 @@ def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np
     last, lead = data[spaces - 1], data[spaces - 2]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]] = True
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]] = True
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, bounds)

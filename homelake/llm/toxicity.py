@@ -173,19 +173,19 @@ def train_classifier(
             sparse = batch.drop_columns("text").append_column("columns", pa.array(columns, pa.list_(pa.int32())))
             yield sparse.append_column("values", pa.array(values, pa.list_(pa.float64())))
 
-    def fit_one(examples: pa.Table) -> pa.Table:
-        has_both_kinds = len(examples["is_positive"].unique()) == 2
-        ordered = examples.sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
-        fitted = [_fit(ordered, len(features), prior, training)] if has_both_kinds else []
-        return pa.table({"parameters": pa.array(fitted, pa.list_(pa.float64()))})
+    def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            ordered = pa.Table.from_batches(held).sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
+            if len(ordered["is_positive"].unique()) == 2:
+                yield pa.record_batch({"parameters": [_fit(ordered, len(features), prior, training)]})
 
     examples = sample.selectExpr("bigint(doc_id)", "is_positive", "text").mapInArrow(
         to_examples, "doc_id bigint, is_positive boolean, columns array<int>, values array<double>"
     )
     left_out_by = F.when(~F.col("is_positive"), draw("doc_id") % max(training.n_models, 4)).otherwise(-1)
     models = F.array_remove(F.lit(list(range(training.n_models))), left_out_by.cast("int"))
-    shares = examples.withColumn("model", F.explode(models)).repartition(training.n_models, "model").groupBy("model")
-    fitted = shares.applyInArrow(fit_one, "parameters array<double>").collect() if len(features) else []
+    shares = examples.withColumn("model", F.explode(models)).repartitionById(training.n_models, "model")
+    fitted = shares.mapInArrow(fit_one, "parameters array<double>").collect() if len(features) else []
     if not fitted:
         return ToxicityModel(features[:0], scales[:0], float(np.log(prior / (1 - prior))))
     parameters = np.mean(sorted(row.parameters for row in fitted), axis=0)

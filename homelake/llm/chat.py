@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homelake.llm.batches import map_rows
+from homelake.llm.corpus import condense
 from homelake.llm.expressions import text_or_empty
 from homelake.operators.joins import join_lookup
 from homelake.session import materialize
@@ -172,7 +173,7 @@ def repair_conversations(
     order = [F.asc_nulls_last("turn"), F.array_position(F.lit(repair.states), F.col("role")), "role", "text"]
 
     whole = {"part": F.lit(0), "entry_state": F.lit(START), "exit_state": F.lit(None).cast("string")}
-    long_ones = materialize(rows.groupBy("conversation").count().where(F.col("count") > max_part_turns))
+    long_ones = condense(rows.groupBy("conversation").count().where(F.col("count") > max_part_turns))
     if long_ones.isEmpty():
         parts = rows.withColumns(whole)
     else:
@@ -237,4 +238,4 @@ def _split_into_parts(rows: DataFrame, order: Sequence, repair: RoleRepair, max_
     summaries = map_rows(chunked.select("conversation", "chunk", "role"), summarize, f"{keys}, {ways}")
     in_order = summaries.repartition("conversation").sortWithinPartitions("conversation", "chunk")
     states = map_rows(in_order, choose_states, f"{keys}, part int, entry_state string, exit_state string")
-    return join_lookup(chunked, materialize(states), ["conversation", "chunk"]).drop("chunk")
+    return join_lookup(chunked, condense(states), ["conversation", "chunk"]).drop("chunk")

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homelake.llm.corpus import condense
 from homelake.operators.joins import join_lookup
-from homelake.session import materialize
 
 LINKS = "node bigint, parent bigint"
 
@@ -42,12 +42,12 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     links to stars; then each node whose parent has a parent moves on to that. Neither step adds links. They are dealt
     out by node and never by parent, so the members of a huge component do not meet in one task.
     """
-    links = materialize(links)
+    links = condense(links)
     n_tasks = 1 + links.count() // links_per_task
     while True:
-        stars = materialize(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
+        stars = condense(links.repartition(n_tasks, "node").mapInArrow(_contract, LINKS))
         roles = stars.selectExpr("stack(2, node, parent, parent, NULL) AS (parent, above)").groupBy("parent")
-        unsettled = materialize(
+        unsettled = condense(
             roles.agg(F.min("above").alias("above"), F.count("*").alias("n")).where("above IS NOT NULL AND n > 1")
         )
         if unsettled.isEmpty():

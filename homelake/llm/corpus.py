@@ -11,6 +11,15 @@ from homelake.llm.expressions import DRAW_BITS, text_or_empty
 from homelake.operators.joins import join_lookup
 from homelake.session import materialize
 
+_CONDENSED_BY = 16
+
+
+def condense(summary: DataFrame) -> DataFrame:
+    """``materialize`` for a table that is much smaller than the one it sums up, in fewer files than shuffles have."""
+    spark = summary.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(summary.coalesce(max(spark.sparkContext.defaultParallelism, n_partitions // _CONDENSED_BY)))
+
 
 def row_hash(others: Sequence[str] = ()) -> Column:
     """A hash of the text and the columns ``others``. It tells rows apart whose id is null or repeated."""
@@ -29,7 +38,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, hashed: Sequence[str] =
     texts are not shuffled as long as these are few enough to broadcast.
     """
     per_key = verdicts.groupBy(F.struct("doc_id", "row_hash").alias("key"), "kept").count()
-    exceptions = materialize(per_key.where(~F.col("kept") | (F.lit(once) & (F.col("count") > 1))).drop("count"))
+    exceptions = condense(per_key.where(~F.col("kept") | (F.lit(once) & (F.col("count") > 1))).drop("count"))
     joined = join_documents(docs, F.struct("doc_id", row_hash(hashed)), exceptions)
     staying = joined.where("kept IS NULL")
     if once and not exceptions.where("kept").isEmpty():

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homelake.llm.corpus import keep_documents, row_hash
+from homelake.llm.corpus import condense, keep_documents, row_hash
 from homelake.llm.expressions import text_or_empty
 from homelake.operators.joins import join_lookup, join_salted
 from homelake.session import materialize
@@ -41,14 +41,14 @@ def find_copies(
     texts = docs.select("doc_id", passed_on.alias("more"), content_hash(content).alias("hash"), content.alias("content"))
 
     def repeated_hashes(rows: DataFrame) -> DataFrame:
-        return materialize(rows.groupBy("hash").count().where("count > 1"))
+        return condense(rows.groupBy("hash").count().where("count > 1"))
 
     def equal_bytes(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hash", "content").agg(choose("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 
     hashed = materialize(texts.drop("content"))
     suspects = join_lookup(texts, repeated_hashes(hashed), ["hash"], "left_semi")
-    groups = materialize(equal_bytes(suspects).drop("content"))
+    groups = condense(equal_bytes(suspects).drop("content"))
     collisions = repeated_hashes(groups)
     if collisions.isEmpty():
         members = join_lookup(hashed, groups, ["hash"], "left")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homelake.llm.corpus import join_documents
+from homelake.llm.corpus import condense, join_documents
 from homelake.llm.expressions import WORD, draw, text_or_empty
 from homelake.llm.ranking import number_rows, weighted_cuts
 from homelake.operators.joins import join_lookup
@@ -99,7 +99,7 @@ def plan_mix(
     measured = F.regexp_count(text_or_empty(), F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))
     sized = materialize(docs.select("doc_id", _source_key(), _position(seed), measured.cast("bigint").alias("size")))
     weighted = weights.select(_source_key(), F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"))
-    sources = materialize(
+    sources = condense(
         sized.unionByName(weighted, allowMissingColumns=True)
         .groupBy("key")
         .agg(F.sum("size").alias("source_size"), F.zeroifnull(F.sum("weight")).alias("weight"))
@@ -111,4 +111,4 @@ def plan_mix(
     )
     goals = targets.selectExpr("key", "target - whole_epochs * source_size AS goal").where("goal > 0")
     cuts = weighted_cuts(sized.withColumnRenamed("size", "weight"), goals, "key")
-    return Mix(materialize(join_lookup(targets, cuts, ["key"], "left")), sized, seed)
+    return Mix(condense(join_lookup(targets, cuts, ["key"], "left")), sized, seed)

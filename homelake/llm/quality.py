@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homelake.llm import sketches
-from homelake.llm.corpus import keep_documents, row_hash
+from homelake.llm.corpus import condense, keep_documents, row_hash
 from homelake.llm.expressions import WORD, let, text_or_empty, total, words_of
 from homelake.operators.joins import join_lookup
 from homelake.session import materialize
@@ -127,7 +127,7 @@ def sketch_measures(measured: DataFrame, policy: QualityPolicy = QualityPolicy()
 
 def thresholds(sketched: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """For each ``scope`` of the sketches its ``fences``: the ``low`` and ``high`` limit of each rule, in their order."""
-    sketched = materialize(sketched)
+    sketched = condense(sketched)
     prefixes = F.explode(F.array(*(F.slice("scope", 1, depth) for depth in range(len(policy.by) + 1))))
     merged = sketches.merge(sketched.withColumn("wider", prefixes), ["wider", "rule"])
     quartiles = sketches.quantiles(merged, ["wider", "rule"], {"q1": 0.25, "q3": 0.75})
@@ -142,7 +142,7 @@ def thresholds(sketched: DataFrame, policy: QualityPolicy = QualityPolicy()) ->
         .agg(F.sort_array(F.collect_list(F.struct("rule", low.alias("low"), high.alias("high")))).alias("fences"))
     )
     choices = sketched.select("scope").distinct().withColumn("wider", prefixes)
-    usable = join_lookup(choices, materialize(fences), ["wider"])
+    usable = join_lookup(choices, condense(fences), ["wider"])
     return usable.groupBy("scope").agg(F.max_by("fences", F.size("wider")).alias("fences"))
 
 
@@ -153,7 +153,7 @@ def assess_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) ->
     Repeated rows count each time, and a value exactly on a fence passes.
     """
     measured = materialize(measure(docs, policy))
-    limits = materialize(thresholds(sketch_measures(measured, policy), policy))
+    limits = condense(thresholds(sketch_measures(measured, policy), policy))
     outside = (
         F.when(~rule.value().between(F.col("fences")[k].low, F.col("fences")[k].high), rule.name)
         for k, rule in enumerate(policy.rules)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homelake.llm.corpus import condense
 from homelake.llm.expressions import DRAW_BITS
 from homelake.operators.joins import join_lookup
 from homelake.session import materialize
@@ -52,6 +53,6 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     """
     keys = [*by, "block"]
     before = F.sum("count").over(Window.partitionBy(*by).orderBy("block")) - F.col("count")
-    offsets = materialize(rows.groupBy(*keys).count().select(*keys, before.alias("rows_before")))
+    offsets = condense(rows.groupBy(*keys).count().select(*keys, before.alias("rows_before")))
     number = F.col("rows_before") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
     return join_lookup(rows, offsets, keys).withColumn(name, number).drop("block", "rows_before")

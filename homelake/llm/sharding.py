@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
+from homelake.llm.corpus import condense
 from homelake.llm.expressions import DRAW_BITS, draw, text_or_empty
 from homelake.llm.ranking import number_rows, weighted_cuts
 from homelake.operators.joins import join_lookup
@@ -63,7 +64,7 @@ def shard_documents(
     nodes = _on_grid(points, dict(zip(axes, extents)), _MAX_GROUP_SHARE * n_bytes / n_shards)
     nodes = nodes.withColumns({"shard": F.lit(0), "span": F.lit(n_shards)})
     for _ in range((n_shards - 1).bit_length()):
-        nodes = _split(materialize(nodes), len(axes))
+        nodes = _split(condense(nodes), len(axes))
     return _with_slots(nodes.select("row", "shard", "tie"), n_rows, n_shards).select("row.*", "shard", "slot")
 
 
@@ -91,14 +92,14 @@ def _on_grid(points: DataFrame, extents: Mapping[str, Sequence[float]], max_grou
     # The rows of a heavy group get neighbouring ties: they stay side by side, but a cut can pass between them.
     part = F.when(F.col("n_parts") > 1, F.pmod(F.xxhash64("row.doc_id"), 64 * F.col("n_parts"))).otherwise(0)
     tie = F.pmod(F.shiftrightunsigned("text_hash", 64 - _TIE_BITS) + part, F.lit(2**_TIE_BITS))
-    joined = join_lookup(points, materialize(copies), ["text_hash"], "left")
+    joined = join_lookup(points, condense(copies), ["text_hash"], "left")
     return joined.select("row", "weight", F.array(*map(scaled, extents)).alias("point"), tie.alias("tie"))
 
 
 def _split(nodes: DataFrame, n_dimensions: int) -> DataFrame:
     """Grow the tree by one level. A node is known by the first of its shards, and is to make ``span`` of them."""
     widths = F.array(*(F.max(F.col("point")[k]) - F.min(F.col("point")[k]) for k in range(n_dimensions)))
-    splits = materialize(
+    splits = condense(
         nodes.where("span > 1")
         .groupBy("shard", "span")
         .agg(widths.alias("widths"), F.sum("weight").alias("weight"))

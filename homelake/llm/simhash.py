@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homelake.llm.components import LINKS, connected_components, to_stars
-from homelake.llm.corpus import keep_documents, row_hash
+from homelake.llm.corpus import condense, keep_documents, row_hash
 from homelake.llm.expressions import text_or_empty
 from homelake.operators.joins import join_lookup
 from homelake.session import materialize
@@ -117,12 +117,12 @@ def link_fingerprints(distinct: DataFrame, radius: int, n_segments: int, tile_si
     cell, steps = _cells(n_segments, radius)
     placed = distinct.select("fingerprint", cell.alias("cell"))
     crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")).where("n_tiles > 1")
-    crowded = materialize(crowded)
+    crowded = condense(crowded)
 
     def with_tile_count(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, crowded, ["cell"], "left").fillna({"n_tiles": 1})
 
-    tiles = materialize(
+    tiles = condense(
         with_tile_count(placed)
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile"))
         .agg(F.collect_list("fingerprint").alias("theirs"))
@@ -155,7 +155,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -
         raise ValueError(f"radius must be between 0 and {BITS}")
     printed = materialize(fingerprint_documents(docs, shingle_words))
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_hash")
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_docs")))
+    distinct = condense(printed.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_docs")))
     stars = connected_components(link_fingerprints(distinct, radius, choose_segments(distinct.count(), radius)))
 
     def with_root(rows: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -
         return joined.withColumn("root", F.coalesce("parent", "fingerprint"))
 
     groups = with_root(distinct).groupBy("root").agg(F.min("first").alias("first"), F.sum("n_docs").alias("n_docs"))
-    members = join_lookup(with_root(printed), materialize(groups.where("n_docs > 1").drop("n_docs")), ["root"], "left")
+    members = join_lookup(with_root(printed), condense(groups.where("n_docs > 1").drop("n_docs")), ["root"], "left")
     first = F.coalesce("first", rank)
     return members.select(*printed.columns, first.doc_id.alias("component_id"), (first == rank).alias("kept"))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homelake.llm.corpus import sample_condition
+from homelake.llm.corpus import condense, sample_condition
 from homelake.llm.expressions import draw, text_or_empty
 from homelake.session import materialize
 
@@ -133,7 +133,7 @@ def _select_features(sample: DataFrame, training: Training) -> tuple[np.ndarray,
     """The features that stand out in the positives, and the log of how many times more frequent they are there."""
     per_task = sample.mapInArrow(_count_features, "feature bigint, unlabelled int, positive int")
     sums = [F.sum(name).alias(name) for name in ("unlabelled", "positive")]
-    counts = materialize(per_task.groupBy("feature").agg(*sums))
+    counts = condense(per_task.groupBy("feature").agg(*sums))
     totals = counts.agg(*sums).first()
     expected = (F.col("unlabelled") + 0.5) * (totals.positive or 1) / (totals.unlabelled or 1)
     lift = F.log(F.col("positive") / expected)

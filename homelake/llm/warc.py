@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelake.llm.batches import map_rows
+from homelake.llm.corpus import condense
 from homelake.llm.warc_format import WarcError, compress_archive, decode_archive, format_record, labelled_digest
 from homelake.operators.joins import join_lookup
 from homelake.session import materialize
@@ -92,7 +93,7 @@ def write_archives(
         .agg(F.max("page_id").alias("original_id"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    planned = join_lookup(hashed, materialize(originals.drop("n")), ["content_hash"], "left").withColumn(
+    planned = join_lookup(hashed, condense(originals.drop("n")), ["content_hash"], "left").withColumn(
         "is_revisit", F.expr("original_id IS NOT NULL AND NOT original_id <=> page_id")
     )
     return materialize(map_rows(planned, write, "archive string, n_bytes bigint"))
@@ -142,11 +143,11 @@ def index_records(records: DataFrame) -> DataFrame:
         )
     )
     stored, revisits = described.where("record_type <> 'revisit'"), described.where("record_type = 'revisit'")
-    revisited = join_lookup(stored, materialize(revisits.select("stored_in").distinct()), ["stored_in"], "left_semi")
+    revisited = join_lookup(stored, condense(revisits.select("stored_in").distinct()), ["stored_in"], "left_semi")
     originals = revisited.selectExpr("stored_in", "payload_bytes", "payload_digest", "page_id AS refers_to")
     resolved = join_lookup(
         revisits.drop("payload_bytes", "payload_digest"),
-        materialize(originals.dropDuplicates(["stored_in"])),
+        condense(originals.dropDuplicates(["stored_in"])),
         ["stored_in"],
         "left",
     )

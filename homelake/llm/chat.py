@@ -210,8 +210,9 @@ def _split_into_parts(rows: DataFrame, order: Sequence, repair: RoleRepair, max_
     """
     # The partition of origin is a last tie-breaker, so that even a mass of equal rows is spread over ranges.
     spread = [F.col("conversation"), *order, F.col("origin")]
-    ordered = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*spread).sortWithinPartitions(*spread)
-    chunked = materialize(ordered.selectExpr(*rows.columns, f"monotonically_increasing_id() div {max_turns} AS chunk"))
+    ordered = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*spread)
+    numbered = f"monotonically_increasing_id() div {max_turns} AS chunk"
+    chunked = materialize(ordered.sortWithinPartitions(*spread).selectExpr(*rows.columns, numbered))
 
     def summarize(turns: Iterator[dict]) -> Iterator[dict]:
         for (conversation, chunk), members in groupby(turns, itemgetter("conversation", "chunk")):
@@ -231,7 +232,7 @@ def _split_into_parts(rows: DataFrame, order: Sequence, repair: RoleRepair, max_
             path = _unwind(best[min(best, key=lambda state: best[state][0] + repair.endings[state][0])][1])
             exits = [entry for _, entry in path[1:]] + [None]
             for part, ((chunk, entry), to) in enumerate(zip(path, exits)):
-                yield {"conversation": conversation, "chunk": chunk, "part": part, "entry_state": entry, "exit_state": to}
+                yield dict(conversation=conversation, chunk=chunk, part=part, entry_state=entry, exit_state=to)
 
     keys = "conversation struct<id: bigint>, chunk bigint"
     ways = "ways array<struct<entry: string, exit: string, cost: double>>"

@@ -37,8 +37,8 @@ def find_copies(
     """
     choose = {"smallest": F.min, "largest": F.max}[keep]
     passed_on = F.struct(row_hash(), *(column.alias(name) for name, column in (carry or {}).items()))
-    content = text_or_empty().cast("binary")
-    texts = docs.select("doc_id", passed_on.alias("more"), content_hash(content).alias("hash"), content.alias("content"))
+    texts = docs.select("doc_id", passed_on.alias("more"), text_or_empty().cast("binary").alias("content"))
+    texts = texts.withColumn("hash", content_hash(F.col("content")))
 
     def repeated_hashes(rows: DataFrame) -> DataFrame:
         return condense(rows.groupBy("hash").count().where("count > 1"))

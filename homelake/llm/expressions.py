@@ -58,7 +58,7 @@ def running_sums(values: Column) -> Column:
 
     def across(blocks: Column) -> Column:
         def shifted(ends: Column) -> Column:
-            return F.transform(blocks, lambda sums, k: F.transform(sums, lambda s: s + F.zeroifnull(F.get(ends, k - 1))))
+            return F.transform(blocks, lambda own, k: F.transform(own, lambda s: s + F.zeroifnull(F.get(ends, k - 1))))
 
         return F.flatten(let(scan(F.transform(blocks, lambda sums: F.element_at(sums, -1))), shifted))
 

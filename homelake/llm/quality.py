@@ -126,7 +126,7 @@ def sketch_measures(measured: DataFrame, policy: QualityPolicy = QualityPolicy()
 
 
 def thresholds(sketched: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """For each ``scope`` of the sketches its ``fences``: the ``low`` and ``high`` limit of each rule, in their order."""
+    """For each ``scope`` of the sketches its ``fences``: the ``low`` and ``high`` limit of each rule in turn."""
     sketched = condense(sketched)
     prefixes = F.explode(F.array(*(F.slice("scope", 1, depth) for depth in range(len(policy.by) + 1))))
     merged = sketches.merge(sketched.withColumn("wider", prefixes), ["wider", "rule"])

@@ -34,7 +34,7 @@ _SPANS = "array<struct<start: bigint, rank: int, kind: string, end: bigint, secr
 
 @dataclass(frozen=True)
 class Pattern:
-    """A known form of secret. The secret is ``group``, which must end the match, if it has ``min_length`` characters."""
+    """A known form of secret: the ``group`` that ends a match, if it has at least ``min_length`` characters."""
 
     kind: str
     regex: str

@@ -13,6 +13,7 @@ from homelake.operators.frames import local_frame
 from tests.llm.corpora import with_clashing_columns
 
 RULES = Dialogue()
+TERSE = Template("{role}:", ";", "+")
 ROLES = ["system", "user", "assistant", "tool", None]
 
 
@@ -47,21 +48,21 @@ def test_no_sequence_of_edits_is_cheaper():
 def test_each_kind_of_edit_worked_out_by_hand(spark):
     roles = {1: "user user assistant", 2: "assistant", 3: "user system", 4: "system user assistant"}
     rows = [(conv, k, role, f"t{k}é") for conv in roles for k, role in enumerate(roles[conv].split())]
-    found = {row.conv_id: row for row in repair_conversations(turns(spark, rows), RULES, Template("{role}:", ";", "+")).collect()}
-    assert {conv: (row.text, row.cost, row.n_merges, row.n_relabels, row.n_insertions) for conv, row in found.items()} == {
+    found = {row.conv_id: row for row in repair_conversations(turns(spark, rows), RULES, TERSE).collect()}
+    assert {k: (row.text, row.cost, row.n_merges, row.n_relabels, row.n_insertions) for k, row in found.items()} == {
         1: ("user:t0é+t1é;assistant:t2é;", 1.0, 1, 0, 0),
         2: ("user:;assistant:t0é;", 1.5, 0, 0, 1),
         3: ("user:t0é;assistant:t1é;", 1.75, 0, 1, 0),
         4: ("system:t0é;user:t1é;assistant:t2é;", 0.0, 0, 0, 0),
     }
-    assert [tuple(step) for step in found[2].steps] == [(None, "user", "insert", 5, 5), (0, "assistant", "keep", 16, 19)]
+    assert found[2].steps == [(None, "user", "insert", 5, 5), (0, "assistant", "keep", 16, 19)]
 
 
 def test_odd_rows(spark):
     long_text = "x" * 3_000_000
     rows = [(None, None, None, None), (1, None, "assistant", long_text), (1, 0, " USER ", "b"), (1, 0, "system", "c")]
     rows += [(2, 5, "user", "again")] * 2 + [(2, 9, "robot", "")]
-    repaired = repair_conversations(turns(spark, rows), RULES, Template("{role}:", ";", "+"))
+    repaired = repair_conversations(turns(spark, rows), RULES, TERSE)
     assert dict(repaired.select("conv_id", "text").collect()) == {
         None: "user:;assistant:;",
         1: f"system:c;user:b;assistant:{long_text};",

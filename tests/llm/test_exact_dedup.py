@@ -48,5 +48,6 @@ def test_one_row_of_each_text_stays_with_all_its_columns(odd_docs, no_docs):
 def test_a_huge_group_needs_no_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'same', string(id)) AS text")
-    assert values(find_copies(docs).where("group_size > 1").groupBy("keep_id", "group_size").count()) == [(0, 10_000, 10_000)]
+    copies = find_copies(docs).where("group_size > 1")
+    assert values(copies.groupBy("keep_id", "group_size").count()) == [(0, 10_000, 10_000)]
     assert drop_copies(docs).count() == 20_001

@@ -33,7 +33,8 @@ def assert_targets_are_met(ledger, rows) -> None:
     assert Counter((row.doc_id, row.size) for row in ledger) == Counter((row[0], len(words(row[1]))) for row in rows)
     for source, target in targets_by_hand(rows).items():
         own = by_source[source]
-        assert [(row.source_size, row.target) for row in own] == [(sum(row.size for row in own), pytest.approx(target))] * len(own)
+        assert {row.source_size for row in own} == {sum(row.size for row in own)}
+        assert [row.target for row in own] == pytest.approx([target] * len(own))
         largest = max(row.size * n for row, n in Counter(own).items())
         assert abs(sum(row.taken for row in own) - target) <= largest / 2 + 1e-6
         copies = [row.copies for row in own]

@@ -63,4 +63,5 @@ def test_the_sql_only_operators_start_no_python_workers(spark, data_dir, name, c
 
 def test_a_sample_keeps_to_its_bound(spark):
     rows = spark.range(10_000)
-    assert [rows.where(sample_condition(rows, draw("id"), bound)).count() for bound in (0, 37, 20_000)] == [0, 37, 10_000]
+    sizes = [rows.where(sample_condition(rows, draw("id"), bound)).count() for bound in (0, 37, 20_000)]
+    assert sizes == [0, 37, 10_000]

@@ -47,7 +47,8 @@ def share_found_random(spark, model, tokens) -> float:
 
 def test_patterns_agree_with_brute_force(spark, model):
     random = Random(4)
-    bits = ["Token", "api_KEY", "secret", "ſecret", "=", " : ", '"', "'", " ", "\n", "😀", "AKIA", "ABCDEF", "0a1b" * 4, "abc"]
+    bits = ["Token", "api_KEY", "secret", "ſecret", "=", " : ", '"', "'", " ", "\n", "😀"]
+    bits += ["AKIA", "ABCDEF", "0a1b" * 4, "abc"]
     texts = ["".join(random.choices(bits, k=30)) for _ in range(1500)]
     texts += ["token=secret = longvalue123", f"é token={'ab' * 16} " * 20_000]
     found = find_secrets(corpus(spark, list(enumerate(texts))), model).collect()

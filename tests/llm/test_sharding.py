@@ -30,8 +30,8 @@ def test_weighted_cuts_are_the_best_possible(spark):
     random = Random(3)
     rows = [(k % 4, random.getrandbits(random.choice([8, 20, 62])), random.randrange(50)) for k in range(20_000)]
     goals = {0: 0.0, 1: 20_000.5, 2: 100_000.0, 3: 1e9}
-    frames = local_frame(spark, rows, "g int, position bigint, weight bigint"), local_frame(spark, goals.items(), "g int, goal double")
-    cuts = dict(weighted_cuts(*frames, "g").collect())
+    weighted = local_frame(spark, rows, "g int, position bigint, weight bigint")
+    cuts = dict(weighted_cuts(weighted, local_frame(spark, goals.items(), "g int, goal double"), "g").collect())
     for group, goal in goals.items():
         up_to, total = {-1: 0}, 0
         for _, position, weight in sorted(row for row in rows if row[0] == group):
@@ -41,7 +41,8 @@ def test_weighted_cuts_are_the_best_possible(spark):
 
 
 def test_a_square_is_cut_into_quadrants(spark):
-    docs = spark.range(400).selectExpr("id AS doc_id", "lpad(id, 9) AS text", "id % 20 AS x", "date_from_unix_date(int(id div 20)) AS y")
+    sides = ["id % 20 AS x", "date_from_unix_date(int(id div 20)) AS y"]
+    docs = spark.range(400).selectExpr("id AS doc_id", "lpad(id, 9) AS text", *sides)
     carry = {"quadrant": F.expr("2 * int(x >= 10) + int(unix_date(y) >= 10)")}
     placed = shard_documents(docs, ["x", "y"], target_bytes=1000, carry=carry)
     assert values(placed.groupBy("shard", "quadrant").count()) == [(k, k, 100) for k in range(4)]
@@ -59,7 +60,8 @@ def test_one_source_and_a_mass_of_copies_are_split_evenly_and_alike_in_every_run
 def test_odd_rows_all_get_a_place(odd_docs, no_docs):
     dimensions = ["lang", "source", "doc_id", F.expr("if(doc_id = 4, double('nan'), NULL)")]
     placed = shard_documents(odd_docs, dimensions, n_shards=20).collect()
-    assert Counter((row.doc_id, row.size) for row in placed) == Counter((row[0], len((row[1] or "").encode()) + 1) for row in ODD_ROWS)
+    sizes = Counter((doc_id, len((text or "").encode()) + 1) for doc_id, text, *_ in ODD_ROWS)
+    assert Counter((row.doc_id, row.size) for row in placed) == sizes
     assert set(shard_bytes(placed)) <= set(range(20))
     assert shard_documents(no_docs, dimensions, n_shards=2).collect() == []
     with pytest.raises(ValueError, match="either"):
@@ -68,7 +70,8 @@ def test_odd_rows_all_get_a_place(odd_docs, no_docs):
 
 def test_a_realistic_corpus_is_balanced_and_keeps_copies_together(spark, data_dir, documents):
     placed = kd_tree_shards(spark, data_dir).collect()
-    assert {row.doc_id: row.text_crc32 for row in placed} == {row.doc_id: zlib.crc32(row.text.encode()) for row in documents}
+    checksums = {row.doc_id: zlib.crc32(row.text.encode()) for row in documents}
+    assert {row.doc_id: row.text_crc32 for row in placed} == checksums
     sizes = shard_bytes(placed)
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 1.05 * sizes.total() / 8
     assert len({(row.text_crc32, row.shard) for row in placed}) == len({row.text_crc32 for row in placed})

@@ -83,7 +83,8 @@ def test_odd_pages_make_the_round_trip(spark, out):
         (page_id, *described(html), *(("revisit", 3) if html == large and page_id != 3 else ("response", None)))
         for page_id, _, html in rows
     ]
-    assert Counter(values(index, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")) == Counter(expected)
+    found = values(index, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert Counter(found) == Counter(expected)
     assert set(values(index, "url")) == {"http://a.example/%0D%0AWARC-Type:%20x", "about:blank", "u"}
     with pytest.raises(FileExistsError):
         write_archives(local_frame(spark, rows, PAGES.schema), out)

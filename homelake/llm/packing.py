@@ -99,15 +99,14 @@ def pack_documents(
     A null or empty text is the end id alone. Rows with a null or repeated id are packed like any other, and told
     apart by ``row_no``. A task packs its rows in the order of id and text, so it does the same when it runs again.
     """
-    # A worker keeps a broadcast from task to task, and with it the words that the tokenizer has seen.
-    tokenizer = docs.sparkSession.sparkContext.broadcast(BatchTokenizer(Path(tokenizer_path).read_text("utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         first_number = TaskContext.get().partitionId() << 32
 
         def pieces() -> Iterator[Piece]:
-            for row_no, (doc_id, text_ids) in enumerate(_tokenize(batches, tokenizer.value), first_number):
+            for row_no, (doc_id, text_ids) in enumerate(_tokenize(batches, shared.value), first_number):
                 ids = text_ids + end
                 n_tokens = len(ids) // ID_BYTES
                 for start, length in packer.cut(n_tokens):
@@ -124,12 +123,15 @@ def _length(piece: Piece) -> int:
     return len(piece[-1]) // ID_BYTES
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer) -> Iterator[tuple[int | None, bytes]]:
+def _tokenize(batches: Iterator[pa.RecordBatch], shared: dict) -> Iterator[tuple[int | None, bytes]]:
+    """A worker keeps the broadcast ``shared`` from task to task, and in it a tokenizer with the words it has seen."""
+    if "tokenizer" not in shared:
+        shared["tokenizer"] = BatchTokenizer(shared["definition"])
     for batch in batches:
         portions = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
         for _, first, n_rows in zip(*np.unique(portions, return_index=True, return_counts=True)):
             part = batch.slice(first, n_rows)
-            yield from zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"]))
+            yield from zip(part["doc_id"].to_pylist(), shared["tokenizer"].encode(part["text"]))
             pa.default_memory_pool().release_unused()
 
 

@@ -1,7 +1,11 @@
 """The corpus pipeline: each stage acts on all that the one before it kept."""
 
+import os
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +69,16 @@ def test_a_sample_keeps_to_its_bound(spark):
     rows = spark.range(10_000)
     sizes = [rows.where(sample_condition(rows, draw("id"), bound)).count() for bound in (0, 37, 20_000)]
     assert sizes == [0, 37, 10_000]
+
+
+def test_workers_need_no_copy_of_the_package(data_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from homelake.llm import queries
+from homelake.session import build_session
+spark = build_session("local[4]")
+for name in ("repaired_chats", "harmonic_packing", "toxicity_scores", "archived_pages", "near_copies"):
+    assert getattr(queries, name)(spark, {data_dir!r}).collect()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)

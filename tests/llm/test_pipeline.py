@@ -17,6 +17,7 @@ from homelake.llm.expressions import draw
 from homelake.llm.simhash import find_near_copies
 from homelake.operators import joins
 from tests.comparing import values
+from tests.llm.corpora import ODD_ROWS, as_tuples
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, data_dir, tmp_path):
@@ -46,6 +47,17 @@ def test_odd_rows_pass_through_without_any_lookup_being_broadcast(spark, odd_doc
     assert [packed[doc_id] for doc_id in (1, 6, 7, 8, -(2**63), 2**63 - 1)] == [0, 0, 3, 6, 3, 1]
 
 
+@pytest.mark.parametrize("name, n_rows", {"quality_rules": 9, "exact_dedup": 11, "simhash_near_dedup": 10}.items())
+def test_each_filter_takes_odd_rows_as_its_own_input(spark, odd_docs, name, n_rows):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
+    assert kept.dtypes == odd_docs.dtypes and kept.count() == n_rows
+
+
+def test_the_last_stages_take_odd_rows_as_their_own_input(spark, odd_docs):
+    assert set(as_tuples(corpus_pipeline.mix_sources(spark, odd_docs, ""))) <= set(ODD_ROWS)
+    assert corpus_pipeline.pack_sequences(spark, odd_docs, "").where("start = 0").count() == len(ODD_ROWS)
+
+
 def test_an_empty_table_gives_no_pieces(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

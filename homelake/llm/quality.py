@@ -7,8 +7,9 @@ quartiles of its group. Unlike a cut at a percentile, such a fence takes nothing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,25 +70,43 @@ class QualityPolicy:
     max_repeat_percent: int = 30
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many of ``words`` lie in a window that occurs more than once, its first occurrence included."""
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window that begins at each word, put together from those of its halves."""
 
-    def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, k: F.least(F.get(starts, k + 1) - start, F.lit(WINDOW_WORDS))))
+    def doubled(halves: Column, width: int) -> Column:
+        return let(halves, lambda items: F.transform(items, lambda own, k: F.xxhash64(own, F.get(items, k + width))))
+
+    return reduce(doubled, (2**power for power in range(WINDOW_WORDS.bit_length() - 1)), words)
+
+
+def _with_repeated_key(starts: Column, key_at: Callable[[Column], Column]) -> Column:
+    """Those of ``starts`` that share their key with another."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(ordered, lambda this, k: this.text.isin(F.get(ordered, k - 1).text, F.get(ordered, k + 1).text))
+        return F.filter(ordered, lambda own, k: own.key.isin(F.get(ordered, k - 1).key, F.get(ordered, k + 1).key))
+
+    keyed = F.transform(starts, lambda start: F.struct(key_at(start).alias("key"), start.alias("start")))
+    return let(F.sort_array(keyed), with_equal_neighbour).start
+
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, k: F.struct(text.alias("text"), k.alias("start"))))
-        starts = F.sort_array(let(ordered, with_equal_neighbour).start)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(starts, covered)).otherwise(0)
+def _repeated_words(words: Column) -> Column:
+    """How many of ``words`` lie in a window that occurs more than once, its first occurrence included.
+
+    Hashes rule out nearly all windows; the rest are compared word for word.
+    """
+
+    def window_at(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, start + k) for k in range(WINDOW_WORDS)))
+
+    def covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, k: F.least(F.get(starts, k + 1) - start, F.lit(WINDOW_WORDS))))
 
-    def window(first: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, first + k) for k in range(WINDOW_WORDS)))
+    def count(hashes: Column) -> Column:
+        suspects = _with_repeated_key(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), lambda start: hashes[start])
+        repeated = F.sort_array(_with_repeated_key(suspects, window_at))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(repeated, covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, let(_window_hashes(words), count)).otherwise(0)
 
 
 def text_counts(text: Column) -> Column:

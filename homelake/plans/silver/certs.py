@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homelake.domain import STUDY_DEPTS
+from homelake.domain import CERT_FIELDS, STUDY_DEPTS
 from homelake.plans.silver.cleaning import CERT_SCHEMA, clean_certs
 from homelake.plans.silver.layout import CERTS_FOLDER, SILVER_PARTITIONS
 from homelake.session import cached, run_together
@@ -36,7 +36,9 @@ def flawed_pages_table(spark: SparkSession, silver_dir: str) -> Table:
 def parse_dept_pages(pages: DataFrame, depts: Sequence[str]) -> DataFrame:
     """The pages that were landed for ``depts``, parsed and with their status. Works on streams too."""
     in_folders = reduce(or_, (F.col("page_key").startswith(f"dpe/{dept}/") for dept in depts))
-    return with_page_status(parse_pages(pages.where(in_folders)))
+    # Loads cache these pages, and a map would repeat every field name in every record.
+    known = F.transform("records", lambda record: F.struct(*(record[field].alias(field) for field in CERT_FIELDS)))
+    return with_page_status(parse_pages(pages.where(in_folders))).withColumn("records", known)
 
 
 def clean_page_records(parsed: DataFrame, depts: Sequence[str]) -> DataFrame:

@@ -16,10 +16,9 @@ from homelake.functions.dates import parse_day_first, utc_day
 from homelake.functions.text import town_code
 from homelake.operators.frames import local_frame, require_columns
 from homelake.plans.silver.cleaning import CERT_SCHEMA, SALE_SCHEMA
-from homelake.sources.footers import data_files, layouts, read_footers
+from homelake.sources.footers import read_by_layout
 from homelake.sources.staging import recover
 from homelake.sources.storage import Folder
-from homelake.sources.tables import with_exact_values
 
 SALES_FOLDER = "dvf"
 CERTS_FOLDER = "dpe"
@@ -85,9 +84,9 @@ def _read(table: Folder, schema: str, raw_names: Mapping[str, Sequence[str]], re
     recover(table)
     nothing = local_frame(table.spark, [], schema)
     parts = []
-    for layout in layouts(table, read_footers(table, data_files(table))):
-        parts.append(_translated(with_exact_values(layout.scan()), dict(nothing.dtypes), raw_names))
-        require_columns(parts[-1], required, f"{table.path}/{layout.paths[0]}")
+    for first_file, stored in read_by_layout(table).items():
+        parts.append(_translated(stored, dict(nothing.dtypes), raw_names))
+        require_columns(parts[-1], required, first_file)
     united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts or [nothing])
     return united.select(*(name for name in nothing.columns if name in united.columns))
 

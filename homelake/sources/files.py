@@ -120,10 +120,10 @@ def list_files(spark: SparkSession, root: str, names: Sequence[str] | None = Non
 
         return map_files(entries, folder, work, LAKE_OBJECTS.schema)
 
-    tops = [entry.name for entry in folder.entries()] if names is None else names
-    children = descend(local_frame(spark, [(top, None, None) for top in tops], LAKE_OBJECTS.schema), recursive=False)
-    spread = children.repartition(spark.sparkContext.defaultParallelism, "object_path")
-    return materialize(descend(spread, recursive=True).where("size_bytes IS NOT NULL"))
+    entries = local_frame(spark, [(name, None, None) for name in names or [""]], LAKE_OBJECTS.schema)
+    for _ in range(1 if names else 2):
+        entries = descend(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "object_path")
+    return materialize(descend(entries, recursive=True).where("size_bytes IS NOT NULL"))
 
 
 def _content_files(root: Folder, names: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from homelake.sources.files import list_files, map_files, spread_files
 from homelake.sources.storage import Folder, escape_glob
+from homelake.sources.tables import EXACT_PREFIX, STAND_IN, with_exact_values
 
 _FOOTER = "n_rows bigint, fields array<struct<name: string, data_type: string, is_readable: boolean>>, error string"
 
@@ -97,3 +98,16 @@ def layouts(table: Folder, footers: DataFrame) -> list[Layout]:
         types = {name: data_type for name, data_type, is_readable in fields if is_readable}
         found.append(Layout(table, sorted(paths), folder_columns, types, len(types) < len(fields)))
     return found
+
+
+def read_by_layout(table: Folder) -> dict[str, DataFrame]:
+    """All rows of ``table``, as one DataFrame for each of its layouts, under the path of that layout's first file."""
+    found, parts = layouts(table, read_footers(table, data_files(table))), {}
+    for layout in found:
+        # Naming the folder spares Spark from looking up each file on its own.
+        rows = (layout if len(found) > 1 else replace(layout, paths=[""])).scan()
+        # Where no folder has a stand-in name, conditions on the folders' columns go on pruning them.
+        if not any(f"={STAND_IN}" in path for path in layout.paths):
+            rows = rows.drop(*(f"{EXACT_PREFIX}{name}" for name in layout.folder_columns))
+        parts[f"{table.path}/{layout.paths[0]}"] = with_exact_values(rows)
+    return parts

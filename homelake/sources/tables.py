@@ -6,6 +6,7 @@ itself kept in the files, in a column ``exact_NAME`` that is null for all other
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -20,9 +21,11 @@ from homelake.session import run_together
 from homelake.sources.staging import recover, staged_change
 from homelake.sources.storage import Folder, escape_glob
 
+log = logging.getLogger(__name__)
+
 EXACT_PREFIX = "exact_"
+STAND_IN = "~"
 
-_STAND_IN = "~"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # File systems allow 255 bytes in a name, and escaping can triple those of a value.
 _MAX_VALUE_BYTES = 64
@@ -49,11 +52,11 @@ def fit_for_folders(name: str) -> dict[str, Column]:
     value = F.col(name)
     is_unfit = (
         ~F.octet_length(value).between(1, _MAX_VALUE_BYTES)
-        | value.startswith(_STAND_IN)
+        | value.startswith(STAND_IN)
         | value.contains("\0")
         | (value == _NULL_FOLDER)
     )
-    stand_in = F.concat(F.lit(_STAND_IN), F.sha2(value, 256))
+    stand_in = F.concat(F.lit(STAND_IN), F.sha2(value, 256))
     return {name: F.when(is_unfit, stand_in).otherwise(value), f"{EXACT_PREFIX}{name}": F.when(is_unfit, value)}
 
 
@@ -156,10 +159,12 @@ class Table:
         folder, has_rows = self.folder, self._check_extendable()
         if has_rows and not folder.has(_LAST_BATCH):
             raise NotAnOutputFolderError(f"Will not add batches to {self.path}: it was not filled by a stream")
-        if not folder.has(_LAST_BATCH) or batch_id > int(folder.text_of(_LAST_BATCH)):
-            with staged_change(folder) as change:
-                self._write(rows, change.new)
-                change.marks[_LAST_BATCH] = str(batch_id)
+        if folder.has(_LAST_BATCH) and batch_id <= int(folder.text_of(_LAST_BATCH)):
+            log.warning("%s has batch %d already; it is not added again", self.path, batch_id)
+            return
+        with staged_change(folder) as change:
+            self._write(rows, change.new)
+            change.marks[_LAST_BATCH] = str(batch_id)
 
     def rewrite_partitions(self, partitions: list[Row], rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the table itself, the whole content of ``partitions``."""
@@ -176,7 +181,7 @@ class Table:
         """The files of all or some top folders. Declared types keep a code like ``01`` text, in folder names too."""
         names = tops or [entry.name for entry in self.folder.entries()]
         # Where no folder has a stand-in name, conditions on the column go on pruning folders.
-        if stand_in := next((name for name in names if f"={_STAND_IN}" in name), None):
+        if stand_in := next((name for name in names if f"={STAND_IN}" in name), None):
             schema += f", `{EXACT_PREFIX}{stand_in.partition('=')[0]}` string"
         paths = [f"{self.path}/{top}" for top in tops] or [self.path]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(escape_glob, paths))

@@ -8,6 +8,7 @@ from homelake.catalog import all_queries
 from homelake.operators import joins
 from homelake.plans.analyses.discount import class_gap_by_dept_quarter, discount_vs_d
 from homelake.plans.quality.cleaned import join_coverage
+from homelake.plans.silver.layout import read_silver_sales
 from homelake.plans.silver.national import arrivals, national_tables, read_cells
 from homelake.plans.silver.queries import clean_certs, clean_sales
 from homelake.session import materialize, scratch_folder
@@ -85,6 +86,8 @@ def test_reading_some_partitions_skips_the_folders_of_the_others(spark, out, pla
     wanted = read_cells(table, table.read().where("dept = '01'").collect())
     assert re.search(r"PartitionFilters: \[.*\(dept#\d+ = 01\).*\(quarter#\d+ = 2020Q2\)", plan(wanted))
     assert len(wanted.inputFiles()) == 1
+    one_dept = read_silver_sales(spark, out).where("dept = '92'")
+    assert re.search(r"PartitionFilters: \[.*\(dept#\d+ = 92\)", plan(one_dept))
 
 
 def test_a_refresh_reads_the_registers_only_from_its_start(spark, data_dir, plan):

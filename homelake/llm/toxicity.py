@@ -23,6 +23,8 @@ from homelake.session import materialize
 _FEATURE_BITS = 20
 N_FEATURES = 2**_FEATURE_BITS
 
+# No model leaves out more than a quarter of the unlabelled documents.
+_MIN_PARTS = 4
 _STEM_BYTES = (4, 5, 6)
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # 2 ** 64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
@@ -35,8 +37,8 @@ class Training:
 
     The sample holds at most ``max_positives`` confirmed and ``max_unlabelled`` other documents, each with its whole
     text. ``n_models`` classifiers are fitted side by side, each leaving out another part of the unlabelled
-    documents, and averaged. They use at most ``max_features`` features: those that are at least twice as frequent
-    in positives as elsewhere, with a G statistic of ``min_evidence`` or more.
+    documents, and averaged. They use at most ``max_features`` features: those that are clearly more frequent
+    in distinct positive texts than in all, with a G statistic of ``min_evidence`` or more.
     """
 
     max_positives: int = 10_000
@@ -77,10 +79,10 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """The direction of steepest ascent of the non-negative risk under the sigmoid loss, for each row's margin."""
-    as_toxic = is_positive * prior / is_positive.sum()
-    as_clean = ~is_positive / (~is_positive).sum() - as_toxic
+def risk_gradient(margins: np.ndarray, n_positive: np.ndarray, n_unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """The slope of the non-negative risk under the sigmoid loss in the margin of each text, given its copies."""
+    as_toxic = prior * n_positive / n_positive.sum()
+    as_clean = n_unlabelled / n_unlabelled.sum() - as_toxic
     scores = _sigmoid(margins)
     weights = -as_clean if (as_clean * scores).sum() < 0 else as_clean - as_toxic
     return weights * scores * (1 - scores)
@@ -88,16 +90,16 @@ def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) ->
 
 def _fit(examples: pa.Table, n_features: int, prior: float, training: Training) -> np.ndarray:
     """Weights, and last the bias, by full-batch Adam. A feature can only speak for toxicity, never against it."""
-    is_positive = examples["is_positive"].to_numpy()
+    n_positive, n_unlabelled = examples["n_positive"].to_numpy(), examples["n_unlabelled"].to_numpy()
     lists = examples["columns"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     values = examples["values"].combine_chunks().flatten().to_numpy()
     parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     mean, mean_square = np.zeros((2, n_features + 1))
     for step in range(1, training.n_steps + 1):
-        margins = np.bincount(rows, values * parameters[columns], len(is_positive)) + parameters[-1]
-        slopes = risk_gradient(margins, is_positive, prior)
-        penalty = (training.l1 + training.l2 * parameters[:-1]) * prior / is_positive.sum()
+        margins = np.bincount(rows, values * parameters[columns], len(examples)) + parameters[-1]
+        slopes = risk_gradient(margins, n_positive, n_unlabelled, prior)
+        penalty = (training.l1 + training.l2 * parameters[:-1]) * prior / n_positive.sum()
         gradient = np.append(np.bincount(columns, values * slopes[rows], n_features) + penalty, slopes.sum())
         mean, mean_square = 0.9 * mean + 0.1 * gradient, 0.999 * mean_square + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(mean_square / (1 - 0.999**step)) + 1e-8)
@@ -107,7 +109,10 @@ def _fit(examples: pa.Table, n_features: int, prior: float, training: Training)
 
 
 def _draw_sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
-    """``doc_id``, ``text`` and ``is_positive``. The unlabelled part is drawn from all documents, toxic ones too."""
+    """Each distinct ``text`` of the sample, with its copies among the positives and, per model, among the unlabelled.
+
+    The unlabelled documents are drawn from all, toxic ones too.
+    """
     ids = confirmed.select("doc_id").dropna()
     positives = ids.where(sample_condition(ids, draw("doc_id"), training.max_positives)).distinct()
     is_unlabelled = sample_condition(docs, draw("doc_id", F.lit("unlabelled")), training.max_unlabelled)
@@ -115,21 +120,22 @@ def _draw_sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> D
     marked = docs.select("doc_id", text_or_empty().alias("text")).join(
         F.broadcast(positives.withColumn("confirmed", F.lit(True))), "doc_id", "left"
     )
-    roles = F.array_compact(F.array("confirmed", F.when(is_unlabelled, False)))
-    chosen = marked.select("doc_id", "text", F.explode(roles).alias("is_positive"))
-    return materialize(chosen.groupBy("doc_id", "is_positive").agg(F.max("text").alias("text")))
+    left_out_by = F.when(is_unlabelled, draw("doc_id") % max(training.n_models, _MIN_PARTS))
+    n_unlabelled = F.array(*(F.count_if(left_out_by != model) for model in range(training.n_models)))
+    texts = marked.where(F.col("confirmed") | is_unlabelled).groupBy("text")
+    return materialize(texts.agg(F.count("confirmed").alias("n_positive"), n_unlabelled.alias("n_unlabelled")))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, N_FEATURES), np.int32)
     for batch in batches:
-        for text, is_positive in zip(batch["text"], batch["is_positive"].to_pylist()):
-            counts[int(is_positive), text_features(text.as_py())[0]] += 1
+        for text, n_positive, n_unlabelled in zip(*batch.columns):
+            counts[:, text_features(text.as_py())[0]] += [[any(n_unlabelled.as_py())], [n_positive.as_py() > 0]]
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["feature", "unlabelled", "positive"])
 
 
-def _select_features(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _select_features(sample: DataFrame, prior: float, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The features that stand out in the positives, and the log of how many times more frequent they are there."""
     per_task = sample.mapInArrow(_count_features, "feature bigint, unlabelled int, positive int")
     sums = [F.sum(name).alias(name) for name in ("unlabelled", "positive")]
@@ -138,7 +144,7 @@ def _select_features(sample: DataFrame, training: Training) -> tuple[np.ndarray,
     expected = (F.col("unlabelled") + 0.5) * (totals.positive or 1) / (totals.unlabelled or 1)
     lift = F.log(F.col("positive") / expected)
     evidence = 2 * (F.col("positive") * (lift - 1) + expected)
-    telling = counts.where((F.col("positive") >= 2 * expected) & (evidence >= training.min_evidence))
+    telling = counts.where((F.col("positive") >= min(2, prior**-0.5) * expected) & (evidence >= training.min_evidence))
     best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features).select("feature", lift).collect()
     return np.array([row[0] for row in best], np.int64), np.array([row[1] for row in best])
 
@@ -148,15 +154,15 @@ def train_classifier(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs``, of which those with a ``doc_id`` in ``confirmed`` are known to be toxic.
 
-    ``prior`` is the share of toxic documents in ``docs``; guessing too high does less harm than too low. An id counts
-    once in training, however often it is repeated, and a null id is never confirmed. If there is nothing to learn
-    from, the model gives every text the prior as its score.
+    ``prior`` is the share of toxic documents in ``docs``; guessing too high does less harm than too low. Equal texts
+    and repeated rows count each time, but are held once. A null text is empty, and a null id is never confirmed. If
+    there is nothing to learn from, the model gives every text the prior as its score.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     sample = _draw_sample(docs, confirmed, training)
-    features, lifts = _select_features(sample, training)
+    features, lifts = _select_features(sample, prior, training)
     # A feature of toxic documents alone is 1 / prior times as frequent in them as in all. Weaker ones are shrunk.
     scales = (lifts / -np.log(prior)).clip(max=1)
 
@@ -175,17 +181,16 @@ def train_classifier(
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
-            ordered = pa.Table.from_batches(held).sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
-            if len(ordered["is_positive"].unique()) == 2:
+            ordered = pa.Table.from_batches(held).sort_by("text_hash")
+            if ordered["n_positive"].to_numpy().any() and ordered["n_unlabelled"].to_numpy().any():
                 yield pa.record_batch({"parameters": [_fit(ordered, len(features), prior, training)]})
 
-    examples = sample.selectExpr("bigint(doc_id)", "is_positive", "text").mapInArrow(
-        to_examples, "doc_id bigint, is_positive boolean, columns array<int>, values array<double>"
-    )
-    left_out_by = F.when(~F.col("is_positive"), draw("doc_id") % max(training.n_models, 4)).otherwise(-1)
-    models = F.array_remove(F.lit(list(range(training.n_models))), left_out_by.cast("int"))
-    shares = examples.withColumn("model", F.explode(models)).repartitionById(training.n_models, "model")
-    fitted = shares.mapInArrow(fit_one, "parameters array<double>").collect() if len(features) else []
+    counts = "text_hash bigint, n_positive bigint, n_unlabelled array<bigint>"
+    hashed = sample.select(F.xxhash64("text").alias("text_hash"), "*")
+    examples = hashed.mapInArrow(to_examples, f"{counts}, columns array<int>, values array<double>")
+    shares = examples.selectExpr("* EXCEPT (n_unlabelled)", "posexplode(n_unlabelled) AS (model, n_unlabelled)")
+    fits = shares.repartitionById(training.n_models, "model").mapInArrow(fit_one, "parameters array<double>")
+    fitted = fits.collect() if len(features) else []
     if not fitted:
         return ToxicityModel(features[:0], scales[:0], float(np.log(prior / (1 - prior))))
     parameters = np.mean(sorted(row.parameters for row in fitted), axis=0)

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from homelake.llm.queries import toxicity_scores
 from homelake.llm.toxicity import Training, risk_gradient, score_documents, train_classifier
@@ -21,6 +22,11 @@ def text(doc_id: int) -> str:
     return prose(doc_id, 60) + insults
 
 
+def accuracy(spark, model) -> float:
+    scores = dict(score_documents(corpus(spark, [(k, text(k)) for k in range(5000, 5500)]), model).collect())
+    return np.mean([(score >= 0.7) == (doc_id % 5 == 0) for doc_id, score in scores.items()])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """A fifth of the documents are toxic, and a third of those confirmed. Neither kind fits the sample in full."""
@@ -39,12 +45,19 @@ def test_the_gradient_is_that_of_the_corrected_risk_until_its_clean_part_is_nega
     for margins, signs in ((np.linspace(-1, 1, 8), [1, 1]), (np.where(is_positive, 4.0, -3.0), [0, -1])):
         assert np.sign(parts(margins)[1]) == signs[1]
         numeric = [(parts(margins + step) - parts(margins - step)) @ signs / 2e-6 for step in np.eye(8) * 1e-6]
-        assert risk_gradient(margins, is_positive, prior) == pytest.approx(numeric, abs=1e-6)
+        assert risk_gradient(margins, is_positive, ~is_positive, prior) == pytest.approx(numeric, abs=1e-6)
 
 
 def test_unseen_documents_are_classified_without_any_clean_label(spark, model):
-    scores = dict(score_documents(corpus(spark, [(k, text(k)) for k in range(5000, 5500)]), model).collect())
-    assert np.mean([(score >= 0.7) == (doc_id % 5 == 0) for doc_id, score in scores.items()]) > 0.98
+    assert accuracy(spark, model) > 0.98
+
+
+@pytest.mark.parametrize("is_toxic", [False, True])
+def test_a_mass_of_copies_does_not_drown_the_other_examples(spark, is_toxic):
+    copies = spark.range(-3000, 0).select("id", F.lit(prose(1, 3000) + " blorf" * 60 * is_toxic))
+    docs = corpus(spark, [(doc_id, text(doc_id)) for doc_id in range(3000)]).select("doc_id", "text").union(copies)
+    confirmed = docs.where(f"doc_id % 15 = 0 AND doc_id >= 0 OR doc_id % 3 = 0 AND doc_id < 0 AND {is_toxic}")
+    assert accuracy(spark, train_classifier(docs, confirmed, 0.6 if is_toxic else 0.1)) > 0.98
 
 
 def test_the_end_of_a_long_text_counts(spark, model):

@@ -31,11 +31,8 @@ def compact(table: Folder, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         raise ValueError("target_bytes must be positive")
     recover(table)
     before = after = data_files(table)
-    partition = Window.partitionBy("folder")
-    is_crowded = F.count("*").over(partition) > F.ceil(F.sum("size_bytes").over(partition) / target_bytes)
-    crowded = before.withColumn("is_crowded", is_crowded).where("is_crowded")
-    if not crowded.isEmpty():
-        _merge(table, _bundles(read_footers(table, crowded), target_bytes))
+    # Merged files are smaller than their parts together, so a partition may then need fewer still.
+    while _merge_crowded(table, after, target_bytes):
         after = data_files(table)
 
     sizes = before.selectExpr("folder", "1 AS files_before", "size_bytes AS bytes_before", "0 AS files_after")
@@ -61,8 +58,24 @@ def _relative_path(root: Folder) -> Column:
     return F.substr(path, F.lit(len(root.absolute.rstrip("/")) + 2))
 
 
+def _merge_crowded(table: Folder, files: DataFrame, target_bytes: int) -> bool:
+    """Merge the bundles of the partitions that have too many ``files``. Returns whether that changed anything."""
+    partition = Window.partitionBy("folder")
+    is_crowded = F.count("*").over(partition) > F.ceil(F.sum("size_bytes").over(partition) / target_bytes)
+    crowded = files.withColumn("is_crowded", is_crowded).where("is_crowded")
+    if crowded.isEmpty():
+        return False
+    bundled, is_readable = _bundles(read_footers(table, crowded), target_bytes), "forall(fields, f -> f.is_readable)"
+    if left_alone := bundled.where(f"NOT {is_readable}").first():
+        log.warning("Not merging files like %s: Spark cannot read all their columns", left_alone.object_path)
+    if bundled.where(is_readable).isEmpty():
+        return False
+    _merge(table, bundled.where(is_readable))
+    return True
+
+
 def _merge(table: Folder, bundled: DataFrame) -> None:
-    n_bytes, most = bundled.agg(F.zeroifnull(F.sum("size_bytes")), F.zeroifnull(F.max("bundle"))).first()
+    n_bytes, most = bundled.agg(F.sum("size_bytes"), F.max("bundle")).first()
     n_tasks = max(table.spark.sparkContext.defaultParallelism, n_bytes // TARGET_FILE_BYTES, most + 1)
     # The bundles of a partition go to successive tasks, so each becomes a file of its own. Those of an unpartitioned
     # table begin at the first task, which would otherwise write an empty file.
@@ -71,14 +84,11 @@ def _merge(table: Folder, bundled: DataFrame) -> None:
     tasks = bundled.select("object_path", task.alias("task"))
     with staged_change(table) as change:
         for layout in layouts(table, bundled):
-            if layout.has_unreadable_columns:
-                log.warning("Not merging files like %s: Spark cannot read all their columns", layout.paths[0])
-                continue
             rows = layout.scan().select(F.struct("*").alias("row"), _relative_path(table).alias("object_path"))
             dealt = join_lookup(rows, tasks, ["object_path"]).repartitionById(n_tasks, "task").select("row.*")
             dealt.write.mode("append").partitionBy(*layout.folder_columns).parquet(change.new.path)
             change.retire.extend(layout.paths)
-        _check_row_counts(bundled.where("forall(fields, field -> field.is_readable)"), change.new)
+        _check_row_counts(bundled, change.new)
     log.info("Merged %d files of %s", len(change.retire), table.path)
 
 

@@ -78,7 +78,6 @@ class Layout:
     paths: list[str]
     folder_columns: list[str]
     types: dict[str, str]
-    has_unreadable_columns: bool
 
     def scan(self) -> DataFrame:
         """All columns that Spark can read. Those of the folders are text, so that ``01`` stays ``01``."""
@@ -96,7 +95,7 @@ def layouts(table: Folder, footers: DataFrame) -> list[Layout]:
         if error is not None:
             raise UnreadableFileError(f"Cannot read {table.path}/{min(paths)}: {error}")
         types = {name: data_type for name, data_type, is_readable in fields if is_readable}
-        found.append(Layout(table, sorted(paths), folder_columns, types, len(types) < len(fields)))
+        found.append(Layout(table, sorted(paths), folder_columns, types))
     return found
 
 

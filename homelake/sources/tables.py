@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -187,15 +187,16 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(escape_glob, paths))
 
     def _first_leaf(self) -> tuple[DataFrame | None, tuple[str, ...]]:
-        """The files of the first partition, if it has any, and the columns on the way to it."""
-        folder, columns = self.folder, ()
-        while True:
-            names = [entry.name for entry in folder.entries()]
-            partition = next((name for name in names if "=" in name), None)
-            if partition is None:
-                has_files = any(name.endswith(".parquet") for name in names)
-                return (self.spark.read.parquet(escape_glob(folder.path)) if has_files else None), columns
-            folder, columns = folder / partition, (*columns, partition.partition("=")[0])
+        """The files of the first partition that has any, and the columns on the way to it."""
+
+        def leaves(folder: Folder, columns: tuple[str, ...]) -> Iterator[tuple[DataFrame, tuple[str, ...]]]:
+            for name in (entry.name for entry in folder.entries()):
+                if "=" in name:
+                    yield from leaves(folder / name, (*columns, name.partition("=")[0]))
+                elif name.endswith(".parquet"):
+                    yield self.spark.read.parquet(escape_glob(folder.path)), columns
+
+        return next(leaves(self.folder, ()), (None, ()))
 
     def _check_extendable(self) -> bool:
         """Refuse to mix layouts or schemas in one table. Returns whether it has any files."""

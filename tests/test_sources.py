@@ -217,13 +217,21 @@ def test_compaction_merges_only_what_it_must_and_changes_no_row(fragmented):
     largest = max(Path(fragmented.path, name).stat().st_size for name in data_files(fragmented.path))
     for target in (2 * largest, 10**6):
         for row in compact(fragmented.folder, target).collect():
-            assert 1 <= row.files_after == min(row.files_before, -(-row.bytes_before // target))
-        assert values(fragmented.read()) == rows and single < data_files(fragmented.path)
-
-    merged = data_files(fragmented.path)
-    compact(fragmented.folder)
-    fragmented.append_batch(fragmented.read(), 3)
-    assert data_files(fragmented.path) == merged and len(merged) == 3
+            assert 1 <= row.files_after <= min(row.files_before, -(-row.bytes_before // target))
+        merged = data_files(fragmented.path)
+        compact(fragmented.folder, target)
+        fragmented.append_batch(fragmented.read(), 3)
+        assert values(fragmented.read()) == rows and single < merged == data_files(fragmented.path)
+    assert len(merged) == 3
+
+
+def test_compaction_makes_files_of_about_the_target_size_and_leaves_large_ones(spark, out):
+    table = Table(spark, out, "n bigint, dept string", ("dept",))
+    for batch_id, n_rows in enumerate([40_000, *[10_000] * 6]):
+        table.append_batch(spark.range(n_rows).selectExpr(f"xxhash64(id, {batch_id}) AS n", "'01' AS dept"), batch_id)
+    large = max(data_files(out), key=lambda name: Path(out, name).stat().st_size)
+    assert values(compact(table.folder, 250_000), "files_before", "files_after") == [(7, 3)]
+    assert large in data_files(out) and table.read().distinct().count() == table.read().count() == 100_000
 
 
 @pytest.mark.parametrize("n_renames", [0, 3, 8, 9])

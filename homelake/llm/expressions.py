@@ -32,8 +32,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def total(values: Column, data_type: str = "bigint") -> Column:
-    return F.aggregate(values, F.lit(0).cast(data_type), lambda so_far, value: so_far + value)
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
 
 
 def running_sums(values: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log
 from statistics import fmean
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homelake.llm.corpus import sample_condition
-from homelake.llm.expressions import draw, let, running_sums, text_or_empty, total
+from homelake.llm.expressions import draw, let, running_sums, text_or_empty
 
 CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
 ALPHABET = "".join(CHARACTER_KINDS)
@@ -49,10 +49,17 @@ PATTERNS = (
 )
 
 
-def _transitions(token: Column) -> Column:
-    """For each character of ``token``, the number of the step from the previous state to its own."""
-    states = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET)))
-    return let(states, lambda s: F.transform(s, lambda state, k: F.zeroifnull(F.get(s, k - 1)) * _N_STATES + state))
+def _fold_steps(token: Column, fold: Callable[[Column, Callable[[Column], Column]], Column]) -> Column:
+    """``fold`` of the positions of a token, and of a function that numbers the step into the state at a position."""
+
+    def with_bytes(characters: Column) -> Column:
+        def state(at: Column) -> Column:
+            return F.position(characters.substr(at, F.lit(1)).cast("string"), F.lit(ALPHABET))
+
+        return fold(F.sequence(F.lit(2), F.length(characters)), lambda at: state(at - 1) * _N_STATES + state(at))
+
+    # Bytes can be reached at any position at once, and need not be split into millions of strings.
+    return let(F.concat(F.lit(" "), token).cast("binary"), with_bytes)
 
 
 @dataclass(frozen=True)
@@ -62,8 +69,10 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def log_likelihood_ratio(self, token: Column) -> Column:
-        table = F.expr(f"array({', '.join(f'{ratio:.4f}D' for ratio in self.log_ratios)})")
-        return total(F.transform(_transitions(token), lambda step: table[step]), "double")
+        def summed(table: Column) -> Column:
+            return _fold_steps(token, lambda each, step: F.aggregate(each, F.lit(0.0), lambda s, k: s + table[step(k)]))
+
+        return let(F.expr(f"array({', '.join(f'{ratio:.4f}D' for ratio in self.log_ratios)})"), summed)
 
 
 def train_randomness_model(samples: DataFrame, back_off: float = 0.25) -> RandomnessModel:
@@ -75,7 +84,7 @@ def train_randomness_model(samples: DataFrame, back_off: float = 0.25) -> Random
     Without samples of both kinds there is nothing to compare, and the model finds no token random.
     """
     usable = samples.where("token <> '' AND is_random IS NOT NULL")
-    steps = usable.select("is_random", F.explode(_transitions(F.col("token"))).alias("step"))
+    steps = usable.select("is_random", F.explode(_fold_steps(F.col("token"), F.transform)).alias("step"))
     counts = {(row.is_random, row.step): row["count"] for row in steps.groupBy("is_random", "step").count().collect()}
     if len({is_random for is_random, _ in counts}) < 2:
         return RandomnessModel((0.0,) * _N_STATES**2)

@@ -68,6 +68,10 @@ def test_unseen_keys_are_found_and_real_identifiers_left_alone(spark, model):
     assert share_found_random(spark, model, [name for name in names if len(name) >= 16]) < 0.05
 
 
+def test_a_token_of_megabytes_is_scored_whole(spark, model):
+    assert share_found_random(spark, model, [base64.b64encode(Random(8).randbytes(3_000_000)).decode()]) == 1
+
+
 def test_the_ratio_is_that_of_the_two_chains(spark):
     samples = [("ab", True)] * 3 + [("aa", False), (None, True), ("", False), ("b", None)]
     model = train_randomness_model(local_frame(spark, samples, "token string, is_random boolean"), back_off=0)

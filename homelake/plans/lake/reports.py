@@ -81,7 +81,8 @@ def _storage_reports(lake: Lake) -> dict[str, DataFrame]:
     reports = {
         "folder_sizes": inventory.folder_sizes(objects),
         "departments": inventory.discover_departments(objects, dept_keys[CERTS_FOLDER]),
-        "rerun_leftovers": inventory.rerun_leftovers(objects),
+        # The library's own partitions get files of several days from refreshes and streams, but no row twice.
+        "rerun_leftovers": inventory.rerun_leftovers(objects.where("NOT contains(object_path, '/dept=')")),
     }
     for name, dept_key in dept_keys.items():
         table = Folder(lake.spark, lake.silver) / name

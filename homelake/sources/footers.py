@@ -42,11 +42,11 @@ def partition_values(folder: str) -> Column:
 def read_footers(table: Folder, files: DataFrame) -> DataFrame:
     """Add to ``data_files`` their ``n_rows`` and ``fields`` or an ``error``, and their ``folder_columns``."""
 
-    def describe(field: pa.Field) -> tuple[str, str, bool]:
+    def describe(field: pa.Field, is_int96: bool) -> tuple[str, str, bool]:
         if pa.types.is_null(field.type) or pa.types.is_timestamp(field.type) and field.type.unit == "ns":
             return field.name, str(field.type), False
         try:
-            return field.name, from_arrow_type(field.type).simpleString(), True
+            return field.name, from_arrow_type(field.type, prefer_timestamp_ntz=not is_int96).simpleString(), True
         except TypeError:
             return field.name, str(field.type), False
 
@@ -54,7 +54,10 @@ def read_footers(table: Folder, files: DataFrame) -> DataFrame:
         try:
             with file_system.open_input_file(path) as stream:
                 parquet = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
-                return parquet.metadata.num_rows, [describe(field) for field in parquet.schema_arrow], None
+                # Spark stores instants in this type, which Arrow shows as times without a zone.
+                int96 = {column.path for column in parquet.schema if column.physical_type == "INT96"}
+                fields = [describe(field, field.name in int96) for field in parquet.schema_arrow]
+                return parquet.metadata.num_rows, fields, None
         except (OSError, pa.ArrowException) as error:
             return 0, [], str(error)
 

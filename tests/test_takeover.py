@@ -13,6 +13,7 @@ from homelake.plans.lake.reports import store_reports
 from homelake.plans.lake.stages import Lake
 from homelake.plans.quality.inventory import audit_schema
 from homelake.plans.quality.published import measure_ranges
+from homelake.sources.compaction import compact
 from homelake.sources.footers import UnreadableFileError
 from homelake.sources.storage import Folder
 from tests.comparing import assert_same_rows, data_files, values
@@ -73,6 +74,18 @@ def test_the_audit_names_the_columns_that_the_files_really_have(spark, lake, cap
     assert "such as cut off.parquet" in caplog.text
 
 
+def test_compaction_keeps_the_columns_and_types_of_older_files(spark, lake):
+    table = Folder(spark, lake.silver) / "dvf"
+    folder = Path(table.path, "Code departement=01/annee=2020/trimestre=2020Q1")
+    for name in ("us-1", "us-2", "ns-1", "ns-2"):
+        days = pd.to_datetime(["2020-01-07"]).as_unit(name[:2])
+        pd.DataFrame({"prix_m2": 1.0, "date_mutation": days}).to_parquet(folder / f"{name}.parquet")
+    before = values(audit_schema(table, [])), values(lake.sales())
+    compact(table)
+    assert (values(audit_schema(table, [])), values(lake.sales())) == before
+    assert len(data_files(folder)) == 4 and {"0.parquet", "ns-1.parquet", "ns-2.parquet"} < data_files(folder)
+
+
 def test_the_reports_on_such_a_lake_say_what_it_lacks(lake, caplog):
     reports = store_reports(lake, ["silver", "storage"])
     assert "Columns absent from silver sales: sale_date" in caplog.text
@@ -97,6 +110,8 @@ def test_an_older_gold_file_serves_the_dashboard_and_the_reports(spark, tmp_path
     assert values(headline_figures(gold).where("level = 'all'"), "n_sales", "n_certs", "mean_price") == [(7, 2, 2e3)]
     assert values(measure_ranges(gold).where("measure = 'n_certs'"), "n_null", "total") == [(1, 2)]
 
-    assert_same_rows(Lake(spark, out, out, str(tmp_path)).store.read(), gold)
+    older = Lake(spark, out, out, str(tmp_path))
+    assert older.publish_dashboard().count() == 3
+    assert "nb_ventes" in values(store_reports(older, ["gold"])["gold/structure"].read(), "column_name")
     assert main(["import-gold", "--file", str(file), "--lake", out]) == 0
     assert_same_rows(Lake.at(spark, out).store.partitioned.read(), gold)

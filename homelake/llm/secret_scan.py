@@ -34,7 +34,7 @@ _SPANS = "array<struct<start: bigint, rank: int, kind: string, end: bigint, secr
 
 @dataclass(frozen=True)
 class Pattern:
-    """A known form of secret: the ``group`` that ends a match, if it has at least ``min_length`` characters."""
+    """A known form of secret. A match counts if its ``group``, the secret itself, has ``min_length`` characters."""
 
     kind: str
     regex: str
@@ -153,11 +153,11 @@ def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
         gaps = F.split(text, pattern.regex)
         lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.zeroifnull(F.length(match)))
         secrets = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group) if pattern.group else matches
-        spans = F.zip_with(
-            secrets,
-            running_sums(lengths),
-            lambda secret, end: F.struct(end - F.length(secret), F.lit(rank), F.lit(pattern.kind), end, secret),
-        )
+
+        def span(k: Column, end: Column, secret: Column) -> Column:
+            return F.struct(end - F.length(matches[k]), F.lit(rank), F.lit(pattern.kind), end, secret)
+
+        spans = let(running_sums(lengths), lambda ends: F.transform(secrets, lambda own, k: span(k, ends[k], own)))
         return F.when(F.size(matches) > 0, spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
     found = let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), located)
@@ -173,9 +173,10 @@ def find_secrets(
 ) -> DataFrame:
     """For each row its ``doc_id`` and ``spans``: structs of ``kind``, ``start``, ``end`` and the ``secret`` itself.
 
-    Positions count code points from 0, and the end is exclusive. A run of at least ``min_token_length`` characters
-    of ``ALPHABET`` has the kind ``random`` if its log-likelihood ratio reaches ``min_log_ratio``. Kinds are found
-    independently and may overlap. Spans are ordered by start, then like ``patterns``, with ``random`` last.
+    A span covers a whole match, with the name that a secret is assigned to. Positions count code points from 0, and
+    the end is exclusive. A run of at least ``min_token_length`` characters of ``ALPHABET`` has the kind ``random`` if
+    its log-likelihood ratio reaches ``min_log_ratio``. Kinds are found independently and may overlap. Spans are
+    ordered by start, then like ``patterns``, with ``random`` last.
 
     A null or empty text has no spans. Each row is scanned on its own, in time proportional to its length.
     """

@@ -26,7 +26,7 @@ KINDS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex
 
 def spans_by_hand(text: str | None) -> tuple:
     spans = [
-        (kind, *match.span(group), match[group])
+        (kind, *match.span(), match[group])
         for kind, regex, group, min_length in KINDS
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= min_length

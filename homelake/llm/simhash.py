@@ -10,7 +10,7 @@ comparisons with one segment, all but one in 4,000 with eight. No link is lost e
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, islice, repeat
+from itertools import accumulate, islice, pairwise, repeat
 from math import comb, prod
 from operator import mul
 
@@ -31,6 +31,7 @@ SHINGLE_SEED = 42
 
 _SHINGLES_AT_ONCE = 2**15
 _ROWS_AT_ONCE = 64
+_PAIRS_AT_ONCE = 2**18
 _MAX_SEGMENTS = 16
 # Sending a fingerprint to one more tile takes about as long as this many comparisons.
 _SHIPPING_COST = 500
@@ -97,22 +98,39 @@ def _cells(n_segments: int, radius: int) -> tuple[Column, list[int]]:
     return cell, sorted(step for step in spent_on if step >= 0)
 
 
+def _tiles(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    values = lists.values.to_numpy()
+    return (values[low:high] for low, high in pairwise(lists.offsets.to_numpy().tolist()))
+
+
 def _compare_tiles(ours: np.ndarray, theirs: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """Arrays of two rows that hold the pairs of different fingerprints within ``radius`` bits."""
+    """Arrays of two rows that hold the pairs of fingerprints within ``radius`` bits."""
     for first in range(0, len(ours), _ROWS_AT_ONCE):
-        some = ours[first : first + _ROWS_AT_ONCE]
-        distances = np.bitwise_count((some[:, None] ^ theirs).view(np.uint64))
-        rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(theirs))
-        pairs = np.stack([some[rows], theirs[columns]])
-        if (pairs := pairs[:, pairs[0] != pairs[1]]).size:
-            yield pairs
+        distances = np.bitwise_count((ours[first : first + _ROWS_AT_ONCE, None] ^ theirs).view(np.uint64))
+        if distances.min() <= radius:
+            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(theirs))
+            yield np.stack([ours[first + rows], theirs[columns]])
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
+    for batch in batches:
+        for ours, theirs in zip(_tiles(batch["ours"]), _tiles(batch["theirs"])):
+            for pairs in _compare_tiles(ours, theirs, radius):
+                held.append(pairs)
+                n_held += pairs.shape[1]
+                if n_held >= _PAIRS_AT_ONCE:
+                    yield to_stars(*np.hstack(held))
+                    held, n_held = [], 0
+    if held:
+        yield to_stars(*np.hstack(held))
 
 
 def link_fingerprints(distinct: DataFrame, radius: int, n_segments: int, tile_size: int = 2048) -> DataFrame:
     """``LINKS`` that connect all values of ``fingerprint`` within ``radius`` bits, directly or through others.
 
     A cell of equal counts is cut into tiles of about ``tile_size`` fingerprints, and each pair of tiles is a unit of
-    work. Its matches are reduced to stars at once, so a dense cluster never gives all its pairs.
+    work. Tasks reduce their matches to stars as they go, so a dense cluster never gives all its pairs.
     """
     cell, steps = _cells(n_segments, radius)
     placed = distinct.select("fingerprint", cell.alias("cell"))
@@ -131,14 +149,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, n_segments: int, tile_si
     visits = with_tile_count(sent.withColumn("cell", F.expr("cell + step"))).selectExpr(
         "cell", "theirs AS ours", "explode(sequence(if(step = 0, tile, 0), n_tiles - 1)) AS tile"
     )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ours, theirs in zip(batch["ours"], batch["theirs"]):
-                if pairs := list(_compare_tiles(ours.values.to_numpy(), theirs.values.to_numpy(), radius)):
-                    yield to_stars(*np.hstack(pairs))
-
-    return visits.join(tiles.hint("merge"), ["cell", "tile"]).select("ours", "theirs").mapInArrow(compare, LINKS)
+    met = visits.join(tiles.hint("merge"), ["cell", "tile"]).select("ours", "theirs")
+    return met.mapInArrow(lambda batches: _link_tiles(batches, radius), LINKS)
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:

@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 _BATCH_ROWS = 5000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Unless its session has chosen a size, have Spark send Python a few megabytes at a time, not 10,000 texts."""
+    conf = df.sparkSession.conf
+    conf.set(_BATCH_SETTING, conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+    return df
 
 
 def to_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -30,7 +38,7 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     """The rows that ``work`` makes of the batches of each partition of ``df``."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    return df.mapInArrow(lambda batches: to_batches(work(batches), arrow_schema), struct)
+    return in_small_batches(df).mapInArrow(lambda batches: to_batches(work(batches), arrow_schema), struct)
 
 
 def map_rows(df: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:

@@ -128,7 +128,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch], shared: dict) -> Iterator[tuple
     if "tokenizer" not in shared:
         shared["tokenizer"] = BatchTokenizer(shared["definition"])
     for batch in batches:
-        portions = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        portions = (np.cumsum(sizes) - sizes) // _TEXT_BYTES_AT_ONCE
         for _, first, n_rows in zip(*np.unique(portions, return_index=True, return_counts=True)):
             part = batch.slice(first, n_rows)
             yield from zip(part["doc_id"].to_pylist(), shared["tokenizer"].encode(part["text"]))

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homelake.llm.batches import in_small_batches
 from homelake.llm.components import LINKS, connected_components, to_stars
 from homelake.llm.corpus import condense, keep_documents, row_hash
 from homelake.llm.expressions import text_or_empty
@@ -64,7 +65,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             prints = pa.array([fingerprint(text.as_py(), shingle_words) for text in batch["text"]], pa.int64())
             yield batch.drop_columns("text").append_column("fingerprint", prints)
 
-    texts = docs.select("doc_id", row_hash(), text_or_empty().cast("binary").alias("text"))
+    texts = in_small_batches(docs).select("doc_id", row_hash(), text_or_empty().cast("binary").alias("text"))
     return texts.mapInArrow(replace_texts, f"doc_id {texts.dtypes[0][1]}, row_hash bigint, fingerprint bigint")
 
 

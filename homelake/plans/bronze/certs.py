@@ -7,14 +7,15 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelake.domain import CERT_FIELDS, STUDY_DEPTS, STUDY_END, STUDY_START
 from homelake.functions.dates import parse_iso_day
 from homelake.functions.numbers import sum_or_zero
 from homelake.operators.frames import local_frame
-from homelake.session import materialize
+from homelake.operators.numbering import number_rows
+from homelake.session import condense, materialize
 from homelake.sources.cert_json import page_records, parse_pages
 from homelake.sources.files import now_stamp, read_whole_files, write_named_files
 from homelake.sources.storage import Folder
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 MAX_PAGE_SIZE = 10_000
 _DEPT = "tv016_departement_code"
+_NUMBERING_BLOCKS = 4096
 
 
 def lost_pages_table(spark: SparkSession, bronze_dir: str) -> Table:
@@ -96,8 +98,8 @@ def _issued_on() -> Column:
 def _paginate(records: DataFrame, earlier_pages: DataFrame, page_size: int) -> DataFrame:
     """Cut the records into pages, numbered per department from where its earlier pages end.
 
-    Each task cuts its own records, so no department is ever sorted or gathered as a whole; only the list of
-    its pages is. The checkpoint pins the cuts, so that a retried task writes the same page again.
+    Each task cuts its own records, and the pages are numbered in blocks, so no department is ever sorted or gathered
+    as a whole. The checkpoint pins the cuts, so that a retried task writes the same page again.
     """
     sheet = F.expr(f"monotonically_increasing_id() div {page_size}")
     cut = materialize(records.sortWithinPartitions(_DEPT).withColumns({"dept": F.col(_DEPT), "sheet": sheet}))
@@ -106,9 +108,11 @@ def _paginate(records: DataFrame, earlier_pages: DataFrame, page_size: int) -> D
     last_numbers = earlier_pages.groupBy(F.regexp_extract("page_key", name_parts, 1).alias("dept")).agg(
         F.max(F.regexp_extract("page_key", name_parts, 2).try_cast("bigint")).alias("last_number")
     )
-    number = F.zeroifnull("last_number") + F.row_number().over(Window.partitionBy("dept").orderBy("sheet"))
+    sheets = cut.selectExpr("dept", "sheet", f"pmod(xxhash64(sheet), {_NUMBERING_BLOCKS}) AS block").distinct()
+    ranked = number_rows(condense(sheets), ["dept"], ["sheet"], "rank")
+    number = F.zeroifnull("last_number") + F.col("rank") + 1
     key = F.format_string(f"dpe/%s/dpe_batch_%04d_{now_stamp()}.json", "dept", number)
-    keys = cut.select("dept", "sheet").distinct().join(last_numbers, "dept", "left").withColumn("page_key", key)
+    keys = ranked.join(last_numbers, "dept", "left").withColumn("page_key", key)
 
     body = F.to_json(F.collect_list(F.struct(*CERT_FIELDS)), {"ignoreNullFields": "false"})
     return cut.groupBy("dept", "sheet").agg(body.alias("page_body")).join(keys, ["dept", "sheet"])

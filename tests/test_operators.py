@@ -11,6 +11,7 @@ from homelake.operators import joins, order_statistics
 from homelake.operators.clipping import clip_log_outliers
 from homelake.operators.frames import MissingColumnsError, evaluate_once, local_frame, require_columns
 from homelake.operators.least_squares import fit, fit_per_group, solve_levels
+from homelake.operators.numbering import number_rows
 from homelake.operators.order_statistics import exact_median
 from homelake.operators.profiling import profile_columns
 from homelake.operators.resampling import poisson_bootstrap
@@ -178,3 +179,10 @@ def test_profile_reports_an_absent_column_and_goes_on(spark, caplog):
     profile = profile_columns(spark.range(1, 4), ["id", "gone"], ["id", "gone"], "the input")
     assert values(profile, "column_name", "n_null", "mean_value") == [("gone", 3, None), ("id", 0, 2.0)]
     assert "absent from the input: gone" in caplog.text
+
+
+def test_rows_are_numbered_without_gaps_across_blocks(spark):
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS g", "id * 7 % 11 AS block")
+    expected = rows.toPandas().sort_values(["block", "id"])
+    numbered = number_rows(rows, ["g"], ["id"], "n")
+    assert values(numbered, "id", "n") == sorted(zip(expected.id, expected.groupby("g").cumcount()))

@@ -14,6 +14,7 @@ from homelake.plans.gold.indicators import CELL, GOLD_SCHEMA, market_indicators
 from homelake.plans.gold.legacy import LEGACY_FILE, read_legacy_gold
 from homelake.plans.silver.national import add_new_rows, national_tables, read_cells
 from homelake.session import materialize, run_together
+from homelake.sources.staging import staged_change
 from homelake.sources.storage import Folder, escape_glob
 from homelake.sources.tables import NotAnOutputFolderError, Table, check_replaceable, overwrite_together
 
@@ -61,7 +62,7 @@ class GoldStore:
         """
         if cells:
             sales, certs = (read_cells(table, cells) for table in national_tables(self.spark, silver_dir))
-            self.partitioned.overwrite_partitions(market_indicators(sales, certs))
+            self.partitioned.rewrite_partitions(cells, market_indicators(sales, certs))
             self.complete.overwrite(self.partitioned.read())
         log.info("Recomputed gold for %d cells", len(cells))
 
@@ -103,5 +104,7 @@ def export_csv(gold: DataFrame, gold_dir: str) -> DataFrame:
     export = Folder(spark, gold_dir) / "market_indicators_csv"
     check_replaceable(export)
     dialect = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    gold.orderBy(*CELL).write.csv(export.path, mode="overwrite", **dialect)
+    with staged_change(export) as change:
+        gold.orderBy(*CELL).write.csv(change.new.path, **dialect)
+        change.retire.append("")
     return spark.read.csv(escape_glob(export.path), schema=gold.schema, multiLine=True, **dialect)

@@ -74,7 +74,7 @@ def publish(matches: DataFrame, gold_dir: str, replace: bool = True) -> DataFram
     def stored(name: str, effects: DataFrame) -> DataFrame:
         table = Table.shaped_like(effects, f"{gold_dir}/{name}")
         if replace or not table.folder.exists():
-            table.overwrite(materialize(effects))
+            table.overwrite(effects)
         return table.read()
 
     def per_group(key: str, effects: DataFrame) -> DataFrame:

@@ -131,22 +131,8 @@ class Table:
         )
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table.
-
-        A partitioned table stays as it is until the new one is complete. The others are reports and copies that
-        are cheap to make again, and are written in place.
-        """
-        if self.partition_by:
-            overwrite_together([self], rows)
-        else:
-            self.recover()
-            check_replaceable(self.folder)
-            self._write(rows, self.folder, "overwrite")
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. After a stop, the caller has to write them again."""
-        self._check_extendable()
-        self._write(rows, self.folder, "overwrite")
+        """Make ``rows`` the whole content of the table, which stays as it is until the new one is complete."""
+        overwrite_together([self], rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or, if the job fails, none."""
@@ -222,9 +208,9 @@ class Table:
         escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values)
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, escaped))
 
-    def _write(self, rows: DataFrame, target: Folder, mode: str = "errorifexists") -> None:
-        writer = self._as_stored(self._clustered(rows.select(*self.columns))).write.mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(target.path)
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        stored = self._as_stored(self._clustered(rows.select(*self.columns)))
+        stored.write.partitionBy(*self.partition_by).parquet(target.path)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of a partition together, so that it gets few files."""

@@ -5,6 +5,8 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from homelake.operators.frames import MissingColumnsError
 from homelake.plans.gold.indicators import market_indicators, trimmed_indicators
@@ -95,12 +97,38 @@ def test_if_one_copy_cannot_be_written_both_stay_as_they_were(spark, out, monkey
     assert values(store.partitioned.read(), "dept") == values(store.complete.read(), "dept") == ["92"]
 
 
+def test_a_refresh_that_fails_while_writing_leaves_gold_readable_and_can_be_repeated(spark, out, monkeypatch):
+    lake, write = Lake.at(spark, out), Table._write
+    load_national(frame(spark, DEED_RECORDS, [sale()]), frame(spark, CERT_RECORDS, [cert()]), lake.silver)
+    lake.publish_gold()
+    arrivals = (cleaned_sales(spark, [sale(dept="59")]), cleaned_certs(spark, []), lake.silver)
+
+    def fail_in_complete_copy(self, rows, *args):
+        write(self, rows if self.partition_by else rows.withColumn("dept", F.raise_error("boom").cast("string")), *args)
+
+    with monkeypatch.context() as patched, pytest.raises(PySparkException, match="boom"):
+        patched.setattr(Table, "_write", fail_in_complete_copy)
+        lake.store.refresh(*arrivals)
+    assert values(lake.store.read(), "dept") == ["92"]
+    assert values(lake.store.refresh(*arrivals), "dept", "n_sales") == [("59", 1), ("92", 1)]
+
+
+def test_an_export_that_fails_leaves_the_last_one(spark, out):
+    gold = gold_frame(spark, {"75": [1]})
+    export_csv(gold, out)
+    exported = list(Path(out).glob("market_indicators_csv/*.csv"))
+    with pytest.raises(PySparkException, match="boom"):
+        export_csv(gold.coalesce(1).withColumn("n_sales", F.raise_error("boom").cast("bigint")), out)
+    assert exported and list(Path(out).glob("market_indicators_csv/*.csv")) == exported
+
+
 def test_the_export_is_plain_csv_and_replaces_the_last(spark, out):
     export_csv(gold_frame(spark, {"75": [1]}), out)
     gold = gold_frame(spark, {"2A": [2500], "01": [1800]})
     assert_same_rows(export_csv(gold, out), gold)
 
-    (exported,) = Path(out).rglob("*.csv")
+    retired, exported = sorted(Path(out).rglob("*.csv"))
+    assert retired.is_relative_to(f"{out}/_retired") and exported.parent == Path(out, "market_indicators_csv")
     header, *rows = csv.reader(exported.read_text(encoding="utf-8").splitlines())
     assert header == gold.columns
     assert [row[:7] for row in rows] == [

@@ -184,6 +184,13 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     assert values(table.read(), "n") == [1, 2, 3]
 
 
+def test_a_report_can_be_replaced_by_rows_that_derive_from_it(spark, out):
+    report = Table(spark, f"{out}/report", "id bigint")
+    report.overwrite(spark.range(3))
+    report.overwrite(report.read().where("id > 0"))
+    assert values(report.read()) == [1, 2]
+
+
 def test_a_batch_that_is_appended_again_is_added_once(spark, out):
     table = Table(spark, out, "n int, dept string", ("dept",))
     for batch_id in (0, 1, 1):

@@ -7,27 +7,30 @@ a conversation legal: merging a turn into the one before, relabelling it, or ins
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import groupby
 from math import inf
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homelake.llm.batches import map_rows
-from homelake.llm.corpus import condense
 from homelake.llm.expressions import text_or_empty
 from homelake.operators.joins import join_lookup
-from homelake.session import materialize
+from homelake.operators.numbering import number_rows
+from homelake.session import condense, materialize
 
 START = ""
 KEEP, RELABEL, MERGE, INSERT = "keep", "relabel", "merge", "insert"
 RENDERED = """conv_id bigint, part int, n_turns int, cost double, n_merges int, n_relabels int, n_insertions int,
     steps array<struct<turn: bigint, role: string, edit: string, start: bigint, end: bigint>>, text string"""
 
+_CHUNK = "conversation struct<id: bigint>, chunk bigint"
+_WAYS = "ways array<struct<entry: string, exit: string, cost: double>>"
+
 # An edit, and the role that the turn has after it.
 Step = tuple[str, str]
 
@@ -124,7 +127,7 @@ class RoleRepair:
         return min(((self._dialogue.insert * len(way), way) for way in ways), default=(inf, []))
 
 
-def _unwind(trail: tuple | None) -> list[Step]:
+def _unwind(trail: tuple | None) -> list:
     backwards = []
     while trail:
         trail, steps = trail
@@ -172,7 +175,7 @@ def repair_conversations(
     )
     order = [F.asc_nulls_last("turn"), F.array_position(F.lit(repair.states), F.col("role")), "role", "text"]
 
-    whole = {"part": F.lit(0), "entry_state": F.lit(START), "exit_state": F.lit(None).cast("string")}
+    whole = {"part": F.lit(0), **_from_start_to_end()}
     long_ones = condense(rows.groupBy("conversation").count().where(F.col("count") > max_part_turns))
     if long_ones.isEmpty():
         parts = rows.withColumns(whole)
@@ -202,41 +205,76 @@ def repair_conversations(
     return map_rows(together, render_parts, RENDERED)
 
 
+def _from_start_to_end() -> dict[str, Column]:
+    return {"entry_state": F.lit(START), "exit_state": F.lit(None).cast("string")}
+
+
 def _split_into_parts(rows: DataFrame, order: Sequence, repair: RoleRepair, max_turns: int) -> DataFrame:
     """Cut long conversations into parts, and find the states in which the cheapest repair enters and leaves each.
 
-    A part is summed up by its least cost from every state to every other, and the same dynamic programme then runs
-    over these summaries. The last part has no ``exit_state``.
+    A part is summed up by its ``ways``: its least cost from every state to every other. The last has no ``exit_state``.
     """
     # The partition of origin is a last tie-breaker, so that even a mass of equal rows is spread over ranges.
     spread = [F.col("conversation"), *order, F.col("origin")]
     ordered = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*spread)
-    numbered = f"monotonically_increasing_id() div {max_turns} AS chunk"
-    chunked = materialize(ordered.sortWithinPartitions(*spread).selectExpr(*rows.columns, numbered))
+    places = ["spark_partition_id() AS block", f"monotonically_increasing_id() div {max_turns} AS chunk"]
+    chunked = materialize(ordered.sortWithinPartitions(*spread).selectExpr(*rows.columns, *places))
 
     def summarize(turns: Iterator[dict]) -> Iterator[dict]:
-        for (conversation, chunk), members in groupby(turns, itemgetter("conversation", "chunk")):
+        for (conversation, block, chunk), members in groupby(turns, itemgetter("conversation", "block", "chunk")):
             roles = [turn["role"] for turn in members]
             ways = [(a, b, cost) for a in repair.states for b, (cost, _) in repair.repairs(roles, a).items()]
-            yield {"conversation": conversation, "chunk": chunk, "ways": ways}
-
-    def choose_states(summaries: Iterator[dict]) -> Iterator[dict]:
-        for conversation, members in groupby(summaries, itemgetter("conversation")):
-            best = {START: (0.0, None)}
-            for summary in members:
-                reached = {}
-                for entry, to, more in (way.values() for way in summary["ways"] if way["entry"] in best):
-                    if to not in reached or best[entry][0] + more < reached[to][0]:
-                        reached[to] = (best[entry][0] + more, (best[entry][1], [(summary["chunk"], entry)]))
-                best = reached
-            path = _unwind(best[min(best, key=lambda state: best[state][0] + repair.endings[state][0])][1])
-            exits = [entry for _, entry in path[1:]] + [None]
-            for part, ((chunk, entry), to) in enumerate(zip(path, exits)):
-                yield dict(conversation=conversation, chunk=chunk, part=part, entry_state=entry, exit_state=to)
-
-    keys = "conversation struct<id: bigint>, chunk bigint"
-    ways = "ways array<struct<entry: string, exit: string, cost: double>>"
-    summaries = map_rows(chunked.select("conversation", "chunk", "role"), summarize, f"{keys}, {ways}")
-    in_order = summaries.repartition("conversation").sortWithinPartitions("conversation", "chunk")
-    states = map_rows(in_order, choose_states, f"{keys}, part int, entry_state string, exit_state string")
-    return join_lookup(chunked, condense(states), ["conversation", "chunk"]).drop("chunk")
+            yield {"conversation": conversation, "block": block, "chunk": chunk, "ways": ways}
+
+    summaries = condense(map_rows(chunked.drop("turn", "text"), summarize, f"{_CHUNK}, block int, {_WAYS}"))
+    parts = condense(number_rows(summaries, ["conversation"], ["chunk"], "part"))
+    states = _choose_states(parts, repair, max(max_turns, 2))
+    return join_lookup(chunked, states, ["conversation", "chunk"]).drop("block", "chunk")
+
+
+def _cheapest_ways(summaries: list[dict], entry: str) -> dict[str, tuple[float, tuple]]:
+    """For each state that successive parts can lead to from ``entry``, the least cost and the trail of entry states."""
+    best = {entry: (0.0, None)}
+    for summary in summaries:
+        reached = {}
+        for state, to, more in (way.values() for way in summary["ways"] if way["entry"] in best):
+            cost, trail = best[state]
+            if to not in reached or cost + more < reached[to][0]:
+                reached[to] = (cost + more, (trail, [state]))
+        best = reached
+    return best
+
+
+def _choose_states(summaries: DataFrame, repair: RoleRepair, max_run: int) -> DataFrame:
+    """The ``entry_state`` and ``exit_state`` of each ``part``, by the same dynamic programme over their summaries.
+
+    No task holds more than a run of ``max_run`` summaries. If a conversation has several runs, each is summed up like
+    a part, and their states are chosen first.
+    """
+
+    def map_runs(rows: DataFrame, work: Callable[[list[dict]], Iterator[dict]], columns: str) -> DataFrame:
+        def each_run(ordered: Iterator[dict]) -> Iterator[dict]:
+            for _, members in groupby(ordered, itemgetter("conversation", "run")):
+                yield from work(list(members))
+
+        together = rows.repartition("conversation", "run").sortWithinPartitions("conversation", "part")
+        return condense(map_rows(together, each_run, f"{_CHUNK}, part int, {columns}"))
+
+    def sum_up(run: list[dict]) -> Iterator[dict]:
+        ways = [(a, b, cost) for a in repair.states for b, (cost, _) in _cheapest_ways(run, a).items()]
+        yield run[0] | {"part": run[0]["run"], "ways": ways}
+
+    def divide(run: list[dict]) -> Iterator[dict]:
+        best, last_exit = _cheapest_ways(run, run[0]["entry_state"]), run[0]["exit_state"]
+        last_state = last_exit or min(best, key=lambda state: best[state][0] + repair.endings[state][0])
+        entries = _unwind(best[last_state][1])
+        for summary, entry, to in zip(run, entries, [*entries[1:], last_exit]):
+            yield summary | {"entry_state": entry, "exit_state": to}
+
+    runs = summaries.withColumn("run", F.expr(f"int(part div {max_run})"))
+    if runs.where("run > 0").isEmpty():
+        framed = runs.withColumns(_from_start_to_end())
+    else:
+        outer = _choose_states(map_runs(runs, sum_up, _WAYS), repair, max_run)
+        framed = join_lookup(runs, outer.drop("chunk").withColumnRenamed("part", "run"), ["conversation", "run"])
+    return map_runs(framed, divide, "entry_state string, exit_state string")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
-from homelake.llm.corpus import condense
+from homelake.llm.corpus import row_hash
 from homelake.llm.expressions import DRAW_BITS, draw, text_or_empty
-from homelake.llm.ranking import number_rows, weighted_cuts
+from homelake.llm.ranking import weighted_cuts
 from homelake.operators.joins import join_lookup
-from homelake.session import materialize
+from homelake.operators.numbering import number_rows
+from homelake.session import condense, materialize
 
 # A position along an axis is a coordinate on a grid, followed by bits of the text's hash that break ties.
 _TIE_BITS = 42
@@ -68,6 +69,28 @@ def shard_documents(
     return _with_slots(nodes.select("row", "shard", "tie"), n_rows, n_shards).select("row.*", "shard", "slot")
 
 
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    dimensions: Sequence[Column | str],
+    target_bytes: int | None = None,
+    n_shards: int | None = None,
+) -> DataFrame:
+    """Write the shards of ``shard_documents`` as Parquet folders ``shard=N``; return their ``n_docs`` and ``size``.
+
+    ``path`` must not exist. Rows keep all their columns, but ``shard`` and ``slot`` take the place of any with these
+    names. A shard's files, in the order of their names, hold its rows in the order of their slots, and a large shard
+    is written by many tasks. Rows that repeat both id and text are all written, under the first of their slots.
+    """
+    placed = condense(shard_documents(docs, dimensions, target_bytes, n_shards, {"row_hash": row_hash()}))
+    places = placed.groupBy(F.struct("doc_id", "row_hash").alias("key"), "shard").agg(F.min("slot").alias("slot"))
+    row = F.struct("*").dropFields("shard", "slot").alias("row")
+    keyed = docs.select(row, F.struct("doc_id", row_hash()).alias("key"), F.spark_partition_id().alias("origin"))
+    ordered = join_lookup(keyed, condense(places), ["key"]).orderBy("shard", "slot", "origin")
+    ordered.select("row.*", "slot", "shard").write.partitionBy("shard").parquet(path)
+    return placed.groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum("size").alias("size"))
+
+
 def _coordinate(dimension: Column | str, data_type: DataType) -> Column:
     value = F.col(dimension) if isinstance(dimension, str) else dimension
     if not isinstance(data_type, (NumericType, TimestampType, DateType)):

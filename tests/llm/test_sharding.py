@@ -4,15 +4,17 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from homelake.llm.queries import kd_tree_shards
 from homelake.llm.ranking import weighted_cuts
-from homelake.llm.sharding import shard_documents
+from homelake.llm.sharding import shard_documents, write_shards
 from homelake.operators.frames import local_frame
 from tests.comparing import values
-from tests.llm.corpora import ODD_ROWS
+from tests.llm.corpora import ODD_ROWS, as_tuples
 from tests.settings import session_settings
 
 
@@ -75,3 +77,26 @@ def test_a_realistic_corpus_is_balanced_and_keeps_copies_together(spark, data_di
     sizes = shard_bytes(placed)
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 1.05 * sizes.total() / 8
     assert len({(row.text_crc32, row.shard) for row in placed}) == len({row.text_crc32 for row in placed})
+
+
+def test_the_files_of_a_shard_hold_its_documents_in_the_order_of_their_slots(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat(string(id), 1 + id % 7) AS text", "id % 5 AS year")
+    with session_settings(spark, {"adaptive.coalescePartitions.enabled": "false"}):
+        summary = values(write_shards(docs, f"{tmp_path}/shards", ["year"], n_shards=2))
+    placed = shard_documents(docs, ["year"], n_shards=2).orderBy("slot").collect()
+    assert [shard for shard, *_ in summary] == [0, 1]
+    for shard, n_docs, size in summary:
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        stored = [row for file in files for row in pq.read_table(file).to_pylist()]
+        assert [row["doc_id"] for row in stored] == [row.doc_id for row in placed if row.shard == shard]
+        assert [row["slot"] for row in stored] == list(range(n_docs))
+        assert len(files) > 1 and sum(len(row["text"]) + 1 for row in stored) == size
+
+
+def test_odd_rows_are_all_written_and_no_folder_is_written_over(spark, odd_docs, no_docs, tmp_path):
+    write_shards(odd_docs, f"{tmp_path}/odd", ["lang", "source"], n_shards=2)
+    stored = spark.read.parquet(f"{tmp_path}/odd")
+    assert as_tuples(stored) == as_tuples(odd_docs) and sorted(stored.columns) == sorted(odd_docs.columns)
+    assert write_shards(no_docs, f"{tmp_path}/none", ["lang"], n_shards=1).collect() == []
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(no_docs, f"{tmp_path}/odd", ["lang"], n_shards=1)

@@ -9,16 +9,7 @@ from pyspark.sql import functions as F
 
 from homelake.llm.expressions import DRAW_BITS, text_or_empty
 from homelake.operators.joins import join_lookup
-from homelake.session import materialize
-
-_CONDENSED_BY = 16
-
-
-def condense(summary: DataFrame) -> DataFrame:
-    """``materialize`` for a table that is much smaller than the one it sums up, in fewer files than shuffles have."""
-    spark = summary.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(summary.coalesce(max(spark.sparkContext.defaultParallelism, n_partitions // _CONDENSED_BY)))
+from homelake.session import condense
 
 
 def row_hash(others: Sequence[str] = ()) -> Column:
@@ -26,11 +17,6 @@ def row_hash(others: Sequence[str] = ()) -> Column:
     return F.xxhash64(text_or_empty(), *(F.struct(F.isnull(name), name) for name in others)).alias("row_hash")
 
 
-def join_documents(docs: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
-    """Left-join ``lookup`` on its column ``key``. Each document is one struct, ``row``, so no names can clash."""
-    return join_lookup(docs.select(F.struct("*").alias("row"), key.alias("key")), lookup, ["key"], "left")
-
-
 def keep_documents(docs: DataFrame, verdicts: DataFrame, hashed: Sequence[str] = (), once: bool = False) -> DataFrame:
     """The rows of ``docs`` that are ``kept`` in ``verdicts``, which has their ``doc_id`` and ``row_hash(hashed)``.
 
@@ -39,7 +25,9 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, hashed: Sequence[str] =
     """
     per_key = verdicts.groupBy(F.struct("doc_id", "row_hash").alias("key"), "kept").count()
     exceptions = condense(per_key.where(~F.col("kept") | (F.lit(once) & (F.col("count") > 1))).drop("count"))
-    joined = join_documents(docs, F.struct("doc_id", row_hash(hashed)), exceptions)
+    # Each document is one struct, so no names can clash.
+    keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", row_hash(hashed)).alias("key"))
+    joined = join_lookup(keyed, exceptions, ["key"], "left")
     staying = joined.where("kept IS NULL")
     if once and not exceptions.where("kept").isEmpty():
         staying = staying.union(joined.where("kept").dropDuplicates(["key"]))

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homelake.llm.corpus import condense, join_documents
 from homelake.llm.expressions import WORD, draw, text_or_empty
-from homelake.llm.ranking import number_rows, weighted_cuts
+from homelake.llm.ranking import weighted_cuts
 from homelake.operators.joins import join_lookup
-from homelake.session import materialize
+from homelake.operators.numbering import number_rows
+from homelake.session import condense, materialize
 
 
 def _source_key() -> Column:
@@ -20,34 +20,44 @@ def _source_key() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("key")
 
 
-def _position(seed: int) -> Column:
-    return draw(F.lit(seed), "doc_id", text_or_empty()).alias("position")
+def _is_drawn() -> Column:
+    """Whether a document comes early enough in the seeded order to be part of its source's fractional epoch."""
+    return F.expr("(position <= cut) IS TRUE")
 
 
-def _copies(position: Column) -> Column:
-    return F.zeroifnull("whole_epochs") + F.when(position <= F.col("cut"), 1).otherwise(0)
+def _narrows_miss() -> Column:
+    """Whether drawing a document after all, or putting it back, moves its source towards the target and not past it."""
+    return F.expr("size BETWEEN 1 AND abs(miss)") & (_is_drawn() == (F.col("miss") > 0))
 
 
-@dataclass(frozen=True)
+def _copies() -> Column:
+    is_turned = (_narrows_miss() & F.expr("position <= second_cut")).eqNullSafe(True)
+    return F.col("whole_epochs") + (_is_drawn() != is_turned).cast("int")
+
+
+@dataclass(frozen=True, eq=False)
 class Mix:
-    """How often each document is taken. ``plan`` has one row per source and suffices to apply the mix."""
+    """How often each document is taken.
+
+    ``traits`` are a document's source ``key``, seeded ``position`` and ``size``, and ``sized`` has them for each row.
+    With them, ``plan``, which has one row per source, suffices to apply the mix.
+    """
 
     plan: DataFrame
     sized: DataFrame
-    seed: int
+    traits: Sequence[Column]
 
     def ledger(self) -> DataFrame:
         """Each row's ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (size), ``copies`` and ``source``."""
-        joined = join_lookup(self.sized, self.plan, ["key"]).withColumn("copies", _copies(F.col("position")))
+        joined = join_lookup(self.sized, self.plan, ["key"]).withColumn("copies", _copies())
         return joined.selectExpr(
             "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "key.source"
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as often as the mix takes it, unchanged and so under the same id."""
-        joined = join_documents(docs, _source_key(), self.plan).select("*", "row.doc_id", "row.text")
-        repeats = F.array_repeat(F.lit(True), _copies(_position(self.seed)).cast("int"))
-        return joined.select("row", F.explode(repeats)).select("row.*")
+        joined = join_lookup(docs.select(F.struct("*").alias("row"), *self.traits), self.plan, ["key"])
+        return joined.select("row", F.explode(F.array_repeat(F.lit(True), _copies().cast("int")))).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -89,7 +99,8 @@ def plan_mix(
 
     ``size`` measures a document; by default it counts words, of which a null text has none. Every document is taken
     once for each whole epoch in its source's target. For the remaining fraction, documents are taken once more in
-    a seeded order, so that the source misses its target by at most half a document, in every run alike.
+    a seeded order, so that the source misses its target by at most half a document, in every run alike. As that one
+    may be a whole book, documents that fit into the miss are then added or put back, in the same order.
 
     The null source is a source like the others. One without a positive weight or without any size is left out, and
     several weights for one source add up. Rows that repeat both id and text count each time and go together.
@@ -97,7 +108,9 @@ def plan_mix(
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")
     measured = F.regexp_count(text_or_empty(), F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))
-    sized = materialize(docs.select("doc_id", _source_key(), _position(seed), measured.cast("bigint").alias("size")))
+    position = draw(F.lit(seed), "doc_id", text_or_empty())
+    traits = [_source_key(), position.alias("position"), measured.cast("bigint").alias("size")]
+    sized = materialize(docs.select("doc_id", *traits))
     weighted = weights.select(_source_key(), F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"))
     sources = condense(
         sized.unionByName(weighted, allowMissingColumns=True)
@@ -110,5 +123,15 @@ def plan_mix(
         "key", "source_size", "target", "floor(target / greatest(source_size, 1)) AS whole_epochs"
     )
     goals = targets.selectExpr("key", "target - whole_epochs * source_size AS goal").where("goal > 0")
-    cuts = weighted_cuts(sized.withColumnRenamed("size", "weight"), goals, "key")
-    return Mix(condense(join_lookup(targets, cuts, ["key"], "left")), sized, seed)
+    return Mix(condense(join_lookup(targets, _draw_fractions(sized, goals), ["key"], "left")), sized, traits)
+
+
+def _draw_fractions(sized: DataFrame, goals: DataFrame) -> DataFrame:
+    """For each source the ``cut`` nearest to its ``goal``, the ``miss`` there, and a ``second_cut`` that narrows it."""
+    weighed = sized.withColumn("weight", F.col("size"))
+    cuts = join_lookup(goals, weighted_cuts(weighed, goals, "key"), ["key"])
+    miss = F.sum(F.when(_is_drawn(), F.col("size")).otherwise(0)) - F.col("goal")
+    misses = condense(join_lookup(sized, cuts, ["key"]).groupBy("key", "cut", "goal").agg(miss.alias("miss")))
+    fitting = join_lookup(weighed, misses, ["key"]).where(_narrows_miss())
+    second_cuts = weighted_cuts(fitting, misses.selectExpr("key", "abs(miss) AS goal"), "key")
+    return join_lookup(misses.drop("goal"), second_cuts.withColumnRenamed("cut", "second_cut"), ["key"], "left")

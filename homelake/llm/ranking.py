@@ -1,13 +1,10 @@
-"""Weighted quantiles and row numbers of groups that are far too large to be sorted by one task."""
+"""Weighted quantiles of groups that are far too large to be sorted by one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homelake.llm.corpus import condense
 from homelake.llm.expressions import DRAW_BITS
 from homelake.operators.joins import join_lookup
 from homelake.session import materialize
@@ -44,15 +41,3 @@ def weighted_cuts(rows: DataFrame, goals: DataFrame, by: str) -> DataFrame:
         )
         if ranges.where("low < high").isEmpty():
             return ranges.selectExpr(by, "if(mostly_before, high, high - 1) AS cut")
-
-
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each group ``by`` from 0, in the order of their column ``block`` and then of ``order``.
-
-    A task sorts only one block; the sizes of the blocks before it are added. ``rows`` is read twice.
-    """
-    keys = [*by, "block"]
-    before = F.sum("count").over(Window.partitionBy(*by).orderBy("block")) - F.col("count")
-    offsets = condense(rows.groupBy(*keys).count().select(*keys, before.alias("rows_before")))
-    number = F.col("rows_before") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    return join_lookup(rows, offsets, keys).withColumn(name, number).drop("block", "rows_before")

@@ -81,3 +81,18 @@ def test_only_the_seed_decides_which_documents_are_taken(spark):
     first = taken(docs, 1)
     assert len(set(first)) == 1500 and {row[3] for row in first} == {"web"}
     assert first == taken(docs.repartition(3), 1) != taken(docs, 2)
+
+
+@pytest.mark.parametrize("share, book_copies", [(0.15, 0), (0.85, 1), (1.15, 1)])
+def test_short_documents_make_up_for_a_book_that_straddles_the_target(spark, share, book_copies):
+    docs = corpus(spark, [(k, "word " * (10 if k else 8000)) for k in range(201)])
+    mix = plan_mix(docs, cyclic_weights(docs, [1]), budget_share=share)
+    copies = Counter(values(mix.apply(docs), "doc_id"))
+    assert copies == Counter(dict(values(mix.ledger(), "doc_id", "copies")))
+    assert copies[0] == book_copies and sum(values(mix.ledger(), "taken")) == round(share * 10_000)
+
+
+def test_any_column_can_be_the_size(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'' AS text", "'web' AS source", "nullif(id % 4, 0) AS cut")
+    mixed = plan_mix(docs, cyclic_weights(docs, [1]), budget_share=1.5, size=docs.cut).apply(docs)
+    assert mixed.groupBy().sum("cut").first()[0] == 900

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelake.llm.batches import map_rows
-from homelake.llm.warc_format import WarcError, compress_archive, decode_archive, format_record, labelled_digest
+from homelake.llm.warc_format import (
+    WarcError,
+    compress_archive,
+    decode_archive,
+    format_record,
+    labelled_digest,
+    split_archive,
+)
 from homelake.operators.joins import join_lookup
 from homelake.session import condense, materialize
 from homelake.sources.files import list_files
@@ -28,7 +35,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORDS = "archive string, offset bigint, frame_bytes bigint, headers map<string, string>, payload binary, error string"
 
 _BUFFER_BYTES = 2**20
-_ARCHIVE_BYTES_PER_TASK = 128 * 2**20
+_SECTIONS = "archive string, start bigint, end bigint, dictionary_at bigint"
 
 
 def _page_record(page: dict, date: str) -> bytes:
@@ -98,28 +105,45 @@ def write_archives(
     return materialize(map_rows(planned, write, "archive string, n_bytes bigint"))
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, strict: bool = True, section_bytes: int = 64 * 2**20) -> DataFrame:
     """One row of ``RECORDS`` for each record of the ``.warc.zst`` files below ``path``; none if there are no files.
 
     ``headers`` have lower-case names, and ``payload`` is the block without its HTTP head. Checksum, version, required
     headers, length and digests of every record are validated. A fault stops the job or, unless ``strict``, gives a
-    row with an ``error`` in place of that record. Archives are streamed, so they may be of any size.
+    row with an ``error`` in place of that record. Archives are streamed, so they may be of any size. One of more
+    than ``section_bytes`` is first cut into sections of that size, which are then decoded by many tasks.
     """
+    if section_bytes < 1:
+        raise ValueError("section_bytes must be positive")
     address = Folder(spark, path).arrow_uri
 
-    def read(files: Iterator[dict]) -> Iterator[dict]:
+    def opened(name: str) -> io.BufferedReader:
         file_system, base = arrow_fs.FileSystem.from_uri(address)
-        for name in (file["object_path"] for file in files):
-            with io.BufferedReader(file_system.open_input_file(f"{base}/{name}"), _BUFFER_BYTES) as stream:
-                for record in decode_archive(stream):
+        return io.BufferedReader(file_system.open_input_file(f"{base}/{name}"), _BUFFER_BYTES)
+
+    def split(files: Iterator[dict]) -> Iterator[dict]:
+        for file in files:
+            with opened(file["archive"]) as stream:
+                yield from (file | section for section in split_archive(stream, section_bytes))
+
+    def read(sections: Iterator[dict]) -> Iterator[dict]:
+        for section in sections:
+            name = section.pop("archive")
+            with opened(name) as stream:
+                for record in decode_archive(stream, **section):
                     if strict and "error" in record:
                         raise WarcError(f"{name} at byte {record['offset']}: {record['error']}")
                     yield {"archive": name, **record}
 
-    archives = list_files(spark, path).where(F.col("object_path").endswith(SUFFIX))
-    n_files, n_bytes = archives.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
-    n_tasks = min(n_files, max(spark.sparkContext.defaultParallelism, n_bytes // _ARCHIVE_BYTES_PER_TASK))
-    return map_rows(archives.select("object_path").repartition(max(n_tasks, 1)), read, RECORDS)
+    listed = list_files(spark, path).selectExpr("object_path AS archive", "size_bytes")
+    archives, is_large = listed.where(F.col("archive").endswith(SUFFIX)), F.col("size_bytes") > section_bytes
+    n_files, n_large, n_bytes = archives.agg(F.count("*"), F.count_if(is_large), F.sum("size_bytes")).first()
+    sections = archives.where(~is_large).selectExpr("archive", "0L AS start")
+    if n_large:
+        cut = map_rows(archives.where(is_large).repartition(n_large), split, _SECTIONS)
+        sections = sections.unionByName(cut, allowMissingColumns=True)
+    n_tasks = max(1, min(n_files, spark.sparkContext.defaultParallelism), (n_bytes or 0) // section_bytes)
+    return map_rows(sections.repartition(n_tasks), read, RECORDS)
 
 
 def index_records(records: DataFrame) -> DataFrame:

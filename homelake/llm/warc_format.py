@@ -6,6 +6,8 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from io import SEEK_END
 from itertools import chain
 from typing import BinaryIO
 
@@ -19,6 +21,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 MAX_RECORD_BYTES = 2**30
 REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
+_OPENING = re.compile(b"|".join(re.escape(magic.to_bytes(4, "little")) for magic in (FRAME_MAGIC, DICTIONARY_MAGIC)))
 _BLANK_LINE = b"\r\n\r\n"
 _DICTIONARY_BYTES = 32 * 2**10
 _TRAINING_BYTES = 2 * 2**20
@@ -89,26 +92,54 @@ def compress_archive(records: Iterable[bytes], level: int) -> Iterator[bytes]:
     yield from map(compressor.compress, chain(first, records))
 
 
-def decode_archive(stream: BinaryIO) -> Iterator[dict]:
+def split_archive(stream: BinaryIO, section_bytes: int) -> Iterator[dict]:
+    """Cut an archive between frames into sections that ``decode_archive`` can read independently.
+
+    Frames are followed by their lengths, without being decompressed. Searching for the magic number instead would
+    take an archive within a payload for records. What follows a damaged length is left in the last section.
+    """
+    section, dictionary_at = {"start": 0, "dictionary_at": None}, None
+    with suppress(WarcError, zstandard.ZstdError):
+        while True:
+            offset, magic = stream.tell(), _read_frame(stream)[0]
+            if offset - section["start"] >= section_bytes:
+                yield section | {"end": offset}
+                section = {"start": offset, "dictionary_at": dictionary_at}
+            if magic == DICTIONARY_MAGIC:
+                dictionary_at = offset
+    yield section | {"end": None}
+
+
+def decode_archive(
+    stream: BinaryIO, start: int = 0, end: int | None = None, dictionary_at: int | None = None
+) -> Iterator[dict]:
     """Each record's ``offset``, ``frame_bytes``, and either ``headers`` and ``payload`` or an ``error``.
 
-    One record is in memory at a time. After damage, reading goes on at the next frame.
+    By default the whole archive is read. One record is in memory at a time. After damage, reading goes on at the
+    next frame.
     """
-    decompressor = zstandard.ZstdDecompressor()
-    while opening := stream.read(4):
-        offset, magic = stream.tell() - len(opening), int.from_bytes(opening, "little")
+    decompressor, end = zstandard.ZstdDecompressor(), end or stream.seek(0, SEEK_END)
+    if dictionary_at is not None:
+        stream.seek(dictionary_at)
+        # A damaged dictionary is reported by the section in which it lies.
+        with suppress(WarcError, zstandard.ZstdError):
+            decompressor = _with_dictionary(_read_frame(stream)[1])
+    stream.seek(start)
+    while (offset := stream.tell()) < end:
+        frame_end = None
         try:
+            magic, frame = _read_frame(stream)
+            frame_end = stream.tell()
+            if magic == DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(frame)
             if magic in SKIPPABLE_MAGICS:
-                content = _read(stream, int.from_bytes(_read(stream, 4), "little"))
-                if magic == DICTIONARY_MAGIC:
-                    decompressor = _with_dictionary(content)
                 continue
-            if magic != FRAME_MAGIC:
-                raise WarcError("no Zstandard frame")
-            headers, payload = parse_record(_decompress(decompressor, _read_frame(stream, opening)))
+            headers, payload = parse_record(_decompress(decompressor, frame))
             found = {"headers": headers, "payload": payload}
         except (WarcError, zstandard.ZstdError) as error:
-            _seek_frame(stream, offset + 1)
+            # A frame whose lengths lead to the next one is not searched, as its payload may be an archive itself.
+            if frame_end is None or _seek_frame(stream, frame_end) != frame_end:
+                _seek_frame(stream, offset + 1)
             found = {"error": str(error)}
         yield {"offset": offset, "frame_bytes": stream.tell() - offset, **found}
 
@@ -119,9 +150,18 @@ def _read(stream: BinaryIO, n_bytes: int) -> bytes:
     return content
 
 
-def _read_frame(stream: BinaryIO, opening: bytes) -> bytes:
-    """The rest of a frame. Its length is not stored, but each of its blocks begins with its own."""
-    head = opening + _read(stream, 1)
+def _read_frame(stream: BinaryIO) -> tuple[int, bytes]:
+    """The next frame's magic number, and its content if it is skippable or else all its bytes.
+
+    A compressed frame does not state its length, but each of its blocks begins with its own.
+    """
+    head = _read(stream, 4)
+    magic = int.from_bytes(head, "little")
+    if magic in SKIPPABLE_MAGICS:
+        return magic, _read(stream, int.from_bytes(_read(stream, 4), "little"))
+    if magic != FRAME_MAGIC:
+        raise WarcError("no Zstandard frame")
+    head += _read(stream, 1)
     frame = bytearray(head + _read(stream, zstandard.frame_header_size(head) - len(head)))
     has_checksum, is_last = zstandard.get_frame_parameters(frame).has_checksum, False
     while not is_last:
@@ -129,7 +169,7 @@ def _read_frame(stream: BinaryIO, opening: bytes) -> bytes:
         block = int.from_bytes(frame[-3:], "little")
         is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
         frame += _read(stream, 1 if kind == _RUN_LENGTH_BLOCK else size)
-    return bytes(frame + _read(stream, 4 * has_checksum))
+    return magic, bytes(frame + _read(stream, 4 * has_checksum))
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
@@ -144,13 +184,12 @@ def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _seek_frame(stream: BinaryIO, offset: int) -> None:
-    """Move to the first frame at or after ``offset``, or else to the end."""
+def _seek_frame(stream: BinaryIO, offset: int) -> int:
+    """Move to the first record or dictionary at or after ``offset``, or else to the end, and return that position."""
     while True:
         stream.seek(offset)
         window = stream.read(_SEARCH_BYTES + 3)
-        found = window.find(FRAME_MAGIC.to_bytes(4, "little"))
-        if found >= 0 or len(window) <= _SEARCH_BYTES:
-            stream.seek(offset + (found if found >= 0 else len(window)))
-            return
+        found = _OPENING.search(window)
+        if found or len(window) <= _SEARCH_BYTES:
+            return stream.seek(offset + (found.start() if found else len(window)))
         offset += _SEARCH_BYTES

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from homelake.llm.queries import PAGES, archived_pages
 from homelake.llm.warc import index_records, read_archives, write_archives
-from homelake.llm.warc_format import decode_archive, format_record
+from homelake.llm.warc_format import compress_archive, decode_archive, format_record, split_archive
 from homelake.operators.frames import local_frame
 from tests.comparing import values
 from tests.llm.corpora import prose, with_clashing_columns
@@ -109,3 +109,43 @@ def test_realistic_pages_make_the_round_trip_with_a_dictionary(spark, data_dir,
     expected = sorted((row.page_id, *described(row.html)) for row in PAGES.read(spark, data_dir).collect())
     assert values(archived_pages(spark, data_dir, out), "page_id", "payload_bytes", "payload_digest") == expected
     assert {path.read_bytes()[:4] for path in Path(out).iterdir()} == {DICTIONARY_FRAME}
+
+
+def joined_archives() -> bytes:
+    """Two archives with dictionaries of their own, and between them a payload that is itself an archive."""
+    noise = Random(2).randbytes(20_000)
+    nested = frame(format_record(HEADERS, noise + frame(RECORD) + noise[::-1]))
+    assert frame(RECORD) in nested
+    records = [format_record(HEADERS, prose(k).encode()) for k in range(200)]
+    return b"".join([*compress_archive(records[:100], 3), nested, *compress_archive(records[100:], 3)])
+
+
+@pytest.mark.parametrize("section_bytes", [1, 3000])
+def test_sections_give_the_records_of_the_whole_archive_even_if_it_is_damaged(section_bytes):
+    intact, random = joined_archives(), Random(4)
+    places = [0, 5, 20, *random.sample(range(len(intact)), 40)]
+    for archive in [intact, intact[:-7], *(intact[:k] + b"\xff\x00" + intact[k + 2 :] for k in places)]:
+        stream = io.BytesIO(archive)
+        sections = list(split_archive(stream, section_bytes))
+        in_sections = [record for section in sections for record in decode_archive(stream, **section)]
+        assert in_sections == list(decode_archive(stream))
+
+
+def test_a_large_archive_is_decoded_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.warc.zst").write_bytes(joined_archives())
+    (tmp_path / "small.warc.zst").write_bytes(frame(RECORD))
+    (tmp_path / "empty.warc.zst").touch()
+    whole, cut = read_archives(spark, str(tmp_path)), read_archives(spark, str(tmp_path), section_bytes=10_000)
+    assert values(cut, "archive", "offset", "payload") == values(whole, "archive", "offset", "payload")
+    stream = io.BytesIO(joined_archives())
+    sizes = [len(list(decode_archive(stream, **section))) for section in list(split_archive(stream, 10_000))]
+    tasks = Counter(values(cut.where("archive = 'large.warc.zst'").selectExpr("spark_partition_id()")))
+    assert sorted(tasks.values()) == sorted(filter(None, sizes)) and len(tasks) > 2 and cut.count() == 202
+
+
+def test_damage_neither_reveals_an_embedded_archive_nor_hides_the_next_dictionary():
+    intact = joined_archives()
+    before = intact.index(frame(RECORD)) - 100
+    found = outcomes(intact[:before] + bytes(8) + intact[before + 8 :])
+    assert "checksum" in found.pop(100) and found == [prose(k).encode() for k in range(200)]
+    assert outcomes(b"rubbish" + intact) == ["no Zstandard frame", *outcomes(intact)]

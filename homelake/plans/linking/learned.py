@@ -7,8 +7,9 @@ weighed against how many unrelated certificates would show it by chance, so that
 village and little in a city. Homes that claim the same certificate then share its probability.
 
 No sale is paired with single certificates. Certificates that the model cannot tell apart are counted into a pool,
-sales alike into a profile, and a profile meets a few hundred pools at most, however large its town is. Every
-candidate still counts, through the size of its pool.
+and sales alike into a profile. Every candidate still counts, through the size of its pool. As a sale has dozens of
+pools, even those pairs are never shuffled or stored: the sales are cut into slices of bounded size, each slice meets
+the certificates that could be its candidates, and only one row per profile or sale comes out of that.
 """
 
 from __future__ import annotations
@@ -22,163 +23,160 @@ from pyspark.sql import functions as F
 from homelake.domain import HOME_TYPES
 from homelake.functions.ratings import is_rated
 from homelake.functions.text import known_word
-from homelake.operators.frames import local_frame
-from homelake.operators.joins import join_lookup, join_salted
-from homelake.session import materialize, run_together
+from homelake.operators.joins import join_lookup
+from homelake.plans.linking import pools
+from homelake.plans.linking.pools import AREA_BAND, AREA_LEVELS, DAMAGED, LAG_BANDS, MONTH_STEP, NO_AREA
+from homelake.session import condense, run_together
+from homelake.sources.scratch import store, stored
 
 log = logging.getLogger(__name__)
 
-AREA_LEVELS = ("same", "near", "unknown")
-_SAME, _NEAR, _UNKNOWN = range(len(AREA_LEVELS))
-
-# When the certificate was issued, as seen from the sale. The numbers are calendar months before it.
-LAG_BANDS = ("later that month", "earlier that month", "1-2", "3-4", "5-6", "7-8", "9-10", "11-12", "older")
-_RECENT_MONTHS = 12
 _N_BANDS = len(LAG_BANDS)
 _N_PATTERNS = len(AREA_LEVELS) * _N_BANDS
 
 # What the register holds in place of an area that is not known, besides numbers up to 0.
 _AREA_PLACEHOLDER = 9999
-# Areas are near if the certificate's lies within half a band of the band that the sale's is in.
-_AREA_BAND = 10
-# Profiles and pools meet per period of this many months.
-_PERIOD_MONTHS = 6
+# About as many sales as one task is given in a group. Results do not depend on it.
+_GROUP_SIZE = 100_000
+
+_PROFILE = ["dept", "town", "kind", "area", "day"]
+_SLICE = ["dept", "kind", "slice"]
+_EVIDENCE = ", ".join(["n_sales bigint", *(f"evidence_{k} double" for k in range(_N_PATTERNS))])
+
+
+def _day(date: str) -> Column:
+    return (F.year(date) * 12 + F.month(date) - 1) * MONTH_STEP + F.dayofmonth(date)
 
-_PROFILE = ["dept", "town", "kind", "area", "sale_date"]
-_DESCRIPTION = ["kind", "area_level", "area_key"]
-_BLOCK = ["dept", "place", *_DESCRIPTION]
-_PICKED = ["issued_on", "letter"]
 
+def _date(day: str) -> Column:
+    month = f"{day} div {MONTH_STEP}"
+    return F.expr(f"make_date({month} div 12, {month} % 12 + 1, {day} % {MONTH_STEP})")
 
-def _month(day: str) -> Column:
-    return F.year(day) * 12 + F.month(day)
+
+def _kind(word: Column) -> Column:
+    return F.array_position(F.lit(sorted(HOME_TYPES)), word).cast("int")
 
 
 def _sound_town() -> Column:
-    """The town code with a lost leading zero or an added ``.0`` mended; empty if it is not of the department."""
+    """The town code as a number, with a lost leading zero or an added ``.0`` mended, if it is of the department."""
     code = F.lpad(F.regexp_extract("commune", r"^([0-9]?[0-9AB][0-9]{3})(?:\.0)?\z", 1), 5, "0")
-    return F.when(code.startswith(F.substring("dept", 1, 2)), code).otherwise("")
+    return F.when(code.startswith(F.substring("dept", 1, 2)), F.conv(code, 12, 10).cast("int")).otherwise(DAMAGED)
 
 
-def _counted(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Sum ``n`` and pick the record stored last. All values are numbers, which spares the aggregation a sort."""
-    picked = (F.max_by(name, "record_id").alias(name) for name in _PICKED)
-    return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("record_id").alias("record_id"), *picked)
+def _homes(sales: DataFrame) -> DataFrame:
+    """What the model sees of each sold house or flat. ``home`` is null for one that is known by this sale alone."""
+    parcel = F.concat("commune", F.lit("/"), "parcel") if "parcel" in sales.columns else F.lit(None)
+    return sales.where(F.col("property_type").isin(*HOME_TYPES)).select(
+        "row_id",
+        parcel.cast("string").alias("home"),
+        "dept",
+        _sound_town().alias("town"),
+        _kind(F.col("property_type")).alias("kind"),
+        F.floor("floor_area").alias("area"),
+        _day("sale_date").alias("day"),
+    )
 
 
 def _described(certs: DataFrame) -> DataFrame:
-    """The current version of each certificate, counted by ``day`` and by all else that the model sees of it."""
+    """The current version of each certificate, counted by all that the model sees of it, with the last stored."""
     is_known = (F.col("heated_area") > 0) & (F.col("heated_area") != _AREA_PLACEHOLDER)
     version = F.struct(
         "updated_at",
         "record_id",
         "dept",
         _sound_town().alias("town"),
-        known_word("building_type", HOME_TYPES).alias("kind"),
-        F.when(is_known, F.floor("heated_area")).alias("area"),
-        "issued_on",
+        _kind(known_word("building_type", HOME_TYPES)).alias("kind"),
+        F.when(is_known, F.floor("heated_area")).otherwise(NO_AREA).alias("area"),
+        _day("issued_on").alias("day"),
         F.when(is_rated(), F.ascii("energy_class")).alias("letter"),
     )
-    per_cert = certs.groupBy("cert_id", F.when(F.isnull("cert_id"), F.col("record_id")))
-    current = per_cert.agg(F.max(version).alias("version")).selectExpr("version.*", "1L AS n")
-    return materialize(_counted(current, "dept", "town", "kind", "area", F.col("issued_on").alias("day")))
+    unnumbered = F.when(F.isnull("cert_id"), F.col("record_id"))
+    versions = certs.select("cert_id", unnumbered.alias("unnumbered"), version.alias("version"))
+    current = versions.groupBy("cert_id", "unnumbered").agg(F.max("version").alias("version")).select("version.*")
+    # All values are numbers, which spares the aggregation a sort.
+    return current.groupBy("dept", "town", "kind", "area", "day").agg(
+        F.count("*").alias("n"), F.max("record_id").alias("record_id"), F.max_by("letter", "record_id").alias("letter")
+    )
 
 
-def _pools(days: DataFrame) -> DataFrame:
-    """The certificates of each block by ``day``, by month and up to each month, with one to pick from every pool.
+def _by_kind(described: DataFrame) -> DataFrame:
+    """File a certificate that is neither house nor flat as both. Its area is near ``lower_band`` and the next."""
+    kinds = F.expr(f"explode(if(kind IS NULL, sequence(1, {len(HOME_TYPES)}), array(kind)))")
+    lower_band = F.expr(f"area div {AREA_BAND} - int(area != {NO_AREA} AND area % {AREA_BAND} < {AREA_BAND // 2})")
+    return described.withColumn("kind", kinds).withColumn("lower_band", lower_band)
 
-    A pool serves the sales from its ``first_month`` to its ``last_month``.
-    """
-    months, in_time = _counted(days, *_BLOCK, "issued_month"), Window.partitionBy(*_BLOCK).orderBy("issued_month")
-    issued = F.col("issued_month")
-    same_month = days.withColumns({"first_month": issued, "last_month": issued})
-    recent = months.withColumns({"first_month": issued + 1, "last_month": issued + _RECENT_MONTHS})
-    older = months.withColumns(
-        {
-            "n": F.sum("n").over(in_time),
-            "first_month": issued + _RECENT_MONTHS + 1,
-            "last_month": F.coalesce(F.lead(issued).over(in_time) + _RECENT_MONTHS, F.lit(2**31 - 1)),
-        }
+
+def _area_counts(described: DataFrame) -> DataFrame:
+    """For each kind and area, the country's certificates of that area and in each of the two bands near it."""
+    by_band = Window.partitionBy("kind").orderBy("lower_band")
+    alike = _by_kind(described).groupBy("kind", "area", "lower_band").agg(F.sum("n").alias("n_alike"))
+    return alike.select(
+        "kind",
+        "area",
+        "n_alike",
+        F.sum("n_alike").over(by_band.rangeBetween(-1, 0)).alias("n_lower"),
+        F.sum("n_alike").over(by_band.rangeBetween(0, 1)).alias("n_upper"),
+    )
+
+
+def _place_sizes(described: DataFrame) -> DataFrame:
+    """The certificates of each town and of its department. A damaged town could be anywhere in the department."""
+    towns = described.groupBy("dept", "town").agg(F.sum("n").alias("n"))
+    return towns.withColumn("dept_size", F.sum("n").over(Window.partitionBy("dept"))).selectExpr(
+        "dept", "town", f"if(town = {DAMAGED}, dept_size, n) AS town_size", "dept_size"
     )
-    return same_month.unionByName(recent.unionByName(older), allowMissingColumns=True)
 
 
-def _rated_pools(described: DataFrame, n_certs: int) -> DataFrame:
-    """The ``_pools`` of all blocks, with how ``rare`` a certificate of each block is by chance.
+def _with_band(homes: DataFrame) -> DataFrame:
+    return homes.withColumn("band", F.expr(f"area div {AREA_BAND}"))
+
+
+def _band_sizes(homes: DataFrame) -> DataFrame:
+    """The sales of each department and kind in each band of areas, and in the bands before it."""
+    before = F.sum("n_band").over(Window.partitionBy("dept", "kind").orderBy("band")) - F.col("n_band")
+    bands = _with_band(homes).groupBy("dept", "kind", "band").agg(F.count("*").alias("n_band"))
+    return bands.withColumn("n_before", before)
 
-    Each certificate is filed under its town (empty if damaged), and under ``*`` for the sales whose own town is
-    damaged. One that is neither house nor flat is filed as both.
+
+def _sliced(homes: DataFrame, described: DataFrame) -> tuple[DataFrame, DataFrame, dict[int, int]]:
+    """Each sale in one slice, each certificate in all where it may be a candidate, and the certificates by month.
+
+    The sales of a department and kind fill their slices in the order of area, so most certificates go to only one.
+    A band that is too large for one slice is dealt over several.
     """
-    area_blocks = f"""if(area IS NULL, array(({_UNKNOWN}, 0L)), array(
-        ({_SAME}, area + 0),
-        ({_NEAR}, floor(area / {_AREA_BAND} - 0.5)),
-        ({_NEAR}, floor(area / {_AREA_BAND} + 0.5))))"""
-    kinds = F.expr(f"explode(if(kind IS NULL, array{HOME_TYPES}, array(kind)))")
-    filed = described.withColumn("kind", kinds).selectExpr("*", f"inline({area_blocks}) AS (area_level, area_key)")
-    places = F.expr("explode(array(town, '*'))")
-    days = materialize(_counted(filed.withColumn("place", places), *_BLOCK, _month("day").alias("issued_month"), "day"))
-
-    # By chance, a place has its share of the country's certificates of that description. Where either town is
-    # damaged, the place that the two have in common is the whole department.
-    national = materialize(filed.groupBy(*_DESCRIPTION).agg(F.sum("n").alias("n_alike")))
-    near = national.where(f"area_level = {_NEAR}").selectExpr("kind", "area_key AS band", "n_alike AS n_near")
-    sizes = materialize(described.withColumn("reach", places).groupBy("dept", "reach").agg(F.sum("n").alias("size")))
-    band = f"if(area_level = {_SAME}, area_key div {_AREA_BAND}, NULL) AS band"
-    pools = _pools(days).selectExpr("*", "if(place = '', '*', place) AS reach", band)
-    for lookup, keys in ((national, _DESCRIPTION), (sizes, ["dept", "reach"]), (near, ["kind", "band"])):
-        pools = join_lookup(pools, lookup, keys, "left")
-    smallness = n_certs / F.col("size")
-    rarities = {"rare": smallness / F.col("n_alike"), "rare_as_near": F.zeroifnull(smallness / F.col("n_near"))}
-    return pools.withColumns(rarities).drop("reach", "band", "size", "n_alike", "n_near")
-
-
-def _candidates(profiles: DataFrame, described: DataFrame) -> DataFrame:
-    """Each profile with every pool that could hold its certificate, their ``pattern``, and how ``rare`` that is."""
-    spark = profiles.sparkSession
-    issued = dict(described.groupBy(_month("day")).sum("n").collect())
-    sold = sorted(row[0] for row in profiles.select(_month("sale_date")).distinct().collect())
-    n_certs = sum(issued.values())
-    n_older = [(month, sum(n for earlier, n in issued.items() if earlier < month - _RECENT_MONTHS)) for month in sold]
-
-    area_blocks = f"stack(3, {_SAME}, area, {_NEAR}, area div {_AREA_BAND}, {_UNKNOWN}, 0L) AS (area_level, area_key)"
-    dated = profiles.withColumn("month", _month("sale_date"))
-    probes = (
-        join_lookup(dated, local_frame(spark, n_older, "month int, n_older bigint"), ["month"])
-        .withColumn("place", F.expr("explode(if(town = '', array('*'), array(town, '')))"))
-        .selectExpr("*", area_blocks, f"month div {_PERIOD_MONTHS} AS period")
+    areas, places, bands, issued = run_together(
+        homes.sparkSession,
+        [
+            lambda: condense(_area_counts(described)),
+            lambda: condense(_place_sizes(described)),
+            lambda: condense(_band_sizes(homes)),
+            lambda: dict(described.groupBy(F.expr(f"day div {MONTH_STEP}")).sum("n").collect()),
+        ],
     )
-    periods = F.lit(sorted({month // _PERIOD_MONTHS for month in sold})).cast("array<bigint>")
-    first, last = (F.expr(f"{end}_month div {_PERIOD_MONTHS}") for end in ("first", "last"))
-    per_month = local_frame(spark, issued.items(), "issued_month int, n_that_month bigint")
-    pools = join_lookup(_rated_pools(described, n_certs), per_month, ["issued_month"]).withColumn(
-        "period", F.explode(F.filter(periods, lambda period: period.between(first, last)))
+    sales = join_lookup(_with_band(homes), bands, ["dept", "kind", "band"]).selectExpr(
+        *homes.columns, f"(n_before + pmod(xxhash64(row_id), n_band)) div {_GROUP_SIZE} AS slice"
     )
-    is_served = F.expr("month BETWEEN first_month AND last_month")
-    met = join_salted(probes, pools, [*_BLOCK, "period"], "inner", is_served, "profile")
-
-    band = f"""CASE WHEN day > sale_date THEN 0 WHEN day <= sale_date THEN 1
-                    ELSE least((month - issued_month + 3) div 2, {_N_BANDS - 1}) END"""
-    # The more certificates were issued in a band of time, the more fall into it by chance.
-    n_in_band = f"if(band < {_N_BANDS - 1}, n_that_month * if(band < 2, 0.5D, 2), n_older)"
-    return met.withColumn("band", F.expr(band)).selectExpr(
-        "profile",
-        "n_sales",
-        f"int(area_level * {_N_BANDS} + band) AS pattern",
-        "n",
-        *(f"{name} * {n_certs} / {n_in_band} AS {name}" for name in ("rare", "rare_as_near")),
-        "record_id",
-        *_PICKED,
+    reach = (
+        bands.withColumn("lower_band", F.expr(f"explode(array(band - 1, band, {NO_AREA // AREA_BAND}))"))
+        .groupBy("dept", "kind", "lower_band")
+        .agg(F.min("n_before").alias("first_sale"), F.expr("max(n_before + n_band - 1) AS last_sale"))
     )
+    certs = join_lookup(_by_kind(described), condense(reach), ["dept", "kind", "lower_band"])
+    certs = join_lookup(join_lookup(certs, areas, ["kind", "area"]), places, ["dept", "town"])
+    slices = F.expr(f"explode(sequence(first_sale div {_GROUP_SIZE}, last_sale div {_GROUP_SIZE}))")
+    return sales, certs.withColumn("slice", slices).drop("first_sale", "last_sale"), issued
 
 
-def _learn_pattern_shares(candidates: DataFrame, n_sales: int, tolerance: float, max_passes: int) -> np.ndarray:
+def _evidence(sales: DataFrame, certs: DataFrame, issued: dict[int, int]) -> DataFrame:
+    sales, certs = sales.drop("row_id", "home"), certs.drop("record_id", "letter")
+    slices = sales.groupBy(*_SLICE).cogroup(certs.groupBy(*_SLICE))
+    return slices.applyInArrow(lambda sold, certified: pools.evidence(sold, certified, issued), _EVIDENCE)
+
+
+def _learn_pattern_shares(evidence: DataFrame, tolerance: float, max_passes: int) -> np.ndarray:
     """The share of sales whose own certificate shows each pattern; the rest have none to be found."""
     patterns = range(_N_PATTERNS)
-    evidence = materialize(
-        candidates.groupBy("profile", "n_sales").agg(
-            *(F.expr(f"sum(if(pattern = {k}, n * rare, 0)) AS evidence_{k}") for k in patterns)
-        )
-    )
+    n_sales = evidence.agg(F.zeroifnull(F.sum("n_sales"))).first()[0]
     shares = np.full(_N_PATTERNS, 0.5 / _N_PATTERNS)
     for _ in range(max_passes):
         odds = " + ".join(f"{share}D * evidence_{k}" for k, share in enumerate(shares))
@@ -193,41 +191,59 @@ def _learn_pattern_shares(candidates: DataFrame, n_sales: int, tolerance: float,
     return shares
 
 
-def _best_claims(candidates: DataFrame, shares: np.ndarray, n_certs: int) -> DataFrame:
-    """Each profile's likeliest certificate, and the ``odds`` on it if no other home claims it too."""
-    share_of, uncertified = F.lit(shares.tolist()), float(1 - shares.sum())
-    weight = F.get(share_of, "pattern") * F.col("rare")
-    # A certificate of the same area also lies in a pool of near ones, and has its part of that pool's weight too.
-    as_near = F.get(share_of, F.col("pattern") % _N_BANDS + _NEAR * _N_BANDS) * F.col("rare_as_near")
-    per_profile = candidates.groupBy("profile").agg(
-        F.max(F.struct((weight + as_near).alias("weight"), "record_id", *_PICKED)).alias("best"),
-        F.sum(weight * F.col("n")).alias("all_weight"),
-        F.sum("n").alias("n_candidates"),
-    )
-    best = materialize(per_profile.select("profile", "best.*", "all_weight", "n_candidates"))
-
-    def odds(unclaimed_share: float) -> Column:
-        return F.col("weight") / (F.expr("greatest(all_weight - weight, 0)") + uncertified * unclaimed_share)
-
-    # A chance match with another sold home's certificate shows in a rival claim. Without one, only the certificates
-    # that no home claims can explain it.
-    claims = best.groupBy("record_id").agg(F.sum(odds(1.0)).alias("odds"))
-    n_claimed = claims.selectExpr("zeroifnull(sum(odds / (1 + odds)))").first()[0]
-    unrivalled = odds(1 - n_claimed / (n_certs + 1)).alias("odds")
-    return best.select("profile", "record_id", *_PICKED, "n_candidates", unrivalled)
+def _best_claims(sales: DataFrame, certs: DataFrame, issued: dict[int, int], shares: np.ndarray) -> DataFrame:
+    schema = f"""{sales.schema.toDDL()}, record_id {dict(certs.dtypes)["record_id"]}, issue_day int, letter int,
+        n_candidates bigint, weight double, other_weight double"""
+    slices = sales.groupBy(*_SLICE).cogroup(certs.groupBy(*_SLICE))
+    return slices.applyInArrow(lambda sold, certified: pools.claims(sold, certified, issued, shares), schema)
 
 
 def _with_rival_odds(claims: DataFrame) -> DataFrame:
     """Add the odds with which other homes claim the same certificate. A home's strongest claim counts."""
-    per_home = claims.where("record_id IS NOT NULL").groupBy("record_id", "home").agg(F.max("odds").alias("own"))
-    per_home = materialize(per_home)
-    contested = per_home.groupBy("record_id").agg(F.sum("own").alias("all"), F.count("*").alias("n")).where("n > 1")
-    rivals = join_lookup(per_home, materialize(contested), ["record_id"]).selectExpr(
+    per_home = Window.partitionBy("record_id", "home").orderBy(F.desc("odds")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = claims.repartition("record_id").select(
+        "*", F.first("odds").over(per_home).alias("own"), F.row_number().over(per_home).alias("nth")
+    )
+    all_homes = F.sum(F.when(F.col("nth") == 1, F.col("own"))).over(Window.partitionBy("record_id"))
+    return ranked.select(*claims.columns, F.greatest(all_homes - F.col("own"), F.lit(0)).alias("rival_odds"))
+
+
+def _with_rival_odds_of_crowds(claims: DataFrame) -> DataFrame:
+    """``_with_rival_odds`` for certificates with more claims than one task should sort, at the cost of more passes."""
+    per_home = store(claims.groupBy("record_id", "home").agg(F.max("odds").alias("own")), "crowds")
+    contested = condense(per_home.groupBy("record_id").agg(F.sum("own").alias("all")))
+    rivals = join_lookup(per_home, contested, ["record_id"]).selectExpr(
         "record_id", "home", "greatest(`all` - own, 0) AS rival_odds"
     )
     return join_lookup(claims, rivals, ["record_id", "home"], "left")
 
 
+def _with_odds(claims: DataFrame, uncertified: float, n_certs: int) -> DataFrame:
+    """Add the ``odds`` on each sale's certificate if no other home claims it too, and the ``rival_odds``."""
+
+    def odds(unclaimed_share: float) -> Column:
+        return F.col("weight") / (F.col("other_weight") + uncertified * unclaimed_share)
+
+    # A chance match with another sold home's certificate shows in a rival claim. Without one, only the certificates
+    # that no home claims can explain it.
+    made = claims.where("record_id IS NOT NULL")
+    per_profile = made.groupBy("record_id", *_PROFILE).agg(F.max(odds(1.0)).alias("odds"), F.count("*").alias("n"))
+    per_cert = per_profile.groupBy("record_id").agg(F.sum("odds").alias("odds"), F.sum("n").alias("n"))
+    with stored(per_cert, "claimed") as claimed:
+        n_claimed, most = claimed.selectExpr("zeroifnull(sum(odds / (1 + odds)))", "zeroifnull(max(n))").first()
+        crowded = condense(claimed.where(f"n > {_GROUP_SIZE}").select("record_id")) if most > _GROUP_SIZE else None
+
+    home = F.coalesce("home", F.col("row_id").cast("string"))
+    made = made.withColumns({"home": home, "odds": odds(1 - n_claimed / (n_certs + 1))})
+    if crowded is None:
+        rivalled = _with_rival_odds(made)
+    else:
+        few, many = (join_lookup(made, crowded, ["record_id"], how) for how in ("left_anti", "left_semi"))
+        rivalled = _with_rival_odds(few).unionByName(_with_rival_odds_of_crowds(many))
+    unmatched = claims.where("record_id IS NULL").select("row_id", "n_candidates")
+    return rivalled.unionByName(unmatched, allowMissingColumns=True)
+
+
 def link_sales(
     sales: DataFrame, certs: DataFrame, threshold: float = 0.5, tolerance: float = 1e-3, max_passes: int = 50
 ) -> DataFrame:
@@ -239,35 +255,21 @@ def link_sales(
     Sales of one ``parcel`` in one town may share a certificate; any other sale is a home of its own. The probabilities
     of different homes for one certificate add up to at most 1, so at the default threshold only one is linked to it.
     """
-    parcel = F.concat("commune", F.lit("/"), "parcel") if "parcel" in sales.columns else F.lit(None)
-    homes = sales.where(F.col("property_type").isin(*HOME_TYPES)).select(
-        "row_id",
-        F.coalesce(parcel, F.col("row_id").cast("string")).alias("home"),
-        "dept",
-        _sound_town().alias("town"),
-        F.col("property_type").alias("kind"),
-        F.floor("floor_area").alias("area"),
-        "sale_date",
-    )
-    counted = homes.groupBy(*_PROFILE).agg(F.min("row_id").alias("profile"), F.count("*").alias("n_sales"))
-    profiles, described = run_together(sales.sparkSession, [lambda: materialize(counted), lambda: _described(certs)])
-    candidates = materialize(_candidates(profiles, described))
-
-    n_sales = profiles.agg(F.zeroifnull(F.sum("n_sales"))).first()[0]
-    shares = _learn_pattern_shares(candidates, n_sales, tolerance, max_passes)
+    with stored(_described(certs), "certs") as described, stored(_homes(sales), "homes") as homes:
+        sold, certified, issued = _sliced(homes, described)
+        with stored(_evidence(sold, certified, issued), "evidence") as evidence:
+            shares = _learn_pattern_shares(evidence, tolerance, max_passes)
+        claims = store(_best_claims(sold, certified, issued, shares), "claims")
     by_level = dict(zip(AREA_LEVELS, shares.reshape(-1, _N_BANDS).round(4).tolist()))
     log.info("%.1f%% of the homes have a certificate; by area and lag %s: %s", 100 * shares.sum(), LAG_BANDS, by_level)
 
-    n_certs = described.agg(F.zeroifnull(F.sum("n"))).first()[0]
-    best = profiles.join(_best_claims(candidates, shares, n_certs).hint("merge"), "profile").drop("profile", "n_sales")
-    claims = materialize(join_salted(homes, best, _PROFILE, "left", row_id="row_id").drop(*_PROFILE))
     probability = F.zeroifnull(F.col("odds") / (1 + F.col("odds") + F.zeroifnull("rival_odds")))
-    return _with_rival_odds(claims).select(
+    return _with_odds(claims, float(1 - shares.sum()), sum(issued.values())).select(
         "row_id",
         "record_id",
-        "issued_on",
+        _date("issue_day").alias("issued_on"),
         F.char("letter").alias("energy_class"),
-        F.zeroifnull("n_candidates").alias("n_candidates"),
+        "n_candidates",
         probability.alias("match_probability"),
         (probability > threshold).alias("is_linked"),
     )

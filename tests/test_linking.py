@@ -1,16 +1,20 @@
 """Links between sales and certificates: the edges of the rules, and the accuracy of the learned links."""
 
 from datetime import date, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from homelake.catalog import sql_definition
+from homelake.plans.linking import learned
 from homelake.plans.linking.learned import link_sales
 from homelake.plans.linking.matching import match_certificates, with_town_energy_profile
 from homelake.plans.linking.queries import sale_cert_learned_linkage
 from homelake.plans.silver.lots import parcel_lots
+from homelake.session import scratch_folder
 from homelake.sources.registers import DEED_RECORDS
+from homelake.sources.storage import Folder
 from tests.builders import cert, cleaned_certs, cleaned_sales, frame, sale, utc
 from tests.comparing import run_sql, values
 
@@ -98,3 +102,50 @@ def test_no_certificate_of_the_registers_is_linked_to_two_parcels_or_in_a_supers
     assert len(links) > 1000 and links.record_id.isin(current.record_id).all()
     assert links.groupby("record_id").parcel.nunique().max() == 1
     assert (links.issued_on > links.sale_date).mean() < 0.005
+
+
+def _busy_town(spark, n_sales):
+    """Made-up sales and half as many certificates, so close together that a sale has candidates in every month."""
+    random = Random(7)
+
+    def day():
+        return date(2020, 1, 1) + timedelta(random.randrange(700))
+
+    def area():
+        return random.randrange(40, 70)
+
+    sales = [
+        sale("90000", str(area()), f"{day():%d/%m/%Y}", "92", random.choice(["12"] * 9 + [None]), parcelle=str(at % 90))
+        for at in range(n_sales)
+    ]
+    certs = [
+        cert("D", str(day()), "92", random.choice(["92012"] * 3 + [None]), area=random.choice([area() + 0.5, None]))
+        for _ in range(n_sales // 2)
+    ]
+    return parcel_lots(frame(spark, DEED_RECORDS, sales)), cleaned_certs(spark, certs)
+
+
+def test_the_scratch_space_for_a_sale_is_small_however_many_candidates_it_has(spark, monkeypatch):
+    scratch = Path(Folder(spark, scratch_folder(spark, "unused")).absolute).parent
+    earlier, sizes, learn = set(scratch.iterdir()), [], learned._learn_pattern_shares
+
+    def learn_and_measure(*args):
+        shares = learn(*args)
+        files = (file for folder in set(scratch.iterdir()) - earlier for file in folder.rglob("part-*"))
+        sizes.append(sum(file.stat().st_size for file in files))
+        return shares
+
+    monkeypatch.setattr(learned, "_learn_pattern_shares", learn_and_measure)
+    links = link_sales(*_busy_town(spark, 8000)).toPandas()
+    assert len(links) == 8000 and links.n_candidates.median() > 1000
+    assert 0 < sizes[0] / len(links) < 150
+
+
+def test_links_are_the_same_when_bands_and_rival_claims_exceed_a_group(spark, monkeypatch):
+    sales, certs = _busy_town(spark, 600)
+    whole = link_sales(sales, certs, max_passes=2).orderBy("row_id").toPandas()
+    monkeypatch.setattr(learned, "_GROUP_SIZE", 8)
+    split = link_sales(sales, certs, max_passes=2).orderBy("row_id").toPandas()
+    assert whole.record_id.value_counts().min() < 8 < whole.record_id.value_counts().max()
+    assert split.drop(columns="match_probability").equals(whole.drop(columns="match_probability"))
+    assert list(split.match_probability) == pytest.approx(list(whole.match_probability), rel=1e-9)

renovation_price_effect: leave out parcels that cannot pair before matching

Symptom: The query shuffled 391 MB for 0.07 GB of input, to return three rows.
Evidence: About 1.6M rows went through each of four shuffles (matching, folding, two for pairing: 303 MB), though only parcels sold in two quarters can pair; the certificate spans of all homes took 48 MB more.
Fix: One shuffle by parcel keeps the lots that can pair, and only their homes get certificate spans. A hot parcel skips the test and stays spread over tasks. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1203 -> 766 s, shuffle 3.89 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.76 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 3388 -> 2417 s, shuffle 22.64 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.62 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 503 -> 709 MB; with hot keys, at 1 GB of input CPU 763 -> 757 s, shuffle 3.68 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.75 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -82,6 +82,11 @@ def join_salted(
     return joined.drop("salt", *theirs.values())
 
 
+def has_hot_key(facts: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Column:
+    """A condition that is true for the rows of those keys of ``facts`` that ``join_salted`` would spread."""
+    return F.xxhash64(*keys).isin([key_hash for key_hash, _ in _hot_keys(facts, keys, row_id)])
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str], row_id: str | None) -> list[tuple[int, int]]:
     """The hashes of the keys that are larger than a piece, with the number of pieces to cut each into.
 

@@ -34,12 +34,18 @@ def _row_id(sales: DataFrame) -> str | None:
     return "row_id" if "row_id" in sales.columns else None
 
 
-def match_certificates(sales: DataFrame, certs: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
+def match_certificates(
+    sales: DataFrame, certs: DataFrame, look_back_days: int = LOOK_BACK_DAYS, prune_certs: bool = False
+) -> DataFrame:
     """Each sold house or flat with the latest earlier rated certificate of the same town, type and area.
 
     The certificate columns are null where there is none. Of those issued on one day, the last stored wins.
+
+    ``prune_certs`` drops the certificates that fit no sold home before their spans are built and copied. It changes no
+    result and reads ``sales`` once more, so it pays for a materialized selection of the sales.
     """
     home = ["commune", "property_type", "area"]
+    homes = sales.where(F.col("property_type").isin(*HOME_TYPES)).withColumn("area", whole_metres("floor_area"))
     latest_of_day = (
         certs.where(is_rated() & F.col("building_type").isin(*HOME_TYPES) & (F.col("heated_area") >= 0))
         .withColumns({"property_type": F.col("building_type"), "area": whole_metres("heated_area")})
@@ -47,6 +53,9 @@ def match_certificates(sales: DataFrame, certs: DataFrame, look_back_days: int =
         # The class travels as a number, because an aggregate over text would have to sort its input.
         .agg(F.max("record_id").alias("record_id"), F.max_by(F.ascii("energy_class"), "record_id").alias("letter"))
     )
+    if prune_certs:
+        # The join shares the window's shuffle, and the sold homes grow with the sales, so they are never broadcast.
+        latest_of_day = latest_of_day.join(homes.select(*home).distinct().hint("merge"), home, "left_semi")
     next_issue = F.lead("issued_on").over(Window.partitionBy(*home).orderBy("issued_on"))
     spans = latest_of_day.withColumns(
         {
@@ -54,7 +63,6 @@ def match_certificates(sales: DataFrame, certs: DataFrame, look_back_days: int =
             "valid_to": F.least(F.date_sub(next_issue, 1), F.date_add("issued_on", look_back_days)),
         }
     )
-    homes = sales.where(F.col("property_type").isin(*HOME_TYPES)).withColumn("area", whole_metres("floor_area"))
     matched = join_valid_on(homes, spans, home, "sale_date", block_days=128, row_id=_row_id(sales))
     return matched.select(*sales.columns, "record_id", "issued_on", F.char("letter").alias("energy_class"))
 

@@ -7,8 +7,8 @@ from homelake.domain import HOME_TYPES
 from homelake.operators.frames import local_frame
 from homelake.operators.joins import join_lookup
 from homelake.operators.order_statistics import exact_median
-from homelake.plans.linking.matching import match_certificates
-from homelake.plans.silver.lots import resales, whole_sales
+from homelake.plans.linking.matching import SALE_COLUMNS, match_certificates
+from homelake.plans.silver.lots import resale_candidates, resales, whole_sales
 from homelake.session import materialize
 
 CLASS_CHANGES = ("improved", "unchanged", "worsened")
@@ -17,10 +17,12 @@ CLASS_CHANGES = ("improved", "unchanged", "worsened")
 def rated_resales(lots: DataFrame, certs: DataFrame) -> DataFrame:
     """The ``resales`` whose two sales both have a class, with their ``quarters``, ``class_change`` and ``growth``.
 
-    A sale has the class of the largest of its lots that has a matching certificate.
+    A sale has the class of the largest of its lots that has a matching certificate. Matching, folding and
+    pairing each shuffle their rows, so the parcels that cannot make a pair are left out first.
     """
-    others = lots.where(F.isnull("property_type") | ~F.col("property_type").isin(*HOME_TYPES))
-    rated_lots = match_certificates(lots, certs).unionByName(others, allowMissingColumns=True)
+    candidates = materialize(resale_candidates(lots.select("row_id", "dept", "parcel", "sale_value", *SALE_COLUMNS)))
+    others = candidates.where(F.isnull("property_type") | ~F.col("property_type").isin(*HOME_TYPES))
+    rated_lots = match_certificates(candidates, certs, prune_certs=True).unionByName(others, allowMissingColumns=True)
     main_lot = F.min(F.when(F.isnotnull("energy_class"), F.struct(-F.col("floor_area"), "row_id", "energy_class")))
     pairs = resales(whole_sales(rated_lots, energy_class=main_lot["energy_class"]), "energy_class")
     before, after = F.col("earlier.energy_class"), F.col("later.energy_class")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from homelake.functions.dates import quarter_label
 from homelake.functions.text import null_if_token, strip
+from homelake.operators.joins import has_hot_key
 from homelake.plans.silver.cleaning import clean_sales
 
 
@@ -45,6 +46,18 @@ def fold_lots(raw: DataFrame) -> DataFrame:
     return whole_sales(parcel_lots(raw))
 
 
+def resale_candidates(lots: DataFrame) -> DataFrame:
+    """``lots`` without those that cannot be part of ``resales``: their parcel is unknown, or sold in one quarter only.
+
+    A parcel with too many lots for one task is kept untested, so that its lots need not meet.
+    """
+    known = lots.where("commune IS NOT NULL AND parcel IS NOT NULL")
+    is_hot = has_hot_key(known, ["commune", "parcel"], "row_id")
+    parcel = Window.partitionBy("commune", "parcel", F.when(is_hot, F.col("row_id")))
+    first, last = (F.trunc(extreme("sale_date").over(parcel), "quarter") for extreme in (F.min, F.max))
+    return known.withColumn("may_pair", (first < last) | is_hot).where("may_pair").drop("may_pair")
+
+
 def resales(sales: DataFrame, *carried: str) -> DataFrame:
     """Each two successive whole sales of a parcel in different quarters, as the structs ``earlier`` and ``later``.
 

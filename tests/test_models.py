@@ -11,16 +11,17 @@ from homelake.catalog import sql_definition
 from homelake.cli import main
 from homelake.plans.lake.queries import lake_models_run
 from homelake.plans.linking.matching import match_certificates
-from homelake.plans.models import hedonic, indices, queries
+from homelake.plans.models import hedonic, indices, queries, renovation
 from homelake.plans.models.clusters import TRAITS, market_segments
 from homelake.plans.models.renovation import renovation_effect
 from homelake.plans.models.valuation import predict_prices
-from homelake.plans.silver.lots import fold_lots, parcel_lots
+from homelake.plans.silver.lots import fold_lots, parcel_lots, resale_candidates
 from homelake.sources.registers import DEED_RECORDS
 from homelake.sources.storage import escape_glob
 from tests.brute_force import clip_by_brute_force
 from tests.builders import cert, cleaned_certs, cleaned_sales, frame, sale
 from tests.comparing import assert_same_rows, run_sql, values
+from tests.settings import session_settings
 
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
@@ -112,6 +113,49 @@ def test_the_effect_of_renovating_worked_out_by_hand(spark):
     assert values(found) == list(map(pytest.approx, expected))
 
 
+def test_only_the_lots_of_resold_parcels_are_matched_with_certificates(spark, monkeypatch):
+    early, late = {"value": "100000", "day": "31/3/2020"}, {"value": "600000", "day": "1/4/2020"}
+    repeated = sale(**late, parcelle="A1")
+    resold = [sale(**early, parcelle="A1"), repeated, repeated, sale(**late, parcelle="A1", kind=None)]
+    # The sale in the middle has no class, and still keeps the other two from making a pair.
+    resold += [sale(**early, parcelle="A2"), sale(**late, parcelle="A2", kind=None)]
+    resold += [sale(day="1/7/2020", parcelle="A2")]
+    unpaired = [sale(day="1/4/2020", parcelle="A3"), sale(day="30/6/2020", parcelle="A3")]
+    unpaired += [sale(**early), sale(**late), sale(**late, parcelle="A1", town="13")]
+    unpaired += [sale(**when, parcelle="A1", town=None) for when in (early, late)]
+    certs, matched = cleaned_certs(spark, [cert("F", "2020-01-01"), cert("C", "2020-04-01"), cert(town=None)]), []
+
+    def match_and_note(lots, *args, **options):
+        matched.extend(values(lots, "row_id"))
+        return match_certificates(lots, *args, **options)
+
+    def pairs_of(sales: list[dict]) -> list[tuple]:
+        return values(renovation.rated_resales(parcel_lots(frame(spark, DEED_RECORDS, sales)), certs))
+
+    monkeypatch.setattr(renovation, "match_certificates", match_and_note)
+    assert pairs_of([]) == []
+    assert pairs_of(resold + unpaired) == [("2020Q12020Q2", "improved", 2.0)]
+    assert matched == sorted(row["row_id"] for row in resold)
+
+
+def test_the_lots_of_a_hot_parcel_all_stay_candidates_and_do_not_meet_in_one_task(spark):
+    lots = spark.range(40_000).selectExpr(
+        "id AS row_id",
+        "'92012' AS commune",
+        "if(id < 10000, 'hot', string(id)) AS parcel",
+        "if(id = 0, DATE '2020-01-01', DATE '2021-01-01') AS sale_date",
+    )
+    with session_settings(spark, {"adaptive.coalescePartitions.enabled": "false"}):
+        tasks = resale_candidates(lots).selectExpr("spark_partition_id() AS task")
+        sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 2_000
+
+
+def test_pruning_the_certificates_changes_no_match(spark, odd_dir):
+    sales, certs = queries.clean_sales(spark, odd_dir).where("row_id % 2 = 0"), queries.clean_certs(spark, odd_dir)
+    assert_same_rows(match_certificates(sales, certs, prune_certs=True), match_certificates(sales, certs))
+
+
 def test_constant_mix_index(spark, tables):
     rows = stated("clean_sales", tables).query("commune.notna() and price_m2 > 0")
     levels = regress(np.log(rows.price_m2), pd.get_dummies(rows.quarter).drop(columns="2020Q1"), rows.commune)

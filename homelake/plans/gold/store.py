@@ -54,16 +54,16 @@ class GoldStore:
         overwrite_together([self.partitioned, self.complete], gold)
         return self.complete.read()
 
-    def recompute(self, cells: list[Row], silver_dir: str) -> None:
-        """Write the given cells anew from their partitions of national silver; nothing else is read or touched.
+    def recompute(self, cells: list[Row], sales: DataFrame, certs: DataFrame) -> None:
+        """Write the given cells anew from all of their ``sales`` and ``certs``; no other cell is touched.
 
         An exact median cannot be patched with new rows alone. Computing whole cells also means that a repeat,
         or a rerun after a stop, writes the same values.
         """
         if cells:
-            sales, certs = (read_cells(table, cells) for table in national_tables(self.spark, silver_dir))
-            self.partitioned.rewrite_partitions(cells, market_indicators(sales, certs))
-            self.complete.overwrite(self.partitioned.read())
+            recomputed = market_indicators(sales, certs)
+            self.partitioned.rewrite_partitions(cells, recomputed)
+            self.complete.overwrite(self.partitioned.read(without=cells).unionByName(recomputed))
         log.info("Recomputed gold for %d cells", len(cells))
 
     def refresh(self, new_sales: DataFrame, new_certs: DataFrame, silver_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ class GoldStore:
         run_together(self.spark, additions)
         touched = touched_cells(sold, certified)
         cells = touched.collect()
-        self.recompute(cells, silver_dir)
+        self.recompute(cells, read_cells(sales, cells), read_cells(certs, cells))
         action = (
             F.when(F.isnull("n_new_sales"), "kept")
             .when(F.col("n_new_sales") == F.col("n_sales"), "inserted")

@@ -90,11 +90,14 @@ class Table:
     def columns(self) -> list[str]:
         return column_names(self.schema)
 
-    def read(self) -> DataFrame:
-        """The stored rows, none if nothing was written."""
+    def read(self, without: list[Row] | None = None) -> DataFrame:
+        """The stored rows, none if nothing was written. The partitions ``without`` are left out, and not opened."""
         if not self.folder.exists():
             return local_frame(self.spark, [], self.schema)
-        return with_exact_values(self._scan(self.schema)).select(*self.columns)
+        stored = self._scan(self.schema)
+        if without:
+            stored = stored.where(~self._is_among(self._folder_values(without)))
+        return with_exact_values(stored).select(*self.columns)
 
     def read_partitions(self, partitions: list[Row]) -> DataFrame:
         """The stored rows of the given partitions. Of the others, no file is opened and no top folder listed."""
@@ -105,9 +108,7 @@ class Table:
         stored = self._scan(self.schema, tops)
         for name, values in zip(self.partition_by, zip(*wanted)):
             stored = stored.where(F.col(name).isin(sorted(set(values))))
-        combination = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
-        stored = stored.where(combination.isin(["/".join(map(str, values)) for values in wanted]))
-        return with_exact_values(stored).select(*self.columns)
+        return with_exact_values(stored.where(self._is_among(wanted))).select(*self.columns)
 
     def discover(self) -> tuple[DataFrame, tuple[str, ...]]:
         """The rows with the schema that the files really have, and the partition columns that the folders show.
@@ -145,13 +146,18 @@ class Table:
         folder, has_rows = self.folder, self._check_extendable()
         if has_rows and not folder.has(_LAST_BATCH):
             raise NotAnOutputFolderError(f"Will not add batches to {self.path}: it was not filled by a stream")
-        if folder.has(_LAST_BATCH) and batch_id <= int(folder.text_of(_LAST_BATCH)):
+        if self.has_batch(batch_id):
             log.warning("%s has batch %d already; it is not added again", self.path, batch_id)
             return
         with staged_change(folder) as change:
             self._write(rows, change.new)
             change.marks[_LAST_BATCH] = str(batch_id)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether ``append_batch`` has added that batch. After a stop, call ``recover`` first."""
+        folder = self.folder
+        return folder.has(_LAST_BATCH) and batch_id <= int(folder.text_of(_LAST_BATCH))
+
     def rewrite_partitions(self, partitions: list[Row], rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the table itself, the whole content of ``partitions``."""
         self._check_extendable()
@@ -204,6 +210,10 @@ class Table:
         listed = local_frame(self.spark, ([row[name] for name in self.partition_by] for row in partitions), schema)
         return self._as_stored(listed).select(*self.partition_by).collect()
 
+    def _is_among(self, folder_values: list[Row]) -> Column:
+        combination = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+        return combination.isin(["/".join(map(str, values)) for values in folder_values])
+
     def _path_of(self, values: Sequence) -> str:
         escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values)
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, escaped))

@@ -6,15 +6,16 @@ state is at most one row per cell or per day.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from homelake.functions.dates import quarter_label, utc_day
 from homelake.plans.gold.indicators import class_mix
 from homelake.plans.gold.store import GoldStore, touched_cells
 from homelake.plans.silver.cleaning import SALE_PASSES, clean_cert_register, clean_certs, clean_sales, parse_sales
-from homelake.plans.silver.national import national_tables
+from homelake.plans.silver.national import national_tables, read_cells
 from homelake.session import cached, run_together
+from homelake.sources.tables import Table
 from homelake.streaming.sinks import Feed, Streams
 
 LATE_AFTER_DAYS = 90
@@ -49,6 +50,19 @@ def monitor_arrivals(raw_sales: DataFrame, streams: Streams) -> Feed:
     return streams.mirror(daily_arrivals(raw_sales), "sales_arrivals")
 
 
+def _extend_cells(streams: Streams, cells: list[Row], batch_id: int, table: Table, rows: DataFrame) -> DataFrame:
+    """Append a batch's ``rows`` to ``table``, and return them together with the earlier rows of ``cells``."""
+    table.recover()
+    if table.has_batch(batch_id) or streams.compacts_after(batch_id):
+        # After a repeat or a compaction, the earlier rows cannot be read apart from those of the batch.
+        streams.append(table, rows, batch_id)
+        return read_cells(table, cells)
+    # A DataFrame keeps to the files that were there when it was made, so the new ones are not read back.
+    earlier = read_cells(table, cells)
+    streams.append(table, rows, batch_id)
+    return earlier.unionByName(rows.select(*table.columns))
+
+
 def keep_gold_current(raw_sales: DataFrame, raw_certs: DataFrame, streams: Streams) -> Feed:
     """Append both feeds to silver, and recompute the gold cells that the appended rows touch.
 
@@ -60,11 +74,13 @@ def keep_gold_current(raw_sales: DataFrame, raw_certs: DataFrame, streams: Strea
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Counting fills the cache. Scans that start side by side on an empty one would each parse the feeds.
+            batch.count()
             new_sales, new_certs = batch.where("is_sale"), batch.where("NOT is_sale")
-            additions = ((sales, new_sales), (certs, new_certs))
-            run_together(spark, [partial(streams.append, table, rows, batch_id) for table, rows in additions])
             cells = touched_cells(new_sales, new_certs).collect()
-        store.recompute(cells, streams.silver_dir)
+            extend = partial(_extend_cells, streams, cells, batch_id)
+            additions = [partial(extend, sales, new_sales), partial(extend, certs, new_certs)]
+            store.recompute(cells, *run_together(spark, additions))
 
     sold = clean_sales(raw_sales).withColumn("is_sale", F.lit(True))
     certified = clean_cert_register(raw_certs).withColumn("is_sale", F.lit(False))

@@ -54,9 +54,12 @@ class Streams:
     def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to ``table`` exactly once, and merge its small files when that is due."""
         table.append_batch(rows, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
+        if self.compacts_after(batch_id):
             compact(table.folder)
 
+    def compacts_after(self, batch_id: int) -> bool:
+        return (batch_id + 1) % self.compact_every == 0
+
     def mirror(self, aggregate: DataFrame, name: str) -> Feed:
         """Store the whole of a small running aggregate as the gold table ``name`` after each batch."""
         table = Table.shaped_like(aggregate, f"{self.gold_dir}/{name}")

@@ -178,6 +178,15 @@ def test_any_text_can_be_a_partition_value(spark, out):
     assert values(table.read()) == [(0, "92"), *((9, text) for text in sorted(texts[1:]))]
 
 
+def test_partitions_that_are_left_out_are_not_opened(spark, out):
+    table = Table(spark, out, "n int, dept string", ("dept",))
+    table.overwrite(local_frame(spark, enumerate(["1", "01", "x" * 300]), table.schema))
+    for path in Path(out).glob("dept=[0~]*/*.parquet"):
+        # Damage that is made up for the test: opening these files would fail.
+        path.write_bytes(b"not Parquet")
+    assert values(table.read(without=[Row(dept="01"), Row(dept="x" * 300)])) == [(0, "1")]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(PySparkException, match="boom"):
         table.overwrite(spark.range(9).selectExpr("int(if(id = 8, raise_error('boom'), id)) AS n", "'01' AS dept"))

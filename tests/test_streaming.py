@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from homelake.catalog import sql_definition
+from homelake.plans.gold import store
+from homelake.plans.gold.indicators import market_indicators
 from homelake.plans.silver.certs import flawed_pages_table
 from homelake.sources.registers import CERT_PAGES, CERT_RECORDS, DEED_RECORDS
+from homelake.sources.storage import Folder
 from homelake.streaming.pages import load_arriving_pages, load_distinct_certs
-from homelake.streaming.queries import stream_pages_to_silver
+from homelake.streaming.queries import stream_gold_refresh, stream_pages_to_silver
 from homelake.streaming.registers import keep_gold_current, monitor_arrivals, track_class_counts
 from homelake.streaming.sinks import Streams
 from tests.builders import add_file, cert, page, page_body, sale
@@ -76,6 +79,45 @@ def test_a_running_stream_keeps_gold_current_and_remembers_early_certificates(sp
         feed.query.stop()
 
 
+def test_a_gold_batch_reads_only_the_earlier_silver_files_of_its_cells(spark, tmp_path, out, monkeypatch):
+    n_files_read = []
+
+    def compute_and_note(*sides):
+        n_files_read.append(tuple(sum("/silver/" in path for path in rows.inputFiles()) for rows in sides))
+        return market_indicators(*sides)
+
+    def run(sales: list[dict], certs: list[dict]) -> list[tuple]:
+        add_file(tmp_path, DEED_RECORDS, sales)
+        add_file(tmp_path, CERT_RECORDS, certs)
+        return values(stream_gold_refresh(spark, str(tmp_path), out), "dept", "n_sales", "median_price_m2", "n_certs")
+
+    monkeypatch.setattr(store, "market_indicators", compute_and_note)
+    unfit = "x" * 300
+    sales = [sale()] * 2 + [sale(dept="01"), sale(dept=unfit), sale(dept=None), sale(value=None)]
+    certs = [cert()] * 2 + [cert(None), cert(dept=None), cert(dept="34"), cert("N", dept="59")]
+    first = [("01", 1, 4000.0, None), ("92", 2, 4000.0, 2), (unfit, 1, 4000.0, None)]
+    assert run(sales, certs) == run([], []) == first
+    later = run([sale("100000", dept=unfit)], [cert()])
+    assert later == [("01", 1, 4000.0, None), ("92", 2, 4000.0, 3), (unfit, 2, 3000.0, None)]
+    assert n_files_read == [(0, 0), (2, 1)]
+
+
+def test_a_gold_batch_that_stops_before_silver_has_noted_it_counts_once(spark, tmp_path, out, monkeypatch):
+    add_file(tmp_path, DEED_RECORDS, [sale()])
+    add_file(tmp_path, CERT_RECORDS, [cert()])
+    mark = Folder.mark
+
+    def mark_or_stop(self, name, *text):
+        if name == "_last_batch":
+            raise ConnectionError("the cluster went away")
+        mark(self, name, *text)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
+        patched.setattr(Folder, "mark", mark_or_stop)
+        stream_gold_refresh(spark, str(tmp_path), out)
+    assert values(stream_gold_refresh(spark, str(tmp_path), out), "n_sales", "n_certs") == [(1, 1)]
+
+
 def test_unreadable_pages_are_set_aside_and_old_files_still_count(spark, tmp_path, out):
     def run():
         return stream_pages_to_silver(spark, str(tmp_path), out)

@@ -1,7 +1,7 @@
 """Land the yearly sales files in the bronze layer, and read them back.
 
-A file is landed as ``dvf/YEAR/dvf_YEAR_STAMP_NAME/file_id=ID/section=header|lines/part-N``. Read in the order
-of their names, the pieces give back its text; many tasks write them, so a large file is no bottleneck.
+A file is landed as ``dvf/YEAR/dvf_YEAR_STAMP_NAME/file_id=ID/section=header|lines/piece=N/part-M``. Read in the
+order of their names, the pieces give back its text; many tasks write them, so a large file is no bottleneck.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ log = logging.getLogger(__name__)
 ACCEPTED_SUFFIXES = (".txt", ".TXT", ".csv", ".CSV")
 NAMED_YEARS = (2020, 2021, 2022, 2023)
 
+# How many line numbers a piece covers: several megabytes of text.
+LINES_PER_PIECE = 50_000
+# Counted from here, all pieces have equally many digits, so their names sort like their numbers.
+_FIRST_PIECE = 10**15
+
 UPLOAD_SCHEMA = "file_id bigint, upload_year int, landing_key string, header_line string"
 _STORAGE_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
@@ -99,12 +104,18 @@ def _failure(upload: Row, error: Exception) -> tuple[str, str]:
 
 
 def _write_pieces(uploads: list[Row], lines: DataFrame, stage: Folder) -> None:
+    """A line's number tells its piece. Ranges that Spark chooses would cost another pass over all the text, or two."""
     with_header = local_frame(stage.spark, uploads, UPLOAD_SCHEMA).where("header_line IS NOT NULL")
     headers = with_header.selectExpr("file_id", "'header' AS section", "0L AS line_no", "header_line AS line_text")
     bodies = lines_of(uploads, lines).withColumn("section", F.lit("lines"))
-    order = ["file_id", "section", "line_no"]
-    text = headers.unionByName(bodies).repartitionByRange(*order).sortWithinPartitions(*order)
-    text.drop("line_no").write.partitionBy("file_id", "section").text(stage.path, lineSep="\n")
+    piece = F.expr(f"{_FIRST_PIECE} + greatest(line_no, 0) div {LINES_PER_PIECE}")
+    # The tasks take a file's pieces in turn, which loads them more evenly than a hash of each piece would.
+    n_tasks = int(stage.spark.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash("file_id") + piece, n_tasks).cast("int")
+    dealt = headers.unionByName(bodies).repartitionById(n_tasks, task).withColumn("piece", piece)
+    folders = ["file_id", "section", "piece"]
+    text = dealt.sortWithinPartitions(*folders, "line_no").drop("line_no")
+    text.write.partitionBy(*folders).text(stage.path, lineSep="\n")
 
 
 def _publish(upload: Row, stage: Folder, bronze: Folder) -> tuple[str, str | None]:
@@ -160,4 +171,4 @@ def landed_lines(spark: SparkSession, bronze_dir: str, uploads: Sequence[Row]) -
 
 
 def _file_id_in_key() -> Column:
-    return F.regexp_extract("key", r"/file_id=(-?[0-9]+)/section=[a-z]+/[^/]+\z", 1).cast("bigint")
+    return F.regexp_extract("key", r"/file_id=(-?[0-9]+)/section=[a-z]+/(?:piece=[0-9]+/)?[^/]+\z", 1).cast("bigint")

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from homelake.domain import CERT_FIELDS
+from homelake.plans.bronze import sales as bronze_sales
 from homelake.plans.bronze.certs import land_pages, lost_pages_table, pull_certs
 from homelake.plans.bronze.sales import catalog_uploads, land_sales_files, landed_lines, landed_uploads
 from homelake.plans.lake.stages import Lake
@@ -49,6 +50,39 @@ def test_files_land_unchanged_and_only_once(spark, out):
     assert values(landed_lines(spark, out, found.collect())) == values(text)
 
 
+def test_landing_reads_each_line_once(spark, out):
+    files, lines = upload_frames(spark, upload(1, "2020.txt", map(str, range(300))))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    report = land_sales_files(files, lines.mapInArrow(counted, lines.schema), out)
+    assert report.where("status = 'failed'").collect() == [] and n_read.value == 300
+
+
+def test_pieces_keep_the_order_of_lines_with_gaps_copies_and_odd_numbers(spark, out, monkeypatch):
+    monkeypatch.setattr(bronze_sales, "LINES_PER_PIECE", 2000)
+    numbers = [None, -5000, 2, 1999, 2000, 2000, *range(2001, 30_000, 100), 2**40, 2**63 - 1]
+    file, _ = upload(1, "2020.txt")
+    lines = [{"file_id": 1, "line_no": number, "line_text": f"line {number}"} for number in numbers]
+    (report,) = land_sales_files(*upload_frames(spark, (file, lines[::-1])), out).collect()
+    texts = [row["line_text"] for row in lines]
+    assert landed_text(out, report.landing_key).decode().splitlines() == [HEADER, *texts]
+    assert values(landed_lines(spark, out, [report]), "line_no", "line_text") == list(enumerate(texts, 2))
+
+
+def test_files_that_were_landed_without_piece_folders_are_still_read(spark, out):
+    for section, text in (("header", f"{HEADER}\n"), ("lines", "a\nb\n")):
+        folder = Path(out, f"dvf/2020/dvf_2020_20210412_183059_2020.txt/file_id=7/section={section}")
+        folder.mkdir(parents=True)
+        (folder / "part-00000.txt").write_text(text)
+    (found,) = landed_uploads(spark, out, [2020]).collect()
+    assert found.header_line == HEADER and values(landed_lines(spark, out, [found])) == [(7, 2, "a"), (7, 3, "b")]
+
+
 def test_a_file_that_cannot_land_does_not_stop_the_others(spark, out, caplog):
     caplog.set_level(logging.INFO, "homelake")
     names = ["2020.txt", "x" * 300 + ".txt", "/../../../../2020.txt"]
